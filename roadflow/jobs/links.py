@@ -5,13 +5,13 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from roadflow.operators.integrity import audit_links, require_clean
-from roadflow.operators.shapes import STRAY_CHARACTER_LINKS, accepted, merge_links, vet_links
+from roadflow.operators.shapes import STRAY_CHARACTER_LINKS, accepted, merge_links, rejected, vet_links
 from roadflow.schemas import LINK
 from roadflow.sources.scratch import materialize, scratch_scope
 from roadflow.sources.table import Layout, Table
 
 LINKS = Layout(LINK)
-REJECTED_LINKS = Layout(f"{LINK}, reason string")
+REJECTED_LINKS = Layout("link_id bigint, borough string, encoded_poly_line string, reason string")
 
 
 def build_links(
@@ -46,4 +46,4 @@ def upsert_links(
 
 
 def _store_rejects(candidates: DataFrame, path: str) -> None:
-    Table(candidates.sparkSession, path, REJECTED_LINKS).replace(candidates.where("reason IS NOT NULL"))
+    Table(candidates.sparkSession, path, REJECTED_LINKS).replace(rejected(candidates))

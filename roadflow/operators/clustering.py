@@ -9,6 +9,8 @@ from roadflow.functions.clock import HOURS_PER_DAY, is_weekend
 from roadflow.scaling.quantiles import MEDIAN, count_values, describe_counts
 from roadflow.sources.scratch import materialize
 
+_PROFILES_PER_TASK = 250_000
+
 
 def workday_profiles(history: DataFrame) -> DataFrame:
     """For each link with readings in all hours of the day, its 24 workday medians divided by their mean."""
@@ -26,12 +28,13 @@ def workday_profiles(history: DataFrame) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
     """Add each profile's k-means `cluster_id`."""
     profiles = materialize(profiles)
-    if profiles.isEmpty():
+    count, distinct = profiles.agg(F.count("*"), F.count_distinct("profile")).first()
+    if min(clusters, distinct) < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
-    k_means = KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_id")
     vectors = profiles.withColumn("features", array_to_vector("profile"))
-    # The starting centres are drawn by position, so the rows are put in a fixed order first.
-    model = k_means.fit(vectors.repartition("link_id").sortWithinPartitions("link_id"))
+    # The starting centres are drawn by position, so the layout must depend on nothing but the profiles.
+    in_fixed_order = vectors.repartition(4 + count // _PROFILES_PER_TASK, "link_id").sortWithinPartitions("link_id")
+    model = KMeans(k=min(clusters, distinct), seed=seed, maxIter=100, predictionCol="cluster_id").fit(in_fixed_order)
     return model.transform(vectors).drop("features")
 
 

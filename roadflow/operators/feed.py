@@ -76,6 +76,11 @@ def cap_per_link(records: DataFrame, cap: int = REPLY_LIMIT) -> DataFrame:
     return capped.where("cutoff IS NULL OR data_as_of <= cutoff").select(*records.columns)
 
 
+def feed_summary(feed: DataFrame) -> DataFrame:
+    """One row: the number of records, those that did not fail whatever their speed, and their time span."""
+    return feed.selectExpr(*_summary(weight="1L"))
+
+
 def feed_page(feed: DataFrame, size: int, offset: int) -> DataFrame:
     """The `size` records that follow the first `offset` in time order, each with its `position` from 1.
 
@@ -94,17 +99,18 @@ def page_summaries(feed: DataFrame, size: int) -> DataFrame:
         raise ValueError(f"a page needs a positive size; got {size}")
     pages = f"sequence((rank - copies) div {size} + 1, (rank - 1) div {size} + 1)"
     on_page = f"least(rank, page * {size}) - greatest(rank - copies, (page - 1) * {size})"
-    return (
-        _in_page_order(feed)
-        .selectExpr("*", f"explode({pages}) AS page")
-        .groupBy("page")
-        .agg(
-            F.expr(f"sum({on_page})").alias("n_records"),
-            F.expr(f"sum(if(status <> '{STATUS_FAILED}', {on_page}, 0))").alias("n_not_failed"),
-            F.min("data_as_of").alias("first_time"),
-            F.max("data_as_of").alias("last_time"),
-        )
-    )
+    paged = _in_page_order(feed).selectExpr("*", f"explode({pages}) AS page")
+    return paged.groupBy("page").agg(*map(F.expr, _summary(weight=on_page)))
+
+
+def _summary(weight: str) -> list[str]:
+    """Aggregates over rows that each stand for `weight` records."""
+    return [
+        f"zeroifnull(sum({weight})) AS n_records",
+        f"zeroifnull(sum({weight}) FILTER (WHERE status <> '{STATUS_FAILED}')) AS n_not_failed",
+        "min(data_as_of) AS first_time",
+        "max(data_as_of) AS last_time",
+    ]
 
 
 def _in_page_order(feed: DataFrame) -> DataFrame:

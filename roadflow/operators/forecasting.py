@@ -1,4 +1,4 @@
-"""Forecasts from stored models. Scoring is plain column arithmetic, with no Python and no shuffle."""
+"""Forecasts from stored models. Scoring is plain column arithmetic and needs no Python."""
 
 from collections.abc import Collection
 from datetime import datetime, timedelta
@@ -13,6 +13,7 @@ from roadflow.operators.congestion import classify_congestion
 from roadflow.operators.events import with_flags
 from roadflow.operators.hourly import hourly_median
 from roadflow.operators.selection import link_history, on_days
+from roadflow.scaling.placement import spread
 
 # A model is used up to this many hours after its last training hour.
 REACH_HOURS = 360
@@ -29,7 +30,7 @@ _TRAINING_HOURS = "(bigint(train_end - train_start) / 3600)"
 
 def future_grid(models: DataFrame, periods: int = REACH_HOURS) -> DataFrame:
     """Repeat each model for every hour `ds` from one to `periods` hours after its training."""
-    return _grid(models, F.col("train_end") + hours(1), F.col("train_end") + hours(periods))
+    return _grid(spread(models, "link_id"), F.col("train_end") + hours(1), F.col("train_end") + hours(periods))
 
 
 def window_grid(models: DataFrame, start: datetime, end: datetime) -> DataFrame:
@@ -148,4 +149,5 @@ def _reach() -> Column:
 
 
 def _grid(models: DataFrame, first: Column, last: Column) -> DataFrame:
-    return models.withColumn("ds", F.explode(F.when(first <= last, F.sequence(first, last, hours(1)))))
+    covered = F.when(first <= last, F.sequence(first, last, hours(1)))
+    return models.withColumn("ds", F.explode(covered))

@@ -27,7 +27,7 @@ SEASONALITIES = {
 def hourly_median(readings: DataFrame) -> DataFrame:
     """Per link and clock hour starting at `ds`, the count `n` and median speed `y`. Empty hours have no row."""
     by_hour = readings.withColumn("hour", hour_number("measurement_date"))
-    medians = describe(by_hour, ["link_id", "hour"], "speed", n=COUNT, y=MEDIAN)
+    medians = describe(by_hour, ["hour", "link_id"], "speed", n=COUNT, y=MEDIAN)
     return medians.select("link_id", hour_at("hour").alias("ds"), "n", "y")
 
 

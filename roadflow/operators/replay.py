@@ -3,31 +3,36 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadflow.functions.clock import hour_at, hour_number
-from roadflow.functions.speeds import FLUID, HEAVY, VERY_HEAVY
-from roadflow.operators.baselines import trailing_baselines
-from roadflow.operators.congestion import classify_congestion
+from roadflow.functions.clock import HOURS_PER_WEEK, hour_at, hour_number
+from roadflow.functions.speeds import FLUID, HEAVY, VERY_HEAVY, traffic_class
+from roadflow.operators.baselines import TRAILING_WEEKS
 from roadflow.operators.feed import LIVE_HOURS
-from roadflow.scaling.quantiles import COUNT, MEDIAN, describe
+from roadflow.scaling.crowds import split_crowded
+from roadflow.scaling.quantiles import COUNT, MEDIAN, describe, describe_small_groups, observed_quantile
+
+_PART_KEY = ("hour", "link_id", "is_recent")
+_STATISTICS = {"n": COUNT, "median": MEDIAN, "q1": observed_quantile(0.25), "q3": observed_quantile(0.75)}
 
 
 def congestion_replay(history: DataFrame) -> DataFrame:
     """Rate each link at every full hour `ds` by its median over the two hours up to and including `ds`.
 
-    Each reading is sent to the few hours it takes part in, so no range join is needed and the work is
-    spread by link and hour.
+    Each reading is copied to the four hours it takes part in, which avoids a range join. An ordinary link
+    is shuffled once, before that, and needs no further shuffle. A crowded link is spread by hour instead.
     """
-    # Stepping back one microsecond puts a reading taken on the hour into the window that ends there.
-    hour_before = hour_number(F.expr("measurement_date - INTERVAL 1 MICROSECOND"))
-    later = F.explode(F.sequence(F.lit(1), F.lit(LIVE_HOURS)))
-    recent = history.select("link_id", "speed", hour_before.alias("hour_before"), later.alias("later"))
-    recent = recent.selectExpr("link_id", "hour_before + later AS hour", "speed")
-
-    keys = ["link_id", "hour"]
-    medians = describe(recent, keys, "speed", n_recent=COUNT, speed_median=MEDIAN)
-    return classify_congestion(medians, trailing_baselines(history), keys).select(
-        "link_id", hour_at("hour").alias("ds"), "n_recent", "speed_median", "q1", "q3", "traffic"
+    timed = history.select(
+        "link_id",
+        "speed",
+        hour_number("measurement_date").alias("own_hour"),
+        # Stepping back one microsecond puts a reading taken on the hour into the window that ends there.
+        hour_number(F.expr("measurement_date - INTERVAL 1 MICROSECOND")).alias("hour_passed"),
     )
+    ordinary, crowded = split_crowded(timed, ["link_id"])
+    parts = _into_parts(ordinary.repartition("link_id"))
+    replay = _rate(describe_small_groups(parts, _PART_KEY, "speed", **_STATISTICS))
+    if crowded is None:
+        return replay
+    return replay.unionByName(_rate(describe(_into_parts(crowded), _PART_KEY, "speed", **_STATISTICS)))
 
 
 def congestion_episodes(replay: DataFrame) -> DataFrame:
@@ -84,3 +89,23 @@ def worst_links_per_borough(
         .where(F.col("place") <= places)
         .select("borough", "place", "link_id", "n_rated", "n_jammed", "jammed_share")
     )
+
+
+def _into_parts(readings: DataFrame) -> DataFrame:
+    """Each reading under every `hour` in which it either `is_recent` or belongs to the baseline."""
+    parts = [f"hour_passed + {later}, true" for later in range(1, LIVE_HOURS + 1)]
+    parts += [f"own_hour + {weeks * HOURS_PER_WEEK}, false" for weeks in TRAILING_WEEKS]
+    return readings.selectExpr("link_id", "speed", f"stack({len(parts)}, {', '.join(parts)}) AS (hour, is_recent)")
+
+
+def _rate(parts: DataFrame) -> DataFrame:
+    hours = parts.groupBy("link_id", "hour").agg(
+        F.expr("max(n) FILTER (WHERE is_recent) AS n_recent"),
+        F.expr("max(median) FILTER (WHERE is_recent) AS speed_median"),
+        F.expr("max(q1) FILTER (WHERE NOT is_recent) AS q1"),
+        F.expr("max(q3) FILTER (WHERE NOT is_recent) AS q3"),
+    )
+    traffic = traffic_class(F.col("speed_median"), F.col("q1"), F.col("q3"))
+    return hours.where("n_recent > 0").select(
+        "link_id", hour_at("hour").alias("ds"), "n_recent", "speed_median", "q1", "q3", traffic.alias("traffic")
+    )

@@ -20,7 +20,7 @@ MONTHS = (
 
 def day_of(readings: DataFrame) -> Column:
     """The calendar day of each reading."""
-    return F.col("day") if "day" in readings.columns else F.to_date("measurement_date")
+    return F.expr(_day_sql(readings))
 
 
 def distinct_days(rows: DataFrame, time_column: str = "measurement_date") -> list[date]:
@@ -31,7 +31,7 @@ def distinct_days(rows: DataFrame, time_column: str = "measurement_date") -> lis
 def on_days(readings: DataFrame, days: Iterable[date]) -> DataFrame:
     """The readings of the given days."""
     listed = ", ".join(f"DATE '{day}'" for day in days)
-    return readings.where(F.array_contains(F.expr(f"CAST(array({listed}) AS array<date>)"), day_of(readings)))
+    return readings.where(f"{_day_sql(readings)} IN ({listed})" if listed else "false")
 
 
 def in_period(readings: DataFrame, after: datetime, until: datetime | None = None) -> DataFrame:
@@ -77,3 +77,7 @@ def filter_calendar(
         has_begun = year is None or (year, number) <= (as_of.year, as_of.month)
         readings = readings.where((F.month(day) == number) & F.lit(has_begun))
     return readings
+
+
+def _day_sql(readings: DataFrame) -> str:
+    return "day" if "day" in readings.columns else "to_date(measurement_date)"

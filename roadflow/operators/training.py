@@ -22,6 +22,7 @@ from roadflow.operators import regression
 from roadflow.operators.forecasting import HORIZONS, REACH_HOURS
 from roadflow.operators.hourly import hourly_median
 from roadflow.operators.selection import day_of
+from roadflow.scaling.placement import gather
 
 # The fit travels with the task, so executors need NumPy but no copy of this package.
 cloudpickle.register_pickle_by_value(regression)
@@ -50,7 +51,8 @@ def fit_models(series: DataFrame, variant_columns: Sequence[str] = ()) -> DataFr
         model |= {"train_start": times[0].item(), "train_end": times[-1].item()}
         return pa.Table.from_pylist([model], arrow_schema)
 
-    return series.select(*keys, "ds", "y", "weekend", "event").groupBy(*keys).applyInArrow(fit_one, schema)
+    columns = series.select(*keys, "ds", "y", "weekend", "event")
+    return gather(columns, "link_id").groupBy(*keys).applyInArrow(fit_one, schema)
 
 
 def summarize_models(models: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.operators import baselines, congestion, live_view, replay
+from roadflow.functions.speeds import VERY_HEAVY
+from roadflow.operators import baselines, congestion, live_view, network, replay
 from roadflow.plans.defaults import REPORT_TIME
 from roadflow.sources.dataset import Dataset
 
@@ -13,6 +14,33 @@ def congestion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return congestion.congestion_report(data.speed_history, data.live_readings, data.road_links, REPORT_TIME)
 
 
+def enrich_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live readings of known links, each with its borough."""
+    data = Dataset(spark, data_dir)
+    return network.with_borough(data.live_readings, data.road_links)
+
+
+def same_slot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored readings behind the rating: those of this weekday and hour in the last 14 days."""
+    return baselines.same_slot(Dataset(spark, data_dir).speed_history, REPORT_TIME)
+
+
+def speed_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each link's usual speed for this weekday and hour: the mean and quartiles of those readings."""
+    return baselines.speed_baseline(same_slot(spark, data_dir))
+
+
+def classify_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each live link's class beside the quartiles that decided it and the readings they rest on."""
+    stats = congestion.live_stats(Dataset(spark, data_dir).live_readings)
+    return congestion.classify_congestion(stats, speed_baseline(spark, data_dir))
+
+
+def jammed_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links that are in very heavy traffic right now, with their speeds in whole km/h."""
+    return live_view.to_kmh(live_view.filter_status(congestion_report(spark, data_dir), traffic=VERY_HEAVY))
+
+
 def congestion_by_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live rating under each look-back on offer, which shows how much it depends on that choice."""
     data = Dataset(spark, data_dir)

@@ -54,6 +54,22 @@ _REPLAY = f"""
 
 CONGESTION_REPORT = statement(_STATUS, select="SELECT * FROM status")
 
+ENRICH_LIVE = "SELECT live_readings.*, borough FROM live_readings JOIN road_links USING (link_id)"
+
+SAME_SLOT = statement(_SLOT, select="SELECT * FROM slot WHERE measurement_date > TIMESTAMP '2022-02-03'")
+
+SPEED_BASELINE = statement(_STATUS, select="SELECT * FROM baseline")
+
+CLASSIFY_CONGESTION = statement(
+    _STATUS,
+    select=f"""
+    SELECT live.*, coalesce(n, 0) AS n_baseline, q1, q3, {traffic("speed_median")} AS traffic
+    FROM live LEFT JOIN baseline USING (link_id)
+    """,
+)
+
+JAMMED_LINKS = statement(_STATUS, select="SELECT * FROM kmh WHERE traffic = 'Very heavy traffic'")
+
 CONGESTION_BY_LOOKBACK = statement(
     _SLOT,
     _LIVE,

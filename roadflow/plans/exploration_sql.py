@@ -96,3 +96,14 @@ LINK_SPEED_TREND = statement(
     FROM timed GROUP BY link_id HAVING n_hours >= 2
     """,
 )
+
+WORKDAY_PROFILES = statement(
+    """
+    medians AS (
+        SELECT link_id, hour(measurement_date) AS hour_of_day, median(speed) AS speed
+        FROM speed_history WHERE isodow(measurement_date) < 6 GROUP BY ALL
+    ),
+    relative AS (SELECT *, speed / avg(speed) OVER (PARTITION BY link_id) AS level FROM medians)
+    """,
+    select="SELECT link_id, list(level ORDER BY hour_of_day) AS profile FROM relative GROUP BY 1 HAVING count(*) = 24",
+)

@@ -14,6 +14,11 @@ def geometry_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return shapes.geometry_variants(shapes.geometry_candidates(Dataset(spark, data_dir).link_shapes))
 
 
+def best_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each link's least escaped geometry, repaired and with its borough in title case, usable or not."""
+    return shapes.choose_shapes(Dataset(spark, data_dir).link_shapes)
+
+
 def decode_polylines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct raw polyline repaired, decoded and measured; null where it is malformed."""
     return shapes.decode_distinct_polylines(Dataset(spark, data_dir).link_shapes)
@@ -25,6 +30,11 @@ def build_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.build_links(Dataset(spark, data_dir).link_shapes, f"{root}/links", f"{root}/rejected_links")
 
 
+def rejected_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links of the raw geometry that the link table cannot take, each with the reason."""
+    return shapes.rejected(shapes.vet_links(Dataset(spark, data_dir).link_shapes))
+
+
 def upsert_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """A working copy of the link table after taking in the newer raw geometry."""
     data, root = Dataset(spark, data_dir), new_path(spark, "upsert-links")
@@ -37,6 +47,11 @@ def link_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.link_vertices(Dataset(spark, data_dir).road_links)
 
 
+def link_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored link's recorded length against the geodesic length of its vertices."""
+    return network.link_lengths(Dataset(spark, data_dir).road_links)
+
+
 def link_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link with its borough and the point its detail map centres on."""
     return network.link_centroids(Dataset(spark, data_dir).road_links)

@@ -1,20 +1,20 @@
 """Batch loads and maintenance, run on new tables or working copies."""
 
-import uuid
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.functions.text import as_integer
 from roadflow.jobs import bootstrap, exchange, history, polling, rollups
-from roadflow.operators.cleaning import clean_records
-from roadflow.operators.feed import page_summaries
+from roadflow.operators import cleaning, feed
 from roadflow.operators.reconciliation import not_yet_stored, of_known_links
 from roadflow.plans.defaults import POLL_TIME
+from roadflow.schemas import RECORD_FIELDS
 from roadflow.sources import landing
-from roadflow.sources.database import Database
+from roadflow.sources.database import Database, in_process_database
 from roadflow.sources.dataset import Dataset
-from roadflow.sources.export import write_export
-from roadflow.sources.scratch import new_path
+from roadflow.sources.export import read_export, write_export
+from roadflow.sources.scratch import materialize, new_path
 from roadflow.sources.table import Table
 
 DATABASE_URL_SETTING = "spark.roadflow.databaseUrl"
@@ -22,6 +22,34 @@ DATABASE_URL_SETTING = "spark.roadflow.databaseUrl"
 PAGE_SIZE = 1000
 
 
+def export_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bulk export as read from CSV files by their headers, every value text and unchanged."""
+    return read_export(spark, _export_as_csv(spark, data_dir))
+
+
+def typed_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five measured fields of every export record as values, null where the text is unreadable."""
+    export = Dataset(spark, data_dir).speed_export.select(*RECORD_FIELDS)
+    return cleaning.cast_readings(cleaning.parse_export_time(export))
+
+
+def clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid readings among everything the source has published."""
+    return cleaning.clean_records(Dataset(spark, data_dir).feed_records)
+
+
+def feed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records the source holds, how many did not fail, and the time they span."""
+    return feed.feed_summary(Dataset(spark, data_dir).feed_records)
+
+
+def new_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw records of any status that are newer than their link's history, or whose link has none yet."""
+    data = Dataset(spark, data_dir)
+    marks = feed.high_water_marks(data.speed_history, data.road_links)
+    return feed.new_rows(data.feed_records, marks, status=None, include_new=True)
+
+
 def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """An empty history after loading the valid readings of the bulk export from CSV files."""
     return history.backfill_history(spark, _export_as_csv(spark, data_dir), new_path(spark, "history")).drop("day")
@@ -35,7 +63,12 @@ def cold_start_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_load_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole feed cut into time-ordered pages for a first load, one summary per page."""
-    return page_summaries(Dataset(spark, data_dir).feed_records, PAGE_SIZE)
+    return feed.page_summaries(Dataset(spark, data_dir).feed_records, PAGE_SIZE)
+
+
+def feed_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the second of those pages, fetched by size and offset."""
+    return feed.feed_page(Dataset(spark, data_dir).feed_records, PAGE_SIZE, offset=PAGE_SIZE)
 
 
 def land_live_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,22 +107,21 @@ def refresh_hourly_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours of the stored hourly series that newly published or late readings change."""
     data, table = Dataset(spark, data_dir), Table(spark, new_path(spark, "hourly"), rollups.HOURLY)
     rollups.build_hourly_medians(data.speed_history, table)
-    new = not_yet_stored(of_known_links(clean_records(data.feed_records), data.road_links), data.speed_history)
+    new = not_yet_stored(of_known_links(clean_feed(spark, data_dir), data.road_links), data.speed_history)
     return rollups.refresh_hourly_medians(new, data.speed_history, table)
 
 
 def database_live_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live readings with their borough, after a trip through a relational database.
 
-    `spark.roadflow.databaseUrl` names the database. Without it, Spark's bundled Derby holds one in memory,
-    which only this process can see and which therefore only serves a local session.
+    `spark.roadflow.databaseUrl` names the database. Without it, one in this process's memory is used,
+    which only works in a local session.
     """
-    data = Dataset(spark, data_dir)
-    in_process = f"jdbc:derby:memory:roadflow-{uuid.uuid4().hex};create=true"
-    database = Database(spark, spark.conf.get(DATABASE_URL_SETTING, in_process))
-    exchange.publish_links(database, data.road_links)
-    exchange.publish_live(database, data.live_readings)
-    return exchange.read_live_with_borough(database)
+    data, url = Dataset(spark, data_dir), spark.conf.get(DATABASE_URL_SETTING, None)
+    with nullcontext(Database(spark, url)) if url else in_process_database(spark) as database:
+        exchange.publish_links(database, data.road_links)
+        exchange.publish_live(database, data.live_readings)
+        return materialize(exchange.read_live_with_borough(database))
 
 
 def _export_as_csv(spark: SparkSession, data_dir: str) -> str:

@@ -1,5 +1,6 @@
 """The batch loads as DuckDB SQL. Loads hand out ids in no fixed order, so their readings come without."""
 
+from roadflow.plans.congestion_sql import ENRICH_LIVE
 from roadflow.plans.shared_sql import EXPORT, FEED, HOURLY, MARKS, integer, statement
 
 _PAGED = """
@@ -10,6 +11,32 @@ _PAGED = """
     )
 """
 
+EXPORT_FROM_CSV = "SELECT * FROM speed_export"
+
+TYPED_EXPORT = statement(
+    EXPORT,
+    select="SELECT link_id AS id, speed, travel_time, status, measurement_date AS data_as_of FROM typed_export",
+)
+
+CLEAN_FEED = statement(FEED, select="SELECT link_id, speed, travel_time, measurement_date FROM valid_feed")
+
+FEED_SUMMARY = """
+    SELECT count(*) AS n_records, count(*) FILTER (status <> '-101') AS n_not_failed,
+           min(data_as_of) AS first_time, max(data_as_of) AS last_time
+    FROM feed_records
+"""
+
+NEW_FEED_RECORDS = statement(
+    MARKS,
+    select=f"""
+    SELECT link_id, id, speed, travel_time, status, data_as_of
+    FROM road_links LEFT JOIN marks USING (link_id) JOIN feed_records ON link_id = {integer("id")}
+    WHERE data_as_of > coalesce(mark, '-infinity')
+    """,
+)
+
+FEED_PAGE = statement(_PAGED, select="SELECT * FROM paged ORDER BY position LIMIT 1000 OFFSET 1000")
+
 BACKFILLED_READINGS = statement(EXPORT, select="SELECT link_id, speed, travel_time, measurement_date FROM valid_export")
 
 CAUGHT_UP_READINGS = statement(
@@ -98,4 +125,5 @@ REFRESH_HOURLY_MEDIANS = statement(
     """,
 )
 
-LIVE_WITH_BOROUGH = "SELECT live_readings.*, borough FROM live_readings JOIN road_links USING (link_id)"
+# The trip through the database must change nothing.
+DATABASE_LIVE_EXCHANGE = ENRICH_LIVE

@@ -21,8 +21,6 @@ _RATED = f"""
     )
 """
 
-FEED_READINGS = statement(FEED, select="SELECT link_id, speed, travel_time, measurement_date FROM valid_feed")
-
 NEWEST_SNAPSHOT_READINGS = statement(
     SNAPSHOTS,
     select="""

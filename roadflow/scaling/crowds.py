@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadflow.scaling.placement import estimated_bytes
 from roadflow.sources.scratch import materialize
 
 CROWDED_ROWS_SETTING = "spark.roadflow.crowdedRows"
@@ -27,11 +28,6 @@ def crowded_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of the size of the rows, which costs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary groups, and those of crowded groups if there are any.
 

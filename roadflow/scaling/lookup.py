@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.scaling.placement import estimated_bytes
+
 BROADCAST_ROWS_SETTING = "spark.roadflow.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
@@ -26,7 +28,8 @@ class Lookup:
         limit = int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
         self._table = table
         self._keys = list(keys)
-        self._fits_in_memory = table.count() <= limit
+        # A row with a key of its own takes at least a byte, so a small file settles it without a count.
+        self._fits_in_memory = estimated_bytes(table) < limit or table.count() <= limit
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join with `rows` on the left: "inner", "left", "semi" or "anti"."""

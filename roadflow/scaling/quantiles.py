@@ -44,11 +44,17 @@ def describe(rows: DataFrame, keys: Sequence[str], value: str, **statistics: str
     Ordinary groups take one shuffle. Crowded ones are first reduced to a count per distinct value.
     """
     ordinary, crowded = split_crowded(rows.select(*keys, value), keys)
-    ranked = rank_in_small_groups(ordinary, keys, [value]).withColumn("copies", F.lit(1))
-    described = _aggregate(ranked, keys, value, statistics)
+    described = describe_small_groups(ordinary, keys, value, **statistics)
     if crowded is None:
         return described
-    return described.unionByName(describe_counts(count_values(crowded, keys, value), keys, value, **statistics))
+    counts = count_values(crowded, keys, value)
+    return described.unionByName(describe_counts(counts, keys, value, **statistics))
+
+
+def describe_small_groups(rows: DataFrame, keys: Sequence[str], value: str, **statistics: str) -> DataFrame:
+    """`describe` for groups that are known not to be crowded."""
+    ranked = rank_in_small_groups(rows, keys, [value]).withColumn("copies", F.lit(1))
+    return _aggregate(ranked, keys, value, statistics)
 
 
 def count_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -32,9 +32,14 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted names in this folder, without those that Spark treats as hidden."""
-        if not self.exists():
+        statuses = self.file_system.listStatus(self.hadoop_path) if self.exists() else []
+        if not statuses:
             return []
-        names = (status.getPath().getName() for status in self.file_system.listStatus(self.hadoop_path))
+        # All paths cross from the JVM as one text, "{path,path}", instead of by several calls per entry.
+        apache = self._spark.sparkContext._jvm.org.apache
+        listing = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(statuses))
+        parent = statuses[0].getPath().getParent().toString()
+        names = f",{listing[1:-1]}".split(f",{parent}/")[1:]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def rename(self, target: "Location") -> None:

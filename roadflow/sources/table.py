@@ -21,6 +21,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadflow.scaling.placement import arrange_for_writing
 from roadflow.sources.folders import Location, partition_time
 
 
@@ -155,8 +156,7 @@ class Table:
         write = f"write={self.version + 1}-{uuid.uuid4().hex}"
         rows, period = self._conform(rows), self._layout.period
         if period:
-            # Rebalancing gathers a quiet period into one file and cuts a busy one into many.
-            rows = rows.hint("rebalance", period)
+            rows = arrange_for_writing(rows, period)
         rows.write.parquet(f"{self._data.path}/{write}", partitionBy=period)
         return self._folders_in(write)
 
@@ -191,3 +191,9 @@ class Table:
             return self._empty
         reader = self._spark.read.schema(self._layout.schema).option("basePath", self._data.path)
         return reader.parquet(*(f"{self._data.path}/{folder}" for folder in folders)).select(*self._empty.columns)
+
+
+def read_table_or_parquet(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """The rows at a path that holds either a `Table` or plain Parquet files."""
+    table = Table(spark, path, layout)
+    return table.read() if table.version else spark.read.parquet(path)
