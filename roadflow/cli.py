@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.commands import COMMANDS, STREAMS
+from roadflow.commands import COMMANDS, STREAMS, query
 from roadflow.functions.speeds import TRAFFIC_CLASSES
 from roadflow.operators.forecasting import HORIZONS
 from roadflow.operators.selection import MONTHS
@@ -39,7 +39,7 @@ _OPTIONS = {
     "max_files": {"type": int, "help": "the most feed files per micro-batch"},
     "models": {"help": "the model table"},
     "month": {"choices": MONTHS, "metavar": "MONTH", "help": "only this month, by its English name"},
-    "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
+    "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "one of the queries below"},
     "once": {"action": "store_true", "help": "stop when what has landed is done"},
     "rejects": {"help": "the table for links that cannot be stored"},
     "root": {"help": "the folder for the new tables"},
@@ -62,7 +62,13 @@ def build_parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:
         name, purpose = command.__name__.replace("_", "-"), command.__doc__
-        subparser = subparsers.add_parser(name, help=purpose, description=purpose)
+        subparser = subparsers.add_parser(
+            name,
+            help=purpose,
+            description=purpose,
+            epilog=_list_queries() if command is query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         subparser.set_defaults(command=command)
         signature = inspect.signature(command)
         for parameter in list(signature.parameters.values())[1:]:
@@ -87,3 +93,8 @@ def main() -> None:
     rows = run(build_session(f"roadflow {arguments.command.__name__}"), arguments)
     if rows is not None:
         rows.show(truncate=40)
+
+
+def _list_queries() -> str:
+    purposes = (f"  {name:29}{function.__doc__.splitlines()[0]}" for name, function in all_queries().items())
+    return "\n".join(["queries:", *purposes])

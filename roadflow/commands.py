@@ -12,7 +12,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.jobs import bootstrap, exchange, polling
-from roadflow.jobs.history import HISTORY, backfill_history, catch_up_history, compact_history, merge_late_readings
+from roadflow.jobs.history import (
+    HISTORY,
+    LIVE,
+    backfill_history,
+    catch_up_history,
+    compact_history,
+    merge_late_readings,
+)
 from roadflow.jobs.links import LINKS, build_links, upsert_links
 from roadflow.jobs.models import MODELS, retrain_stale_models, train_models
 from roadflow.operators import exploration, live_view
@@ -135,7 +142,7 @@ def publish_live(spark: SparkSession, *, live: str, links: str, connection: str)
     options = json.loads(Path(connection).read_text())
     database = Database(spark, options.pop("url"), options)
     exchange.publish_links(database, read_table_or_parquet(spark, links, LINKS))
-    exchange.publish_live(database, read_table_or_parquet(spark, live, bootstrap.LIVE))
+    exchange.publish_live(database, read_table_or_parquet(spark, live, LIVE))
     return exchange.read_live_with_borough(database)
 
 
@@ -154,7 +161,7 @@ def congestion(
     """Rate every link's live speed against its usual speed for the weekday and hour."""
     known = read_table_or_parquet(spark, links, LINKS)
     stored = read_table_or_parquet(spark, history, HISTORY)
-    status = congestion_report(stored, read_table_or_parquet(spark, live, bootstrap.LIVE), known, at, days_ago)
+    status = congestion_report(stored, read_table_or_parquet(spark, live, LIVE), known, at, days_ago)
     if view == "map":
         return live_view.map_layer(known, status, borough, traffic)
     chosen = live_view.filter_status(status, borough, traffic)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roadflow import schemas
 from roadflow.functions.text import as_integer
-from roadflow.jobs.history import append_history, open_history
+from roadflow.jobs.history import LIVE, append_history, open_history
 from roadflow.jobs.links import LINKS, build_links
 from roadflow.operators.cleaning import LOADED, clean_export, label_outcomes
 from roadflow.operators.shapes import STRAY_CHARACTER_LINKS
@@ -17,7 +17,6 @@ from roadflow.sources.export import read_export
 from roadflow.sources.scratch import materialize, scratch_scope
 from roadflow.sources.table import Layout, Table
 
-LIVE = Layout.by_poll(schemas.NUMBERED_READING)
 ORPHANS = Layout(schemas.READING)
 QUARANTINE = Layout(f"{schemas.EXPORT}, outcome string")
 

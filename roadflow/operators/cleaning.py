@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.text import as_integer, as_number, as_truncated_int, as_us_time
+from roadflow.schemas import RECORD_FIELDS
 
 # The source's status codes. Others occur; cleaning lets them pass, the catch-up does not.
 STATUS_GOOD = "0"
@@ -41,7 +42,8 @@ def is_valid() -> Column:
 
 def filter_valid(typed: DataFrame) -> DataFrame:
     """Keep records that have a link and a time, did not fail, and have a positive speed and travel time."""
-    return typed.where(is_valid())
+    # Spark would push the filter below the casts and parse every text twice. It cannot pass a generator.
+    return typed.selectExpr("inline(array(struct(*)))").where(is_valid())
 
 
 def to_readings(typed: DataFrame, *keep: str) -> DataFrame:
@@ -51,7 +53,7 @@ def to_readings(typed: DataFrame, *keep: str) -> DataFrame:
 
 def clean_records(records: DataFrame, *keep: str) -> DataFrame:
     """The valid readings among feed records, from a batch or a stream. Repeated records stay."""
-    return to_readings(filter_valid(cast_readings(records)), *keep)
+    return to_readings(filter_valid(cast_readings(records.select(*RECORD_FIELDS, *keep))), *keep)
 
 
 def clean_export(export: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """How good forecasts turned out to be, measured against the hourly medians observed later."""
 
 from collections.abc import Collection
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from roadflow.functions.clock import hour_number, hours, wall_time
 from roadflow.functions.speeds import DECIMALS, is_below
 from roadflow.operators.events import with_flags
-from roadflow.operators.forecasting import predict
+from roadflow.operators.forecasting import predict, window_grid
 from roadflow.operators.hourly import hourly_median
 from roadflow.operators.regression import MIN_HOURS
 from roadflow.operators.selection import distinct_days, on_days
 from roadflow.operators.training import fit_models
+from roadflow.scaling.placement import gather
 from roadflow.sources.scratch import materialize
 
 
@@ -62,14 +63,27 @@ def error_by_horizon(pairs: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def holdout(
+    history: DataFrame, models: DataFrame, events: DataFrame, start: datetime, length: timedelta = timedelta(days=3)
+) -> DataFrame:
+    """The forecasts of models trained before `start` for the period from it, beside the observed `y` if any.
+
+    It covers the links that have a full model and reported within the same length of time before `start`.
+    """
+    usable = models.where((F.col("n_hours") >= MIN_HOURS) & (F.col("train_end") >= wall_time(start - length)))
+    forecast = materialize(predict(window_grid(usable, start, start + length), events))
+    paired = pair_with_observed(forecast, history, "left")
+    return paired.select("link_id", "ds", "y", "yhat", "yhat_lower", "yhat_upper")
+
+
 def backtest(
     history: DataFrame, events: DataFrame, origins: Collection[datetime], horizon_hours: int = 24
 ) -> DataFrame:
     """Train on the hours before each `origin`, and score the hours from it against predicting the mean."""
     keys = ["link_id", "origin"]
-    series = materialize(hourly_median(history).drop("n")).withColumn(
-        "origin", F.explode(F.array(*(wall_time(origin) for origin in sorted(set(origins)))))
-    )
+    # With each link in one task before it is copied per origin, the copies need no shuffle to be trained.
+    hourly = gather(materialize(hourly_median(history).drop("n")), "link_id")
+    series = hourly.withColumn("origin", F.explode(F.array(*map(wall_time, sorted(set(origins))))))
     training = series.where("ds < origin")
     models = fit_models(with_flags(training, events), ["origin"]).where(F.col("n_hours") >= MIN_HOURS)
     plain_means = training.groupBy(*keys).agg(F.avg("y").alias("train_mean"))

@@ -6,9 +6,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadflow.operators.live_view import ANY
 from roadflow.operators.outliers import fence_lookup, remove_outliers, speed_counts
-from roadflow.operators.selection import MONTHS, filter_calendar, link_history
+from roadflow.operators.selection import ANY, MONTHS, filter_calendar, link_history
 from roadflow.scaling.ranking import rank_in_groups
 
 _SHOWN = ("id_measurement", "link_id", "speed", "measurement_date")

@@ -64,13 +64,9 @@ def predict(grid: DataFrame, events: DataFrame, *keep: str) -> DataFrame:
         f"{trend_and_waves} AS base",
         f"coalesce(half_band, {BAND_SIGMAS}D * sigma) AS half_band",
     )
-    return (
-        with_flags(scored, events)
-        .withColumn("yhat", F.expr("base + weekend * weekend_effect + event * event_effect"))
-        .selectExpr(
-            "link_id", "ds", *keep, "weekend", "event", "yhat", "yhat - half_band AS yhat_lower", "yhat + half_band AS yhat_upper"
-        )
-    )
+    yhat, half_band = F.expr("base + weekend * weekend_effect + event * event_effect"), F.col("half_band")
+    band = (yhat - half_band).alias("yhat_lower"), (yhat + half_band).alias("yhat_upper")
+    return with_flags(scored, events).select("link_id", "ds", *keep, "weekend", "event", yhat.alias("yhat"), *band)
 
 
 def predict_with_trend_uncertainty(models: DataFrame, events: DataFrame, periods: int = REACH_HOURS) -> DataFrame:
@@ -80,7 +76,8 @@ def predict_with_trend_uncertainty(models: DataFrame, events: DataFrame, periods
     mean size seen. After h hours they have moved the trend with variance rate * 2 * size^2 * h^3 / 3, which
     is added to that of the noise. The closed form needs no simulation and is repeatable.
     """
-    mean_size = "try_divide(aggregate(changepoints, 0D, (total, bend) -> total + abs(bend.slope_change)), size(changepoints))"
+    total_size = "aggregate(changepoints, 0D, (total, bend) -> total + abs(bend.slope_change))"
+    mean_size = f"try_divide({total_size}, size(changepoints))"
     rate = f"size(changepoints) / greatest({_TRAINING_HOURS}, 1)"
     grid = (
         future_grid(models.withColumn("drift", F.expr(f"zeroifnull({rate} * 2 * pow({mean_size}, 2))")), periods)
@@ -113,7 +110,9 @@ def forecast_report(
 
 def forecast_overlay(readings: DataFrame, hourly: DataFrame, forecast: DataFrame) -> DataFrame:
     """Stack the three series of the forecast chart. Only forecasts have a `lower` and an `upper` value."""
-    observed = readings.selectExpr("link_id", "'All observations' AS series", "measurement_date AS ds", "speed AS value")
+    observed = readings.selectExpr(
+        "link_id", "'All observations' AS series", "measurement_date AS ds", "speed AS value"
+    )
     medians = hourly.selectExpr("link_id", "'Real' AS series", "ds", "y AS value")
     predicted = forecast.selectExpr(
         "link_id", "'Forecast' AS series", "ds", "yhat AS value", "yhat_lower AS lower", "yhat_upper AS upper"

@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.speeds import FLUID, HEAVY, TRAFFIC_CLASSES, VERY_HEAVY, whole_kmh
 from roadflow.operators.congestion import SPEED_STATISTICS
-
-# The filter value that selects everything.
-ANY = "*"
+from roadflow.operators.selection import ANY
 
 # Colour, line width and marker size on the map.
 CLASS_STYLES = {

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.clock import midnight, wall_time
 
+# In a table of all filter choices, the value that selects everything.
+ANY = "*"
+
 MONTHS = (
     "January", "February", "March", "April", "May", "June",
     "July", "August", "September", "October", "November", "December",

@@ -1,21 +1,14 @@
 """Hourly speed forecasts: features, training, scoring and evaluation."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from roadflow.functions.clock import wall_time
 from roadflow.jobs import models
 from roadflow.operators import evaluation, events, forecasting, hourly, training
-from roadflow.operators.regression import MIN_HOURS
 from roadflow.plans.defaults import BACKTEST_ORIGINS, FORECAST_START, HOLDOUT_START, VALIDATION_START
 from roadflow.sources.dataset import Dataset
-from roadflow.sources.scratch import materialize, new_path
+from roadflow.sources.scratch import new_path
 from roadflow.sources.table import Table
 
-_HOLDOUT_LENGTH = timedelta(days=3)
-
 
 def home_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct starts of the home games in all readable schedule documents."""
@@ -68,8 +61,8 @@ def forecast_trend_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each link's last three days of readings, their hourly medians and its 24-hour forecast."""
-    data = Dataset(spark, data_dir)
-    return forecasting.forecast_report(data.speed_history, data.link_models, event_hours(spark, data_dir), FORECAST_START)
+    data, game_hours = Dataset(spark, data_dir), event_hours(spark, data_dir)
+    return forecasting.forecast_report(data.speed_history, data.link_models, game_hours, FORECAST_START)
 
 
 def live_versus_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +73,8 @@ def live_versus_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each link's predicted congestion class for the coming 24 hours."""
-    data = Dataset(spark, data_dir)
-    return forecasting.forecast_congestion(data.speed_history, data.link_models, event_hours(spark, data_dir), FORECAST_START)
+    data, game_hours = Dataset(spark, data_dir), event_hours(spark, data_dir)
+    return forecasting.forecast_congestion(data.speed_history, data.link_models, game_hours, FORECAST_START)
 
 
 def forecast_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,16 +94,10 @@ def forecast_error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three unseen days forecast from stored models, beside the speeds then observed.
-
-    It covers the links that had a full model and were still reporting in the three days before.
-    """
-    history, hours = Dataset(spark, data_dir).speed_history, event_hours(spark, data_dir)
-    trained = models.train_models(history, hours, HOLDOUT_START, _new_model_table(spark))
-    usable = trained.where(F.col("n_hours") >= MIN_HOURS).where(F.col("train_end") >= wall_time(HOLDOUT_START - _HOLDOUT_LENGTH))
-    grid = forecasting.window_grid(usable, HOLDOUT_START, HOLDOUT_START + _HOLDOUT_LENGTH)
-    paired = evaluation.pair_with_observed(materialize(forecasting.predict(grid, hours)), history, "left")
-    return paired.select("link_id", "ds", "y", "yhat", "yhat_lower", "yhat_upper")
+    """Three unseen days forecast from freshly stored models, beside the speeds then observed."""
+    history, game_hours = Dataset(spark, data_dir).speed_history, event_hours(spark, data_dir)
+    trained = models.train_models(history, game_hours, HOLDOUT_START, _new_model_table(spark))
+    return evaluation.holdout(history, trained, game_hours, HOLDOUT_START)
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.jobs.bootstrap import LIVE
-from roadflow.jobs.history import HISTORY
+from roadflow.jobs.history import HISTORY, LIVE
 from roadflow.jobs.rollups import HOURLY
 from roadflow.operators.selection import link_history
 from roadflow.plans.defaults import EXPLORE_SINCE
@@ -53,7 +52,10 @@ def stream_congestion_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every change of a link's congestion class between snapshots."""
     data = Dataset(spark, data_dir)
     return play_snapshots(
-        data.snapshot_lines, congestion.stream_congestion_changes, congestion.CHANGES, history=lambda: data.speed_history
+        data.snapshot_lines,
+        congestion.stream_congestion_changes,
+        congestion.CHANGES,
+        history=lambda: data.speed_history,
     )
 
 
@@ -65,7 +67,9 @@ def stream_hourly_median(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_borough_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each borough's lowest, average and highest speed over a trailing two hours, every half hour."""
     data = Dataset(spark, data_dir)
-    return play_feed(data.feed_records, aggregates.stream_borough_windows, aggregates.BOROUGH_WINDOWS, links=data.road_links)
+    return play_feed(
+        data.feed_records, aggregates.stream_borough_windows, aggregates.BOROUGH_WINDOWS, links=data.road_links
+    )
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:

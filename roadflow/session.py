@@ -10,6 +10,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for each column expression takes longer than most small queries run.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream runs the same few dozen stages every minute; these let it reuse their generated code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

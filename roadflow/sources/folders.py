@@ -1,5 +1,6 @@
 """The few file-system calls that Spark's readers and writers do not offer."""
 
+from contextlib import closing
 from datetime import datetime
 from urllib.parse import unquote
 
@@ -49,17 +50,22 @@ class Location:
         if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def first_line(self) -> str | None:
+        """The first line that is not blank, of a text file that may be compressed; None if there is none."""
+        jvm = self._spark.sparkContext._jvm
+        codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self.file_system.getConf())
+        codec, stream = codecs.getCodec(self.hadoop_path), self.file_system.open(self.hadoop_path)
+        text = jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        with closing(jvm.java.io.BufferedReader(text)) as reader:
+            lines = (line.removeprefix("\N{BYTE ORDER MARK}") for line in iter(reader.readLine, None))
+            return next((line for line in lines if line.strip()), None)
+
     def read_text(self) -> str:
-        stream = self.file_system.open(self.hadoop_path)
-        try:
+        """The content of a small file."""
+        with closing(self.file_system.open(self.hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, text: str) -> None:
         """Create a small file. An existing file is an error."""
-        stream = self.file_system.create(self.hadoop_path, False)
-        try:
+        with closing(self.file_system.create(self.hadoop_path, False)) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()

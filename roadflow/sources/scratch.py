@@ -17,19 +17,20 @@ from roadflow.sources.folders import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 _made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
 
 
 def new_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        folder = Location(spark, shared_folder(spark)) / f"roadflow-{uuid.uuid4().hex}"
+    shared = shared_folder(spark)
+    owner = spark.sparkContext.applicationId, shared
+    if owner not in _application_folders:
+        folder = Location(spark, shared) / f"roadflow-{uuid.uuid4().hex}"
         folder.make_folder()
         folder.file_system.deleteOnExit(folder.hadoop_path)
-        _application_folders[application] = folder.path
-    return f"{_application_folders[application]}/{purpose}-{uuid.uuid4().hex}"
+        _application_folders[owner] = folder.path
+    return f"{_application_folders[owner]}/{purpose}-{uuid.uuid4().hex}"
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -8,7 +8,7 @@ folders that now make up the table:
     history/versions/0000000001.json
 
 A job that stops midway leaves only a folder that no version names. Nothing is ever deleted or overwritten;
-`unused_folders` tells a retention job what may go. A table has one writer at a time.
+`unused_paths` tells a retention job what may go. A table has one writer at a time.
 """
 
 import json
@@ -61,7 +61,7 @@ class Table:
         self._layout = layout
         self._data = Location(spark, f"{path}/data")
         self._versions = Location(spark, f"{path}/versions")
-        self._empty = spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS struct<{layout.schema}>) row) LIMIT 0")
+        self._empty = no_rows(spark, layout.schema)
         names = self._versions.names()
         self._state = (
             json.loads((self._versions / names[-1]).read_text())
@@ -134,11 +134,16 @@ class Table:
             untouched = self.read(periods).join(outdated, list(key), "anti")
             self.replace_periods(untouched.unionByName(self._conform(rows)), periods, step)
 
-    def unused_folders(self) -> list[str]:
-        """Data folders that this version does not read. Older readers or a running writer still may."""
-        present = (folder for write in self._data.names() for folder in self._folders_in(write))
-        used = set(self._state["folders"])
-        return [f"{self._data.path}/{folder}" for folder in present if folder not in used]
+    def forget_before(self, start: datetime) -> None:
+        """Take the periods that begin before a time out of the table. Their files stay where they are."""
+        self._publish([folder for folder in self._state["folders"] if partition_time(folder) >= start], None, {})
+
+    def unused_paths(self) -> list[str]:
+        """The folders and files that this version does not need. Older readers or a running writer still may."""
+        present = {folder for write in self._data.names() for folder in self._folders_in(write)}
+        folders = [f"{self._data.path}/{folder}" for folder in sorted(present.difference(self._state["folders"]))]
+        older = [name for name in self._versions.names() if name < _version_file(self.version)]
+        return folders + [f"{self._versions.path}/{name}" for name in older]
 
     def _change(self, kept: list[str], rows: DataFrame, step: Step | None, notes: dict) -> DataFrame:
         if self.has_done(step):
@@ -175,7 +180,7 @@ class Table:
         }
         draft = self._versions / f"_{uuid.uuid4().hex}.json"
         draft.write_text(json.dumps(state))
-        draft.rename(self._versions / f"{state['version']:010d}.json")
+        draft.rename(self._versions / _version_file(state["version"]))
         self._state = state
 
     def _split(self, periods: Iterable[date]) -> tuple[list[str], list[str]]:
@@ -193,7 +198,16 @@ class Table:
         return reader.parquet(*(f"{self._data.path}/{folder}" for folder in folders)).select(*self._empty.columns)
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, unlike one made from an empty list."""
+    return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS row) LIMIT 0")
+
+
 def read_table_or_parquet(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """The rows at a path that holds either a `Table` or plain Parquet files."""
     table = Table(spark, path, layout)
     return table.read() if table.version else spark.read.parquet(path)
+
+
+def _version_file(version: int) -> str:
+    return f"{version:010d}.json"

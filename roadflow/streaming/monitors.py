@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from roadflow.functions.clock import hour_number, hour_start, hours
 from roadflow.functions.text import as_integer
 from roadflow.operators.cleaning import STATUS_FAILED, cast_readings, clean_records, is_valid
-from roadflow.operators.outliers import fence_lookup, flag_outliers, speed_counts
+from roadflow.operators.outliers import flag_outliers, iqr_fences, speed_counts
+from roadflow.scaling.lookup import Lookup
 from roadflow.sources.landing import PUBLISHED_FIELDS
 from roadflow.sources.scratch import materialize
 from roadflow.sources.table import Layout, Step
@@ -28,6 +29,7 @@ ALERTS = Layout.by_day(
 OUTAGES = Layout.by_day(
     "link_id bigint, first_failure timestamp_ntz, last_failure timestamp_ntz, n_failures bigint", "first_failure"
 )
+_FENCES = Layout("link_id bigint, lower_fence double, upper_fence double")
 
 
 def stream_feed_health(setup: StreamSetup, late_after: timedelta = timedelta(minutes=10)) -> StreamingQuery:
@@ -49,12 +51,18 @@ def stream_feed_health(setup: StreamSetup, late_after: timedelta = timedelta(min
 
 
 def stream_outlier_alerts(setup: StreamSetup, history: DataFrame) -> StreamingQuery:
-    """Append an alert for each valid reading at or beyond the fences that `history` gives its link."""
+    """Append an alert for each valid reading at or beyond its link's outlier fences.
+
+    The fences are computed from `history` on the first start and kept, so a restart never changes them.
+    """
+    fences = setup.state_table("fences", _FENCES)
+    if not fences.version:
+        fences.replace(iqr_fences(speed_counts(history)))
 
     def append(alerts: DataFrame, step: Step) -> None:
         setup.target_table(ALERTS).append(alerts, step)
 
-    return setup.start(flag_outliers(clean_records(setup.feed()), fence_lookup(speed_counts(history))), append)
+    return setup.start(flag_outliers(clean_records(setup.feed()), Lookup(fences.read())), append)
 
 
 def stream_outage_sessions(setup: StreamSetup) -> StreamingQuery:

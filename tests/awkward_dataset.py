@@ -117,7 +117,7 @@ def _live(draw: random.Random) -> list[tuple]:
 
 def _numbered(draw: random.Random, rows: list[tuple]) -> list[tuple]:
     ids = draw.sample(range(-50, 3 * len(rows)), len(rows))
-    return [(number, link, speed, draw.choice([60, 61]), time) for number, (link, speed, time) in zip(ids, rows, strict=True)]
+    return [(ids.pop(), link, speed, draw.choice([60, 61]), time) for link, speed, time in rows]
 
 
 def _links() -> list[tuple]:
@@ -135,6 +135,7 @@ def _links() -> list[tuple]:
 
 def _texts(draw: random.Random, count: int) -> list[list]:
     """The id, speed, travel time and status of records: good ones, and one for each odd value of each field."""
+
     def good() -> list:
         return [str(draw.choice([1] * 4 + REPORTING)), str(draw.randrange(5, 70)), "60", "0"]
 
@@ -178,7 +179,8 @@ def _snapshots(draw: random.Random) -> list[tuple]:
         return json.dumps(dict(zip(RECORD_FIELDS, [*fields, time], strict=True)))
 
     good = line(["2", "33", "60", "0"], "2022-02-17T08:00:00")
-    broken = ["", " ", "null", "{}", "<p>busy</p>", good[:-1], good + "x", good + good, f"[{good}]", good.replace('"', "'")]
+    broken = ["", " ", "null", "{}", "<p>busy</p>"]
+    broken += [good[:-1], good + "x", good + good, f"[{good}]", good.replace('"', "'")]
     pool = [line(fields, _moment(draw, "2022-02-17 07:00", 2).isoformat()) for fields in _texts(draw, 120)]
     pool += [line(["3", "20", "60", "0"], time) for time in ODD_ISO_TIMES]
     pool += [f' {{"note": {{"id": ["5"]}}, {good[1:]} ', good, good]

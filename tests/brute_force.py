@@ -1,6 +1,5 @@
 """Plain Python versions of the computations that SQL cannot state, to compare Spark's results with."""
 
-import math
 import re
 from collections.abc import Iterable, Sequence
 from itertools import accumulate, pairwise

@@ -21,10 +21,10 @@ def spark() -> Iterator[SparkSession]:
             "spark.master": "local[*,2]",
             "spark.driver.memory": "2g",
             # These suit thousands of tiny jobs in a short-lived JVM.
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+            ),
             "spark.buffer.pageSize": "2m",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
             "spark.ui.showConsoleProgress": "false",

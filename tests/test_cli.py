@@ -16,9 +16,10 @@ from tests.support import assert_rows, column_of, run_sql
 @pytest.fixture
 def roadflow(spark, awkward_dataset, tmp_path):
     """Run a command in which {data} is the dataset, {root} a new folder and {now} the report time."""
+    values = {"data": awkward_dataset, "root": tmp_path, "now": "2022-02-17T08:30"}
 
     def run_command(command):
-        words = [word.format(data=awkward_dataset, root=tmp_path, now="2022-02-17T08:30") for word in shlex.split(command)]
+        words = [word.format(**values) for word in shlex.split(command)]
         return run(spark, build_parser().parse_args(words))
 
     return run_command

@@ -68,7 +68,10 @@ def test_impossible_filters_are_refused(filters):
 
 def test_empty_hours_have_no_median():
     stored = readings((1, 10.0, "2022-01-10 08:00"), (1, 20.0, "2022-01-10 08:59:59"), (1, 40.0, "2022-01-10 10:00"))
-    assert rows_of(hourly_median(stored)) == [(1, at("2022-01-10 08:00"), 2, 15.0), (1, at("2022-01-10 10:00"), 1, 40.0)]
+    assert rows_of(hourly_median(stored)) == [
+        (1, at("2022-01-10 08:00"), 2, 15.0),
+        (1, at("2022-01-10 10:00"), 1, 40.0),
+    ]
 
 
 def expected_trimming(speeds_by_link):

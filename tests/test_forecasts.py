@@ -131,7 +131,8 @@ def test_changepoints_find_the_planted_bend(planted):
 
 def test_scoring_a_stored_model_reproduces_its_training_error_and_band(planted):
     series, model = planted
-    scored = forecasting.predict(series.select("link_id", "ds", "y").join(model, "link_id"), series.where("event = 1"), "y")
+    grid = series.select("link_id", "ds", "y").join(model, "link_id")
+    scored = forecasting.predict(grid, series.where("event = 1"), "y")
     y, yhat, lower, upper = np.array(rows_of(scored, "y", "yhat", "yhat_lower", "yhat_upper")).T
     assert rms(y - yhat) == pytest.approx(model.first().sigma, rel=1e-9)
     assert np.mean((lower <= y) & (y <= upper)) == pytest.approx(0.8, abs=0.005)
@@ -146,7 +147,8 @@ def test_short_constant_and_wild_series_give_a_finite_model_no_worse_than_the_me
 
 
 def test_every_link_gets_a_model_of_its_own_hours(spark, dataset):
-    trained = {link: hours for link, series in hourly_series(dataset).items() if (hours := before(series, FORECAST_START))}
+    observed = hourly_series(dataset)
+    trained = {link: hours for link, series in observed.items() if (hours := before(series, FORECAST_START))}
     fitted = plans.fit_link_models(spark, dataset)
     facts = [(link, min(hours), max(hours), len(hours), np.std([*hours.values()])) for link, hours in trained.items()]
     assert_rows(fitted.drop("coefficients", "sigma"), facts, tolerance=1e-6)
@@ -191,13 +193,14 @@ def test_backtest_scores_are_right_and_mostly_beat_the_mean(spark, medium_datase
 def test_later_readings_never_affect_a_model(spark, small_dataset, tmp_path):
     history, table = Dataset(spark, small_dataset).speed_history, Table(spark, str(tmp_path), jobs.MODELS)
     tampered = history.union(readings((1, 500.0, HOLDOUT_START.isoformat())))
-    first, second = (rows_of(jobs.train_models(rows, event_hours(), HOLDOUT_START, table)) for rows in (history, tampered))
-    assert first == second
+    expected = rows_of(jobs.train_models(history, event_hours(), HOLDOUT_START, table))
+    assert rows_of(jobs.train_models(tampered, event_hours(), HOLDOUT_START, table)) == expected
 
 
 def test_retraining_touches_only_missing_and_stale_models_and_then_settles(spark, dataset, tmp_path):
     data, table = Dataset(spark, dataset), Table(spark, str(tmp_path), jobs.MODELS)
-    expected = {link: (link, "kept", *period) for link, *period in rows_of(data.link_models, "link_id", "train_start", "train_end")}
+    stored = rows_of(data.link_models, "link_id", "train_start", "train_end")
+    expected = {link: (link, "kept", *period) for link, *period in stored}
     for link, series in hourly_series(dataset).items():
         hours = before(series, FORECAST_START)
         if len(hours) >= 200 and (link not in expected or expected[link][3] < min(at("2022-02-05"), max(hours))):

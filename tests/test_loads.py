@@ -63,7 +63,8 @@ def landed_files(folder):
 
 
 def test_backfill_stores_the_valid_readings_under_consecutive_ids(spark, dataset):
-    stored, expected = loads.backfill_history(spark, dataset), run_sql(dataset, loads_sql.BACKFILLED_READINGS).fetchall()
+    stored = loads.backfill_history(spark, dataset)
+    expected = run_sql(dataset, loads_sql.BACKFILLED_READINGS).fetchall()
     assert_rows(stored.drop("id_measurement"), expected)
     assert column_of(stored, "id_measurement") == list(range(1, len(expected) + 1))
 

@@ -1,6 +1,7 @@
 import math
 import random
 from collections import defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -116,8 +117,9 @@ def test_numbers_are_consecutive_even_when_tasks_fail_and_return_rows_in_another
 @pytest.mark.usefixtures("either_scale")
 def test_components_of_a_long_chain_a_hub_and_a_loop():
     chain = random.Random(2).sample(range(1000, 9000), 150)
-    parts = [list(zip(chain, chain[1:], strict=False)), [(0, leaf) for leaf in range(1, 90)], [(-5, -5)], [(-1, -2)] * 2]
-    edges = frame("part int, source bigint, target bigint", [(n, *edge) for n, part in enumerate(parts) for edge in part])
+    parts = [list(pairwise(chain)), [(0, leaf) for leaf in range(1, 90)], [(-5, -5)], [(-1, -2)] * 2]
+    rows = [(number, *edge) for number, part in enumerate(parts) for edge in part]
+    edges = frame("part int, source bigint, target bigint", rows)
 
     members = defaultdict(list)
     for part, component in rows_of(connected_components(edges), "part", "component"):

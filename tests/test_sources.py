@@ -1,3 +1,4 @@
+import gzip
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -46,7 +47,17 @@ def test_an_upsert_rewrites_only_the_days_it_touches(open_table):
     table.upsert(events(("new", "2022-02-17 08:00")), ["time"])
     assert column_of(table.read(), "name") == ["new", "other day", "same day"]
     assert table.read([date(2022, 2, 16)]).inputFiles() == other_day
-    assert [Path(folder).name for folder in table.unused_folders()] == ["day=2022-02-17"]
+
+
+def test_a_retention_job_is_told_what_no_longer_belongs_to_the_table(open_table):
+    table = open_table()
+    table.append(events(("old", "2022-02-16 23:59"), ("recent", "2022-02-17")))
+    assert table.unused_paths() == []
+
+    table.forget_before(at("2022-02-17"))
+    assert column_of(table.read(), "name") == ["recent"]
+    assert [Path(path).name for path in table.unused_paths()] == ["day=2022-02-16", "0000000001.json"]
+    assert all(Path(path).exists() for path in table.unused_paths())
 
 
 def test_a_reader_keeps_its_version_while_the_table_is_replaced(open_table):
@@ -95,7 +106,8 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_each_export_file_is_bound_by_its_own_header(spark, tmp_path):
     (tmp_path / "first export.csv").write_text('\ufeffID,SPEED,TRAVEL_TIME,STATUS,DATA_AS_OF\r\n1, 20 ,60,"",t1\r\n')
-    (tmp_path / "second.csv").write_text('"Data_As_Of",extra,status,Travel_Time,speed,id\nt2,"a,""b""\\",,61,30,2\n')
+    reordered = b'\n"Data_As_Of",extra,status,Travel_Time,speed,id\nt2,"a,""b""\\",,61,30,2\n'
+    (tmp_path / "second.csv.gz").write_bytes(gzip.compress(reordered))
     (tmp_path / "empty.csv").touch()
     export = read_export(spark, str(tmp_path))
     assert rows_of(export, *RECORD_FIELDS, "borough") == [

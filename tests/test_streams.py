@@ -6,8 +6,7 @@ from unittest import mock
 import pytest
 
 from roadflow.functions.speeds import FLUID, HEAVY, VERY_HEAVY
-from roadflow.jobs.bootstrap import LIVE
-from roadflow.jobs.history import HISTORY, store_history
+from roadflow.jobs.history import HISTORY, LIVE, store_history
 from roadflow.jobs.rollups import HOURLY
 from roadflow.plans import loads_sql, streams, streams_sql
 from roadflow.sources.folders import Location
@@ -100,7 +99,8 @@ def test_the_live_table_is_always_one_whole_snapshot(setup):
         return column_of(live, "speed")
 
     land(setup, reading(1, 10, "08:00"), reading(1, 20, "08:01"), poll="08:30")
-    assert live_after(reading(1, 20, "08:01"), reading(1, 30, "08:02"), poll="08:31", runner=run_with_a_stop) == [20, 30]
+    overlapping = reading(1, 20, "08:01"), reading(1, 30, "08:02")
+    assert live_after(*overlapping, poll="08:31", runner=run_with_a_stop) == [20, 30]
     assert live_after(reading(1, 99, "08:00"), poll="08:29") == [20, 30]
     assert live_after(reading(2, 40, "08:02"), poll="08:31") == [20, 30, 40]
     assert live_after(reading(1, 50, "08:03", status="-101"), poll="08:32") == []
@@ -140,7 +140,8 @@ def test_the_current_status_is_that_of_the_newest_snapshot(spark, setup):
     land(setup, reading(1, 25, "08:00"), poll="08:30")
     land(setup, poll="08:32")
     run(congestion.stream_congestion, *arguments)
-    assert rows_of(setup.target_table(congestion.STATUS).read(), "speed_median", "traffic") == [(15, HEAVY), (50, FLUID)]
+    status = setup.target_table(congestion.STATUS).read()
+    assert rows_of(status, "speed_median", "traffic") == [(15, HEAVY), (50, FLUID)]
     assert congestion.current_status(spark, setup.target).isEmpty()
 
 
@@ -192,9 +193,10 @@ def test_feed_health_counts_each_record_once(setup):
     assert rows_of(health, "n_records", "n_failed", "n_valid", "n_late", "n_ahead") == [(2, 1, 1, 1, 0)]
 
 
-def test_outlier_alerts_are_not_repeated(setup):
+def test_outlier_alerts_are_not_repeated_and_keep_their_first_fences(setup):
+    run(monitors.stream_outlier_alerts, setup, usual_speeds())
     land(setup, reading(1, 55, "08:00"), reading(1, 54.9, "08:00"), reading(2, 500, "08:00"))
-    run_with_a_stop(monitors.stream_outlier_alerts, setup, usual_speeds())
+    run_with_a_stop(monitors.stream_outlier_alerts, setup, readings((2, 1.0, "2022-02-10")))
     assert rows_of(setup.target_table(monitors.ALERTS).read(), "speed", "side", "fence") == [(55, "high", 55)]
 
 
