@@ -46,6 +46,7 @@ _OPTIONS = {
     "schedules": {"help": "the downloaded schedule documents, as Parquet"},
     "shapes": {"help": "the raw geometry, as Parquet"},
     "since": {"type": date.fromisoformat, "help": "use the readings since the start of this day"},
+    "source": {"help": "Parquet files or, with --connection, a database query"},
     "stale_only": {"action": "store_true", "help": "keep the models that still reach far enough"},
     "target": {"help": "the table that the stream maintains"},
     "team": {"help": "the team whose home games count"},

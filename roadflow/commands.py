@@ -19,6 +19,7 @@ from roadflow.jobs.history import (
     catch_up_history,
     compact_history,
     merge_late_readings,
+    store_history,
 )
 from roadflow.jobs.links import LINKS, build_links, upsert_links
 from roadflow.jobs.models import MODELS, retrain_stale_models, train_models
@@ -68,6 +69,16 @@ def backfill(spark: SparkSession, *, csv: str, history: str, dry_run: bool = Fal
     return backfill_history(spark, csv, history, dry_run)
 
 
+def import_history(spark: SparkSession, *, source: str, history: str, connection: str | None = None) -> DataFrame:
+    """Start a history table from existing readings, which keep their ids."""
+    table = Table(spark, history, HISTORY)
+    if table.version:
+        raise FileExistsError(f"there is a history at {history} already")
+    if connection is None:
+        return store_history(spark.read.parquet(source), table)
+    return store_history(_database(spark, connection).read(source, split_by="id_measurement"), table)
+
+
 def load_links(
     spark: SparkSession,
     *,
@@ -139,8 +150,7 @@ def stream(
 
 def publish_live(spark: SparkSession, *, live: str, links: str, connection: str) -> DataFrame:
     """Replace the live table in a relational database, and read it back with the boroughs."""
-    options = json.loads(Path(connection).read_text())
-    database = Database(spark, options.pop("url"), options)
+    database = _database(spark, connection)
     exchange.publish_links(database, read_table_or_parquet(spark, links, LINKS))
     exchange.publish_live(database, read_table_or_parquet(spark, live, LIVE))
     return exchange.read_live_with_borough(database)
@@ -226,9 +236,16 @@ def query(spark: SparkSession, *, name: str, data: str) -> DataFrame:
     return all_queries()[name](spark, data)
 
 
+def _database(spark: SparkSession, connection: str) -> Database:
+    """Connection settings come from a file, which keeps passwords off the command line."""
+    options = json.loads(Path(connection).read_text())
+    return Database(spark, options.pop("url"), options)
+
+
 COMMANDS = (
     cold_start,
     backfill,
+    import_history,
     load_links,
     catch_up,
     merge_late,

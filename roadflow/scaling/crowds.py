@@ -24,34 +24,27 @@ _MIN_BYTES_PER_ROW = 4
 
 
 def crowded_rows(spark: SparkSession) -> int:
-    """The size from which a group is no longer handed to a single task."""
+    """The number of rows below which a group is always left to a single task."""
     return int(spark.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
 
 
 def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary groups, and those of crowded groups if there are any.
 
-    This runs one job, over a sample of the key columns, unless the input is too small to hold a crowd.
+    A group is crowded if it reaches both `crowded_rows` and half of a task's even share of all rows. Finding
+    out takes one job over a sample of the key columns, unless the input is too small to hold such a group.
     """
     limit = crowded_rows(rows.sparkSession)
     if estimated_bytes(rows) < limit * _MIN_BYTES_PER_ROW:
         return rows, None
 
-    fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
     group = f"xxhash64({', '.join(keys)})"
-    found = (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(F.expr(group))
-        .count()
-        .where(F.col("count") >= limit * fraction)
-        .take(_MAX_LISTED_GROUPS + 1)
-    )
-    if not found:
+    crowds = _find_crowds(rows.select(*keys), group, limit)
+    if not crowds:
         return rows, None
-    if len(found) > _MAX_LISTED_GROUPS:
+    if len(crowds) > _MAX_LISTED_GROUPS:
         return rows.limit(0), rows
-    is_crowded = F.expr(f"{group} IN ({', '.join(f'{row[0]}L' for row in found)})")
+    is_crowded = F.expr(f"{group} IN ({', '.join(f'{crowd}L' for crowd in crowds)})")
     return rows.where(~is_crowded), rows.where(is_crowded)
 
 
@@ -62,3 +55,12 @@ def cut_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame
     second reader, or a retry after a lost executor, could see different slices.
     """
     return materialize(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
+
+
+def _find_crowds(keys: DataFrame, group: str, limit: int) -> list[int]:
+    fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
+    # The roll-up adds the size of the whole sample, under a null group.
+    sizes = keys.sample(fraction, seed=0).selectExpr(f"{group} AS group").rollup("group").count()
+    large = dict(sizes.where(F.col("count") >= limit * fraction).orderBy(F.desc("count")).take(_MAX_LISTED_GROUPS + 2))
+    even_share = large.pop(None, 0) / int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return [crowd for crowd, size in large.items() if size >= even_share / 2]

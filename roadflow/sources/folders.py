@@ -28,6 +28,10 @@ class Location:
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
+
     def make_folder(self) -> None:
         self.file_system.mkdirs(self.hadoop_path)
 

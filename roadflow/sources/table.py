@@ -49,6 +49,10 @@ class Step(NamedTuple):
     number: int = 0
 
 
+class NotATableError(ValueError):
+    """A path holds other files, such as plain Parquet, which must not be mistaken for an empty table."""
+
+
 class Table:
     """A table as of its newest version when it was opened, plus the changes made through this object.
 
@@ -59,15 +63,16 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self._spark = spark
         self._layout = layout
-        self._data = Location(spark, f"{path}/data")
-        self._versions = Location(spark, f"{path}/versions")
+        root = Location(spark, path)
+        self._data, self._versions = root / "data", root / "versions"
         self._empty = no_rows(spark, layout.schema)
         names = self._versions.names()
-        self._state = (
-            json.loads((self._versions / names[-1]).read_text())
-            if names
-            else {"version": 0, "folders": [], "steps": {}, "notes": {}}
-        )
+        if names:
+            self._state = json.loads((self._versions / names[-1]).read_text())
+        elif set(root.names()) <= {"data", "versions"}:
+            self._state = {"version": 0, "folders": [], "steps": {}, "notes": {}}
+        else:
+            raise NotATableError(f"{path} holds files that are not a table of this library")
 
     @property
     def version(self) -> int:
@@ -161,7 +166,9 @@ class Table:
         write = f"write={self.version + 1}-{uuid.uuid4().hex}"
         rows, period = self._conform(rows), self._layout.period
         if period:
-            rows = arrange_for_writing(rows, period)
+            # The writer sorts by period anyway. Adding the link lets a query for a few links skip row groups.
+            order = [period, "link_id"] if "link_id" in rows.columns else [period]
+            rows = arrange_for_writing(rows, period).sortWithinPartitions(*order)
         rows.write.parquet(f"{self._data.path}/{write}", partitionBy=period)
         return self._folders_in(write)
 
@@ -205,8 +212,8 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 def read_table_or_parquet(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """The rows at a path that holds either a `Table` or plain Parquet files."""
-    table = Table(spark, path, layout)
-    return table.read() if table.version else spark.read.parquet(path)
+    is_table = (Location(spark, path) / "versions").exists()
+    return Table(spark, path, layout).read() if is_table else spark.read.parquet(path)
 
 
 def _version_file(version: int) -> str:

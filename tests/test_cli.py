@@ -10,7 +10,7 @@ from roadflow.commands import STREAMS
 from roadflow.plans import congestion_sql, exploration_sql, forecasts_sql
 from roadflow.sources.dataset import Dataset
 from roadflow.sources.export import write_export
-from tests.support import assert_rows, column_of, run_sql
+from tests.support import assert_rows, column_of, rows_of, run_sql
 
 
 @pytest.fixture
@@ -69,7 +69,7 @@ def test_reports_read_plain_parquet_and_save_their_rows(spark, awkward_dataset,
     assert_rows(spark.read.parquet(f"{tmp_path}/report"), run_sql(awkward_dataset, sql).fetchall())
 
 
-def test_connection_settings_come_from_a_file(awkward_dataset, tmp_path, roadflow):
+def test_readings_go_to_a_database_and_come_back(awkward_dataset, tmp_path, roadflow):
     # The user and password are made up; the in-memory database accepts any.
     connection = {"url": "jdbc:derby:memory:cli;create=true", "user": "analyst", "password": "not-a-secret"}
     (tmp_path / "connection.json").write_text(json.dumps(connection))
@@ -79,6 +79,19 @@ def test_connection_settings_come_from_a_file(awkward_dataset, tmp_path, roadflo
     )
     assert_rows(published, run_sql(awkward_dataset, congestion_sql.ENRICH_LIVE).fetchall())
 
+    imported = roadflow(
+        "import-history --connection {root}/connection.json --source 'SELECT * FROM live_readings'"
+        " --history {root}/history"
+    )
+    assert rows_of(imported.drop("day")) == rows_of(published.drop("borough"))
+
+
+def test_an_import_never_replaces_a_history(roadflow):
+    command = "import-history --source {data}/live_readings.parquet --history {root}/history"
+    assert not roadflow(command).isEmpty()
+    with pytest.raises(FileExistsError):
+        roadflow(command)
+
 
 @pytest.mark.parametrize("job", STREAMS)
 def test_every_stream_starts_before_anything_has_landed(roadflow, job):

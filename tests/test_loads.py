@@ -1,5 +1,6 @@
 import json
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -69,12 +70,15 @@ def test_backfill_stores_the_valid_readings_under_consecutive_ids(spark, dataset
     assert column_of(stored, "id_measurement") == list(range(1, len(expected) + 1))
 
 
-def test_backfill_continues_the_ids_and_loads_a_path_once(spark, history, export_file, tmp_path):
+def test_backfill_continues_the_ids_and_loads_an_export_once(spark, history, export_file, tmp_path):
     target = f"{tmp_path}/history"
     assert column_of(jobs.backfill_history(spark, export_file, target), "id_measurement") == [4, 5, 6]
     assert jobs.backfill_history(spark, export_file, target).isEmpty()
     assert jobs.open_history(spark, target).read().count() == 6
 
+    Path(export_file).write_text(EXPORT.replace(",0,", ",-101,", 2))
+    assert rows_of(jobs.backfill_history(spark, export_file, target), "id_measurement", "speed") == [(7, 40.0)]
+
 
 def test_a_dry_run_writes_nothing(spark, export_file, tmp_path):
     assert jobs.backfill_history(spark, export_file, f"{tmp_path}/history", dry_run=True).count() == 3

@@ -13,7 +13,7 @@ from roadflow.scaling.components import connected_components
 from roadflow.scaling.crowds import cut_into_slices, split_crowded
 from roadflow.scaling.lookup import Lookup
 from roadflow.scaling.ranking import number_rows, rank_in_groups, rank_overall
-from tests.support import assert_rows, column_of, frame, plan_of, rows_of
+from tests.support import assert_rows, column_of, frame, plan_of, rows_of, settings
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -76,8 +76,11 @@ def test_a_key_with_a_third_of_the_rows_is_found_and_no_other(spark):
 
 
 @pytest.mark.usefixtures("at_scale")
-def test_with_too_many_crowded_groups_to_list_all_count_as_crowded(spark):
-    ordinary, crowded = split_crowded(spark.range(330_000).selectExpr("id % 11000 AS key"), ["key"])
+def test_large_groups_are_crowded_only_where_they_would_fill_a_task(spark):
+    rows = spark.range(330_000).selectExpr("id % 11000 AS key")
+    assert split_crowded(rows, ["key"])[1] is None
+    with settings(spark, {"spark.sql.shuffle.partitions": "6000"}):
+        ordinary, crowded = split_crowded(rows, ["key"])
     assert (ordinary.count(), crowded.count()) == (0, 330_000)
 
 

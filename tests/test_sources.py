@@ -12,7 +12,7 @@ from roadflow.sources import scratch
 from roadflow.sources.database import in_process_database
 from roadflow.sources.export import read_export
 from roadflow.sources.folders import Location
-from roadflow.sources.table import Layout, Step, Table
+from roadflow.sources.table import Layout, NotATableError, Step, Table, read_table_or_parquet
 from tests.support import at, column_of, frame, links, readings, rows_of, settings, stopping_before_publishing
 
 EVENTS = "name string, time timestamp_ntz"
@@ -80,6 +80,13 @@ def test_the_slower_of_two_writers_fails_instead_of_losing_rows(open_table):
         second.append(events(("second", "2022-02-17")))
 
 
+def test_plain_parquet_is_not_mistaken_for_an_empty_table(spark, tmp_path):
+    events(("plain", "2022-02-17")).write.parquet(f"{tmp_path}/plain")
+    assert column_of(read_table_or_parquet(spark, f"{tmp_path}/plain", Layout(EVENTS)), "name") == ["plain"]
+    with pytest.raises(NotATableError):
+        Table(spark, f"{tmp_path}/plain", Layout(EVENTS))
+
+
 def test_listing_skips_hidden_names(spark, tmp_path):
     for name in "b, c", "a", "_SUCCESS", ".hidden":
         (tmp_path / name).touch()
