@@ -1,5 +1,6 @@
 """The few file-system calls that Spark's readers and writers do not offer."""
 
+import copy
 from contextlib import closing
 from datetime import datetime
 from urllib.parse import unquote
@@ -18,12 +19,14 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
         self.path = str(path).rstrip("/")
-        self._spark = spark
-        self.hadoop_path = context._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._jvm = context._jvm
+        self.hadoop_path = self._jvm.org.apache.hadoop.fs.Path(self.path)
         self.file_system = self.hadoop_path.getFileSystem(context._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path, child.hadoop_path = f"{self.path}/{name}", self.hadoop_path.suffix(f"/{name}")
+        return child
 
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
@@ -41,7 +44,7 @@ class Location:
         if not statuses:
             return []
         # All paths cross from the JVM as one text, "{path,path}", instead of by several calls per entry.
-        apache = self._spark.sparkContext._jvm.org.apache
+        apache = self._jvm.org.apache
         listing = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(statuses))
         parent = statuses[0].getPath().getParent().toString()
         names = f",{listing[1:-1]}".split(f",{parent}/")[1:]
@@ -56,11 +59,11 @@ class Location:
 
     def first_line(self) -> str | None:
         """The first line that is not blank, of a text file that may be compressed; None if there is none."""
-        jvm = self._spark.sparkContext._jvm
-        codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self.file_system.getConf())
+        java_io = self._jvm.java.io
+        codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self.file_system.getConf())
         codec, stream = codecs.getCodec(self.hadoop_path), self.file_system.open(self.hadoop_path)
-        text = jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
-        with closing(jvm.java.io.BufferedReader(text)) as reader:
+        text = java_io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        with closing(java_io.BufferedReader(text)) as reader:
             lines = (line.removeprefix("\N{BYTE ORDER MARK}") for line in iter(reader.readLine, None))
             return next((line for line in lines if line.strip()), None)
 

@@ -160,7 +160,7 @@ class Table:
     def _conform(self, rows: DataFrame) -> DataFrame:
         if self._layout.period:
             rows = rows.withColumn(self._layout.period, F.expr(self._layout.period_sql))
-        return rows.select(*self._empty.columns).to(self._empty.schema)
+        return rows.to(self._empty.schema)
 
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write={self.version + 1}-{uuid.uuid4().hex}"
@@ -202,7 +202,7 @@ class Table:
         if not folders:
             return self._empty
         reader = self._spark.read.schema(self._layout.schema).option("basePath", self._data.path)
-        return reader.parquet(*(f"{self._data.path}/{folder}" for folder in folders)).select(*self._empty.columns)
+        return reader.parquet(*(f"{self._data.path}/{folder}" for folder in folders)).to(self._empty.schema)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

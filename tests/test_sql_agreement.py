@@ -5,6 +5,7 @@ from importlib.util import find_spec
 
 import pytest
 
+from roadflow.plans import loads, streams
 from roadflow.plans.catalog import all_queries
 from tests.support import assert_rows, run_sql
 
@@ -15,6 +16,7 @@ STATEMENTS = {
     if find_spec(f"{query.__module__}_sql")
     if (sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
+READ_ONLY = [name for name in STATEMENTS if QUERIES[name].__module__ not in (loads.__name__, streams.__name__)]
 
 # Between them these reach every place where crowded groups or large lookup tables take another path.
 SCALE_SENSITIVE = (
@@ -33,22 +35,25 @@ SCALE_SENSITIVE = (
 
 
 def check(spark, dataset, name):
+    """Compare a query with its SQL, and return how many rows were compared."""
     result, expected = QUERIES[name](spark, dataset), run_sql(dataset, STATEMENTS[name])
     assert result.columns == list(expected.columns)
-    assert_rows(result, expected.fetchall())
+    rows = expected.fetchall()
+    assert_rows(result, rows)
+    return len(rows)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_agrees_with_its_sql(spark, dataset, name):
-    check(spark, dataset, name)
+def test_query_agrees_with_its_sql_on_boundary_cases(spark, awkward_dataset, name):
+    assert check(spark, awkward_dataset, name) > 0
+
+
+@pytest.mark.parametrize("name", READ_ONLY)
+def test_report_agrees_with_its_sql_on_sample_data(spark, small_dataset, name):
+    check(spark, small_dataset, name)
 
 
 @pytest.mark.usefixtures("at_scale")
 @pytest.mark.parametrize("name", SCALE_SENSITIVE)
 def test_paths_for_large_data_give_the_same_result(spark, awkward_dataset, name):
     check(spark, awkward_dataset, name)
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_awkward_dataset_gives_the_query_something_to_return(awkward_dataset, name):
-    assert run_sql(awkward_dataset, STATEMENTS[name]).fetchall()
