@@ -21,6 +21,10 @@ _CYCLES, _WAVE_PENALTIES = np.array(list((_DAILY_WAVES | _WEEKLY_WAVES).items())
 # rests on enough data to be extended.
 _BEND_CANDIDATES = 25
 _BEND_RANGE = 0.8
+# The lasso penalty on bends, in units of noise times the root of the series length. At this strength about
+# one straight series in twenty is given a bend by chance.
+_BEND_LASSO = 0.12
+_SLOPE_RIDGE = 0.1
 # A bend that adds up to less than this many mph over the whole series is dropped.
 _NEGLIGIBLE_BEND = 0.1
 
@@ -29,7 +33,7 @@ _ERROR_LIMIT = 2.0
 _MAD_TO_SIGMA = 1.4826
 _PASSES = 12
 
-BAND_SHARE = 0.8
+_BAND_SHARE = 0.8
 
 
 def fit(hours: np.ndarray, speeds: np.ndarray, weekend: np.ndarray, event: np.ndarray) -> dict:
@@ -47,9 +51,12 @@ def fit(hours: np.ndarray, speeds: np.ndarray, weekend: np.ndarray, event: np.nd
         seasonal_fields, seasonal_errors = _fit_seasonal(hours, speeds, weekend, event)
         if seasonal_errors @ seasonal_errors < errors @ errors:
             fields, errors = seasonal_fields, seasonal_errors
+    # A model fits its own hours better than new ones, by Akaike's final prediction error factor.
+    n_fitted = len(fields["changepoints"]) + 2 * len(fields["waves"])
+    optimism = np.sqrt((len(speeds) + n_fitted) / (len(speeds) - n_fitted))
     return fields | {
         "sigma": np.sqrt(np.mean(errors**2)),
-        "half_band": np.quantile(np.abs(errors), BAND_SHARE),
+        "half_band": np.quantile(np.abs(errors), _BAND_SHARE) * optimism,
         "n_hours": len(speeds),
         "y_std": speeds.std(),
     }
@@ -64,7 +71,7 @@ def _fit_seasonal(
     week_angles = 2 * np.pi / _WEEK * np.outer(np.arange(_WEEK), _CYCLES)
     terms = [
         (np.maximum(0, hours[:, None] - bend_hours) / span, 1.0),
-        (np.column_stack([np.ones(len(hours)), hours / span, weekend, event]), [0.0, 0.1, 1.0, 1.0]),
+        (np.column_stack([np.ones(len(hours)), hours / span, weekend, event]), [0.0, _SLOPE_RIDGE, 1.0, 1.0]),
         (np.cos(week_angles)[hours % _WEEK], _WAVE_PENALTIES),
         (np.sin(week_angles)[hours % _WEEK], _WAVE_PENALTIES),
     ]
@@ -107,8 +114,10 @@ def _solve(design: np.ndarray, speeds: np.ndarray, penalties: np.ndarray) -> np.
         fitted = design @ weights
         noise = max(_MAD_TO_SIGMA * np.median(np.abs(speeds - fitted)), 1e-3 * speeds.std())
         targets = fitted + np.clip(speeds - fitted, -_ERROR_LIMIT * noise, _ERROR_LIMIT * noise)
-        penalties[bends] = noise / (np.abs(weights[bends]) + 1e-6)
+        penalties[bends] = _BEND_LASSO * np.sqrt(len(speeds)) * noise / (np.abs(weights[bends]) + 1e-6)
 
+    # The lasso has chosen the bends. Fitting those again without it undoes its pull towards zero.
+    penalties[bends] = _SLOPE_RIDGE
     used = np.ones(len(weights), dtype=bool)
     used[bends] = np.abs(weights[bends]) >= _NEGLIGIBLE_BEND
     weights[~used] = 0.0

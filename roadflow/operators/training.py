@@ -27,7 +27,7 @@ from roadflow.scaling.placement import gather
 # The fit travels with the task, so executors need NumPy but no copy of this package.
 cloudpickle.register_pickle_by_value(regression)
 
-# A model, with the half-width of the band that held 80% of its training hours and facts about those hours.
+# A model, with the half-width of its 80% band, measured on its errors, and facts about its training hours.
 TRAINED_MODEL = f"{schemas.MODEL}, half_band double, n_hours bigint, y_std double"
 
 

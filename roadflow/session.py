@@ -1,5 +1,7 @@
 """A Spark session with the settings that suit this workload."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 # Results depend on none of these settings, nor on the session's time zone.
@@ -19,3 +21,8 @@ SETTINGS = {
 def build_session(app_name: str = "roadflow", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master, memory and partition counts are left to `spark-submit`."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS | (settings or {})).getOrCreate()
+
+
+def is_one_process(spark: SparkSession) -> bool:
+    """Whether all tasks run in this process, and so share its disk and its memory."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

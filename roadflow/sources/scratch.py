@@ -4,7 +4,6 @@ Each application makes one folder of its own under `spark.checkpoint.dir` and re
 These scratch folders are the only thing the library ever deletes.
 """
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -13,6 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadflow.session import is_one_process
 from roadflow.sources.folders import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -39,7 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_one_process(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="roadflow-"))
     return context.getCheckpointDir()

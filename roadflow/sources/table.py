@@ -124,7 +124,12 @@ class Table:
             self._publish(folders, None, {"period": period.isoformat()})
 
     def upsert(
-        self, rows: DataFrame, key: Sequence[str], step: Step | None = None, replacing: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        step: Step | None = None,
+        replacing: DataFrame | None = None,
+        **notes: Any,
     ) -> None:
         """Store rows in place of those with the same key, or with a key in `replacing`.
 
@@ -137,7 +142,7 @@ class Table:
         periods = self.periods_of(outdated)
         if periods:
             untouched = self.read(periods).join(outdated, list(key), "anti")
-            self.replace_periods(untouched.unionByName(self._conform(rows)), periods, step)
+            self.replace_periods(untouched.unionByName(self._conform(rows)), periods, step, **notes)
 
     def forget_before(self, start: datetime) -> None:
         """Take the periods that begin before a time out of the table. Their files stay where they are."""

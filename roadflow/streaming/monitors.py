@@ -13,7 +13,7 @@ from roadflow.operators.outliers import flag_outliers, iqr_fences, speed_counts
 from roadflow.scaling.lookup import Lookup
 from roadflow.sources.landing import PUBLISHED_FIELDS
 from roadflow.sources.scratch import materialize
-from roadflow.sources.table import Layout, Step
+from roadflow.sources.table import Layout, Step, Table
 from roadflow.streaming.runner import StreamSetup
 
 FEED_HEALTH = Layout.by_day(
@@ -69,30 +69,43 @@ def stream_outage_sessions(setup: StreamSetup) -> StreamingQuery:
     """Keep a table of outages: each link's failure reports that follow each other by less than an hour.
 
     A report may come arbitrarily late and join two outages, which `session_window` could only allow by
-    holding every outage in its state. Here the table is the state, and only days that change are rewritten.
+    holding every outage in its state. Here the table is the state. A batch reads the days on which an
+    outage near its failures can have begun, and rewrites those that change.
     """
 
     def merge(failures: DataFrame, step: Step) -> None:
-        table = setup.target_table(OUTAGES)
-        # Failures within one clock hour always belong together, which bounds a link's rows by the calendar.
-        new = materialize(
-            failures.groupBy("link_id", hour_number("data_as_of").alias("hour"))
-            .agg(
-                F.min("data_as_of").alias("first_failure"),
-                F.max("data_as_of").alias("last_failure"),
-                F.count("*").alias("n_failures"),
-            )
-            .drop("hour")
-        )
-        old = table.read().drop("day").join(new.select("link_id").distinct(), "link_id", "semi")
-        changed = materialize(_join_outages(old, new))
+        table, new = setup.target_table(OUTAGES), materialize(_outages_within_hours(failures))
+        changed = materialize(_join_outages(_outages_near(table, new), new))
         absorbed = changed.select("link_id", F.explode("absorbed").alias("first_failure"))
-        table.upsert(changed, ["link_id", "first_failure"], step, replacing=absorbed)
+        (days,) = changed.agg(F.max(F.datediff("last_failure", "first_failure"))).first()
+        longest = max(days or 0, table.note("longest_days", 0))
+        table.upsert(changed, ["link_id", "first_failure"], step, replacing=absorbed, longest_days=longest)
 
     failed = setup.feed().where(F.col("status") == STATUS_FAILED)
     return setup.start(failed.select(as_integer("id").alias("link_id"), "data_as_of").dropna(), merge)
 
 
+def _outages_within_hours(failures: DataFrame) -> DataFrame:
+    """Failures within one clock hour always belong together, which bounds a link's rows by the calendar."""
+    return (
+        failures.groupBy("link_id", hour_number("data_as_of").alias("hour"))
+        .agg(
+            F.min("data_as_of").alias("first_failure"),
+            F.max("data_as_of").alias("last_failure"),
+            F.count("*").alias("n_failures"),
+        )
+        .drop("hour")
+    )
+
+
+def _outages_near(table: Table, new: DataFrame) -> DataFrame:
+    """The stored outages that new ones of the same link might touch, given how long the longest one is."""
+    reach = range(-1, table.note("longest_days", 0) + 2)
+    days = table.periods_of(new)
+    near = [start for start in table.periods() if any((day - start.date()).days in reach for day in days)]
+    return table.read(near).drop("day").join(new.select("link_id").distinct(), "link_id", "semi")
+
+
 def _join_outages(old: DataFrame, new: DataFrame) -> DataFrame:
     """The outages that hold new failures, each with the starts of the old ones it has `absorbed`."""
     in_order = Window.partitionBy("link_id").orderBy("first_failure", "is_new")

@@ -129,13 +129,21 @@ def test_changepoints_find_the_planted_bend(planted):
     assert (bends[0].slope_before, bends[-1].slope_after) == pytest.approx((0, -0.24), abs=0.02)
 
 
+def test_noise_around_a_straight_trend_is_rarely_taken_for_a_bend():
+    draw, hours = np.random.default_rng(5), np.arange(0, 7000, 7)
+    no_flags = np.zeros_like(hours)
+    series = (30 + hours / 2000 + draw.normal(0, 3, len(hours)) for _ in range(50))
+    assert np.mean([bool(regression.fit(hours, y, no_flags, no_flags)["changepoints"]) for y in series]) < 0.2
+
+
 def test_scoring_a_stored_model_reproduces_its_training_error_and_band(planted):
     series, model = planted
     grid = series.select("link_id", "ds", "y").join(model, "link_id")
     scored = forecasting.predict(grid, series.where("event = 1"), "y")
     y, yhat, lower, upper = np.array(rows_of(scored, "y", "yhat", "yhat_lower", "yhat_upper")).T
     assert rms(y - yhat) == pytest.approx(model.first().sigma, rel=1e-9)
-    assert np.mean((lower <= y) & (y <= upper)) == pytest.approx(0.8, abs=0.005)
+    assert upper - lower == pytest.approx(2 * model.first().half_band)
+    assert 0.8 < np.mean((lower <= y) & (y <= upper)) < 0.82
 
 
 @pytest.mark.parametrize("speeds", [[7.0], [7.0, 9.0], [7.0] * 500, [7.0] * 499 + [900.0], [1e-3, 1e9] * 250])

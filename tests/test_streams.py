@@ -1,5 +1,6 @@
 import json
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 from unittest import mock
 
@@ -208,3 +209,12 @@ def test_a_late_failure_joins_two_outages_across_midnight(setup):
 
     assert len(outages_after("16 23:30", "17 00:30", runner=run)) == 2
     assert outages_after("17 00:00", runner=run_with_a_stop) == [(at("2022-02-16 23:30"), at("2022-02-17 00:30"), 3)]
+
+
+def test_an_outage_that_began_days_ago_goes_on(setup):
+    half_hours = [at("2022-02-10") + timedelta(minutes=30 * count) for count in range(4 * 48 + 1)]
+    for times in half_hours[:-1], half_hours[-1:]:
+        land(setup, *(record(1, 0, time.isoformat(), status="-101") for time in times))
+        run(monitors.stream_outage_sessions, setup)
+    outages = setup.target_table(monitors.OUTAGES).read().drop("day")
+    assert rows_of(outages) == [(1, at("2022-02-10"), at("2022-02-14"), len(half_hours))]
