@@ -4,12 +4,13 @@ Wherever a command only reads a history, link, live or model table, plain Parque
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date, datetime
-from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from roadflow.jobs import bootstrap, exchange, polling
 from roadflow.jobs.history import (
@@ -29,7 +30,7 @@ from roadflow.operators.congestion import congestion_report
 from roadflow.operators.events import HOME_TEAM, event_hours, home_games
 from roadflow.operators.feed import REPLY_LIMIT
 from roadflow.operators.forecasting import forecast_report
-from roadflow.operators.selection import link_history
+from roadflow.operators.selection import day_of, link_history
 from roadflow.operators.shapes import STRAY_CHARACTER_LINKS
 from roadflow.plans.catalog import all_queries
 from roadflow.plans.defaults import EXPLORE_SINCE
@@ -39,20 +40,44 @@ from roadflow.streaming import aggregates, ingest, monitors
 from roadflow.streaming.congestion import stream_congestion, stream_congestion_changes
 from roadflow.streaming.runner import StreamSetup
 
-# How to start each stream, given its setup and functions that read the history and the links.
-STREAMS = {
-    "history": lambda setup, history, links: ingest.stream_history(setup),
-    "catch-up": lambda setup, history, links: ingest.stream_catch_up(setup, history(), links()),
-    "live": lambda setup, history, links: ingest.stream_live_snapshot(setup),
-    "archive": lambda setup, history, links: ingest.stream_distinct_readings(setup),
-    "congestion": stream_congestion,
-    "congestion-changes": lambda setup, history, links: stream_congestion_changes(setup, history),
-    "hourly-median": lambda setup, history, links: aggregates.stream_hourly_median(setup),
-    "borough-windows": lambda setup, history, links: aggregates.stream_borough_windows(setup, links()),
-    "feed-health": lambda setup, history, links: monitors.stream_feed_health(setup),
-    "outages": lambda setup, history, links: monitors.stream_outage_sessions(setup),
-    "outlier-alerts": lambda setup, history, links: monitors.stream_outlier_alerts(
-        setup, link_history(history(), EXPLORE_SINCE)
+
+@dataclass(frozen=True)
+class _StreamInputs:
+    """The further inputs that some streams take, opened only when a stream asks for them."""
+
+    spark: SparkSession
+    history_path: str | None
+    links_path: str | None
+    connection: str | None
+
+    def history(self) -> DataFrame:
+        return self._read("history", self.history_path, HISTORY)
+
+    def links(self) -> DataFrame:
+        return self._read("links", self.links_path, LINKS)
+
+    def database(self) -> Database | None:
+        return _database(self.spark, self.connection) if self.connection else None
+
+    def _read(self, option: str, path: str | None, layout: Layout) -> DataFrame:
+        if path is None:
+            raise ValueError(f"this stream needs --{option}")
+        return read_table_or_parquet(self.spark, path, layout)
+
+
+STREAMS: dict[str, Callable[[StreamSetup, _StreamInputs], StreamingQuery]] = {
+    "history": lambda setup, _: ingest.stream_history(setup),
+    "catch-up": lambda setup, inputs: ingest.stream_catch_up(setup, inputs.history(), inputs.links()),
+    "live": lambda setup, inputs: ingest.stream_live_snapshot(setup, inputs.database()),
+    "archive": lambda setup, _: ingest.stream_distinct_readings(setup),
+    "congestion": lambda setup, inputs: stream_congestion(setup, inputs.history, inputs.links),
+    "congestion-changes": lambda setup, inputs: stream_congestion_changes(setup, inputs.history),
+    "hourly-median": lambda setup, _: aggregates.stream_hourly_median(setup),
+    "borough-windows": lambda setup, inputs: aggregates.stream_borough_windows(setup, inputs.links()),
+    "feed-health": lambda setup, _: monitors.stream_feed_health(setup),
+    "outages": lambda setup, _: monitors.stream_outage_sessions(setup),
+    "outlier-alerts": lambda setup, inputs: monitors.stream_outlier_alerts(
+        setup, link_history(inputs.history(), EXPLORE_SINCE)
     ),
 }
 
@@ -132,20 +157,20 @@ def stream(
     checkpoint: str,
     history: str | None = None,
     links: str | None = None,
+    connection: str | None = None,
     every: str = StreamSetup.every,
     once: bool = False,
     max_files: int | None = None,
 ) -> None:
     """Run a stream over a landing folder."""
+    setup = StreamSetup(spark, folder, target, checkpoint, None if once else every, max_files)
+    STREAMS[job](setup, _StreamInputs(spark, history, links, connection)).awaitTermination()
 
-    def read(option: str, path: str | None, layout: Layout) -> DataFrame:
-        if path is None:
-            raise ValueError(f"the {job} stream needs --{option}")
-        return read_table_or_parquet(spark, path, layout)
 
-    setup = StreamSetup(spark, folder, target, checkpoint, None if once else every, max_files)
-    readers = partial(read, "history", history, HISTORY), partial(read, "links", links, LINKS)
-    STREAMS[job](setup, *readers).awaitTermination()
+def publish_history(spark: SparkSession, *, history: str, since: date, connection: str) -> None:
+    """Append the readings since a day to a relational database, unless it has them."""
+    stored = read_table_or_parquet(spark, history, HISTORY)
+    exchange.publish_history(_database(spark, connection), stored.where(day_of(stored) >= since))
 
 
 def publish_live(spark: SparkSession, *, live: str, links: str, connection: str) -> DataFrame:
@@ -253,6 +278,7 @@ COMMANDS = (
     land_snapshot,
     land_catch_up,
     stream,
+    publish_history,
     publish_live,
     congestion,
     explore,

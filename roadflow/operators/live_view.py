@@ -27,8 +27,8 @@ def filter_status(status: DataFrame, borough: str | None = None, traffic: str |
 
 
 def to_kmh(status: DataFrame) -> DataFrame:
-    """The same rows with their four speeds in whole km/h."""
-    return status.withColumns({name: whole_kmh(F.col(name)) for name in SPEED_STATISTICS})
+    """The same rows with their speed statistics in whole km/h."""
+    return status.withColumns({name: whole_kmh(F.col(name)) for name in SPEED_STATISTICS if name in status.columns})
 
 
 def network_summary(status: DataFrame) -> DataFrame:

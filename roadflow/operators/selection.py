@@ -83,4 +83,4 @@ def filter_calendar(
 
 
 def _day_sql(readings: DataFrame) -> str:
-    return "day" if "day" in readings.columns else "to_date(measurement_date)"
+    return "day" if ("day", "date") in readings.dtypes else "to_date(measurement_date)"

@@ -55,7 +55,7 @@ def weekly_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lowest, average and highest live speed in km/h, and where the extremes occur."""
     data = Dataset(spark, data_dir)
-    return live_view.network_summary(congestion.live_stats(data.live_readings).join(data.road_links, "link_id"))
+    return live_view.network_summary(congestion.speed_ranges(data.live_readings).join(data.road_links, "link_id"))
 
 
 def network_summary_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,16 +73,14 @@ def test_readings_go_to_a_database_and_come_back(awkward_dataset, tmp_path, road
     # The user and password are made up; the in-memory database accepts any.
     connection = {"url": "jdbc:derby:memory:cli;create=true", "user": "analyst", "password": "not-a-secret"}
     (tmp_path / "connection.json").write_text(json.dumps(connection))
-    published = roadflow(
-        "publish-live --live {data}/live_readings.parquet --links {data}/road_links.parquet"
-        " --connection {root}/connection.json"
-    )
+    database = "--connection {root}/connection.json"
+    tables = "--live {data}/live_readings.parquet --links {data}/road_links.parquet"
+    published = roadflow(f"publish-live {tables} {database}")
     assert_rows(published, run_sql(awkward_dataset, congestion_sql.ENRICH_LIVE).fetchall())
 
-    imported = roadflow(
-        "import-history --connection {root}/connection.json --source 'SELECT * FROM live_readings'"
-        " --history {root}/history"
-    )
+    for since in "2022-02-17", "2021-01-01":
+        roadflow(f"publish-history --history {{data}}/live_readings.parquet --since {since} {database}")
+    imported = roadflow(f"import-history --source 'SELECT * FROM speed_history' --history {{root}}/history {database}")
     assert rows_of(imported.drop("day")) == rows_of(published.drop("borough"))
 
 

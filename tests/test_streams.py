@@ -10,6 +10,7 @@ from roadflow.functions.speeds import FLUID, HEAVY, VERY_HEAVY
 from roadflow.jobs.history import HISTORY, LIVE, store_history
 from roadflow.jobs.rollups import HOURLY
 from roadflow.plans import loads_sql, streams, streams_sql
+from roadflow.sources.database import in_process_database
 from roadflow.sources.folders import Location
 from roadflow.sources.landing import PUBLISHED_FIELDS
 from roadflow.streaming import aggregates, congestion, ingest, monitors
@@ -29,7 +30,9 @@ def land(setup, *records, poll=None):
     folder.mkdir(exist_ok=True)
     lines = (dict(zip(PUBLISHED_FIELDS, fields, strict=True)) for fields in records)
     text = "\n".join(json.dumps(line, default=lambda time: time.isoformat()) for line in lines)
-    (folder / f"{len(list(folder.iterdir()))}.json").write_text(f"{text}\n")
+    hidden = folder / "_landing"
+    hidden.write_text(f"{text}\n")
+    hidden.rename(folder / f"{len(list(folder.iterdir()))}.json")
 
 
 def reading(link, speed, time, **rest):
@@ -107,6 +110,14 @@ def test_the_live_table_is_always_one_whole_snapshot(setup):
     assert live_after(reading(1, 50, "08:03", status="-101"), poll="08:32") == []
 
 
+def test_the_live_stream_keeps_a_database_current_even_after_a_stop(spark, setup):
+    with in_process_database(spark) as database:
+        for poll, speed, runner in ("08:30", 10, run), ("08:31", 20, run_with_a_stop):
+            land(setup, reading(1, speed, "08:00"), poll=poll)
+            runner(ingest.stream_live_snapshot, setup, database)
+        assert rows_of(database.read("SELECT * FROM live_readings")) == [(1, 1, 20, 60, at("2022-02-17 08:00"))]
+
+
 def test_the_archive_keeps_the_first_poll_of_a_reading_across_restarts(setup):
     land(setup, reading(1, 10, "08:00"), poll="08:30")
     run(ingest.stream_distinct_readings, setup)
