@@ -100,8 +100,10 @@ def import_history(spark: SparkSession, *, source: str, history: str, connection
     if table.version:
         raise FileExistsError(f"there is a history at {history} already")
     if connection is None:
-        return store_history(spark.read.parquet(source), table)
-    return store_history(_database(spark, connection).read(source, split_by="id_measurement"), table)
+        store_history(spark.read.parquet(source), table)
+    else:
+        store_history(_database(spark, connection).read(source, split_by="id_measurement"), table)
+    return table.read()
 
 
 def load_links(

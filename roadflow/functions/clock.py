@@ -5,6 +5,7 @@ a `datetime` literal) pass such times through the session's zone and shift the o
 daylight-saving gap. The expressions here give the same answer in every zone.
 """
 
+from collections.abc import Iterable
 from datetime import date, datetime, time
 
 from pyspark.sql import Column
@@ -58,6 +59,12 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("bigint")
 
 
+def is_one_of_days(day_sql: str, days: Iterable[date | str]) -> Column:
+    """Whether a date expression is among some days. Spark can use this to skip partitions."""
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"{day_sql} IN ({listed})" if listed else "false")
+
+
 def weekday_from_sunday(moment: Column | str) -> Column:
     """0 for Sunday to 6 for Saturday."""
     return F.dayofweek(moment) - 1

@@ -22,11 +22,13 @@ def build_links(
     Links that cannot be stored go to `rejects` with the reason. Nothing is written if the table's rules
     would be broken.
     """
+    links = Table(shapes.sparkSession, target, LINKS)
     with scratch_scope():
         candidates = materialize(vet_links(shapes, trim_ids))
         require_clean(audit_links(accepted(candidates)))
         _store_rejects(candidates, rejects)
-        return Table(shapes.sparkSession, target, LINKS).replace(accepted(candidates))
+        links.replace(accepted(candidates))
+    return links.read()
 
 
 def upsert_links(

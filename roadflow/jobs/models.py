@@ -27,7 +27,8 @@ def import_models(models: DataFrame, table: Table) -> None:
 def train_models(history: DataFrame, events: DataFrame, cutoff: datetime, table: Table) -> DataFrame:
     """Train every link on its readings before `cutoff`, and return the models as stored."""
     with scratch_scope():
-        return table.replace(training.fit_models(with_flags(training.training_series(history, cutoff), events)))
+        table.replace(training.fit_models(with_flags(training.training_series(history, cutoff), events)))
+    return table.read()
 
 
 def retrain_stale_models(history: DataFrame, events: DataFrame, cutoff: datetime, table: Table) -> DataFrame:
@@ -41,13 +42,15 @@ def retrain_stale_models(history: DataFrame, events: DataFrame, cutoff: datetime
     actions = materialize(training.links_to_train(series, stored))
     if not actions.isEmpty():
         trained = training.fit_models(with_flags(series.join(actions, "link_id", "semi"), events))
-        stored = table.replace(stored.join(actions, "link_id", "anti").unionByName(trained))
-    return stored.join(actions, "link_id", "left").withColumn("action", F.coalesce("action", F.lit("kept")))
+        table.replace(stored.join(actions, "link_id", "anti").unionByName(trained))
+    return table.read().join(actions, "link_id", "left").withColumn("action", F.coalesce("action", F.lit("kept")))
 
 
 def store_forecasts(models: DataFrame, events: DataFrame, target: str) -> DataFrame:
     """Score every model over all hours it reaches after its training, and return the forecasts as stored."""
-    return Table(models.sparkSession, target, FORECASTS).replace(predict(future_grid(models), events))
+    table = Table(models.sparkSession, target, FORECASTS)
+    table.replace(predict(future_grid(models), events))
+    return table.read()
 
 
 def cluster_links(history: DataFrame, target: str, clusters: int = 4) -> DataFrame:

@@ -10,7 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.clock import midnight, wall_time
+from roadflow.functions.clock import is_one_of_days, midnight, wall_time
 
 # In a table of all filter choices, the value that selects everything.
 ANY = "*"
@@ -33,8 +33,7 @@ def distinct_days(rows: DataFrame, time_column: str = "measurement_date") -> lis
 
 def on_days(readings: DataFrame, days: Iterable[date]) -> DataFrame:
     """The readings of the given days."""
-    listed = ", ".join(f"DATE '{day}'" for day in days)
-    return readings.where(f"{_day_sql(readings)} IN ({listed})" if listed else "false")
+    return readings.where(is_one_of_days(_day_sql(readings), days))
 
 
 def in_period(readings: DataFrame, after: datetime, until: datetime | None = None) -> DataFrame:

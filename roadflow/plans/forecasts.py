@@ -10,11 +10,6 @@ from roadflow.sources.scratch import new_path
 from roadflow.sources.table import Table
 
 
-def home_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct starts of the home games in all readable schedule documents."""
-    return events.home_games(Dataset(spark, data_dir).game_schedules).distinct()
-
-
 def event_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours that home games affect."""
     return events.event_hours(events.home_games(Dataset(spark, data_dir).game_schedules))

@@ -30,8 +30,6 @@ def _forecast(first: str, last: str) -> str:
 
 _FUTURE = _forecast("train_end + INTERVAL 1 HOUR", "train_end + INTERVAL 360 HOUR")
 
-HOME_GAMES = statement(EVENTS, select="SELECT * FROM home_games")
-
 EVENT_HOURS = statement(EVENTS, select="SELECT ds, ds IN (SELECT ds FROM starts) AS is_start FROM event_hours")
 
 HOURLY_FEATURES = statement(HOURLY, EVENTS, select=f"SELECT link_id, ds, y, {_FLAGS} FROM hourly")

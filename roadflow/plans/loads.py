@@ -131,6 +131,4 @@ def _export_as_csv(spark: SparkSession, data_dir: str) -> str:
 
 
 def _working_history(data: Dataset) -> Table:
-    table = history.open_history(data.spark, new_path(data.spark, "history"))
-    history.store_history(data.speed_history, table)
-    return table
+    return history.working_copy(data.speed_history, new_path(data.spark, "history"))

@@ -13,7 +13,7 @@ A job that stops midway leaves only a folder that no version names. Nothing is e
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from typing import Any, NamedTuple
@@ -80,43 +80,50 @@ class Table:
         return self._state["version"]
 
     def note(self, name: str, default: Any = None) -> Any:
+        """The value that the latest change with such a note gave it."""
         return self._state["notes"].get(name, default)
 
     def has_done(self, step: Step | None) -> bool:
+        """Whether this step, or a later one of the same writer, has been applied."""
         return step is not None and self._state["steps"].get(step.writer, -1) >= step.number
 
     def periods(self) -> list[datetime]:
-        """The start of every period that has rows, oldest first."""
+        """The start of every period for which rows have been stored, oldest first."""
         return sorted({partition_time(folder) for folder in self._state["folders"]})
 
     def periods_of(self, rows: DataFrame) -> list[date]:
         """The periods that rows belong in. The calendar bounds their number."""
         return [period for (period,) in rows.selectExpr(self._layout.period_sql).distinct().collect()]
 
-    def read(self, periods: Iterable[date] | None = None) -> DataFrame:
+    def read(self, periods: Collection[date] | None = None) -> DataFrame:
         """All rows, or those of some periods without so much as listing the others."""
         return self._scan(self._state["folders"] if periods is None else self._split(periods)[0])
 
-    def append(self, rows: DataFrame, step: Step | None = None, **notes: Any) -> DataFrame:
-        """Add rows, and return them as stored."""
-        return self._change(self._state["folders"], rows, step, notes)
+    def read_last_change(self) -> DataFrame:
+        """The rows that the newest version wrote."""
+        prefix = f"write={self.version}-"
+        return self._scan([folder for folder in self._state["folders"] if folder.startswith(prefix)])
 
-    def replace(self, rows: DataFrame, step: Step | None = None, **notes: Any) -> DataFrame:
-        """Make the rows the whole table, and return them as stored."""
-        return self._change([], rows, step, notes)
-
-    def create(self) -> None:
-        """Make the table exist, without rows, unless it does already."""
+    def create(self, **notes: Any) -> None:
+        """Make the table exist, unless it does already."""
         if not self.version:
-            self._publish([], None, {})
+            self._publish([], None, notes)
+
+    def append(self, rows: DataFrame, step: Step | None = None, **notes: Any) -> None:
+        """Add rows."""
+        self._change(self._state["folders"], rows, step, notes)
+
+    def replace(self, rows: DataFrame, step: Step | None = None, **notes: Any) -> None:
+        """Make the rows the whole table."""
+        self._change([], rows, step, notes)
 
     def replace_periods(
-        self, rows: DataFrame, periods: Iterable[date], step: Step | None = None, **notes: Any
-    ) -> DataFrame:
-        """Make the rows the whole content of the given periods, and return them as stored."""
-        return self._change(self._split(periods)[1], rows, step, notes)
+        self, rows: DataFrame, periods: Collection[date], step: Step | None = None, **notes: Any
+    ) -> None:
+        """Make the rows the whole content of the given periods."""
+        self._change(self._split(periods)[1], rows, step, notes)
 
-    def replace_by_each(self, rows: DataFrame, periods: Iterable[datetime]) -> None:
+    def replace_by_each(self, rows: DataFrame, periods: Collection[datetime]) -> None:
         """Let the rows of each period in turn be the whole table. The note "period" names the current one."""
         written = self._write(rows)
         for period in sorted(periods):
@@ -155,12 +162,9 @@ class Table:
         older = [name for name in self._versions.names() if name < _version_file(self.version)]
         return folders + [f"{self._versions.path}/{name}" for name in older]
 
-    def _change(self, kept: list[str], rows: DataFrame, step: Step | None, notes: dict) -> DataFrame:
-        if self.has_done(step):
-            return self._empty
-        written = self._write(rows)
-        self._publish(kept + written, step, notes)
-        return self._scan(written)
+    def _change(self, kept: list[str], rows: DataFrame, step: Step | None, notes: dict) -> None:
+        if not self.has_done(step):
+            self._publish(kept + self._write(rows), step, notes)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         if self._layout.period:
@@ -195,7 +199,7 @@ class Table:
         draft.rename(self._versions / _version_file(state["version"]))
         self._state = state
 
-    def _split(self, periods: Iterable[date]) -> tuple[list[str], list[str]]:
+    def _split(self, periods: Collection[date]) -> tuple[list[str], list[str]]:
         """The table's folders inside and outside some periods."""
         wanted = {datetime.fromisoformat(period.isoformat()) for period in periods}
         inside, outside = [], []

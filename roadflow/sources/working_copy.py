@@ -1,0 +1,38 @@
+"""Trying a job on a large table without changing it and without copying it first."""
+
+from collections.abc import Collection
+from datetime import date
+from typing import Any
+
+from pyspark.sql import DataFrame
+
+from roadflow.functions.clock import is_one_of_days
+from roadflow.sources.table import Layout, Step, Table
+
+
+class WorkingCopy(Table):
+    """A table by day that starts out as existing rows and stores only what changes.
+
+    A day is read from the original until the copy replaces it. The original is never written to.
+    """
+
+    def __init__(self, original: DataFrame, path: str, layout: Layout):
+        super().__init__(original.sparkSession, path, layout)
+        self._original = self._conform(original)
+
+    def read(self, periods: Collection[date] | None = None) -> DataFrame:
+        if self.note("replaced_all"):
+            return super().read(periods)
+        inherited = self._original.where(~is_one_of_days("day", self.note("replaced_days", [])))
+        if periods is not None:
+            inherited = inherited.where(is_one_of_days("day", periods))
+        return inherited.unionByName(super().read(periods))
+
+    def replace(self, rows: DataFrame, step: Step | None = None, **notes: Any) -> None:
+        super().replace(rows, step, replaced_all=True, **notes)
+
+    def replace_periods(
+        self, rows: DataFrame, periods: Collection[date], step: Step | None = None, **notes: Any
+    ) -> None:
+        replaced = sorted({*self.note("replaced_days", []), *map(date.isoformat, periods)})
+        super().replace_periods(rows, periods, step, replaced_days=replaced, **notes)

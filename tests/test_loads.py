@@ -144,6 +144,15 @@ def test_merging_keeps_ids_survives_a_stop_and_settles(history, tmp_path):
     assert rows_of(history.read(), "id_measurement", "speed") == [(1, 9.0), (2, 11.0), (3, 11.0), (4, 12.0)]
 
 
+def test_a_working_copy_ends_up_like_the_history_itself(history, tmp_path):
+    copy = jobs.working_copy(history.read(), f"{tmp_path}/copy")
+    for table in copy, history:
+        jobs.catch_up_history(feed(record(1, 20, "2022-02-17 08:01")), links("North"), table)
+        jobs.merge_late_readings(feed(record(1, 11, "2022-02-17 08:00")), links("North"), table)
+    assert rows_of(copy.read()) == rows_of(history.read())
+    assert rows_of(copy.read(), "id_measurement", "speed") == [(1, 9.0), (2, 11.0), (3, 11.0), (4, 20.0)]
+
+
 def test_compaction_in_place_loses_nothing_to_a_stop_and_reuses_no_id(spark, history, tmp_path):
     with stopping_before_publishing(f"{tmp_path}/history"):
         jobs.compact_history(history.read(), history)

@@ -44,6 +44,8 @@ def test_top_rows_are_limited_before_the_shuffle(spark, small_dataset, query):
 
 
 def test_filters_reach_the_partitions_and_files_of_a_stored_history(spark, tmp_path):
-    history = store_history(readings((1, 9.0, "2022-02-10 08:00")), open_history(spark, str(tmp_path)))
+    table = open_history(spark, str(tmp_path))
+    store_history(readings((1, 9.0, "2022-02-10 08:00")), table)
+    history = table.read()
     assert re.search(r"PartitionFilters: \[[^]]*day", plan_of(same_slot(history, REPORT_TIME)))
     assert re.search(r"PushedFilters: \[[^]]*In\(link_id", plan_of(link_history(history, EXPLORE_SINCE, [1, 365])))

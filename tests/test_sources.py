@@ -13,6 +13,7 @@ from roadflow.sources.database import in_process_database
 from roadflow.sources.export import read_export
 from roadflow.sources.folders import Location
 from roadflow.sources.table import Layout, NotATableError, Step, Table, read_table_or_parquet
+from roadflow.sources.working_copy import WorkingCopy
 from tests.support import at, column_of, frame, links, readings, rows_of, settings, stopping_before_publishing
 
 EVENTS = "name string, time timestamp_ntz"
@@ -61,7 +62,8 @@ def test_a_retention_job_is_told_what_no_longer_belongs_to_the_table(open_table)
 
 
 def test_a_reader_keeps_its_version_while_the_table_is_replaced(open_table):
-    before = open_table().append(events(("old", "2022-02-17")))
+    open_table().append(events(("old", "2022-02-17")))
+    before = open_table().read()
     open_table().replace(events(("new", "2022-02-17")))
     assert (column_of(before, "name"), column_of(open_table().read(), "name")) == (["old"], ["new"])
 
@@ -80,6 +82,25 @@ def test_the_slower_of_two_writers_fails_instead_of_losing_rows(open_table):
         second.append(events(("second", "2022-02-17")))
 
 
+def test_a_working_copy_behaves_like_a_full_copy_but_stores_only_what_changes(open_table, tmp_path):
+    original = events(("a", "2022-02-15"), ("b", "2022-02-16"), ("c", "2022-02-16 08:00"), ("d", "2022-02-17"))
+    open_table().append(original)
+
+    def open_copy():
+        return WorkingCopy(original, f"{tmp_path}/copy", Layout.by_day(EVENTS, "time"))
+
+    def change_both(change):
+        change(open_table())
+        change(open_copy())
+        assert rows_of(open_copy().read()) == rows_of(open_table().read())
+
+    change_both(lambda table: table.append(events(("e", "2022-02-17"))))
+    change_both(lambda table: table.upsert(events(("f", "2022-02-16")), ["time"]))
+    assert open_copy().periods() == [at("2022-02-16"), at("2022-02-17")]
+    change_both(lambda table: table.replace_periods(events(), [date(2022, 2, 17)]))
+    change_both(lambda table: table.replace(events(("g", "2022-02-18"))))
+
+
 def test_plain_parquet_is_not_mistaken_for_an_empty_table(spark, tmp_path):
     events(("plain", "2022-02-17")).write.parquet(f"{tmp_path}/plain")
     assert column_of(read_table_or_parquet(spark, f"{tmp_path}/plain", Layout(EVENTS)), "name") == ["plain"]

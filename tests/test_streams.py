@@ -128,7 +128,8 @@ def test_the_archive_keeps_the_first_poll_of_a_reading_across_restarts(setup):
 
 
 def test_a_catch_up_round_may_span_batches_and_append_to_the_history_itself(setup):
-    stored = store_history(readings((1, 9.0, "2022-02-17 06:00")), setup.target_table(HISTORY))
+    stored = readings((1, 9.0, "2022-02-17 06:00"))
+    store_history(stored, setup.target_table(HISTORY))
     batches = [
         [reading(1, 10, "08:00"), reading(2, 99, "08:00")],
         [reading(1, 20, "07:00", published="2022-02-17 09:00"), reading(1, 99, "06:00", published="2022-02-17 09:00")],
