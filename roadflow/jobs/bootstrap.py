@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roadflow import schemas
 from roadflow.functions.text import as_integer
-from roadflow.jobs.history import LIVE, append_history, open_history
+from roadflow.jobs.history import LIVE, append_history, export_step, open_history
 from roadflow.jobs.links import LINKS, build_links
 from roadflow.operators.cleaning import LOADED, clean_export, label_outcomes
 from roadflow.operators.shapes import STRAY_CHARACTER_LINKS
@@ -48,7 +48,7 @@ def cold_start(
             readings = materialize(clean_export(export))
             known = Lookup(storage.links.read().select("link_id"))
             Table(spark, f"{root}/orphan_readings", ORPHANS).replace(known.join(readings, "anti"))
-            append_history(known.join(readings, "semi"), storage.history)
+            append_history(known.join(readings, "semi"), storage.history, export_step(spark, csv_path))
     storage.live.create()
     return storage
 

@@ -33,10 +33,14 @@ def future_grid(models: DataFrame, periods: int = REACH_HOURS) -> DataFrame:
     return _grid(spread(models, "link_id"), F.col("train_end") + hours(1), F.col("train_end") + hours(periods))
 
 
-def window_grid(models: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """Repeat each model for every full hour `ds` that it covers from `start` to `end`, both included."""
+def window_grid(models: DataFrame, start: datetime, end: datetime, after_training: bool = False) -> DataFrame:
+    """Repeat each model for every full hour `ds` that it covers from `start` to `end`, both included.
+
+    A model also covers the hours it was trained on, unless `after_training` is set.
+    """
     first_hour = start + (datetime.min - start) % timedelta(hours=1)
-    return _grid(models, F.greatest("train_start", wall_time(first_hour)), F.least(_reach(), wall_time(end)))
+    first_covered = F.col("train_end") + hours(1) if after_training else F.col("train_start")
+    return _grid(models, F.greatest(first_covered, wall_time(first_hour)), F.least(_reach(), wall_time(end)))
 
 
 def predict(grid: DataFrame, events: DataFrame, *keep: str) -> DataFrame:
@@ -132,7 +136,7 @@ def forecast_congestion(
 ) -> DataFrame:
     """Each link's predicted class for the hours from `start`: its forecast rated against its baseline."""
     end = start + timedelta(hours=n_hours, microseconds=-1)
-    forecast = predict(window_grid(models, start, end).where("ds > train_end"), events)
+    forecast = predict(window_grid(models, start, end, after_training=True), events)
     baseline_days = {
         start.date() + timedelta(days=day, weeks=-weeks)
         for day in range((end.date() - start.date()).days + 1)

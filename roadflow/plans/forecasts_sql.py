@@ -7,13 +7,13 @@ _PAIRS = f"{HOURLY}, pairs AS (SELECT forecast_archive.*, y FROM forecast_archiv
 
 
 def _forecast(first: str, last: str) -> str:
-    """Every model's value for the hours from `first` to `last` that it covers."""
+    """Every model's value for the hours from `first` to `last`, as far as it reaches."""
     return f"""
         {EVENTS},
         grid AS (SELECT *, unnest(generate_series({first}, {last}, INTERVAL 1 HOUR)) AS ds FROM link_models),
         flagged AS (
             SELECT *, {_FLAGS}, date_diff('hour', train_start, ds) AS t FROM grid
-            WHERE ds BETWEEN train_start AND train_end + INTERVAL 360 HOUR
+            WHERE ds <= train_end + INTERVAL 360 HOUR
         ),
         forecast AS (
             SELECT *,
@@ -58,7 +58,7 @@ FORECAST_TREND_UNCERTAINTY = statement(
 )
 
 FORECAST_REPORT = statement(
-    _forecast("TIMESTAMP '2022-02-17'", "TIMESTAMP '2022-02-18'"),
+    _forecast("greatest(train_start, TIMESTAMP '2022-02-17')", "TIMESTAMP '2022-02-18'"),
     "recent AS (SELECT * FROM speed_history WHERE measurement_date > TIMESTAMP '2022-02-14')",
     select="""
     SELECT link_id, 'Forecast' AS series, ds, yhat AS value, yhat_lower AS lower, yhat_upper AS upper

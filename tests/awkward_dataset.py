@@ -262,6 +262,7 @@ def _models() -> list[tuple]:
         3: ("2022-01-01", "2022-02-02 07:00"),
         4: ("2022-01-01", "2022-02-05 00:00"),
         -7: ("2022-02-17 07:00", "2022-02-17 07:00"),
+        6: ("2022-02-17 12:00", "2022-02-16 12:00"),
         UNKNOWN_LINK: ("2022-01-01", "2022-02-10"),
     }
     return [

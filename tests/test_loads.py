@@ -106,6 +106,7 @@ def test_cold_start_finishes_after_a_stop_without_storing_anything_twice(spark,
     assert column_of(storage.history.read(), "link_id") == [1, 1]
     assert column_of(Table(spark, f"{tmp_path}/orphan_readings", bootstrap.ORPHANS).read(), "link_id") == [3]
     assert (storage.live.version, storage.live.read().count()) == (1, 0)
+    assert jobs.backfill_history(spark, export_file, f"{tmp_path}/history").isEmpty()
 
 
 def test_quarantine_holds_the_refused_records_unchanged(spark, awkward_dataset, tmp_path):
