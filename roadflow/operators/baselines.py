@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.clock import HOURS_PER_WEEK, hour_number, midnight, wall_time, weekday_from_sunday
 from roadflow.operators.selection import in_period, on_days
-from roadflow.scaling.quantiles import COUNT, MEAN, describe, observed_quantile
+from roadflow.scaling.quantiles import COUNT, MEAN, count_values, describe, describe_counts, observed_quantile
 
 # The look-backs on offer, in days.
 LOOKBACKS = (7, 14, 21, 30, 60)
@@ -18,11 +18,15 @@ DEFAULT_LOOKBACK = 14
 # An hour's trailing baseline comes from the same clock hour this many weeks before.
 TRAILING_WEEKS = (1, 2)
 
+_BASELINE = {"n": COUNT, "avg_speed": MEAN} | {f"q{number}": observed_quantile(number / 4) for number in (1, 2, 3)}
+
 
 def speed_baseline(readings: DataFrame, keys: Sequence[str] = ("link_id",)) -> DataFrame:
-    """Per group the count `n`, `avg_speed` and the quartiles `q1`, `q2`, `q3`, each an observed speed."""
-    quartiles = {f"q{number}": observed_quantile(number / 4) for number in (1, 2, 3)}
-    return describe(readings, keys, "speed", n=COUNT, avg_speed=MEAN, **quartiles)
+    """Per group the count `n`, `avg_speed` and the quartiles `q1`, `q2`, `q3`, each an observed speed.
+
+    The readings are usually a sliver of a long history. Counting their speeds first scans it only once.
+    """
+    return describe_counts(count_values(readings, keys, "speed"), keys, "speed", **_BASELINE)
 
 
 def same_slot(history: DataFrame, as_of: datetime, days_ago: int = DEFAULT_LOOKBACK) -> DataFrame:
@@ -39,7 +43,7 @@ def with_slot(readings: DataFrame, time_column: str = "measurement_date") -> Dat
 def weekly_baseline(history: DataFrame, as_of: datetime, days_ago: int = max(LOOKBACKS)) -> DataFrame:
     """Each link's baseline in all 168 slots of the week."""
     recent = in_period(history, _lookback_start(as_of, days_ago), as_of)
-    return speed_baseline(with_slot(recent), ["link_id", "weekday", "hour_of_day"])
+    return describe(with_slot(recent), ["link_id", "weekday", "hour_of_day"], "speed", **_BASELINE)
 
 
 def baselines_by_lookback(history: DataFrame, as_of: datetime, lookbacks: Collection[int]) -> DataFrame:

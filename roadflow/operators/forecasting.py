@@ -14,6 +14,7 @@ from roadflow.operators.events import with_flags
 from roadflow.operators.hourly import hourly_median
 from roadflow.operators.selection import link_history, on_days
 from roadflow.scaling.placement import spread
+from roadflow.sources.scratch import materialize
 
 # A model is used up to this many hours after its last training hour.
 REACH_HOURS = 360
@@ -106,7 +107,9 @@ def forecast_report(
     """
     if horizon_hours not in HORIZONS:
         raise ValueError(f"the horizon must be one of {HORIZONS} hours; got {horizon_hours}")
-    recent = link_history(history, as_of.date() - timedelta(days=REPORT_DAYS), link_ids)
+    since = as_of.date() - timedelta(days=REPORT_DAYS)
+    # All three series need these few days, so they are taken out of the history once.
+    recent = materialize(link_history(history, since, link_ids).select("link_id", "speed", "measurement_date"))
     reporting = models.join(recent.select("link_id").distinct(), "link_id", "semi")
     forecast = predict(window_grid(reporting, as_of, as_of + timedelta(hours=horizon_hours)), events)
     return forecast_overlay(recent, hourly_median(recent), forecast)

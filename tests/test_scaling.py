@@ -117,6 +117,15 @@ def test_numbers_are_consecutive_even_when_tasks_fail_and_return_rows_in_another
     assert column_of(numbered, "id") == list(range(500))
 
 
+@pytest.mark.usefixtures("at_scale")
+def test_ranks_stay_the_same_when_all_shuffle_output_is_lost(spark, groups):
+    ranked = rank_in_groups(as_rows(groups), ["key"], ["speed"])
+    before = rows_of(ranked)
+    executor = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert rows_of(ranked) == before
+
+
 @pytest.mark.usefixtures("either_scale")
 def test_components_of_a_long_chain_a_hub_and_a_loop():
     chain = random.Random(2).sample(range(1000, 9000), 150)
