@@ -37,7 +37,7 @@ from roadflow.plans.defaults import EXPLORE_SINCE
 from roadflow.sources.database import Database
 from roadflow.sources.table import Layout, Table, read_table_or_parquet
 from roadflow.streaming import aggregates, ingest, monitors
-from roadflow.streaming.congestion import stream_congestion, stream_congestion_changes
+from roadflow.streaming.congestion import current_status, stream_congestion, stream_congestion_changes
 from roadflow.streaming.runner import StreamSetup
 
 
@@ -198,13 +198,18 @@ def congestion(
     """Rate every link's live speed against its usual speed for the weekday and hour."""
     known = read_table_or_parquet(spark, links, LINKS)
     stored = read_table_or_parquet(spark, history, HISTORY)
-    status = congestion_report(stored, read_table_or_parquet(spark, live, LIVE), known, at, days_ago)
+    rated = congestion_report(stored, read_table_or_parquet(spark, live, LIVE), known, at, days_ago)
     if view == "map":
-        return live_view.map_layer(known, status, borough, traffic)
-    chosen = live_view.filter_status(status, borough, traffic)
+        return live_view.map_layer(known, rated, borough, traffic)
+    chosen = live_view.filter_status(rated, borough, traffic)
     return live_view.network_summary(chosen) if view == "summary" else chosen
 
 
+def status(spark: SparkSession, *, target: str, borough: str | None = None, traffic: str | None = None) -> DataFrame:
+    """Give the links' status in the newest snapshot that the congestion stream has rated."""
+    return live_view.filter_status(current_status(spark, target), borough, traffic)
+
+
 def explore(
     spark: SparkSession,
     *,
@@ -283,6 +288,7 @@ COMMANDS = (
     publish_history,
     publish_live,
     congestion,
+    status,
     explore,
     train,
     forecast,

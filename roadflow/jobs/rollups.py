@@ -11,7 +11,7 @@ from roadflow.functions.clock import hour_start
 from roadflow.operators.hourly import hourly_median
 from roadflow.operators.selection import distinct_days, on_days
 from roadflow.operators.sketches import daily_summaries
-from roadflow.scaling.lookup import Lookup
+from roadflow.scaling.lookup import salted_join
 from roadflow.sources.scratch import materialize
 from roadflow.sources.table import Layout, Table
 
@@ -35,7 +35,7 @@ def refresh_hourly_medians(new_readings: DataFrame, history: DataFrame, table: T
     ds = hour_start("measurement_date").alias("ds")
     touched = new_readings.groupBy("link_id", ds).agg(F.count("*").alias("n_new"))
 
-    stored = Lookup(touched, HOURLY_KEY).join(on_days(history, days).select("*", ds), "semi")
+    stored = salted_join(on_days(history, days).select("*", ds), touched, HOURLY_KEY, "semi")
     refreshed = hourly_median(stored.select(*schemas.READING_FIELDS).unionByName(new_readings))
     previous = table.read(days).selectExpr(*HOURLY_KEY, "n AS old_n", "y AS old_y")
     report = materialize(refreshed.join(touched, HOURLY_KEY).join(previous, HOURLY_KEY, "left"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.scaling.crowds import crowded_rows
-from roadflow.scaling.lookup import Lookup
+from roadflow.scaling.lookup import salted_join
 from roadflow.sources.scratch import materialize
 
 
@@ -48,9 +48,9 @@ def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
 
 def _relabel(rows: DataFrame, columns: list[str], labels: DataFrame) -> DataFrame:
     """Replace the vertices in some columns by their labels, where they have one."""
-    lookup = Lookup(labels.selectExpr("vertex AS old_name", "label AS new_name"), ["old_name"])
+    names = labels.selectExpr("vertex AS old_name", "label AS new_name")
     for column in columns:
-        joined = lookup.join(rows.withColumn("old_name", F.col(column)), "left")
+        joined = salted_join(rows.withColumn("old_name", F.col(column)), names, ["old_name"], "left")
         rows = joined.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)
     return rows
 

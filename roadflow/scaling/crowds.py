@@ -16,6 +16,9 @@ from roadflow.sources.scratch import materialize
 CROWDED_ROWS_SETTING = "spark.roadflow.crowdedRows"
 DEFAULT_CROWDED_ROWS = 200_000
 
+# The condition under which every group counts as crowded.
+EVERY_GROUP = "true"
+
 # A group at the limit leaves this many rows in the sample, which measures it to within about 5%.
 _SAMPLED_AT_LIMIT = 400
 # With more crowded groups than this, listing them is not worthwhile and every group is treated as crowded.
@@ -28,24 +31,27 @@ def crowded_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
 
 
-def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary groups, and those of crowded groups if there are any.
+def crowd_condition(rows: DataFrame, keys: Sequence[str]) -> str | None:
+    """A SQL condition on the keys that holds for the crowded groups, or None if there are none.
 
     A group is crowded if it reaches both `crowded_rows` and half of a task's even share of all rows. Finding
     out takes one job over a sample of the key columns, unless the input is too small to hold such a group.
     """
     limit = crowded_rows(rows.sparkSession)
     if estimated_bytes(rows) < limit * _MIN_BYTES_PER_ROW:
-        return rows, None
+        return None
 
     group = f"xxhash64({', '.join(keys)})"
     crowds = _find_crowds(rows.select(*keys), group, limit)
-    if not crowds:
-        return rows, None
     if len(crowds) > _MAX_LISTED_GROUPS:
-        return rows.limit(0), rows
-    is_crowded = F.expr(f"{group} IN ({', '.join(f'{crowd}L' for crowd in crowds)})")
-    return rows.where(~is_crowded), rows.where(is_crowded)
+        return EVERY_GROUP
+    return f"{group} IN ({', '.join(f'{crowd}L' for crowd in crowds)})" if crowds else None
+
+
+def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary groups, and those of crowded groups if there are any."""
+    is_crowded = crowd_condition(rows, keys)
+    return (rows, None) if is_crowded is None else (rows.where(f"NOT ({is_crowded})"), rows.where(is_crowded))
 
 
 def cut_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

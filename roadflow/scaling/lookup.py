@@ -1,25 +1,47 @@
-"""Joining a table with one row per key to readings in which one key may dominate."""
+"""Joining a table with one row per key to rows in which one key may dominate.
+
+The rows are always the left side, and `how` is "inner", "left", "semi" or "anti".
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.scaling.crowds import EVERY_GROUP, crowd_condition
 from roadflow.scaling.placement import estimated_bytes
 
 BROADCAST_ROWS_SETTING = "spark.roadflow.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
-_SALTS = 16
+# Each salt is another copy of the table's row, so there are fewer of them when all keys have to be salted.
+_SALTS_PER_CROWD = 256
+_SALTS_FOR_EVERY_KEY = 16
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A join that spreads the rows of crowded keys over salts, and copies only those keys in the table.
+
+    A stream cannot be sampled, so all of its keys are salted.
+    """
+    is_crowded = EVERY_GROUP if rows.isStreaming else crowd_condition(rows, keys)
+    if is_crowded is None:
+        return rows.join(table, list(keys), how)
+
+    salts = _SALTS_FOR_EVERY_KEY if is_crowded == EVERY_GROUP else f"if({is_crowded}, {_SALTS_PER_CROWD}, 1)"
+    # Crowds are recognized by a hash, which depends on the type of the key.
+    table = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
+    copied = table.withColumn("salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
+    # The input partition is the same when a task is retried, and it also spreads identical rows.
+    salted = rows.withColumn("salt", F.expr(f"spark_partition_id() % {salts}"))
+    return salted.join(copied, [*keys, "salt"], how).drop("salt")
 
 
 class Lookup:
-    """A narrow table that is measured once and can then be joined to any number of batches or streams.
+    """A narrow per-link table that is measured once and can then be joined to many batches or streams.
 
-    Per-link tables grow with the network, so the table is broadcast only if its row count allows it. A
-    larger one is copied once per salt and the other side is spread over the salts. That cuts a hot key
-    into as many pieces, and gives both sides a shuffle of their own, which adaptive execution needs in
-    order to cut those pieces further.
+    Broadcasting spares the far larger readings a shuffle. But such tables grow with the network, so one is
+    broadcast only if its size allows it, and takes `salted_join` otherwise.
 
     The table is evaluated for the count and again for each join; materialize it if it is costly.
     """
@@ -32,10 +54,7 @@ class Lookup:
         self._fits_in_memory = estimated_bytes(table) < limit or table.count() <= limit
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join with `rows` on the left: "inner", "left", "semi" or "anti"."""
+        """Join the table to rows."""
         if self._fits_in_memory:
             return rows.join(F.broadcast(self._table), self._keys, how)
-        # The input partition is stable when a task is retried, and it also spreads identical rows.
-        salted = rows.withColumn("salt", F.spark_partition_id() % _SALTS)
-        copied = self._table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-        return salted.join(copied, [*self._keys, "salt"], how).drop("salt")
+        return salted_join(rows, self._table, self._keys, how)

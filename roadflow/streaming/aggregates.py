@@ -9,7 +9,7 @@ from roadflow.jobs.rollups import HOURLY, HOURLY_KEY
 from roadflow.operators.cleaning import clean_records
 from roadflow.operators.feed import LIVE_HOURS
 from roadflow.operators.network import with_borough
-from roadflow.scaling.lookup import Lookup
+from roadflow.scaling.lookup import salted_join
 from roadflow.scaling.quantiles import COUNT, MEDIAN, count_values, describe_counts
 from roadflow.sources.scratch import materialize
 from roadflow.sources.table import Layout, Step
@@ -32,8 +32,8 @@ def stream_hourly_median(setup: StreamSetup) -> StreamingQuery:
     def update(readings: DataFrame, step: Step) -> None:
         counts = setup.state_table("speed_counts", _SPEED_COUNTS)
         new = count_values(readings.withColumn("ds", hour_start("measurement_date")), HOURLY_KEY, "speed")
-        touched = Lookup(new.select(*HOURLY_KEY).distinct(), HOURLY_KEY)
-        earlier = touched.join(counts.read(counts.periods_of(new)), "semi").drop("day")
+        touched = new.select(*HOURLY_KEY).distinct()
+        earlier = salted_join(counts.read(counts.periods_of(new)), touched, HOURLY_KEY, "semi").drop("day")
         medians = describe_counts(earlier.unionByName(new), HOURLY_KEY, "speed", n=COUNT, y=MEDIAN)
         setup.target_table(HOURLY).upsert(materialize(medians), HOURLY_KEY, step)
         counts.append(new, step)

@@ -58,11 +58,12 @@ def stream_outlier_alerts(setup: StreamSetup, history: DataFrame) -> StreamingQu
     fences = setup.state_table("fences", _FENCES)
     if not fences.version:
         fences.replace(iqr_fences(speed_counts(history)))
+    lookup = Lookup(fences.read())
 
-    def append(alerts: DataFrame, step: Step) -> None:
-        setup.target_table(ALERTS).append(alerts, step)
+    def alert(readings: DataFrame, step: Step) -> None:
+        setup.target_table(ALERTS).append(flag_outliers(readings, lookup), step)
 
-    return setup.start(flag_outliers(clean_records(setup.feed()), Lookup(fences.read())), append)
+    return setup.start(clean_records(setup.feed()), alert)
 
 
 def stream_outage_sessions(setup: StreamSetup) -> StreamingQuery:

@@ -40,7 +40,10 @@ def test_from_the_export_to_a_forecast(spark, awkward_dataset, tmp_path, roadflo
 
     roadflow(f"land-snapshot {feed} --at {{now}} --folder {{root}}/polls")
     roadflow("stream --job live --folder {root}/polls --target {root}/live --checkpoint {root}/c2 --once")
-    assert roadflow(f"congestion {tables} --live {{root}}/live --at {{now}} --view summary").first().n_links > 0
+    summary = roadflow(f"congestion {tables} --live {{root}}/live --at {{now}} --view summary").first()
+    rating = "--job congestion --folder {root}/polls --target {root}/status --checkpoint {root}/c3"
+    roadflow(f"stream {rating} {tables} --once")
+    assert roadflow("status --target {root}/status").count() == summary.n_links > 0
 
     modelling = "--history {root}/history --schedules {data}/game_schedules.parquet --models {root}/models --at {now}"
     roadflow(f"train {modelling}")

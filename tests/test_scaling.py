@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roadflow.scaling import quantiles
 from roadflow.scaling.components import connected_components
 from roadflow.scaling.crowds import cut_into_slices, split_crowded
-from roadflow.scaling.lookup import Lookup
+from roadflow.scaling.lookup import Lookup, salted_join
 from roadflow.scaling.ranking import number_rows, rank_in_groups, rank_overall
 from tests.support import assert_rows, column_of, frame, plan_of, rows_of, settings
 
@@ -93,7 +93,7 @@ def test_slices_share_a_hot_group_evenly(spark):
 @pytest.mark.usefixtures("either_scale")
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_lookup_joins_like_a_plain_join(groups, how):
-    rows, table = as_rows(groups), frame("key int, name string", [(0, "hot"), (3, "cold"), (99, "unused")])
+    rows, table = as_rows(groups), frame("key bigint, name string", [(0, "hot"), (3, "cold"), (99, "unused")])
     assert rows_of(Lookup(table, ["key"]).join(rows, how)) == rows_of(rows.join(table, "key", how))
 
 
@@ -104,6 +104,15 @@ def test_a_lookup_beyond_the_limit_is_salted_instead_of_broadcast(groups):
     assert "salt" in plan
 
 
+@pytest.mark.usefixtures("at_scale")
+def test_a_salted_join_spreads_a_hot_key_and_leaves_the_others_together(spark):
+    rows = spark.range(0, 3000, 1, 32).selectExpr("if(id % 3 = 0, 0, id % 100) AS key")
+    joined = salted_join(rows, spark.range(100).selectExpr("id AS key"), ["key"])
+    tasks = dict(rows_of(joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()))
+    assert tasks.pop(0) > 4
+    assert set(tasks.values()) == {1}
+
+
 def test_numbers_are_consecutive_even_when_tasks_fail_and_return_rows_in_another_order(spark):
     def flaky(batches):
         for batch in batches:

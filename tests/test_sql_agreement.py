@@ -30,6 +30,7 @@ SCALE_SENSITIVE = (
     "geometry_variants",
     "first_load_pages",
     "merge_late_readings",
+    "refresh_hourly_medians",
     "stream_borough_windows",
 )
 
