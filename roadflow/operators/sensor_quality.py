@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.clock import hour_number, hours, seconds_between
 from roadflow.functions.speeds import is_below
-from roadflow.scaling.crowds import cut_into_slices, split_crowded
+from roadflow.scaling.crowds import cut_into_slices, one_task_per_slice, split_crowded
 from roadflow.scaling.lookup import Lookup
 from roadflow.scaling.quantiles import COUNT, MEDIAN, count_values, describe_counts
 from roadflow.sources.scratch import materialize
@@ -47,7 +47,8 @@ def stuck_sensor_runs(
     ordinary, crowded = split_crowded(history.select("link_id", "speed", *_TIME_ORDER), ["link_id"])
     runs = _runs(ordinary, ["link_id"])
     if crowded is not None:
-        pieces = _runs(cut_into_slices(crowded, ["link_id", *_TIME_ORDER]), ["link_id", "slice"])
+        sliced = cut_into_slices(crowded, ["link_id", *_TIME_ORDER])
+        pieces = _runs(one_task_per_slice(sliced), ["link_id", "slice"])
         at_cut = F.expr("run = 1 OR is_last")
         pieces = materialize(pieces.where(is_long | at_cut))
         for part in pieces.where(~at_cut), _join_across_cuts(pieces.where(at_cut)):

@@ -63,10 +63,19 @@ def cut_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame
     return materialize(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
 
 
+def one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Place slices for a window. Hashing so few values would give some tasks several and others none."""
+    return sliced.repartitionById(_shuffle_tasks(sliced), "slice")
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _find_crowds(keys: DataFrame, group: str, limit: int) -> list[int]:
     fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
     # The roll-up adds the size of the whole sample, under a null group.
     sizes = keys.sample(fraction, seed=0).selectExpr(f"{group} AS group").rollup("group").count()
     large = dict(sizes.where(F.col("count") >= limit * fraction).orderBy(F.desc("count")).take(_MAX_LISTED_GROUPS + 2))
-    even_share = large.pop(None, 0) / int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    even_share = large.pop(None, 0) / _shuffle_tasks(keys)
     return [crowd for crowd, size in large.items() if size >= even_share / 2]

@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadflow.scaling.crowds import cut_into_slices, split_crowded
+from roadflow.scaling.crowds import cut_into_slices, one_task_per_slice, split_crowded
+from roadflow.scaling.lookup import Lookup
 from roadflow.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -32,7 +33,7 @@ def rank_in_groups(rows: DataFrame, keys: Sequence[str], order: Order, copies: s
     offsets = rank_in_small_groups(sizes, keys, ["slice"], "size").select(
         *keys, "slice", "group_size", (F.col("rank") - F.col("size")).alias("rows_before")
     )
-    return ranked.unionByName(_rank_across_slices(sliced, offsets, keys, order, copies))
+    return ranked.unionByName(_rank_across_slices(sliced, materialize(offsets), keys, order, copies))
 
 
 def rank_in_small_groups(
@@ -63,7 +64,7 @@ def number_rows(rows: DataFrame, column: str, start: int) -> tuple[DataFrame, in
     sliced = placed.withColumn("slice", F.shiftright(column, _PLACE_BITS))
     offsets, count = _slice_offsets(sliced, None)
     number = F.col(column) % 2**_PLACE_BITS + F.col("rows_before") + start
-    return sliced.join(offsets, "slice").select(number.alias(column), *rows.columns), count
+    return Lookup(offsets, ["slice"]).join(sliced).select(number.alias(column), *rows.columns), count
 
 
 def _size(copies: str | None) -> Column:
@@ -71,7 +72,7 @@ def _size(copies: str | None) -> Column:
 
 
 def _slice_offsets(sliced: DataFrame, copies: str | None) -> tuple[DataFrame, int]:
-    """The `rows_before` each slice, and the total. There is one row per task, so they can be broadcast."""
+    """The `rows_before` each slice, and the total. Only one number per task is collected."""
     sizes = sorted(sliced.groupBy("slice").agg(_size(copies)).collect())
     *before, total = accumulate((size for _, size in sizes), initial=0)
     offsets = pa.table(
@@ -80,16 +81,13 @@ def _slice_offsets(sliced: DataFrame, copies: str | None) -> tuple[DataFrame, in
             "rows_before": pa.array(before, pa.int64()),
         }
     )
-    return F.broadcast(sliced.sparkSession.createDataFrame(offsets)), total
+    return sliced.sparkSession.createDataFrame(offsets), total
 
 
 def _rank_across_slices(
     sliced: DataFrame, offsets: DataFrame, keys: Sequence[str], order: Order, copies: str | None
 ) -> DataFrame:
-    return (
-        rank_in_small_groups(sliced, [*keys, "slice"], order, copies)
-        .drop("group_size")
-        .join(offsets, [*keys, "slice"])
-        .withColumn("rank", F.col("rank") + F.col("rows_before"))
-        .drop("slice", "rows_before")
-    )
+    slice_key = [*keys, "slice"]
+    within = rank_in_small_groups(one_task_per_slice(sliced), slice_key, order, copies).drop("group_size")
+    placed = Lookup(offsets, slice_key).join(within)
+    return placed.withColumn("rank", F.col("rank") + F.col("rows_before")).drop("slice", "rows_before")
