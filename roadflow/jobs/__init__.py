@@ -1 +1 @@
-"""Batch jobs that create and maintain stored tables. Each is safe to run again after a failure."""
+"""Batch jobs that create and maintain stored tables. One that fails leaves no table half changed."""

@@ -21,7 +21,11 @@ def land_live_snapshot(feed: DataFrame, polled_at: datetime, folder: str, limit:
 def land_catch_up_files(
     feed: DataFrame, history: DataFrame, links: DataFrame, folder: str, cap: int = REPLY_LIMIT
 ) -> None:
-    """Land one file per link that is behind, with its oldest `cap` good records after its mark, as they are."""
+    """Land one file per link that is behind, with its oldest `cap` good records after its mark, as they are.
+
+    Marks move only when the files have been loaded. Running this again before then lands the same records
+    twice, and leaves copies in the history for compaction to remove.
+    """
     with scratch_scope():
         waiting = materialize(new_rows(feed, high_water_marks(history, links)))
         landing.write_link_files(cap_per_link(waiting, cap), folder)
