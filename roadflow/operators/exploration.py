@@ -3,12 +3,12 @@
 from collections.abc import Collection
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.operators.outliers import fence_lookup, remove_outliers, speed_counts
 from roadflow.operators.selection import ANY, MONTHS, filter_calendar, link_history
-from roadflow.scaling.ranking import rank_in_groups
+from roadflow.scaling.ranking import first_in_groups, rank_in_groups
 
 _SHOWN = ("id_measurement", "link_id", "speed", "measurement_date")
 
@@ -90,8 +90,7 @@ def calendar_filter_totals(readings: DataFrame) -> DataFrame:
 def plot_sample(readings: DataFrame, size: int = 500, seed: int = 0) -> DataFrame:
     """A uniform sample of at most `size` readings per link that is the same in any row order.
 
-    The readings with the lowest hash of their id are taken. For sizes up to 1,000 Spark applies that limit in
-    every task before the shuffle, so a busy link sends only `size` rows from each.
+    The readings with the lowest hash of their id are taken.
     """
-    lottery = Window.partitionBy("link_id").orderBy(F.xxhash64("id_measurement", F.lit(seed)), "id_measurement")
-    return readings.withColumn("draw", F.row_number().over(lottery)).where(F.col("draw") <= size).select(*_SHOWN)
+    lottery = [F.xxhash64("id_measurement", F.lit(seed)), "id_measurement"]
+    return first_in_groups(readings.select(*_SHOWN), ["link_id"], lottery, size).drop("rank")

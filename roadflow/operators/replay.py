@@ -9,6 +9,7 @@ from roadflow.operators.baselines import TRAILING_WEEKS
 from roadflow.operators.feed import LIVE_HOURS
 from roadflow.scaling.crowds import split_crowded
 from roadflow.scaling.quantiles import COUNT, MEDIAN, describe, describe_small_groups, observed_quantile
+from roadflow.scaling.ranking import first_in_groups
 
 _PART_KEY = ("hour", "link_id", "is_recent")
 _STATISTICS = {"n": COUNT, "median": MEDIAN, "q1": observed_quantile(0.25), "q3": observed_quantile(0.75)}
@@ -72,23 +73,17 @@ def borough_congestion_timeline(replay: DataFrame, links: DataFrame) -> DataFram
 def worst_links_per_borough(
     replay: DataFrame, links: DataFrame, places: int = 10, min_rated_hours: int = 24
 ) -> DataFrame:
-    """The links of each borough with the highest share of their rated hours in very heavy traffic.
-
-    Spark applies the limit on `place` in every task before the shuffle, so a large borough is never sorted
-    as a whole.
-    """
-    worst_first = Window.partitionBy("borough").orderBy(F.desc("jammed_share"), "link_id")
-    return (
+    """The links of each borough with the highest share of their rated hours in very heavy traffic."""
+    shares = (
         replay.where("q1 IS NOT NULL")
         .groupBy("link_id")
         .agg(F.count("*").alias("n_rated"), F.count_if(F.col("traffic") == VERY_HEAVY).alias("n_jammed"))
         .where(F.col("n_rated") >= min_rated_hours)
         .withColumn("jammed_share", F.expr("n_jammed / n_rated"))
         .join(links.select("link_id", "borough"), "link_id")
-        .withColumn("place", F.row_number().over(worst_first))
-        .where(F.col("place") <= places)
-        .select("borough", "place", "link_id", "n_rated", "n_jammed", "jammed_share")
     )
+    worst = first_in_groups(shares, ["borough"], [F.desc("jammed_share"), "link_id"], places)
+    return worst.selectExpr("borough", "rank AS place", "link_id", "n_rated", "n_jammed", "jammed_share")
 
 
 def _into_parts(readings: DataFrame) -> DataFrame:

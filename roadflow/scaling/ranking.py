@@ -47,6 +47,18 @@ def rank_in_small_groups(
     return rows.withColumns({"rank": rank.over(so_far).cast("bigint"), "group_size": _size(copies).over(whole)})
 
 
+def first_in_groups(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
+    """The first `count` rows of each group, with their `rank`.
+
+    Spark applies a small limit in every task before the shuffle, so even a crowded group sends few rows.
+    """
+    if count <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    else:
+        ranked = rank_in_groups(rows, keys, order)
+    return ranked.where(F.col("rank") <= count).select(*rows.columns, F.col("rank").cast("int"))
+
+
 def rank_overall(rows: DataFrame, order: Order, copies: str | None = None) -> DataFrame:
     """Add each row's `rank` in the whole table, counted from 1."""
     sliced = cut_into_slices(rows, order)

@@ -12,7 +12,7 @@ from roadflow.scaling import quantiles
 from roadflow.scaling.components import connected_components
 from roadflow.scaling.crowds import cut_into_slices, split_crowded
 from roadflow.scaling.lookup import Lookup, salted_join
-from roadflow.scaling.ranking import number_rows, rank_in_groups, rank_overall
+from roadflow.scaling.ranking import first_in_groups, number_rows, rank_in_groups, rank_overall
 from tests.support import assert_rows, column_of, frame, plan_of, rows_of, settings
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -61,6 +61,14 @@ def test_ranks_are_exact(groups):
     assert_rows(rank_in_groups(as_rows(groups), ["key"], [F.desc("speed")]), expected)
 
 
+@pytest.mark.usefixtures("at_scale")
+@pytest.mark.parametrize("count", [3, 1500])
+def test_first_rows_of_each_group_for_small_and_large_counts(spark, count):
+    rows = spark.range(2002).selectExpr("id div 2000 AS key", "id")
+    expected = [(0, 2000 - rank, rank) for rank in range(1, count + 1)] + [(1, 2001, 1), (1, 2000, 2)]
+    assert_rows(first_in_groups(rows, ["key"], [F.desc("id")], count), expected)
+
+
 @pytest.mark.usefixtures("at_scale")
 def test_overall_ranks_count_copies():
     rows = frame("name int, copies bigint", [(name, name) for name in range(1, 60)])
