@@ -19,6 +19,14 @@ _SALTS_PER_CROWD = 256
 _SALTS_FOR_EVERY_KEY = 16
 
 
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a helper column that no column of the rows has."""
+    taken = {name.lower() for name in rows.columns}
+    while stem in taken:
+        stem += "_"
+    return stem
+
+
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A join that spreads the rows of crowded keys over salts, and copies only those keys in the table.
 
@@ -31,10 +39,11 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     salts = _SALTS_FOR_EVERY_KEY if is_crowded == EVERY_GROUP else f"if({is_crowded}, {_SALTS_PER_CROWD}, 1)"
     # Crowds are recognized by a hash, which depends on the type of the key.
     table = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
-    copied = table.withColumn("salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
+    salt = unused_name(rows, "salt")
+    copied = table.withColumn(salt, F.expr(f"explode(sequence(0, {salts} - 1))"))
     # The input partition is the same when a task is retried, and it also spreads identical rows.
-    salted = rows.withColumn("salt", F.expr(f"spark_partition_id() % {salts}"))
-    return salted.join(copied, [*keys, "salt"], how).drop("salt")
+    salted = rows.withColumn(salt, F.expr(f"spark_partition_id() % {salts}"))
+    return salted.join(copied, [*keys, salt], how).drop(salt)
 
 
 class Lookup:
