@@ -6,11 +6,13 @@ same exact result; the split decides nothing but where the work is done.
 """
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.scaling.placement import estimated_bytes
+from roadflow.sources.folders import Location
 from roadflow.sources.scratch import materialize
 
 CROWDED_ROWS_SETTING = "spark.roadflow.crowdedRows"
@@ -24,6 +26,8 @@ _SAMPLED_AT_LIMIT = 400
 # With more crowded groups than this, listing them is not worthwhile and every group is treated as crowded.
 _MAX_LISTED_GROUPS = 10_000
 _MIN_BYTES_PER_ROW = 4
+# With more files than this, sampling is faster than reading their footers one by one.
+_MAX_FOOTERS = 32
 
 
 def crowded_rows(spark: SparkSession) -> int:
@@ -37,15 +41,21 @@ def crowd_condition(rows: DataFrame, keys: Sequence[str]) -> str | None:
     A group is crowded if it reaches both `crowded_rows` and half of a task's even share of all rows. Finding
     out takes one job over a sample of the key columns, unless the input is too small to hold such a group.
     """
+    return crowd_conditions(rows, keys)[0]
+
+
+def crowd_conditions(rows: DataFrame, *groupings: Sequence[str]) -> list[str | None]:
+    """`crowd_condition` for several sets of keys, from a single sample."""
     limit = crowded_rows(rows.sparkSession)
-    if estimated_bytes(rows) < limit * _MIN_BYTES_PER_ROW:
-        return None
+    if _has_fewer_rows(rows, limit):
+        return [None] * len(groupings)
 
-    group = f"xxhash64({', '.join(keys)})"
-    crowds = _find_crowds(rows.select(*keys), group, limit)
-    if len(crowds) > _MAX_LISTED_GROUPS:
-        return EVERY_GROUP
-    return f"{group} IN ({', '.join(f'{crowd}L' for crowd in crowds)})" if crowds else None
+    groups = [f"xxhash64({', '.join(keys)})" for keys in groupings]
+    conditions = []
+    for group, crowds in zip(groups, _find_crowds(rows, groups, limit), strict=True):
+        listed = f"{group} IN ({', '.join(f'{crowd}L' for crowd in crowds)})" if crowds else None
+        conditions.append(EVERY_GROUP if len(crowds) > _MAX_LISTED_GROUPS else listed)
+    return conditions
 
 
 def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -72,10 +82,23 @@ def _shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _find_crowds(keys: DataFrame, group: str, limit: int) -> list[int]:
+def _has_fewer_rows(rows: DataFrame, limit: int) -> bool:
+    """Whether the input is known to be small. Parquet packs identical rows into next to nothing, so it is counted."""
+    if estimated_bytes(rows) >= limit * _MIN_BYTES_PER_ROW:
+        return False
+    files = [unquote(file) for file in rows.inputFiles() if file.endswith(".parquet")]
+    return len(files) <= _MAX_FOOTERS and sum(
+        Location(rows.sparkSession, file).parquet_rows() for file in files
+    ) < limit
+
+
+def _find_crowds(rows: DataFrame, groups: list[str], limit: int) -> list[list[int]]:
     fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
+    hashes = rows.selectExpr(f"array({', '.join(groups)}) AS groups").sample(fraction, seed=0)
     # The roll-up adds the size of the whole sample, under a null group.
-    sizes = keys.sample(fraction, seed=0).selectExpr(f"{group} AS group").rollup("group").count()
-    large = dict(sizes.where(F.col("count") >= limit * fraction).orderBy(F.desc("count")).take(_MAX_LISTED_GROUPS + 2))
-    even_share = large.pop(None, 0) / _shuffle_tasks(keys)
-    return [crowd for crowd, size in large.items() if size >= even_share / 2]
+    sizes = hashes.selectExpr("posexplode(groups) AS (place, group)").rollup("place", "group").count()
+    large = sizes.where(F.col("count") >= limit * fraction).orderBy(F.desc("count"))
+    found = large.take(len(groups) * (_MAX_LISTED_GROUPS + 2) + 1)
+    even_share = sum(size for place, _, size in found if place is None) / len(groups) / _shuffle_tasks(rows)
+    crowds = [(place, group) for place, group, size in found if group is not None and size >= even_share / 2]
+    return [[group for place, group in crowds if place == wanted] for wanted in range(len(groups))]

@@ -35,6 +35,13 @@ class Location:
         """The bytes in this file, or in all files under this folder."""
         return self.file_system.getContentSummary(self.hadoop_path).getLength()
 
+    def parquet_rows(self) -> int:
+        """The number of rows that this Parquet file's footer states."""
+        hadoop = self._jvm.org.apache.parquet.hadoop
+        file = hadoop.util.HadoopInputFile.fromPath(self.hadoop_path, self.file_system.getConf())
+        with closing(hadoop.ParquetFileReader.open(file)) as reader:
+            return reader.getRecordCount()
+
     def make_folder(self) -> None:
         self.file_system.mkdirs(self.hadoop_path)
 
