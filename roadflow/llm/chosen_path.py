@@ -27,8 +27,6 @@ from roadflow.sources.scratch import materialize
 # Node sizes are counted only after this many levels, since each count costs a shuffle.
 _ROOT_LEVELS = 4
 _STEP_LEVELS = 3
-# A pair at the threshold is expected to stay together on this many of a large node's paths.
-_SURVIVING_PATHS = 1.5
 # A node is dense if its documents agree, level for level, at this share of the threshold.
 _DENSE_SHARE = 0.9
 
@@ -40,7 +38,6 @@ class Forest:
         if not (0.5 <= threshold <= 1 and 0 < recall < 1 and leaf_size >= 2):
             raise ValueError("the threshold must be from 0.5 to 1, the recall between 0 and 1, and a leaf hold a pair")
         self.leaf_size = leaf_size
-        self.n_paths = math.ceil(_SURVIVING_PATHS / threshold**_STEP_LEVELS)
         self.dense_ratio = (_DENSE_SHARE * threshold) ** _STEP_LEVELS
 
         # The number of tokens on which a pair at the threshold agrees is binomial. A tenth of the allowed misses
@@ -49,6 +46,8 @@ class Forest:
         ways = np.array([float(math.comb(SIGNATURE_TOKENS, tokens)) for tokens in agreeing])
         chances = ways * threshold**agreeing * (1 - threshold) ** agreeing[::-1]
         self.least_agreement = int(np.searchsorted(np.cumsum(chances), (1 - recall) / 10))
+        # Even the weakest pair that would pass that comparison expects to stay together on one of a node's paths.
+        self.n_paths = math.ceil((SIGNATURE_TOKENS / self.least_agreement) ** _STEP_LEVELS)
         missed = np.where(agreeing < self.least_agreement, 1, 1 - self._survival(agreeing / SIGNATURE_TOKENS))
         self.n_trees = next(trees for trees in count(1) if chances @ missed**trees <= 1 - recall)
 
