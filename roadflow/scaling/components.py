@@ -5,26 +5,29 @@ merges into whichever of itself and its neighbours has the lowest hash. That rem
 vertices whatever the shape of the graph, so even one long chain takes only logarithmically many steps.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.scaling.crowds import crowded_rows
-from roadflow.scaling.lookup import salted_join
+from roadflow.scaling.lookup import Lookup
 from roadflow.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Add `component` to undirected edges between the 64-bit vertices `source` and `target`."""
     steps: list[DataFrame] = []
-    remaining = edges.select("source", "target")
-    while not steps or remaining.count() > crowded_rows(edges.sparkSession):
+    # Each task first reduces its own edges to one per vertex, which needs no shuffle.
+    remaining = materialize(_label_within_tasks(edges.select("source", "target")).toDF("source", "target"))
+    while remaining.count() > crowded_rows(edges.sparkSession):
         steps.append(materialize(_lowest_neighbours(remaining, seed=len(steps))))
         remaining = materialize(_contract(remaining, steps[-1]))
 
-    labels = _label_remainder(remaining)
+    # The count has shown that what is left fits one task.
+    labels = _label_within_tasks(remaining.coalesce(1))
     for merges in reversed(steps):
         labels = _relabel(merges, ["label"], materialize(labels))
     return _relabel(edges.withColumn("component", F.col("source")), ["component"], materialize(labels))
@@ -48,17 +51,18 @@ def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
 
 def _relabel(rows: DataFrame, columns: list[str], labels: DataFrame) -> DataFrame:
     """Replace the vertices in some columns by their labels, where they have one."""
-    names = labels.selectExpr("vertex AS old_name", "label AS new_name")
+    names = Lookup(labels.selectExpr("vertex AS old_name", "label AS new_name"), ["old_name"])
     for column in columns:
-        joined = salted_join(rows.withColumn("old_name", F.col(column)), names, ["old_name"], "left")
+        joined = names.join(rows.withColumn("old_name", F.col(column)), "left")
         rows = joined.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)
     return rows
 
 
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Finish with union-find in one task, once a count has shown that few enough edges are left."""
+def _label_within_tasks(edges: DataFrame) -> DataFrame:
+    """Union-find over each task's edges, a bounded number at a time. A vertex that labels itself gets no row."""
+    most_edges = crowded_rows(edges.sparkSession)
 
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def union_find(pairs: Iterable[tuple[int, int]]) -> pa.RecordBatch:
         parents: dict[int, int] = {}
 
         def root(vertex: int) -> int:
@@ -67,11 +71,14 @@ def _label_remainder(edges: DataFrame) -> DataFrame:
                 vertex = parents[vertex]
             return vertex
 
-        for batch in batches:
-            for source, target in zip(batch["source"].to_pylist(), batch["target"].to_pylist(), strict=True):
-                parents[root(source)] = root(target)
-        vertices = list(parents)
+        for source, target in pairs:
+            parents[root(source)] = root(target)
+        vertices = [vertex for vertex, parent in parents.items() if parent != vertex]
         columns = {"vertex": vertices, "label": [root(vertex) for vertex in vertices]}
-        yield pa.record_batch({name: pa.array(values, pa.int64()) for name, values in columns.items()})
+        return pa.record_batch({name: pa.array(values, pa.int64()) for name, values in columns.items()})
 
-    return edges.coalesce(1).mapInArrow(union_find, "vertex bigint, label bigint")
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = (pair for batch in batches for pair in zip(batch["source"].to_pylist(), batch["target"].to_pylist()))
+        return map(union_find, batched(pairs, most_edges))
+
+    return edges.mapInArrow(label, "vertex bigint, label bigint")
