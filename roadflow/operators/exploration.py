@@ -6,9 +6,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.operators.outliers import fence_lookup, remove_outliers, speed_counts
+from roadflow.operators.outliers import fence_lookup, iqr_fences, remove_outliers, speed_counts
 from roadflow.operators.selection import ANY, MONTHS, filter_calendar, link_history
+from roadflow.scaling.lookup import Lookup
 from roadflow.scaling.ranking import first_in_groups, rank_in_groups
+from roadflow.sources.scratch import materialize
 
 _SHOWN = ("id_measurement", "link_id", "speed", "measurement_date")
 
@@ -31,12 +33,33 @@ def explore_history(
     return remove_outliers(chosen, fence_lookup(speed_counts(readings)))
 
 
-def history_pages(readings: DataFrame, page_size: int = 15) -> DataFrame:
-    """Each link's readings, newest first, with their `page` and `row_on_page`, both counted from 1."""
-    if page_size < 1:
-        raise ValueError(f"the page size must be at least 1; got {page_size}")
+def history_pages(
+    history: DataFrame,
+    since: date,
+    as_of: datetime,
+    link_ids: Collection[int] | None = None,
+    year: int | None = None,
+    month: str | None = None,
+    hour: int | None = None,
+    page: int | None = None,
+    page_size: int = 15,
+) -> DataFrame:
+    """The readings of `explore_history`, newest first per link, with their `page` and `row_on_page` from 1.
+
+    For a single `page`, each task passes on only the readings that can be on or before it.
+    """
+    if page_size < 1 or page is not None and page < 1:
+        raise ValueError(f"the page and its size must be at least 1; got {page} and {page_size}")
+    readings = link_history(history, since, link_ids)
+    fences = materialize(iqr_fences(speed_counts(readings)))
+    kept = remove_outliers(filter_calendar(readings, as_of, year, month, hour).select(*_SHOWN), Lookup(fences))
     newest_first = [F.desc("measurement_date"), F.desc("id_measurement")]
-    return rank_in_groups(readings, ["link_id"], newest_first).selectExpr(
+    if page is None:
+        ranked = rank_in_groups(kept, ["link_id"], newest_first, sizes=fences)
+    else:
+        ranked = first_in_groups(kept, ["link_id"], newest_first, page * page_size)
+        ranked = ranked.where(F.col("rank") > (page - 1) * page_size)
+    return ranked.selectExpr(
         "link_id",
         f"(rank - 1) div {page_size} + 1 AS page",
         f"int((rank - 1) % {page_size} + 1) AS row_on_page",

@@ -4,6 +4,7 @@ A speed is kept only if it lies strictly between its link's fences, so a link wh
 as with a stuck sensor, keeps nothing.
 """
 
+from decimal import ROUND_HALF_UP, Context, Decimal
 from functools import reduce
 
 import numpy as np
@@ -88,6 +89,12 @@ def repeated_outlier_removal(readings: DataFrame, reach: float = FENCE_REACH) ->
 
 
 def _trim_within_tasks(counts: DataFrame, reach: float) -> DataFrame:
+    def rounded(fence: float) -> float:
+        """As Spark rounds: the shortest decimal form, with halves away from zero."""
+        return float(
+            Decimal(repr(fence)).quantize(Decimal(10) ** -DECIMALS, ROUND_HALF_UP, Context(prec=400, traps=[]))
+        )
+
     def trim(link: pa.Table) -> pa.Table:
         link = link.sort_by("speed")
         speeds, copies = link["speed"].to_numpy(), link["copies"].to_numpy()
@@ -98,7 +105,7 @@ def _trim_within_tasks(counts: DataFrame, reach: float) -> DataFrame:
             low, high = speeds[np.searchsorted(ranks, [np.floor(positions) + 1, positions + 1])]
             q1, q3 = (low + (high - low) * (positions % 1)).tolist()
             margin = (q3 - q1) * reach
-            inside = (speeds > round(q1 - margin, DECIMALS)) & (speeds < round(q3 + margin, DECIMALS))
+            inside = (speeds > rounded(q1 - margin)) & (speeds < rounded(q3 + margin))
             if inside.all():
                 break
             speeds, copies, passes = speeds[inside], copies[inside], passes + 1

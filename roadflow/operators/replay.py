@@ -7,11 +7,16 @@ from roadflow.functions.clock import HOURS_PER_WEEK, hour_at, hour_number
 from roadflow.functions.speeds import FLUID, HEAVY, VERY_HEAVY, traffic_class
 from roadflow.operators.baselines import TRAILING_WEEKS
 from roadflow.operators.feed import LIVE_HOURS
-from roadflow.scaling.crowds import split_crowded
+from roadflow.scaling.crowds import crowd_conditions
 from roadflow.scaling.quantiles import COUNT, MEDIAN, describe, describe_small_groups, observed_quantile
 from roadflow.scaling.ranking import first_in_groups
 
 _PART_KEY = ("hour", "link_id", "is_recent")
+# The hours that a reading takes part in, and whether it is recent there.
+_PART_HOURS = {
+    **{f"hour_passed + {later}": True for later in range(1, LIVE_HOURS + 1)},
+    **{f"own_hour + {weeks * HOURS_PER_WEEK}": False for weeks in TRAILING_WEEKS},
+}
 _STATISTICS = {"n": COUNT, "median": MEDIAN, "q1": observed_quantile(0.25), "q3": observed_quantile(0.75)}
 
 
@@ -19,7 +24,8 @@ def congestion_replay(history: DataFrame) -> DataFrame:
     """Rate each link at every full hour `ds` by its median over the two hours up to and including `ds`.
 
     Each reading is copied to the four hours it takes part in, which avoids a range join. An ordinary link
-    is shuffled once, before that, and needs no further shuffle. A crowded link is spread by hour instead.
+    is shuffled once, before that, and needs no further shuffle. A crowded link is spread by hour in the same
+    shuffle. Only if single hours are too large for a task does it need a scan of its own.
     """
     timed = history.select(
         "link_id",
@@ -28,12 +34,14 @@ def congestion_replay(history: DataFrame) -> DataFrame:
         # Stepping back one microsecond puts a reading taken on the hour into the window that ends there.
         hour_number(F.expr("measurement_date - INTERVAL 1 MICROSECOND")).alias("hour_passed"),
     )
-    ordinary, crowded = split_crowded(timed, ["link_id"])
-    parts = _into_parts(ordinary.repartition("link_id"))
-    replay = _rate(describe_small_groups(parts, _PART_KEY, "speed", **_STATISTICS))
-    if crowded is None:
-        return replay
-    return replay.unionByName(_rate(describe(_into_parts(crowded), _PART_KEY, "speed", **_STATISTICS)))
+    is_crowded, is_flood = crowd_conditions(timed, ["link_id"], ["link_id", "own_hour"])
+    if is_crowded is None:
+        return _rate_together(timed)
+    if is_flood is None:
+        lanes = f"if({is_crowded}, array({', '.join(_PART_HOURS)}), array(NULL))"
+        return _rate_together(timed.selectExpr("*", f"explode({lanes}) AS lane"), "lane")
+    crowded = describe(_into_parts(timed.where(is_crowded)), _PART_KEY, "speed", **_STATISTICS)
+    return _rate_together(timed.where(f"NOT ({is_crowded})")).unionByName(_rate(crowded))
 
 
 def congestion_episodes(replay: DataFrame) -> DataFrame:
@@ -86,15 +94,21 @@ def worst_links_per_borough(
     return worst.selectExpr("borough", "rank AS place", "link_id", "n_rated", "n_jammed", "jammed_share")
 
 
-def _into_parts(readings: DataFrame) -> DataFrame:
+def _rate_together(readings: DataFrame, *lane: str) -> DataFrame:
+    """Rate after one shuffle by link. A copy of a reading that has a `lane` serves only that hour."""
+    parts = _into_parts(readings.repartition("link_id", *lane), *lane)
+    parts = parts.where("lane IS NULL OR lane = hour") if lane else parts
+    return _rate(describe_small_groups(parts, [*_PART_KEY, *lane], "speed", **_STATISTICS), *lane)
+
+
+def _into_parts(readings: DataFrame, *keep: str) -> DataFrame:
     """Each reading under every `hour` in which it either `is_recent` or belongs to the baseline."""
-    parts = [f"hour_passed + {later}, true" for later in range(1, LIVE_HOURS + 1)]
-    parts += [f"own_hour + {weeks * HOURS_PER_WEEK}, false" for weeks in TRAILING_WEEKS]
-    return readings.selectExpr("link_id", "speed", f"stack({len(parts)}, {', '.join(parts)}) AS (hour, is_recent)")
+    parts = ", ".join(f"{hour}, {is_recent}" for hour, is_recent in _PART_HOURS.items())
+    return readings.selectExpr("link_id", "speed", *keep, f"stack({len(_PART_HOURS)}, {parts}) AS (hour, is_recent)")
 
 
-def _rate(parts: DataFrame) -> DataFrame:
-    hours = parts.groupBy("link_id", "hour").agg(
+def _rate(parts: DataFrame, *lane: str) -> DataFrame:
+    hours = parts.groupBy("link_id", "hour", *lane).agg(
         F.expr("max(n) FILTER (WHERE is_recent) AS n_recent"),
         F.expr("max(median) FILTER (WHERE is_recent) AS speed_median"),
         F.expr("max(q1) FILTER (WHERE NOT is_recent) AS q1"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.clock import hour_number, hours, seconds_between
 from roadflow.functions.speeds import is_below
-from roadflow.scaling.crowds import cut_into_slices, one_task_per_slice, split_crowded
+from roadflow.scaling.crowds import crowd_conditions, cut_into_slices, one_task_per_slice
 from roadflow.scaling.lookup import Lookup
 from roadflow.scaling.quantiles import COUNT, MEDIAN, count_values, describe_counts
 from roadflow.sources.scratch import materialize
@@ -44,15 +44,14 @@ def stuck_sensor_runs(
     joined afterwards.
     """
     is_long = (F.col("n") >= min_readings) & (F.expr("run_end - run_start") >= F.lit(min_span))
-    ordinary, crowded = split_crowded(history.select("link_id", "speed", *_TIME_ORDER), ["link_id"])
-    runs = _runs(ordinary, ["link_id"])
-    if crowded is not None:
-        sliced = cut_into_slices(crowded, ["link_id", *_TIME_ORDER])
-        pieces = _runs(one_task_per_slice(sliced), ["link_id", "slice"])
+    readings = history.select("link_id", "speed", *_TIME_ORDER, hour_number("measurement_date").alias("hour"))
+    is_crowded, is_flood = crowd_conditions(readings, ["link_id"], ["link_id", "hour"])
+    if is_crowded is None:
+        runs = _runs(readings, ["link_id"])
+    else:
         at_cut = F.expr("run = 1 OR is_last")
-        pieces = materialize(pieces.where(is_long | at_cut))
-        for part in pieces.where(~at_cut), _join_across_cuts(pieces.where(at_cut)):
-            runs = runs.unionByName(part, allowMissingColumns=True)
+        pieces = materialize(_runs_in_slices(readings, is_crowded, by_hour=is_flood is None).where(is_long | at_cut))
+        runs = pieces.where(~at_cut).unionByName(_join_across_cuts(pieces.where(at_cut)), allowMissingColumns=True)
     return runs.where(is_long).select("link_id", "first_id", "run_start", "run_end", "speed", "n")
 
 
@@ -74,6 +73,16 @@ def travel_time_consistency(
     return medians.join(inconsistent, "link_id").select("link_id", "distance", "n", "implied_miles", "n_inconsistent")
 
 
+def _runs_in_slices(readings: DataFrame, is_crowded: str, by_hour: bool) -> DataFrame:
+    """An ordinary link is one slice. Hours cut a crowded one in the same scan, if each is small enough for a task."""
+    keys = ["link_id", "slice"]
+    if by_hour:
+        return _runs(readings.withColumn("slice", F.expr(f"if({is_crowded}, hour, 0)")), keys)
+    sliced = one_task_per_slice(cut_into_slices(readings.where(is_crowded), ["link_id", *_TIME_ORDER]))
+    ordinary = readings.where(f"NOT ({is_crowded})").withColumn("slice", F.lit(0))
+    return _runs(sliced, keys).unionByName(_runs(ordinary, keys))
+
+
 def _runs(readings: DataFrame, keys: list[str]) -> DataFrame:
     """All runs of one speed in each group, numbered from 1 as `run`, with the last marked `is_last`."""
     in_order = Window.partitionBy(*keys).orderBy(*_TIME_ORDER)

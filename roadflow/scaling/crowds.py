@@ -50,17 +50,18 @@ def crowd_conditions(rows: DataFrame, *groupings: Sequence[str]) -> list[str | N
     if _has_fewer_rows(rows, limit):
         return [None] * len(groupings)
 
-    groups = [f"xxhash64({', '.join(keys)})" for keys in groupings]
-    conditions = []
-    for group, crowds in zip(groups, _find_crowds(rows, groups, limit), strict=True):
-        listed = f"{group} IN ({', '.join(f'{crowd}L' for crowd in crowds)})" if crowds else None
-        conditions.append(EVERY_GROUP if len(crowds) > _MAX_LISTED_GROUPS else listed)
-    return conditions
+    groups = [_group_hash(keys) for keys in groupings]
+    return list(map(_is_among, groups, _find_crowds(rows, groups, limit)))
 
 
-def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary groups, and those of crowded groups if there are any."""
-    is_crowded = crowd_condition(rows, keys)
+def split_crowded(
+    rows: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary groups, and those of crowded groups if there are any.
+
+    `sizes` saves the sample if the caller already knows that each group has at most `n` rows.
+    """
+    is_crowded = crowd_condition(rows, keys) if sizes is None else _condition_from_sizes(sizes, keys)
     return (rows, None) if is_crowded is None else (rows.where(f"NOT ({is_crowded})"), rows.where(is_crowded))
 
 
@@ -82,6 +83,23 @@ def _shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _group_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"
+
+
+def _is_among(group: str, crowds: list[int]) -> str | None:
+    if len(crowds) > _MAX_LISTED_GROUPS:
+        return EVERY_GROUP
+    return f"{group} IN ({', '.join(f'{crowd}L' for crowd in crowds)})" if crowds else None
+
+
+def _condition_from_sizes(sizes: DataFrame, keys: Sequence[str]) -> str | None:
+    half_share = sizes.select(F.sum("n") / _shuffle_tasks(sizes) / 2).scalar()
+    crowds = sizes.where((F.col("n") >= crowded_rows(sizes.sparkSession)) & (F.col("n") >= half_share))
+    group = _group_hash(keys)
+    return _is_among(group, [crowd for (crowd,) in crowds.selectExpr(group).take(_MAX_LISTED_GROUPS + 1)])
+
+
 def _has_fewer_rows(rows: DataFrame, limit: int) -> bool:
     """Whether the input is known to be small. Parquet packs identical rows into next to nothing, so it is counted."""
     if estimated_bytes(rows) >= limit * _MIN_BYTES_PER_ROW:

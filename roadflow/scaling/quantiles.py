@@ -26,6 +26,11 @@ def observed_quantile(share: float) -> str:
     return _value_at(f"{share}D * group_size")
 
 
+def observed_percentile(percent: int) -> str:
+    """`observed_quantile` for a whole percentage, without the rounding error of a binary fraction."""
+    return _value_at(f"{percent} * group_size / 100")
+
+
 def interpolated_quantile(share: float) -> str:
     """The value at position share * (n - 1), counted from 0, interpolated between its neighbours."""
     position = f"{share}D * (group_size - 1)"

@@ -21,14 +21,17 @@ Order = Sequence[Column | str]
 _PLACE_BITS = 33
 
 
-def rank_in_groups(rows: DataFrame, keys: Sequence[str], order: Order, copies: str | None = None) -> DataFrame:
-    """Add each row's `rank` in its group, counted from 1, and the `group_size`."""
-    ordinary, crowded = split_crowded(rows, keys)
+def rank_in_groups(
+    rows: DataFrame, keys: Sequence[str], order: Order, copies: str | None = None, sizes: DataFrame | None = None
+) -> DataFrame:
+    """Add each row's `rank` in its group, counted from 1, and the `group_size`. `sizes` is for `split_crowded`."""
+    ordinary, crowded = split_crowded(rows, keys, sizes)
     ranked = rank_in_small_groups(ordinary, keys, order, copies)
     if crowded is None:
         return ranked
 
-    sliced = cut_into_slices(crowded, [*keys, *order])
+    # Slicing reads its input twice, so the crowded rows are first taken out of the rest.
+    sliced = cut_into_slices(materialize(crowded), [*keys, *order])
     sizes = sliced.groupBy(*keys, "slice").agg(_size(copies).alias("size"))
     offsets = rank_in_small_groups(sizes, keys, ["slice"], "size").select(
         *keys, "slice", "group_size", (F.col("rank") - F.col("size")).alias("rows_before")
