@@ -17,10 +17,10 @@ _DAILY_WAVES = {7 * harmonic: 3.0 for harmonic in range(1, 7)}
 _WEEKLY_WAVES = {cycles: 30.0 for cycles in (1, 2, 3, 5, 6, 8, 9, 12, 13, 15, 16, 19, 20, 22, 23)}
 _CYCLES, _WAVE_PENALTIES = np.array(list((_DAILY_WAVES | _WEEKLY_WAVES).items())).T
 
-# The trend may bend at this many hours, spread over the early part of the series so that the last slope
-# rests on enough data to be extended.
-_BEND_CANDIDATES = 25
-_BEND_RANGE = 0.8
+# The trend may bend at this many hours, spread evenly over this share of the series' time. The rest is left for
+# the last slope, which needs enough data to be extended.
+BEND_CANDIDATES = 40
+BEND_RANGE = 0.95
 # The lasso penalty on bends, in units of noise times the root of the series length. At this strength about
 # one straight series in twenty is given a bend by chance.
 _BEND_LASSO = 0.12
@@ -36,7 +36,14 @@ _PASSES = 12
 _BAND_SHARE = 0.8
 
 
-def fit(hours: np.ndarray, speeds: np.ndarray, weekend: np.ndarray, event: np.ndarray) -> dict:
+def fit(
+    hours: np.ndarray,
+    speeds: np.ndarray,
+    weekend: np.ndarray,
+    event: np.ndarray,
+    bend_candidates: int = BEND_CANDIDATES,
+    bend_range: float = BEND_RANGE,
+) -> dict:
     """The model fields for one series. `hours` ascend from 0."""
     fields = {
         "intercept": speeds.mean(),
@@ -48,7 +55,8 @@ def fit(hours: np.ndarray, speeds: np.ndarray, weekend: np.ndarray, event: np.nd
     }
     errors = speeds - speeds.mean()
     if len(speeds) >= MIN_HOURS and np.ptp(speeds) > 0:
-        seasonal_fields, seasonal_errors = _fit_seasonal(hours, speeds, weekend, event)
+        bend_hours = np.unique(np.linspace(0, bend_range * hours[-1], bend_candidates + 1)[1:].round())
+        seasonal_fields, seasonal_errors = _fit_seasonal(hours, speeds, weekend, event, bend_hours)
         if seasonal_errors @ seasonal_errors < errors @ errors:
             fields, errors = seasonal_fields, seasonal_errors
     # A model fits its own hours better than new ones, by Akaike's final prediction error factor.
@@ -63,11 +71,9 @@ def fit(hours: np.ndarray, speeds: np.ndarray, weekend: np.ndarray, event: np.nd
 
 
 def _fit_seasonal(
-    hours: np.ndarray, speeds: np.ndarray, weekend: np.ndarray, event: np.ndarray
+    hours: np.ndarray, speeds: np.ndarray, weekend: np.ndarray, event: np.ndarray, bend_hours: np.ndarray
 ) -> tuple[dict, np.ndarray]:
     span = hours[-1]
-    places = np.linspace(0, _BEND_RANGE * (len(hours) - 1), _BEND_CANDIDATES + 1)[1:]
-    bend_hours = hours[places.round().astype(int)]
     week_angles = 2 * np.pi / _WEEK * np.outer(np.arange(_WEEK), _CYCLES)
     terms = [
         (np.maximum(0, hours[:, None] - bend_hours) / span, 1.0),
@@ -78,7 +84,7 @@ def _fit_seasonal(
     design = np.hstack([columns for columns, _ in terms])
     penalties = np.concatenate([np.broadcast_to(penalty, columns.shape[1]) for columns, penalty in terms])
 
-    weights = _solve(design, speeds, penalties)
+    weights = _solve(design, speeds, penalties, len(bend_hours))
     ends = np.cumsum([columns.shape[1] for columns, _ in terms])
     bends, (intercept, rise, weekend_effect, event_effect), cosines, sines = np.split(weights, ends[:-1])
 
@@ -102,12 +108,12 @@ def _fit_seasonal(
     return fields, speeds - design @ weights
 
 
-def _solve(design: np.ndarray, speeds: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+def _solve(design: np.ndarray, speeds: np.ndarray, penalties: np.ndarray, n_bends: int) -> np.ndarray:
     """Ridge regression, reweighted towards a Huber loss and a lasso on the bends, which come first.
 
     Only the targets and penalties change between passes, so the costly product is formed once.
     """
-    bends = slice(_BEND_CANDIDATES)
+    bends = slice(n_bends)
     gram, targets, penalties = design.T @ design, speeds, penalties.copy()
     for _ in range(_PASSES):
         weights = np.linalg.solve(gram + np.diag(penalties), design.T @ targets)

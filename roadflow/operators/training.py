@@ -37,8 +37,16 @@ def training_series(history: DataFrame, cutoff: datetime) -> DataFrame:
     return hourly_median(earlier).drop("n")
 
 
-def fit_models(series: DataFrame, variant_columns: Sequence[str] = ()) -> DataFrame:
-    """One model per link, or per link and value of `variant_columns`, from a flagged hourly series."""
+def fit_models(
+    series: DataFrame,
+    variant_columns: Sequence[str] = (),
+    bend_candidates: int = regression.BEND_CANDIDATES,
+    bend_range: float = regression.BEND_RANGE,
+) -> DataFrame:
+    """One model per link, or per link and value of `variant_columns`, from a flagged hourly series.
+
+    A trend may bend at `bend_candidates` evenly spaced times in the first `bend_range` of its link's period.
+    """
     keys = ["link_id", *variant_columns]
     schema = StructType([*StructType.fromDDL(TRAINED_MODEL), *(series.schema[name] for name in variant_columns)])
     arrow_schema = to_arrow_schema(schema)
@@ -46,7 +54,8 @@ def fit_models(series: DataFrame, variant_columns: Sequence[str] = ()) -> DataFr
     def fit_one(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("ds")
         times, speeds, weekend, event = (rows[name].to_numpy() for name in ("ds", "y", "weekend", "event"))
-        model = regression.fit((times - times[0]) // np.timedelta64(1, "h"), speeds, weekend, event)
+        elapsed = (times - times[0]) // np.timedelta64(1, "h")
+        model = regression.fit(elapsed, speeds, weekend, event, bend_candidates, bend_range)
         model |= {key: rows[key][0].as_py() for key in keys}
         model |= {"train_start": times[0].item(), "train_end": times[-1].item()}
         return pa.Table.from_pylist([model], arrow_schema)
