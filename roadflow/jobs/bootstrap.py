@@ -8,16 +8,13 @@ from pyspark.sql import functions as F
 
 from roadflow import schemas
 from roadflow.functions.text import as_integer
-from roadflow.jobs.history import LIVE, append_history, export_step, open_history
+from roadflow.jobs.history import LIVE, backfill_history, open_history
 from roadflow.jobs.links import LINKS, build_links
-from roadflow.operators.cleaning import LOADED, clean_export, label_outcomes
+from roadflow.operators.cleaning import LOADED, label_outcomes
 from roadflow.operators.shapes import STRAY_CHARACTER_LINKS
-from roadflow.scaling.lookup import Lookup
 from roadflow.sources.export import read_export
-from roadflow.sources.scratch import materialize, scratch_scope
 from roadflow.sources.table import Layout, Table
 
-ORPHANS = Layout(schemas.READING)
 QUARANTINE = Layout(f"{schemas.EXPORT}, outcome string")
 
 
@@ -35,20 +32,13 @@ def cold_start(
     """Set up `links`, `history` and an empty `live` table under a folder.
 
     Links come first, so that no reading is stored without its link. Links that cannot be stored go to
-    `rejected_links` and their readings to `orphan_readings`. A rerun skips the tables that exist already.
+    `rejected_links`, and the history sets their readings aside. A rerun adds only what is still missing.
     """
-    export = read_export(spark, csv_path)
     if not Table(spark, f"{root}/links", LINKS).version:
-        build_links(export, f"{root}/links", f"{root}/rejected_links", trim_ids)
-    storage = Storage(
-        Table(spark, f"{root}/links", LINKS), open_history(spark, f"{root}/history"), Table(spark, f"{root}/live", LIVE)
-    )
-    if not storage.history.version:
-        with scratch_scope():
-            readings = materialize(clean_export(export))
-            known = Lookup(storage.links.read().select("link_id"))
-            Table(spark, f"{root}/orphan_readings", ORPHANS).replace(known.join(readings, "anti"))
-            append_history(known.join(readings, "semi"), storage.history, export_step(spark, csv_path))
+        build_links(read_export(spark, csv_path), f"{root}/links", f"{root}/rejected_links", trim_ids)
+    links = Table(spark, f"{root}/links", LINKS)
+    backfill_history(spark, csv_path, f"{root}/history", links=links.read())
+    storage = Storage(links, open_history(spark, f"{root}/history"), Table(spark, f"{root}/live", LIVE))
     storage.live.create()
     return storage
 

@@ -41,7 +41,7 @@ def upsert_links(
     links = Table(shapes.sparkSession, target, LINKS)
     stored = links.read()
     candidates = materialize(vet_links(shapes, trim_ids, stored))
-    merged = merge_links(stored, accepted(candidates))
+    merged = materialize(merge_links(stored, accepted(candidates)))
     _store_rejects(candidates, rejects)
     links.replace(merged)
     return merged

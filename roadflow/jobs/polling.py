@@ -3,29 +3,40 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from roadflow.operators.cleaning import clean_records
 from roadflow.operators.feed import REPLY_LIMIT, cap_per_link, high_water_marks, latest_rows, new_rows, trailing_window
 from roadflow.sources import landing
-from roadflow.sources.scratch import materialize, scratch_scope
+from roadflow.sources.scratch import materialize
 
 
-def land_live_snapshot(feed: DataFrame, polled_at: datetime, folder: str, limit: int = REPLY_LIMIT) -> None:
-    """Land the newest records of the two hours before a poll, as they are, in one new file.
+def land_live_snapshot(feed: DataFrame, polled_at: datetime, folder: str, limit: int | None = REPLY_LIMIT) -> DataFrame:
+    """Land the newest `limit` records of the two hours before a poll, as they are, in one new file.
 
-    An empty reply writes no file, so the live table keeps its rows. Neither does a poll that has landed before.
+    Without a limit all of them land, in several files. The result is one row: the `n_records` of the two hours and
+    the `n_left_out` by the limit. An empty reply writes no file, so the live table keeps its rows. Neither does a
+    poll that has landed before.
     """
-    if polled_at not in landing.landed_polls(feed.sparkSession, folder):
-        landing.write_snapshot(latest_rows(trailing_window(feed, polled_at), limit), folder, polled_at)
+    recent = trailing_window(feed, polled_at)
+    n_records = recent.count()
+    if n_records and polled_at not in landing.landed_polls(feed.sparkSession, folder):
+        reply = recent.hint("rebalance") if limit is None else latest_rows(recent, limit).coalesce(1)
+        landing.write_snapshot(reply, folder, polled_at)
+    n_left_out = 0 if limit is None else max(n_records - limit, 0)
+    return feed.sparkSession.sql(f"SELECT {n_records}L AS n_records, {n_left_out}L AS n_left_out")
 
 
 def land_catch_up_files(
     feed: DataFrame, history: DataFrame, links: DataFrame, folder: str, cap: int = REPLY_LIMIT
-) -> None:
+) -> DataFrame:
     """Land one file per link that is behind, with its oldest `cap` good records after its mark, as they are.
 
-    Marks move only when the files have been loaded. Running this again before then lands the same records
-    twice, and leaves copies in the history for compaction to remove.
+    Readings in the folder count as stored, so a second run lands none of them again, loaded or not. The result is
+    the links that are still behind, with the `n_waiting` records that the cap held back for the next run.
     """
-    with scratch_scope():
-        waiting = materialize(new_rows(feed, high_water_marks(history, links)))
-        landing.write_link_files(cap_per_link(waiting, cap), folder)
+    landed = clean_records(landing.read_feed(feed.sparkSession, folder)).select("link_id", "measurement_date")
+    marks = high_water_marks(history.select(*landed.columns).union(landed), links)
+    capped = cap_per_link(materialize(new_rows(feed, marks)), cap)
+    landing.write_link_files(capped.where("is_taken"), folder)
+    return capped.where("NOT is_taken").groupBy("link_id").agg(F.count("*").alias("n_waiting"))

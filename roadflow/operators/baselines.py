@@ -56,6 +56,11 @@ def baselines_by_lookback(history: DataFrame, as_of: datetime, lookbacks: Collec
     )
 
 
+def baseline_hours(polls: Collection[datetime], days_ago: int) -> set[datetime]:
+    """The starts of all clock hours that the baselines of some polls draw on."""
+    return {midnight(day) + timedelta(hours=poll.hour) for poll in polls for day in _slot_days(poll, days_ago)}
+
+
 def baselines_by_poll(history: DataFrame, polls: Collection[datetime], days_ago: int) -> DataFrame:
     """Each link's baseline as of every `polled_at`, from one read of the slots concerned."""
     slots = [

@@ -2,10 +2,10 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadflow.functions.clock import seconds_between, wall_time
+from roadflow.functions.clock import hour_number, seconds_between, wall_time
 from roadflow.functions.text import as_integer
 from roadflow.operators.cleaning import STATUS_FAILED, STATUS_GOOD
 from roadflow.scaling.lookup import Lookup
@@ -64,7 +64,7 @@ def new_rows(
 
 
 def cap_per_link(records: DataFrame, cap: int = REPLY_LIMIT) -> DataFrame:
-    """Each link's `cap` oldest records, and any that tie with the last of them.
+    """Add `is_taken`, which holds for each link's `cap` oldest records and any that tie with the last of them.
 
     Taking the oldest and keeping ties means that the next run, which starts after the new mark, skips nothing.
     """
@@ -73,7 +73,7 @@ def cap_per_link(records: DataFrame, cap: int = REPLY_LIMIT) -> DataFrame:
     times = rank_in_groups(count_values(records, ["link_id"], "data_as_of"), ["link_id"], ["data_as_of"], "copies")
     cutoffs = times.where(f"rank - copies < {cap} AND rank >= {cap}").selectExpr("link_id", "data_as_of AS cutoff")
     capped = Lookup(materialize(cutoffs)).join(records, "left")
-    return capped.where("cutoff IS NULL OR data_as_of <= cutoff").select(*records.columns)
+    return capped.selectExpr(*records.columns, "cutoff IS NULL OR data_as_of <= cutoff AS is_taken")
 
 
 def feed_summary(feed: DataFrame) -> DataFrame:
@@ -84,12 +84,20 @@ def feed_summary(feed: DataFrame) -> DataFrame:
 def feed_page(feed: DataFrame, size: int, offset: int) -> DataFrame:
     """The `size` records that follow the first `offset` in time order, each with its `position` from 1.
 
-    Unlike `offset().limit()`, a deep page does not pull all the records before it through one task.
+    The records are counted by hour first, so that only the hours that reach into the page have to be sorted.
     """
     if size < 1 or offset < 0:
         raise ValueError(f"a page needs a positive size and an offset of 0 or more; got {size} and {offset}")
+    # Records without a time come last.
+    hour = F.coalesce(hour_number("data_as_of"), F.lit(2**62))
+    # One row per hour of the calendar is ordered here.
+    hours = feed.groupBy(hour.alias("hour")).count().withColumn("rank", F.sum("count").over(Window.orderBy("hour")))
+    reaching = hours.where(f"rank > {offset} AND rank - count < {offset + size}")
+    first_hour, last_hour, n_before = reaching.selectExpr("min(hour)", "max(hour)", "min(rank - count)").first()
+
+    near = _in_page_order(feed.where(hour.between(first_hour, last_hour)))
     first, last = f"greatest(rank - copies, {offset}) + 1", f"least(rank, {offset + size})"
-    on_page = _in_page_order(feed).where(f"{first} <= {last}")
+    on_page = near.withColumn("rank", F.col("rank") + (n_before or 0)).where(f"{first} <= {last}")
     return on_page.selectExpr(f"explode(sequence({first}, {last})) AS position", *RECORD_FIELDS)
 
 

@@ -10,7 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.clock import is_one_of_days, midnight, wall_time
+from roadflow.functions.clock import hour_start, is_one_of_days, midnight, wall_time
 
 # In a table of all filter choices, the value that selects everything.
 ANY = "*"
@@ -36,6 +36,12 @@ def on_days(readings: DataFrame, days: Iterable[date]) -> DataFrame:
     return readings.where(is_one_of_days(_day_sql(readings), days))
 
 
+def in_hours(readings: DataFrame, starts: Collection[datetime]) -> DataFrame:
+    """The readings of the clock hours with the given starts."""
+    on_their_days = on_days(readings, {start.date() for start in starts})
+    return on_their_days.where(hour_start("measurement_date").isin(*map(wall_time, starts)))
+
+
 def in_period(readings: DataFrame, after: datetime, until: datetime | None = None) -> DataFrame:
     """The readings strictly after one time, up to and including another."""
     time, day = F.col("measurement_date"), day_of(readings)

@@ -23,6 +23,7 @@ class Dataset:
         self.folder = folder
 
     speed_history = _table("speed_history", schemas.NUMBERED_READING)
+    roadwork_history = _table("roadwork_history", schemas.NUMBERED_READING)
     live_readings = _table("live_readings", schemas.NUMBERED_READING)
     road_links = _table("road_links", schemas.LINK)
     speed_export = _table("speed_export", schemas.EXPORT)

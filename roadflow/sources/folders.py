@@ -1,11 +1,13 @@
 """The few file-system calls that Spark's readers and writers do not offer."""
 
 import copy
+import hashlib
+from collections.abc import Iterable
 from contextlib import closing
-from datetime import datetime
+from datetime import date, datetime
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def partition_time(folder: str) -> datetime:
@@ -13,6 +15,23 @@ def partition_time(folder: str) -> datetime:
     return datetime.fromisoformat(unquote(folder.rpartition("=")[2]))
 
 
+def day_stamps(rows: DataFrame, days: Iterable[date]) -> dict[date, str | None]:
+    """For each day, a digest that changes whenever the files that can hold it do; None if the rows have no files.
+
+    Spark never reuses a file name inside a day's folder. Elsewhere a file may be rewritten, so its time counts too.
+    """
+    spark = rows.sparkSession
+    # All names cross from the JVM as one text.
+    files = spark.sparkContext._jvm.org.apache.commons.lang3.StringUtils.joinWith("\n", rows._jdf.inputFiles()).split()
+    undated = [f"{file} {Location(spark, unquote(file)).modified_at()}" for file in files if "/day=" not in file]
+
+    def stamp(day: date) -> str:
+        dated = [file for file in files if f"/day={day}/" in file]
+        return hashlib.sha256("\n".join(sorted(undated + dated)).encode()).hexdigest()
+
+    return {day: stamp(day) if files else None for day in days}
+
+
 class Location:
     """A file or folder on any file system that the session can reach."""
 
@@ -31,9 +50,9 @@ class Location:
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files under this folder."""
-        return self.file_system.getContentSummary(self.hadoop_path).getLength()
+    def modified_at(self) -> int:
+        """When this file was last written, in milliseconds since 1970."""
+        return self.file_system.getFileStatus(self.hadoop_path).getModificationTime()
 
     def parquet_rows(self) -> int:
         """The number of rows that this Parquet file's footer states."""
@@ -45,8 +64,8 @@ class Location:
     def make_folder(self) -> None:
         self.file_system.mkdirs(self.hadoop_path)
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder, without those that Spark treats as hidden."""
+    def names(self, hidden: bool = False) -> list[str]:
+        """The sorted names in this folder. Those with an underscore, which Spark skips, come only on request."""
         statuses = self.file_system.listStatus(self.hadoop_path) if self.exists() else []
         if not statuses:
             return []
@@ -55,7 +74,7 @@ class Location:
         listing = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(statuses))
         parent = statuses[0].getPath().getParent().toString()
         names = f",{listing[1:-1]}".split(f",{parent}/")[1:]
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not name.startswith("." if hidden else ("_", ".")))
 
     def rename(self, target: "Location") -> None:
         """Move this file or folder to a name that is not in use."""

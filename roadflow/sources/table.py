@@ -1,18 +1,14 @@
-"""Parquet tables whose changes appear all at once or not at all.
+"""Plain Parquet tables that a job can stop changing at any point without losing or doubling rows.
 
-Spark's overwrite mode deletes before it writes, and its append mode repeats rows when a job is run again.
-Here every change is an ordinary Parquet write into a new folder, after which a small version file lists the
-folders that now make up the table:
+    history/day=2022-02-17/part-....parquet    the rows, for `spark.read.parquet` and any other reader
+    history/_notes.json                        a few values, such as the last id and each stream's last batch
+    history/_replaced/                         what changes have displaced, for a retention job to remove
 
-    history/data/write=1-6f1c.../day=2022-02-17/part-....parquet
-    history/versions/0000000001.json
-
-A job that stops midway leaves only a folder that no version names. Nothing is ever deleted or overwritten;
-`unused_paths` tells a retention job what may go. A table has one writer at a time.
+Spark's overwrite mode deletes before it writes, and its append mode repeats rows when a job is run again. So a
+change is written to a staging folder and then swapped in. A table has one writer at a time.
 """
 
 import json
-import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -23,6 +19,9 @@ from pyspark.sql import functions as F
 
 from roadflow.scaling.placement import arrange_for_writing
 from roadflow.sources.folders import Location, partition_time
+from roadflow.sources.staging import finish_swap, new_staging_folder, swap_in
+
+_NOTES = "_notes.json"
 
 
 @dataclass(frozen=True)
@@ -49,86 +48,95 @@ class Step(NamedTuple):
     number: int = 0
 
 
+class Side(NamedTuple):
+    """Rows for a hidden subfolder, stored together with a change. They are added to it unless they `replace` it."""
+
+    name: str
+    rows: DataFrame
+    replace: bool = False
+
+
 class NotATableError(ValueError):
-    """A path holds other files, such as plain Parquet, which must not be mistaken for an empty table."""
+    """A path holds files that were not written here, and that a job must not take for its own."""
 
 
 class Table:
-    """A table as of its newest version when it was opened, plus the changes made through this object.
+    """A table that is opened for writing. Opening it finishes a change that was stopped midway.
 
-    Every change may carry a `step`, in which case repeating it does nothing, and `notes`, small values that
-    are stored together with the rows.
+    Every change may carry a `step`, in which case repeating it does nothing, and `sides` and `notes`, which are
+    stored together with the rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
-        self._spark = spark
+        self.spark = spark
+        self.path = path
         self._layout = layout
-        root = Location(spark, path)
-        self._data, self._versions = root / "data", root / "versions"
-        self._empty = no_rows(spark, layout.schema)
-        names = self._versions.names()
-        if names:
-            self._state = json.loads((self._versions / names[-1]).read_text())
-        elif set(root.names()) <= {"data", "versions"}:
-            self._state = {"version": 0, "folders": [], "steps": {}, "notes": {}}
-        else:
-            raise NotATableError(f"{path} holds files that are not a table of this library")
+        self._root = Location(spark, path)
+        finish_swap(self._root)
+        self._notes = read_notes(spark, path)
+        if not self._notes and self._root.names():
+            raise NotATableError(f"{path} holds files that this library did not write")
 
     @property
     def version(self) -> int:
         """How many changes the table has had; 0 if it has not been created yet."""
-        return self._state["version"]
+        return self.note("version", 0)
 
     def note(self, name: str, default: Any = None) -> Any:
         """The value that the latest change with such a note gave it."""
-        return self._state["notes"].get(name, default)
+        return self._notes.get(name, default)
 
     def has_done(self, step: Step | None) -> bool:
         """Whether this step, or a later one of the same writer, has been applied."""
-        return step is not None and self._state["steps"].get(step.writer, -1) >= step.number
+        return step is not None and self.note(step.writer, -1) >= step.number
 
     def periods(self) -> list[datetime]:
         """The start of every period for which rows have been stored, oldest first."""
-        return sorted({partition_time(folder) for folder in self._state["folders"]})
+        return sorted(map(partition_time, self._root.names()))
 
     def periods_of(self, rows: DataFrame) -> list[date]:
         """The periods that rows belong in. The calendar bounds their number."""
         return [period for (period,) in rows.selectExpr(self._layout.period_sql).distinct().collect()]
 
     def read(self, periods: Collection[date] | None = None) -> DataFrame:
-        """All rows, or those of some periods without so much as listing the others."""
-        return self._scan(self._state["folders"] if periods is None else self._split(periods)[0])
-
-    def read_last_change(self) -> DataFrame:
-        """The rows that the newest version wrote."""
-        prefix = f"write={self.version}-"
-        return self._scan([folder for folder in self._state["folders"] if folder.startswith(prefix)])
+        """All rows, or those of some periods. They can be used until a change replaces them."""
+        return read_table(self.spark, self.path, self._layout, periods) if self.version else self._no_rows()
 
-    def create(self, **notes: Any) -> None:
+    def create(self) -> None:
         """Make the table exist, unless it does already."""
         if not self.version:
-            self._publish([], None, notes)
+            self._swap_in(new_staging_folder(self._root), [], {})
 
-    def append(self, rows: DataFrame, step: Step | None = None, **notes: Any) -> None:
+    def append(self, rows: DataFrame, step: Step | None = None, sides: Sequence[Side] = (), **notes: Any) -> None:
         """Add rows."""
-        self._change(self._state["folders"], rows, step, notes)
+        self._change([], rows, step, sides, notes)
 
-    def replace(self, rows: DataFrame, step: Step | None = None, **notes: Any) -> None:
+    def replace(self, rows: DataFrame, step: Step | None = None, sides: Sequence[Side] = (), **notes: Any) -> None:
         """Make the rows the whole table."""
-        self._change([], rows, step, notes)
+        self._change(self._root.names(), rows, step, sides, notes)
 
     def replace_periods(
-        self, rows: DataFrame, periods: Collection[date], step: Step | None = None, **notes: Any
+        self,
+        rows: DataFrame,
+        periods: Collection[date],
+        step: Step | None = None,
+        sides: Sequence[Side] = (),
+        **notes: Any,
     ) -> None:
         """Make the rows the whole content of the given periods."""
-        self._change(self._split(periods)[1], rows, step, notes)
+        self._change(_folders_of(self._root, periods), rows, step, sides, notes)
 
     def replace_by_each(self, rows: DataFrame, periods: Collection[datetime]) -> None:
         """Let the rows of each period in turn be the whole table. The note "period" names the current one."""
-        written = self._write(rows)
-        for period in sorted(periods):
-            folders = [folder for folder in written if partition_time(folder) == period]
-            self._publish(folders, None, {"period": period.isoformat()})
+        written = self._stage(rows)
+        *earlier, last = sorted(periods)
+        for period in earlier:
+            staged = new_staging_folder(self._root)
+            staged.make_folder()
+            for name in _folders_of(written, [period]):
+                (written / name).rename(staged / name)
+            self._swap_in(staged, self._root.names(), {"period": period.isoformat()})
+        self._swap_in(written, self._root.names(), {"period": last.isoformat()})
 
     def upsert(
         self,
@@ -152,78 +160,79 @@ class Table:
             self.replace_periods(untouched.unionByName(self._conform(rows)), periods, step, **notes)
 
     def forget_before(self, start: datetime) -> None:
-        """Take the periods that begin before a time out of the table. Their files stay where they are."""
-        self._publish([folder for folder in self._state["folders"] if partition_time(folder) >= start], None, {})
+        """Move the periods that begin before a time to `_replaced`."""
+        old = [name for name in self._root.names() if partition_time(name) < start]
+        self._swap_in(new_staging_folder(self._root), old, {})
 
-    def unused_paths(self) -> list[str]:
-        """The folders and files that this version does not need. Older readers or a running writer still may."""
-        present = {folder for write in self._data.names() for folder in self._folders_in(write)}
-        folders = [f"{self._data.path}/{folder}" for folder in sorted(present.difference(self._state["folders"]))]
-        older = [name for name in self._versions.names() if name < _version_file(self.version)]
-        return folders + [f"{self._versions.path}/{name}" for name in older]
+    def _change(
+        self, outdated: list[str], rows: DataFrame, step: Step | None, sides: Sequence[Side], notes: dict
+    ) -> None:
+        if self.has_done(step):
+            return
+        staged = self._stage(rows)
+        for side in sides:
+            side.rows.write.parquet(f"{staged.path}/_{side.name}")
+        replaced_sides = [f"_{side.name}" for side in sides if side.replace]
+        self._swap_in(staged, outdated + replaced_sides, notes | (dict([step]) if step else {}))
 
-    def _change(self, kept: list[str], rows: DataFrame, step: Step | None, notes: dict) -> None:
-        if not self.has_done(step):
-            self._publish(kept + self._write(rows), step, notes)
+    def _no_rows(self) -> DataFrame:
+        return no_rows(self.spark, self._layout.schema)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         if self._layout.period:
             rows = rows.withColumn(self._layout.period, F.expr(self._layout.period_sql))
-        return rows.to(self._empty.schema)
+        return rows.to(self._no_rows().schema)
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        write = f"write={self.version + 1}-{uuid.uuid4().hex}"
+    def _stage(self, rows: DataFrame) -> Location:
         rows, period = self._conform(rows), self._layout.period
         if period:
             # The writer sorts by period anyway. Adding the link lets a query for a few links skip row groups.
             order = [period, "link_id"] if "link_id" in rows.columns else [period]
             rows = arrange_for_writing(rows, period).sortWithinPartitions(*order)
-        rows.write.parquet(f"{self._data.path}/{write}", partitionBy=period)
-        return self._folders_in(write)
+        staged = new_staging_folder(self._root)
+        rows.write.parquet(staged.path, partitionBy=period)
+        return staged
 
-    def _folders_in(self, write: str) -> list[str]:
-        if self._layout.period:
-            return [f"{write}/{name}" for name in (self._data / write).names()]
-        return [write]
-
-    def _publish(self, folders: list[str], step: Step | None, notes: dict) -> None:
-        """Write the next version. If another writer got there first, the rename fails and nothing changes."""
-        state = {
-            "version": self.version + 1,
-            "folders": folders,
-            "steps": self._state["steps"] | (dict([step]) if step else {}),
-            "notes": self._state["notes"] | notes,
-        }
-        draft = self._versions / f"_{uuid.uuid4().hex}.json"
-        draft.write_text(json.dumps(state))
-        draft.rename(self._versions / _version_file(state["version"]))
-        self._state = state
-
-    def _split(self, periods: Collection[date]) -> tuple[list[str], list[str]]:
-        """The table's folders inside and outside some periods."""
-        wanted = {datetime.fromisoformat(period.isoformat()) for period in periods}
-        inside, outside = [], []
-        for folder in self._state["folders"]:
-            (inside if partition_time(folder) in wanted else outside).append(folder)
-        return inside, outside
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return self._empty
-        reader = self._spark.read.schema(self._layout.schema).option("basePath", self._data.path)
-        return reader.parquet(*(f"{self._data.path}/{folder}" for folder in folders)).to(self._empty.schema)
+    def _swap_in(self, staged: Location, outdated: list[str], notes: dict) -> None:
+        if read_notes(self.spark, self.path).get("version", 0) != self.version:
+            raise FileExistsError(f"another writer has changed {self.path}")
+        notes = self._notes | notes | {"version": self.version + 1}
+        (staged / _NOTES).write_text(json.dumps(notes))
+        swap_in(self._root, staged, [*outdated, _NOTES])
+        self._notes = notes
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty, unlike one made from an empty list."""
-    return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS row) LIMIT 0")
+def read_table(spark: SparkSession, path: str, layout: Layout, periods: Collection[date] | None = None) -> DataFrame:
+    """The rows of a table that may be empty, or those of some periods without so much as listing the others."""
+    root, empty = Location(spark, path), no_rows(spark, layout.schema)
+    paths = [root.path] if periods is None else [f"{root.path}/{name}" for name in _folders_of(root, periods)]
+    reader = spark.read.schema(layout.schema).option("basePath", root.path)
+    return reader.parquet(*paths).to(empty.schema) if paths else empty
 
 
 def read_table_or_parquet(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """The rows at a path that holds either a `Table` or plain Parquet files."""
-    is_table = (Location(spark, path) / "versions").exists()
-    return Table(spark, path, layout).read() if is_table else spark.read.parquet(path)
+    """The rows at a path. Files from elsewhere keep their own columns, since they may not be partitioned."""
+    return read_table(spark, path, layout) if read_notes(spark, path) else spark.read.parquet(path)
+
+
+def read_side(spark: SparkSession, path: str, name: str, schema: str) -> DataFrame:
+    """The rows that a table's changes have stored as a `Side` of this name."""
+    folder = Location(spark, path) / f"_{name}"
+    files = [f"{folder.path}/{file}" for file in folder.names()]
+    return spark.read.schema(schema).parquet(*files) if files else no_rows(spark, schema)
+
+
+def read_notes(spark: SparkSession, path: str) -> dict[str, Any]:
+    """A table's notes, which are empty before its first change."""
+    file = Location(spark, path) / _NOTES
+    return json.loads(file.read_text()) if file.exists() else {}
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, unlike one made from an empty list."""
+    return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS row) LIMIT 0")
 
 
-def _version_file(version: int) -> str:
-    return f"{version:010d}.json"
+def _folders_of(root: Location, periods: Collection[date]) -> list[str]:
+    wanted = {datetime.fromisoformat(period.isoformat()) for period in periods}
+    return [name for name in root.names() if partition_time(name) in wanted]

@@ -1,21 +1,24 @@
 """Streams that rate every link as each snapshot lands.
 
 The history and the links keep growing while a stream runs, so they are passed as functions that read them
-afresh. Each snapshot is rated as of its own poll time, so a backlog gives the same result as a live run.
+afresh. A snapshot is rated once it is complete, and as of its own poll time. So the result is the same for a
+backlog as for a live run, however the files arrive.
 """
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadflow.operators.baselines import DEFAULT_LOOKBACK
-from roadflow.operators.cleaning import clean_records
+from roadflow.operators.baselines import DEFAULT_LOOKBACK, baseline_hours
 from roadflow.operators.congestion import link_status, rate_snapshots
+from roadflow.operators.selection import in_hours
+from roadflow.sources.folders import day_stamps
 from roadflow.sources.scratch import materialize
-from roadflow.sources.table import Layout, Step, Table
-from roadflow.streaming.runner import StreamSetup, newest_poll, polls_in
+from roadflow.sources.table import Layout, Step, read_notes, read_table
+from roadflow.streaming.runner import StreamSetup, newest_poll
 
 STATUS = Layout.by_poll("""
     link_id bigint, borough string, last_observation timestamp_ntz,
@@ -23,6 +26,11 @@ STATUS = Layout.by_poll("""
 """)
 CHANGES = Layout.by_day("link_id bigint, polled_at timestamp_ntz, previous_traffic string, traffic string", "polled_at")
 _LAST_CLASSES = Layout("link_id bigint, polled_at timestamp_ntz, traffic string")
+_SLOT_READINGS = Layout(
+    "link_id bigint, speed double, measurement_date timestamp_ntz, hour_start timestamp_ntz",
+    "hour_start",
+    "timestampadd(HOUR, hour(measurement_date), CAST(to_date(measurement_date) AS timestamp_ntz))",
+)
 
 
 def stream_congestion(
@@ -33,22 +41,18 @@ def stream_congestion(
 ) -> StreamingQuery:
     """Store every link's status for each snapshot. `current_status` reads the newest."""
 
-    def rate(batch: DataFrame, step: Step) -> None:
-        table, polls = setup.target_table(STATUS), polls_in(batch)
-        if not polls:
-            return
-        records = setup.whole_snapshots(batch, polls, seen=table.periods())
-        readings = materialize(clean_records(records, "polled_at"))
-        status = link_status(rate_snapshots(history(), readings, polls, days_ago), links(), "polled_at")
+    def rate(polls: list[datetime], step: Step) -> None:
+        table = setup.target_table(STATUS)
+        status = link_status(_rate(setup, history(), polls, days_ago), links(), "polled_at")
         table.replace_periods(status, polls, step, period=max(newest_poll(table), *polls).isoformat())
 
-    return setup.start(setup.snapshots(), rate)
+    return setup.start_by_snapshot(rate)
 
 
 def current_status(spark: SparkSession, target: str) -> DataFrame:
     """The status of the newest snapshot, which is empty if that had no valid reading."""
-    table = Table(spark, target, STATUS)
-    return table.read([newest_poll(table)])
+    newest = read_notes(spark, target).get("period")
+    return read_table(spark, target, STATUS, [datetime.fromisoformat(newest)] if newest else [])
 
 
 def stream_congestion_changes(
@@ -60,18 +64,30 @@ def stream_congestion_changes(
     that is no newer than the link's last one is ignored.
     """
 
-    def alert(batch: DataFrame, step: Step) -> None:
-        readings = materialize(batch)
-        polls = polls_in(readings)
-        if not polls:
-            return
+    def alert(polls: list[datetime], step: Step) -> None:
         last_classes = setup.state_table("last_classes", _LAST_CLASSES)
-        rated = rate_snapshots(history(), readings, polls, days_ago).where("traffic IS NOT NULL")
+        rated = _rate(setup, history(), polls, days_ago).where("traffic IS NOT NULL")
         timeline = materialize(_class_timeline(last_classes.read(), rated))
         setup.target_table(CHANGES).append(timeline.where("traffic <> previous_traffic"), step)
         last_classes.replace(timeline.where("is_last"), step)
 
-    return setup.start(clean_records(setup.snapshots(), "polled_at"), alert)
+    return setup.start_by_snapshot(alert)
+
+
+def _rate(setup: StreamSetup, history: DataFrame, polls: list[datetime], days_ago: int) -> DataFrame:
+    usual = _slot_readings(setup, history, baseline_hours(polls, days_ago))
+    return rate_snapshots(usual, materialize(setup.snapshot_readings(polls)), polls, days_ago)
+
+
+def _slot_readings(setup: StreamSetup, history: DataFrame, slots: set[datetime]) -> DataFrame:
+    """The history's readings in some hours. They are kept with the checkpoint until the files of their day change."""
+    kept = setup.state_table("slot_readings", _SLOT_READINGS)
+    by_day, known = day_stamps(history, {slot.date() for slot in slots}), kept.note("stamps", {})
+    stamps = {slot.isoformat(): by_day[slot.date()] for slot in slots}
+    fresh = {slot for slot in slots if (stamp := stamps[slot.isoformat()]) and stamp == known.get(slot.isoformat())}
+    if fresh != slots:
+        kept.replace_periods(in_hours(history, slots - fresh), set(kept.periods()) - fresh, stamps=stamps)
+    return kept.read(slots).drop("hour_start")
 
 
 def _class_timeline(remembered: DataFrame, rated: DataFrame) -> DataFrame:
