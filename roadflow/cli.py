@@ -33,6 +33,7 @@ _OPTIONS = {
     "hour": {"type": int, "help": "only this hour of the day, 0 to 23"},
     "include_new": {"action": "store_true", "help": "also load links that have no history yet"},
     "job": {"choices": list(STREAMS), "help": "the stream to run"},
+    "limit": {"type": int, "help": "land only this many of the newest records, in one file"},
     "link_ids": {"type": int, "nargs": "+", "help": "only these links"},
     "links": {"help": "the link table"},
     "live": {"help": "the live table"},
@@ -41,6 +42,7 @@ _OPTIONS = {
     "month": {"choices": MONTHS, "metavar": "MONTH", "help": "only this month, by its English name"},
     "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "one of the queries below"},
     "once": {"action": "store_true", "help": "stop when what has landed is done"},
+    "page": {"type": int, "help": "only this page of each link, counted from 1"},
     "rejects": {"help": "the table for links that cannot be stored"},
     "root": {"help": "the folder for the new tables"},
     "schedules": {"help": "the downloaded schedule documents, as Parquet"},
@@ -52,7 +54,7 @@ _OPTIONS = {
     "team": {"help": "the team whose home games count"},
     "traffic": {"choices": TRAFFIC_CLASSES, "help": "only this congestion class"},
     "trim_ids": {"type": int, "nargs": "*", "help": "links whose polyline has a stray last character"},
-    "view": {"choices": ("links", "summary", "map"), "help": "what to report"},
+    "view": {"choices": ("links", "summary", "map", "corridors"), "help": "what to report"},
     "year": {"type": int, "help": "only this year"},
 }
 

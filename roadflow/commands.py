@@ -19,6 +19,7 @@ from roadflow.jobs.history import (
     backfill_history,
     catch_up_history,
     compact_history,
+    latest_times,
     merge_late_readings,
     store_history,
 )
@@ -27,6 +28,7 @@ from roadflow.jobs.models import MODELS, retrain_stale_models, train_models
 from roadflow.operators import exploration, live_view
 from roadflow.operators.baselines import DEFAULT_LOOKBACK
 from roadflow.operators.congestion import congestion_report
+from roadflow.operators.corridors import corridor_congestion
 from roadflow.operators.events import HOME_TEAM, event_hours, home_games
 from roadflow.operators.feed import REPLY_LIMIT
 from roadflow.operators.forecasting import forecast_report
@@ -35,7 +37,7 @@ from roadflow.operators.shapes import STRAY_CHARACTER_LINKS
 from roadflow.plans.catalog import all_queries
 from roadflow.plans.defaults import EXPLORE_SINCE
 from roadflow.sources.database import Database
-from roadflow.sources.table import Layout, Table, read_table_or_parquet
+from roadflow.sources.table import Layout, Table, read_notes, read_table_or_parquet
 from roadflow.streaming import aggregates, ingest, monitors
 from roadflow.streaming.congestion import current_status, stream_congestion, stream_congestion_changes
 from roadflow.streaming.runner import StreamSetup
@@ -65,8 +67,14 @@ class _StreamInputs:
         return read_table_or_parquet(self.spark, path, layout)
 
 
+def _stream_history(setup: StreamSetup, inputs: _StreamInputs) -> StreamingQuery:
+    if inputs.connection:
+        return ingest.stream_database_history(setup, inputs.database())
+    return ingest.stream_history(setup, inputs.links if inputs.links_path else None)
+
+
 STREAMS: dict[str, Callable[[StreamSetup, _StreamInputs], StreamingQuery]] = {
-    "history": lambda setup, _: ingest.stream_history(setup),
+    "history": _stream_history,
     "catch-up": lambda setup, inputs: ingest.stream_catch_up(setup, inputs.history(), inputs.links()),
     "live": lambda setup, inputs: ingest.stream_live_snapshot(setup, inputs.database()),
     "archive": lambda setup, _: ingest.stream_distinct_readings(setup),
@@ -89,9 +97,16 @@ def cold_start(
     return bootstrap.link_coverage(bootstrap.cold_start(spark, csv, root, trim_ids))
 
 
-def backfill(spark: SparkSession, *, csv: str, history: str, dry_run: bool = False) -> DataFrame:
-    """Append the valid readings of a bulk export to the history."""
-    return backfill_history(spark, csv, history, dry_run)
+def backfill(
+    spark: SparkSession, *, csv: str, history: str, links: str | None = None, dry_run: bool = False
+) -> DataFrame:
+    """Append the valid readings of a bulk export to the history; with --links, only those of known links."""
+    return backfill_history(spark, csv, history, dry_run, read_table_or_parquet(spark, links, LINKS) if links else None)
+
+
+def backfill_database(spark: SparkSession, *, csv: str, connection: str) -> None:
+    """Append the valid readings of a bulk export to the history in a relational database."""
+    exchange.backfill_database(spark, csv, _database(spark, connection))
 
 
 def import_history(spark: SparkSession, *, source: str, history: str, connection: str | None = None) -> DataFrame:
@@ -131,23 +146,25 @@ def merge_late(spark: SparkSession, *, feed: str, links: str, history: str) -> D
     return merge_late_readings(spark.read.parquet(feed), known, Table(spark, history, HISTORY))
 
 
-def compact(spark: SparkSession, *, history: str) -> DataFrame:
+def compact(spark: SparkSession, *, history: str, since: date | None = None) -> DataFrame:
     """Rewrite the history by day without the readings that were stored twice."""
     table = Table(spark, history, HISTORY)
-    return compact_history(table.read(), table)
+    days = None if since is None else [start.date() for start in table.periods() if start.date() >= since]
+    return compact_history(table.read(days), table, days)
 
 
-def land_snapshot(spark: SparkSession, *, feed: str, at: datetime, folder: str) -> None:
-    """Land the feed's last two hours as one snapshot file."""
-    polling.land_live_snapshot(spark.read.parquet(feed), at, folder)
+def land_snapshot(spark: SparkSession, *, feed: str, at: datetime, folder: str, limit: int | None = None) -> DataFrame:
+    """Land the feed's last two hours as a snapshot, and report how many records a --limit left out."""
+    return polling.land_live_snapshot(spark.read.parquet(feed), at, folder, limit)
 
 
 def land_catch_up(
     spark: SparkSession, *, feed: str, history: str, links: str, folder: str, cap: int = REPLY_LIMIT
-) -> None:
-    """Land one file per link with its records that are newer than its history."""
-    stored, known = read_table_or_parquet(spark, history, HISTORY), read_table_or_parquet(spark, links, LINKS)
-    polling.land_catch_up_files(spark.read.parquet(feed), stored, known, folder, cap)
+) -> DataFrame:
+    """Land one file per link with its records that are newer than its history, and list those still behind."""
+    stored = latest_times(spark, history) if read_notes(spark, history) else spark.read.parquet(history)
+    known = read_table_or_parquet(spark, links, LINKS)
+    return polling.land_catch_up_files(spark.read.parquet(feed), stored, known, folder, cap)
 
 
 def stream(
@@ -155,8 +172,8 @@ def stream(
     *,
     job: str,
     folder: str,
-    target: str,
     checkpoint: str,
+    target: str | None = None,
     history: str | None = None,
     links: str | None = None,
     connection: str | None = None,
@@ -165,12 +182,33 @@ def stream(
     max_files: int | None = None,
 ) -> None:
     """Run a stream over a landing folder."""
+    if connection and job not in ("history", "live"):
+        raise ValueError("only the history and live streams can write to a database")
+    if (target is None) != (job == "history" and connection is not None):
+        raise ValueError("this stream needs --target, except that the history stream takes --connection instead")
     setup = StreamSetup(spark, folder, target, checkpoint, None if once else every, max_files)
     STREAMS[job](setup, _StreamInputs(spark, history, links, connection)).awaitTermination()
 
 
+def publish_links(
+    spark: SparkSession,
+    *,
+    connection: str,
+    links: str | None = None,
+    shapes: str | None = None,
+    trim_ids: Sequence[int] = STRAY_CHARACTER_LINKS,
+) -> DataFrame:
+    """Bring the links in a relational database up to date with a link table, with raw geometry, or with both."""
+    database = _database(spark, connection)
+    if links:
+        exchange.publish_links(database, read_table_or_parquet(spark, links, LINKS))
+    if shapes:
+        exchange.sync_links(database, spark.read.parquet(shapes), trim_ids)
+    return exchange.read_links(database)
+
+
 def publish_history(spark: SparkSession, *, history: str, since: date, connection: str) -> None:
-    """Append the readings since a day to a relational database, unless it has them."""
+    """Copy the readings since a day to a relational database that has their links."""
     stored = read_table_or_parquet(spark, history, HISTORY)
     exchange.publish_history(_database(spark, connection), stored.where(day_of(stored) >= since))
 
@@ -198,7 +236,10 @@ def congestion(
     """Rate every link's live speed against its usual speed for the weekday and hour."""
     known = read_table_or_parquet(spark, links, LINKS)
     stored = read_table_or_parquet(spark, history, HISTORY)
-    rated = congestion_report(stored, read_table_or_parquet(spark, live, LIVE), known, at, days_ago)
+    snapshot = read_table_or_parquet(spark, live, LIVE)
+    if view == "corridors":
+        return corridor_congestion(stored, snapshot, known, at, days_ago)
+    rated = congestion_report(stored, snapshot, known, at, days_ago)
     if view == "map":
         return live_view.map_layer(known, rated, borough, traffic)
     chosen = live_view.filter_status(rated, borough, traffic)
@@ -220,14 +261,15 @@ def explore(
     year: int | None = None,
     month: str | None = None,
     hour: int | None = None,
+    page: int | None = None,
     bin_width: float | None = None,
 ) -> DataFrame:
     """Page through outlier-free readings, or count them in bins."""
     stored = read_table_or_parquet(spark, history, HISTORY)
-    readings = exploration.explore_history(stored, since, at, link_ids, year, month, hour)
+    choice = stored, since, at, link_ids, year, month, hour
     if bin_width is None:
-        return exploration.history_pages(readings)
-    return exploration.speed_histogram(readings, bin_width)
+        return exploration.history_pages(*choice, page)
+    return exploration.speed_histogram(exploration.explore_history(*choice), bin_width)
 
 
 def train(
@@ -277,6 +319,7 @@ def _database(spark: SparkSession, connection: str) -> Database:
 COMMANDS = (
     cold_start,
     backfill,
+    backfill_database,
     import_history,
     load_links,
     catch_up,
@@ -285,6 +328,7 @@ COMMANDS = (
     land_snapshot,
     land_catch_up,
     stream,
+    publish_links,
     publish_history,
     publish_live,
     congestion,

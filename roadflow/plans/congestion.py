@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.functions.speeds import VERY_HEAVY
-from roadflow.operators import baselines, congestion, live_view, network, replay
+from roadflow.operators import baselines, congestion, corridors, live_view, network, replay
 from roadflow.plans.defaults import REPORT_TIME
 from roadflow.sources.dataset import Dataset
 
@@ -89,3 +89,14 @@ def worst_links_per_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten links of each borough that are most often in very heavy traffic."""
     links = Dataset(spark, data_dir).road_links
     return replay.worst_links_per_borough(congestion_replay(spark, data_dir), links)
+
+
+def corridor_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live rating rolled up to connected corridors, with the miles in each class."""
+    data = Dataset(spark, data_dir)
+    return corridors.corridor_congestion(data.speed_history, data.live_readings, data.road_links, REPORT_TIME)
+
+
+def congestion_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often very heavy traffic on a link backs up into the links that lead to it."""
+    return corridors.congestion_spread(congestion_replay(spark, data_dir), Dataset(spark, data_dir).road_links)

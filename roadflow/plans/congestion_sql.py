@@ -1,5 +1,6 @@
 """The congestion queries as DuckDB SQL."""
 
+from roadflow.plans.geometry_sql import CONNECTED_CORRIDORS
 from roadflow.plans.shared_sql import QUARTILES, TRAILING_BASELINES, statement, traffic
 
 _SLOT = """
@@ -181,3 +182,39 @@ WORST_LINKS_PER_BOROUGH = statement(
     FROM shares JOIN road_links USING (link_id) QUALIFY place <= 10
     """,
 )
+
+CORRIDOR_CONGESTION = statement(
+    _STATUS,
+    select=f"""
+    SELECT corridor_id, count(*) AS n_links, count(traffic) AS n_rated, sum(distance) AS corridor_miles,
+           sum(if(traffic = 'Very heavy traffic', distance, 0)) AS very_heavy_miles,
+           sum(if(traffic = 'Heavy traffic', distance, 0)) AS heavy_miles,
+           sum(if(traffic = 'Fluid traffic', distance, 0)) AS fluid_miles,
+           sum(if(traffic IS NULL, distance, 0)) AS unrated_miles
+    FROM ({CONNECTED_CORRIDORS}) JOIN road_links USING (link_id) LEFT JOIN status USING (link_id) GROUP BY corridor_id
+    """,
+)
+
+CONGESTION_SPREAD = statement(
+    _REPLAY,
+    """
+    rated AS (SELECT link_id, ds, traffic = 'Very heavy traffic' AS jammed FROM replay WHERE traffic IS NOT NULL),
+    pairs AS (
+        SELECT up.link_id AS upstream_id, down.link_id AS downstream_id FROM road_links up JOIN road_links down
+        ON round(up.points[-1].latitude, 5) = round(down.points[1].latitude, 5)
+           AND round(up.points[-1].longitude, 5) = round(down.points[1].longitude, 5) AND up.link_id <> down.link_id
+    ),
+    chances AS (
+        SELECT pairs.*, ahead.jammed AS exposed, later.jammed::INTEGER AS followed
+        FROM pairs
+        JOIN rated own ON own.link_id = upstream_id AND NOT own.jammed
+        JOIN rated ahead ON ahead.link_id = downstream_id AND ahead.ds = own.ds
+        JOIN rated later ON later.link_id = upstream_id AND later.ds = own.ds + INTERVAL 1 HOUR
+    )
+    """,
+    select="""
+    SELECT upstream_id, downstream_id, count(*) FILTER (exposed) AS n_exposed, count(*) FILTER (NOT exposed) AS n_clear,
+           avg(followed) FILTER (exposed) AS exposed_share, avg(followed) FILTER (NOT exposed) AS clear_share
+    FROM pairs LEFT JOIN chances USING (upstream_id, downstream_id) GROUP BY 1, 2
+    """,
+)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.jobs.models import cluster_links
-from roadflow.operators import exploration, hourly, outliers
+from roadflow.operators import exploration, hourly, outliers, reliability
 from roadflow.operators.events import event_hours, home_games
 from roadflow.operators.selection import link_history
 from roadflow.plans.defaults import EXPLORE_SINCE, REPORT_TIME
@@ -29,7 +29,7 @@ def explore_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link's outlier-free readings, newest first, 15 to a page."""
-    return exploration.history_pages(readings_without_outliers(spark, data_dir))
+    return exploration.history_pages(Dataset(spark, data_dir).speed_history, EXPLORE_SINCE, REPORT_TIME)
 
 
 def speed_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +81,8 @@ def link_speed_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_link_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links in four groups by the shape of their workday speed curve."""
     return cluster_links(Dataset(spark, data_dir).speed_history, new_path(spark, "cluster-profiles"))
+
+
+def travel_time_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each link takes by kind of day and hour, and how much time to allow against free flow."""
+    return reliability.travel_time_reliability(Dataset(spark, data_dir).speed_history)

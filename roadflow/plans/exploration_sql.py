@@ -107,3 +107,23 @@ WORKDAY_PROFILES = statement(
     """,
     select="SELECT link_id, list(level ORDER BY hour_of_day) AS profile FROM relative GROUP BY 1 HAVING count(*) = 24",
 )
+
+TRAVEL_TIME_RELIABILITY = statement(
+    """
+    periods AS (
+        SELECT link_id, (isodow(measurement_date) > 5)::INTEGER AS weekend,
+               hour(measurement_date)::INTEGER AS hour_of_day, count(*) AS n, avg(travel_time) AS mean_seconds,
+               list_sort(list(travel_time))[(95 * count(*) + 99) // 100] AS planning_seconds
+        FROM speed_history GROUP BY ALL
+    ),
+    free_flow AS (
+        SELECT link_id, list_sort(list(travel_time))[(15 * count(*) + 99) // 100] AS free_flow_seconds
+        FROM speed_history GROUP BY link_id
+    )
+    """,
+    select="""
+    SELECT *, mean_seconds / free_flow_seconds AS travel_time_index,
+           planning_seconds / free_flow_seconds AS planning_index
+    FROM periods JOIN free_flow USING (link_id)
+    """,
+)

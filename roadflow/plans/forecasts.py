@@ -30,8 +30,12 @@ def fit_link_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_changepoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times at which each link's underlying speed trend bends, as a freshly trained model sees them."""
-    series = training.training_series(Dataset(spark, data_dir).speed_history, FORECAST_START)
-    return training.trend_changepoints(training.fit_models(events.with_flags(series, event_hours(spark, data_dir))))
+    return _changepoints(Dataset(spark, data_dir).speed_history, event_hours(spark, data_dir))
+
+
+def roadwork_changepoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times at which the links under long road works slowed down or recovered."""
+    return _changepoints(Dataset(spark, data_dir).roadwork_history, event_hours(spark, data_dir))
 
 
 def retrain_stale_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +110,11 @@ def select_link_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly.select_seasonality(hourly.hourly_median(Dataset(spark, data_dir).speed_history), VALIDATION_START)
 
 
+def _changepoints(history: DataFrame, game_hours: DataFrame) -> DataFrame:
+    series = events.with_flags(training.training_series(history, FORECAST_START), game_hours)
+    return training.trend_changepoints(training.fit_models(series))
+
+
 def _new_model_table(spark: SparkSession) -> Table:
     return Table(spark, new_path(spark, "models"), models.MODELS)
 

@@ -1,6 +1,6 @@
 """Batch loads and maintenance, run on new tables or working copies."""
 
-from contextlib import nullcontext
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +16,8 @@ from roadflow.sources.dataset import Dataset
 from roadflow.sources.export import read_export, write_export
 from roadflow.sources.scratch import materialize, new_path
 from roadflow.sources.table import Table
+from roadflow.streaming.ingest import stream_database_history
+from roadflow.streaming.playback import play_feed
 
 DATABASE_URL_SETTING = "spark.roadflow.databaseUrl"
 
@@ -117,13 +119,52 @@ def database_live_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     `spark.roadflow.databaseUrl` names the database. Without it, one in this process's memory is used,
     which only works in a local session.
     """
-    data, url = Dataset(spark, data_dir), spark.conf.get(DATABASE_URL_SETTING, None)
-    with nullcontext(Database(spark, url)) if url else in_process_database(spark) as database:
+    data = Dataset(spark, data_dir)
+    with _database(spark) as database:
         exchange.publish_links(database, data.road_links)
         exchange.publish_live(database, data.live_readings)
         return materialize(exchange.read_live_with_borough(database))
 
 
+def database_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each valid record after backfilling and then streaming the history into a database.
+
+    A reading is "stored", or set aside as an "unknown_link". The database is that of `database_live_exchange`.
+    """
+    data = Dataset(spark, data_dir)
+    with _database(spark) as database:
+        exchange.publish_links(database, data.road_links)
+        exchange.backfill_database(spark, _export_as_csv(spark, data_dir), database)
+        last_exported = exchange.last_history_id(database)
+        aside = {"export": materialize(exchange.read_unknown_link_readings(database))}
+        play_feed(data.feed_records, stream_database_history, history.HISTORY, database=database)
+        aside["feed"] = exchange.read_unknown_link_readings(database).exceptAll(aside["export"])
+
+        outcomes = exchange.read_history(database).selectExpr(
+            f"if(id_measurement <= {last_exported}, 'export', 'feed') AS source", "'stored' AS outcome", "*"
+        )
+        for source, readings in aside.items():
+            outcomes = outcomes.union(readings.selectExpr(f"'{source}'", "'unknown_link'", "bigint(NULL)", "*"))
+        return materialize(outcomes)
+
+
+def database_link_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links in a relational database after publishing them whole and then taking in the newer geometry.
+
+    The database is that of `database_live_exchange`.
+    """
+    data = Dataset(spark, data_dir)
+    with _database(spark) as database:
+        exchange.publish_links(database, data.road_links)
+        exchange.sync_links(database, data.link_shapes)
+        return materialize(exchange.read_links(database))
+
+
+def _database(spark: SparkSession) -> AbstractContextManager[Database]:
+    url = spark.conf.get(DATABASE_URL_SETTING, None)
+    return nullcontext(Database(spark, url)) if url else in_process_database(spark)
+
+
 def _export_as_csv(spark: SparkSession, data_dir: str) -> str:
     path = new_path(spark, "export")
     write_export(Dataset(spark, data_dir).speed_export, path)
@@ -131,4 +172,6 @@ def _export_as_csv(spark: SparkSession, data_dir: str) -> str:
 
 
 def _working_history(data: Dataset) -> Table:
-    return history.working_copy(data.speed_history, new_path(data.spark, "history"))
+    copy = history.open_history(data.spark, new_path(data.spark, "history"))
+    history.store_history(data.speed_history, copy)
+    return copy

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable, Sequence
+from decimal import ROUND_HALF_UP, Context, Decimal
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -84,7 +85,9 @@ def trim_repeatedly(speeds: Sequence[float]) -> tuple[int, list[float]]:
     passes, left = 0, list(speeds)
     while left:
         q1, q3 = np.percentile(left, [25, 75]).tolist()
-        kept = [speed for speed in left if round(2.5 * q1 - 1.5 * q3, 6) < speed < round(2.5 * q3 - 1.5 * q1, 6)]
+        fences = Decimal(str(q1 - 1.5 * (q3 - q1))), Decimal(str(q3 + 1.5 * (q3 - q1)))
+        lower, upper = (float(Context(400, ROUND_HALF_UP).quantize(fence, Decimal("0.000001"))) for fence in fences)
+        kept = [speed for speed in left if lower < speed < upper]
         if len(kept) == len(left):
             break
         passes, left = passes + 1, kept

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from functools import cache
+from itertools import count
 from pathlib import Path
 from typing import Any
 from unittest import mock
@@ -94,12 +95,12 @@ def settings(spark: SparkSession, overrides: dict[str, str]) -> Iterator[None]:
 
 
 @contextmanager
-def stopping_before_publishing(table: str) -> Iterator[None]:
-    """Make the job in a block fail after it has written rows for a table, but before they become visible."""
-    rename = Location.rename
+def stopping_before_publishing(table: str, after_renames: int = 0) -> Iterator[None]:
+    """Make the job in a block fail after it has written rows for a table, but before all are in place."""
+    rename, done = Location.rename, count()
 
     def fail_for_table(source: Location, target: Location) -> None:
-        if target.path.startswith(table):
+        if target.path.startswith(table) and next(done) >= after_renames:
             raise OSError("this stop is staged by the test")
         rename(source, target)
 

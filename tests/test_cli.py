@@ -87,6 +87,21 @@ def test_readings_go_to_a_database_and_come_back(awkward_dataset, tmp_path, road
     assert rows_of(imported.drop("day")) == rows_of(published.drop("borough"))
 
 
+def test_the_history_stream_writes_to_the_database_it_is_given(tmp_path, roadflow):
+    (tmp_path / "connection.json").write_text(json.dumps({"url": "jdbc:derby:memory:streamed;create=true"}))
+    database, links = "--connection {root}/connection.json", "--links {data}/road_links.parquet"
+    roadflow(f"publish-links {links} {database}")
+    roadflow("land-snapshot --feed {data}/feed_records.parquet --at {now} --folder {root}/feed")
+    roadflow(f"stream --job history --folder {{root}}/feed --checkpoint {{root}}/progress --once {database}")
+    assert roadflow(f"import-history --source 'SELECT * FROM speed_history' --history {{root}}/copy {database}").count()
+
+
+def test_one_page_equals_that_page_of_all(awkward_dataset, roadflow):
+    expected = run_sql(awkward_dataset, f"FROM ({exploration_sql.HISTORY_PAGES}) WHERE page = 2").fetchall()
+    assert expected
+    assert_rows(roadflow("explore --history {data}/speed_history.parquet --at {now} --page 2"), expected)
+
+
 def test_an_import_never_replaces_a_history(roadflow):
     command = "import-history --source {data}/live_readings.parquet --history {root}/history"
     assert not roadflow(command).isEmpty()

@@ -11,10 +11,11 @@ from roadflow.operators.hourly import hourly_median
 from roadflow.operators.selection import filter_calendar
 from roadflow.plans import exploration as plans
 from roadflow.plans.exploration_sql import EXPLORED_READINGS, WORKDAY_PROFILES
+from roadflow.scaling.crowds import CROWDED_ROWS_SETTING
 from roadflow.sources.dataset import Dataset
 from roadflow.sources.table import Table
 from tests.brute_force import trim_repeatedly
-from tests.support import assert_rows, at, column_of, readings, rows_of, run_sql
+from tests.support import assert_rows, at, column_of, readings, rows_of, run_sql, settings
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -128,3 +129,13 @@ def test_clustering_copes_with_fewer_links_than_clusters():
     one_link = readings(*((1, 30.0 + hour, f"2022-01-10 {hour:02}:00") for hour in range(24)))
     assert column_of(cluster_profiles(workday_profiles(one_link)), "cluster_id") == [0]
     assert cluster_profiles(workday_profiles(history())).isEmpty()
+
+
+@pytest.mark.parametrize("crowded_rows", ["5", "1000"])
+def test_a_fence_on_a_rounding_tie_is_the_same_for_small_and_crowded_links(spark, crowded_rows):
+    link = readings(
+        *((1, speed, "2022-01-10") for speed in (18.0, 19.0, 20.0, 22.0, 25.0, 28.0, 30.000007, 31.0, 45.000017))
+    )
+    with settings(spark, {CROWDED_ROWS_SETTING: crowded_rows}):
+        assert rows_of(outliers.repeated_outlier_removal(link), "n_rounds", "n_kept") == [(0, 9)]
+    assert column_of(outliers.fence_report(link), "n_outliers") == [0]

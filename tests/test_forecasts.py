@@ -129,6 +129,19 @@ def test_changepoints_find_the_planted_bend(planted):
     assert (bends[0].slope_before, bends[-1].slope_after) == pytest.approx((0, -0.24), abs=0.02)
 
 
+def test_a_bend_in_the_last_fifth_is_found():
+    hours = np.arange(0, 10_000, 5)
+    speeds = 40 - 0.012 * np.maximum(hours - 8900, 0) + np.random.default_rng(6).normal(0, 2, len(hours))
+    bends = regression.fit(hours, speeds, np.zeros_like(hours), np.zeros_like(hours))["changepoints"]
+    assert max(bends, key=lambda bend: abs(bend["slope_change"]))["start_hour"] == pytest.approx(8900, abs=250)
+    assert sum(bend["slope_change"] for bend in bends) == pytest.approx(-0.012, rel=0.2)
+
+
+def test_most_links_under_road_works_show_a_bend(spark, medium_dataset):
+    n_links = Dataset(spark, medium_dataset).roadwork_history.select("link_id").distinct().count()
+    assert len(set(column_of(plans.roadwork_changepoints(spark, medium_dataset), "link_id"))) > n_links / 2
+
+
 def test_noise_around_a_straight_trend_is_rarely_taken_for_a_bend():
     draw, hours = np.random.default_rng(5), np.arange(0, 7000, 7)
     no_flags = np.zeros_like(hours)
@@ -163,7 +176,7 @@ def test_every_link_gets_a_model_of_its_own_hours(spark, dataset):
 
     models = fitted.collect()
     assert all(np.isfinite(model.coefficients).all() and model.sigma <= model.y_std + 1e-6 for model in models)
-    assert np.median([model.sigma / model.y_std for model in models if model.n_hours >= 200 and model.y_std]) < 0.95
+    assert np.median([model.sigma / model.y_std for model in models if model.n_hours >= 200 and model.y_std]) <= 0.9
 
 
 def test_held_out_forecasts_beat_the_mean_and_their_band_holds(spark, medium_dataset):
@@ -205,6 +218,15 @@ def test_later_readings_never_affect_a_model(spark, small_dataset, tmp_path):
     assert rows_of(jobs.train_models(tampered, event_hours(), HOLDOUT_START, table)) == expected
 
 
+def test_retrained_models_err_no_more_than_their_speeds_spread(spark, medium_dataset):
+    series = hourly_series(medium_dataset)
+    trained = rows_of(plans.retrain_stale_models(spark, medium_dataset).where("action <> 'kept'"), "link_id", "sigma")
+    assert trained
+    assert all(
+        sigma <= 1.05 * np.std([*before(series[link], FORECAST_START).values()]) + 0.001 for link, sigma in trained
+    )
+
+
 def test_retraining_touches_only_missing_and_stale_models_and_then_settles(spark, dataset, tmp_path):
     data, table = Dataset(spark, dataset), Table(spark, str(tmp_path), jobs.MODELS)
     stored = rows_of(data.link_models, "link_id", "train_start", "train_end")

@@ -1,5 +1,6 @@
 import json
 from collections import defaultdict
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -80,6 +81,14 @@ def test_backfill_continues_the_ids_and_loads_an_export_once(spark, history, exp
     assert rows_of(jobs.backfill_history(spark, export_file, target), "id_measurement", "speed") == [(7, 40.0)]
 
 
+def test_backfill_loads_a_new_export_of_equal_size_and_only_the_new_files_of_a_folder(spark, tmp_path):
+    folder = tmp_path / "new exports"
+    folder.mkdir()
+    for name, speed in ("a.csv", 40), ("a.csv", 41), ("b.csv", 42):
+        (folder / name).write_text(EXPORT.replace(",40,", f",{speed},"))
+        assert column_of(jobs.backfill_history(spark, str(folder), f"{tmp_path}/history"), "speed") == [20, 20, speed]
+
+
 def test_a_dry_run_writes_nothing(spark, export_file, tmp_path):
     assert jobs.backfill_history(spark, export_file, f"{tmp_path}/history", dry_run=True).count() == 3
     assert not (tmp_path / "history").exists()
@@ -104,7 +113,7 @@ def test_cold_start_finishes_after_a_stop_without_storing_anything_twice(spark,
     storage = bootstrap.cold_start(spark, export_file, str(tmp_path))
     assert rows_of(bootstrap.link_coverage(storage), "link_id", "n_readings") == [(1, 2), (2, 0)]
     assert column_of(storage.history.read(), "link_id") == [1, 1]
-    assert column_of(Table(spark, f"{tmp_path}/orphan_readings", bootstrap.ORPHANS).read(), "link_id") == [3]
+    assert column_of(jobs.unknown_link_readings(spark, f"{tmp_path}/history"), "link_id") == [3]
     assert (storage.live.version, storage.live.read().count()) == (1, 0)
     assert jobs.backfill_history(spark, export_file, f"{tmp_path}/history").isEmpty()
 
@@ -145,13 +154,22 @@ def test_merging_keeps_ids_survives_a_stop_and_settles(history, tmp_path):
     assert rows_of(history.read(), "id_measurement", "speed") == [(1, 9.0), (2, 11.0), (3, 11.0), (4, 12.0)]
 
 
-def test_a_working_copy_ends_up_like_the_history_itself(history, tmp_path):
-    copy = jobs.working_copy(history.read(), f"{tmp_path}/copy")
-    for table in copy, history:
-        jobs.catch_up_history(feed(record(1, 20, "2022-02-17 08:01")), links("North"), table)
-        jobs.merge_late_readings(feed(record(1, 11, "2022-02-17 08:00")), links("North"), table)
-    assert rows_of(copy.read()) == rows_of(history.read())
-    assert rows_of(copy.read(), "id_measurement", "speed") == [(1, 9.0), (2, 11.0), (3, 11.0), (4, 20.0)]
+def test_a_catch_up_finds_its_marks_without_reading_the_history(history):
+    jobs.merge_late_readings(feed(record(1, 11, "2022-02-17 08:01")), links("North"), history)
+    # The stored rows are deliberately corrupted, so that reading any would fail.
+    for file in Path(history.path).glob("day=*/*.parquet"):
+        file.write_bytes(b"unreadable")
+    later = feed(record(1, 20, "2022-02-17 08:01"), record(1, 30, "2022-02-18"))
+    assert rows_of(jobs.catch_up_history(later, links("North"), history), "id_measurement", "speed") == [(5, 30.0)]
+    assert jobs.catch_up_history(later, links("North"), history).isEmpty()
+
+
+def test_compacting_some_days_leaves_the_files_of_the_others(history):
+    other_day = history.read([date(2022, 2, 16)]).inputFiles()
+    assert rows_of(
+        jobs.compact_history(history.read(), history, [date(2022, 2, 17)]), "n_before", "n_after"
+    ) == [(2, 1)]
+    assert history.read([date(2022, 2, 16)]).inputFiles() == other_day
 
 
 def test_compaction_in_place_loses_nothing_to_a_stop_and_reuses_no_id(spark, history, tmp_path):
@@ -182,7 +200,8 @@ def test_each_poll_lands_one_new_file_and_an_empty_reply_none(tmp_path):
     polling.land_live_snapshot(around_the_mark(), at("2022-02-17 07:00"), str(tmp_path))
     assert not list(tmp_path.iterdir())
 
-    polling.land_live_snapshot(around_the_mark(), at("2022-02-17 08:02"), str(tmp_path), limit=2)
+    report = polling.land_live_snapshot(around_the_mark(), at("2022-02-17 08:02"), str(tmp_path), limit=2)
+    assert rows_of(report, "n_records", "n_left_out") == [(5, 3)]
     (first,) = landed_files(tmp_path)
     assert [json.loads(line)["speed"] for line in first.read_text().splitlines()] == ["24", "22"]
 
@@ -197,14 +216,26 @@ def test_the_cap_takes_the_oldest_records_with_their_ties_in_one_file_per_link(s
     stored = readings(*((link, 9.0, "2022-02-17 08:00") for link in (1, 2, 3)))
     busy = [record(1, minute, f"2022-02-17 08:{minute:02}") for minute in [*range(60), 30]]
     records = feed(*busy, record(2, 77, "2022-02-17 08:01"), record(3, 88, "2022-02-17 08:00"))
-    polling.land_catch_up_files(records, stored, links("A", "B", "C"), str(tmp_path), cap=30)
+    behind = polling.land_catch_up_files(records, stored, links("A", "B", "C"), str(tmp_path), cap=30)
 
+    assert rows_of(behind, "link_id", "n_waiting") == [(1, 29)]
     assert [file.parent.name for file in landed_files(tmp_path)] == ["link_id=1", "link_id=2"]
     landed = column_of(landing.read_feed(spark, str(tmp_path)), "speed")
     assert sorted(map(int, landed)) == [*range(1, 31), 30, 77]
 
+    assert polling.land_catch_up_files(records, stored, links("A", "B", "C"), str(tmp_path), cap=30).isEmpty()
+    landed = column_of(landing.read_feed(spark, str(tmp_path)), "speed")
+    assert sorted(map(int, landed)) == sorted([*range(1, 60), 30, 77])
+
+
+def test_a_snapshot_without_a_limit_lands_every_record(spark, tmp_path):
+    flood = around_the_mark().selectExpr("*", "explode(sequence(1, 9000))")
+    assert rows_of(polling.land_live_snapshot(flood, at("2022-02-17 09:00"), str(tmp_path), None)) == [(63_000, 0)]
+    assert landing.read_snapshots(spark, str(tmp_path), [at("2022-02-17 09:00")]).count() == 63_000
+
 
 def test_pages_cover_the_feed_even_where_copies_straddle_them():
-    records = feed(*[record(1, 10, "2022-02-17 08:00")] * 3, record(0, 20, "2022-02-17 08:01"))
+    records = feed(*[record(1, 10, "2022-02-17 08:00")] * 3, record(0, 20, "2022-02-17 09:01"))
+    assert rows_of(feed_page(records, 1, 3), "position", "speed") == [(4, "20")]
     pages = [rows_of(feed_page(records, 2, offset), "position", "speed") for offset in (0, 2, 4)]
     assert pages == [[(1, "10"), (2, "10")], [(3, "10"), (4, "20")], []]

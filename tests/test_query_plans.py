@@ -1,15 +1,27 @@
 """Properties of the physical plans that keep the queries efficient on large data."""
 
 import re
+from unittest import mock
 
 import pytest
 
 from roadflow.jobs.history import open_history, store_history
 from roadflow.operators.baselines import same_slot
 from roadflow.operators.selection import link_history
-from roadflow.plans import congestion, exploration, forecasts, geometry, quality
+from roadflow.plans import (
+    congestion,
+    congestion_sql,
+    exploration,
+    exploration_sql,
+    forecasts,
+    geometry,
+    quality,
+    quality_sql,
+)
 from roadflow.plans.defaults import EXPLORE_SINCE, REPORT_TIME
-from tests.support import plan_of, readings
+from roadflow.scaling.crowds import CROWDED_ROWS_SETTING, crowd_condition
+from roadflow.sources.dataset import Dataset
+from tests.support import assert_rows, plan_of, readings, run_sql, settings
 
 
 @pytest.mark.parametrize(
@@ -38,6 +50,29 @@ def test_ordinary_links_are_read_and_shuffled_once(spark, small_dataset, query):
     assert "travel_time" not in plan
 
 
+@pytest.mark.parametrize(
+    ("query", "sql", "scans"),
+    [
+        pytest.param(congestion.congestion_replay, congestion_sql.CONGESTION_REPLAY, 2, id="replay"),
+        pytest.param(quality.stuck_sensor_runs, quality_sql.STUCK_SENSOR_RUNS, 2, id="runs"),
+        pytest.param(exploration.history_pages, exploration_sql.HISTORY_PAGES, 3, id="pages"),
+    ],
+)
+def test_scans_of_a_history_with_a_crowded_link_over_all_jobs(spark, small_dataset, query, sql, scans):
+    history, rows_read = Dataset(spark, small_dataset).speed_history, spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    with settings(spark, {CROWDED_ROWS_SETTING: "300"}):
+        assert crowd_condition(history, ["link_id"])
+        with mock.patch.object(Dataset, "speed_history", history.mapInArrow(counting, history.schema)):
+            assert_rows(query(spark, small_dataset), run_sql(small_dataset, sql).fetchall())
+    assert rows_read.value <= scans * history.count()
+
+
 @pytest.mark.parametrize("query", [exploration.history_plot_sample, congestion.worst_links_per_borough])
 def test_top_rows_are_limited_before_the_shuffle(spark, small_dataset, query):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(query(spark, small_dataset)))

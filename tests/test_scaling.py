@@ -13,6 +13,7 @@ from roadflow.scaling.components import connected_components
 from roadflow.scaling.crowds import cut_into_slices, split_crowded
 from roadflow.scaling.lookup import Lookup, salted_join
 from roadflow.scaling.ranking import first_in_groups, number_rows, rank_in_groups, rank_overall
+from roadflow.sources.scratch import materialize
 from tests.support import assert_rows, column_of, frame, plan_of, rows_of, settings
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -83,6 +84,10 @@ def test_a_key_with_a_third_of_the_rows_is_found_and_no_other(spark):
     assert split_crowded(ordinary, ["key"])[1] is None
 
 
+def test_a_hot_key_that_compresses_to_nearly_nothing_is_found(spark):
+    assert split_crowded(materialize(spark.range(2_000_000).selectExpr("1 AS key")), ["key"])[1] is not None
+
+
 @pytest.mark.usefixtures("at_scale")
 def test_large_groups_are_crowded_only_where_they_would_fill_a_task(spark):
     rows = spark.range(330_000).selectExpr("id % 11000 AS key")

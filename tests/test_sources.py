@@ -6,15 +6,12 @@ from urllib.parse import urlparse
 
 import pytest
 
-from roadflow.jobs import exchange
 from roadflow.schemas import RECORD_FIELDS
 from roadflow.sources import scratch
-from roadflow.sources.database import in_process_database
 from roadflow.sources.export import read_export
 from roadflow.sources.folders import Location
-from roadflow.sources.table import Layout, NotATableError, Step, Table, read_table_or_parquet
-from roadflow.sources.working_copy import WorkingCopy
-from tests.support import at, column_of, frame, links, readings, rows_of, settings, stopping_before_publishing
+from roadflow.sources.table import Layout, NotATableError, Side, Step, Table, read_side, read_table_or_parquet
+from tests.support import at, column_of, frame, rows_of, stopping_before_publishing
 
 EVENTS = "name string, time timestamp_ntz"
 
@@ -50,22 +47,37 @@ def test_an_upsert_rewrites_only_the_days_it_touches(open_table):
     assert table.read([date(2022, 2, 16)]).inputFiles() == other_day
 
 
-def test_a_retention_job_is_told_what_no_longer_belongs_to_the_table(open_table):
+def test_old_periods_are_set_aside_for_a_retention_job(open_table):
     table = open_table()
     table.append(events(("old", "2022-02-16 23:59"), ("recent", "2022-02-17")))
-    assert table.unused_paths() == []
-
     table.forget_before(at("2022-02-17"))
     assert column_of(table.read(), "name") == ["recent"]
-    assert [Path(path).name for path in table.unused_paths()] == ["day=2022-02-16", "0000000001.json"]
-    assert all(Path(path).exists() for path in table.unused_paths())
+    assert [file.parent.name for file in Path(table.path, "_replaced").rglob("*.parquet")] == ["day=2022-02-16"]
+
+
+def test_a_table_is_plain_parquet_whose_notes_do_not_grow(spark, open_table):
+    table, sizes = open_table(), set()
+    for number in range(3):
+        table.append(events((f"a{number}", "2022-02-16"), (f"b{number}", "2022-02-17")), Step("stream", number))
+        sizes.add(Path(table.path, "_notes.json").stat().st_size)
+    table.replace_periods(events(("c", "2022-02-17")), [date(2022, 2, 17)])
+    assert rows_of(spark.read.parquet(table.path)) == rows_of(table.read())
+    assert (column_of(table.read(), "name"), len(sizes)) == (["a0", "a1", "a2", "c"], 1)
 
 
-def test_a_reader_keeps_its_version_while_the_table_is_replaced(open_table):
-    open_table().append(events(("old", "2022-02-17")))
-    before = open_table().read()
-    open_table().replace(events(("new", "2022-02-17")))
-    assert (column_of(before, "name"), column_of(open_table().read(), "name")) == (["old"], ["new"])
+@pytest.mark.parametrize("renames", range(1, 11))
+def test_a_swap_that_stops_at_any_point_is_finished_by_the_next_writer(spark, open_table, renames):
+    def store(*rows, step):
+        side = Side("copy", events(*rows).coalesce(1), replace=True)
+        open_table().replace_periods(events(*rows), [date(2022, 2, 15), date(2022, 2, 16)], Step("job", step), [side])
+
+    store(("gone", "2022-02-15"), ("old", "2022-02-16"), ("kept", "2022-02-17"), step=0)
+    change = ("new", "2022-02-16"), ("added", "2022-02-17")
+    with stopping_before_publishing(open_table().path, after_renames=renames - 1):
+        store(*change, step=1)
+    store(*change, step=1)
+    assert column_of(open_table().read(), "name") == ["added", "kept", "new"]
+    assert column_of(read_side(spark, open_table().path, "copy", EVENTS), "name") == ["added", "new"]
 
 
 def test_rows_of_a_stopped_write_never_appear(open_table, tmp_path):
@@ -82,25 +94,6 @@ def test_the_slower_of_two_writers_fails_instead_of_losing_rows(open_table):
         second.append(events(("second", "2022-02-17")))
 
 
-def test_a_working_copy_behaves_like_a_full_copy_but_stores_only_what_changes(open_table, tmp_path):
-    original = events(("a", "2022-02-15"), ("b", "2022-02-16"), ("c", "2022-02-16 08:00"), ("d", "2022-02-17"))
-    open_table().append(original)
-
-    def open_copy():
-        return WorkingCopy(original, f"{tmp_path}/copy", Layout.by_day(EVENTS, "time"))
-
-    def change_both(change):
-        change(open_table())
-        change(open_copy())
-        assert rows_of(open_copy().read()) == rows_of(open_table().read())
-
-    change_both(lambda table: table.append(events(("e", "2022-02-17"))))
-    change_both(lambda table: table.upsert(events(("f", "2022-02-16")), ["time"]))
-    assert open_copy().periods() == [at("2022-02-16"), at("2022-02-17")]
-    change_both(lambda table: table.replace_periods(events(), [date(2022, 2, 17)]))
-    change_both(lambda table: table.replace(events(("g", "2022-02-18"))))
-
-
 def test_plain_parquet_is_not_mistaken_for_an_empty_table(spark, tmp_path):
     events(("plain", "2022-02-17")).write.parquet(f"{tmp_path}/plain")
     assert column_of(read_table_or_parquet(spark, f"{tmp_path}/plain", Layout(EVENTS)), "name") == ["plain"]
@@ -149,25 +142,3 @@ def test_an_export_without_a_usable_header_is_refused(spark, tmp_path, content):
     (tmp_path / "export.csv").write_text(content)
     with pytest.raises(ValueError, match="header"):
         read_export(spark, str(tmp_path))
-
-
-def test_the_database_holds_only_the_newest_snapshot_with_its_wall_clock_times(spark):
-    newest = readings((2, 30.0, "2021-03-14 02:30:00.000001"), (2, 30.0, "2021-11-07 01:30"), (9, 5.0, "2022-02-17"))
-    with in_process_database(spark) as database:
-        for network, live in (links("A"), readings((1, 9.0, "2022-02-17"))), (links("A", " Élan "), newest):
-            exchange.publish_links(database, network)
-            exchange.publish_live(database, live)
-        exchange.publish_live(database, newest)
-        with settings(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
-            stored = rows_of(exchange.read_live_with_borough(database))
-    assert stored == [(*row, " Élan ") for row in rows_of(newest)[:2]]
-
-
-def test_replacing_rows_keeps_the_key_and_database_errors_stop_the_job(spark):
-    live = readings((1, 9.0, "2022-02-17"))
-    with in_process_database(spark) as database:
-        exchange.publish_live(database, live)
-        with pytest.raises(Exception, match="duplicate key"):
-            exchange.publish_live(database, live.union(live).coalesce(1))
-        with pytest.raises(Exception, match="(?i)missing"):
-            database.read("SELECT * FROM missing")

@@ -22,6 +22,7 @@ READ_ONLY = [name for name in STATEMENTS if QUERIES[name].__module__ not in (loa
 SCALE_SENSITIVE = (
     "classify_congestion",
     "congestion_replay",
+    "congestion_spread",
     "history_pages",
     "iqr_fences",
     "stuck_sensor_runs",

@@ -1,4 +1,5 @@
 import json
+import os
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
@@ -7,12 +8,12 @@ from unittest import mock
 import pytest
 
 from roadflow.functions.speeds import FLUID, HEAVY, VERY_HEAVY
-from roadflow.jobs.history import HISTORY, LIVE, store_history
+from roadflow.jobs.history import HISTORY, LIVE, append_history, open_history, store_history, unknown_link_readings
 from roadflow.jobs.rollups import HOURLY
 from roadflow.plans import loads_sql, streams, streams_sql
 from roadflow.sources.database import in_process_database
 from roadflow.sources.folders import Location
-from roadflow.sources.landing import PUBLISHED_FIELDS
+from roadflow.sources.landing import COMPLETE_MARKER, PUBLISHED_FIELDS
 from roadflow.streaming import aggregates, congestion, ingest, monitors
 from roadflow.streaming.runner import StreamSetup
 from tests.support import assert_rows, at, column_of, links, readings, record, rows_of, run_sql
@@ -24,7 +25,7 @@ def setup(spark, tmp_path):
     return StreamSetup(spark, f"{tmp_path}/landing", f"{tmp_path}/target", f"{tmp_path}/checkpoint", every=None)
 
 
-def land(setup, *records, poll=None):
+def land(setup, *records, poll=None, is_last=True):
     """Add one file of records to the landing folder, as part of a snapshot if a poll time is given."""
     folder = Path(setup.folder, f"polled_at=2022-02-17 {poll}:00".replace(":", "%3A") if poll else "")
     folder.mkdir(exist_ok=True)
@@ -32,7 +33,10 @@ def land(setup, *records, poll=None):
     text = "\n".join(json.dumps(line, default=lambda time: time.isoformat()) for line in lines)
     hidden = folder / "_landing"
     hidden.write_text(f"{text}\n")
-    hidden.rename(folder / f"{len(list(folder.iterdir()))}.json")
+    file = hidden.rename(folder / f"{len(list(folder.iterdir()))}.json")
+    if poll and is_last:
+        (folder / COMPLETE_MARKER).write_text("\n")
+    return file
 
 
 def reading(link, speed, time, **rest):
@@ -86,6 +90,61 @@ def test_history_gets_each_file_once_and_keeps_its_input(setup):
     assert len(list(Path(setup.folder).iterdir())) == 3
 
 
+def test_a_file_from_a_month_ago_is_loaded_after_a_restart_and_unknown_links_set_aside(spark, setup):
+    land(setup, reading(1, 10, "08:00"))
+    run(ingest.stream_history, setup)
+    restored = land(setup, reading(1, 20, "08:00"), reading(9, 30, "08:00"))
+    os.utime(restored, (0, restored.stat().st_mtime - timedelta(days=30).total_seconds()))
+    run_with_a_stop(ingest.stream_history, setup, lambda: links("North"))
+    assert column_of(setup.target_table(HISTORY).read(), "speed") == [10, 20]
+    assert column_of(unknown_link_readings(spark, setup.target), "speed") == [30]
+
+
+@pytest.mark.parametrize(
+    ("stream", "arguments", "layout", "column", "states"),
+    [
+        (ingest.stream_live_snapshot, [], LIVE, "speed", [[], [20], [20], [5, 50, 50]]),
+        (
+            congestion.stream_congestion,
+            [usual_speeds, lambda: links("North")],
+            congestion.STATUS,
+            "traffic",
+            [[], [HEAVY], [HEAVY], [FLUID, HEAVY]],
+        ),
+        (congestion.stream_congestion_changes, [usual_speeds], congestion.CHANGES, "traffic", [[], [], [], [FLUID]]),
+    ],
+)
+def test_a_snapshot_counts_only_once_a_later_poll_or_its_marker_completes_it(
+    setup, stream, arguments, layout, column, states
+):
+    files = [("08:30", [20], False), ("08:31", [5], False), ("08:31", [50, 50], False), ("08:31", [], True)]
+    for (poll, speeds, is_last), expected in zip(files, states, strict=True):
+        land(setup, *(reading(1, speed, "08:00") for speed in speeds), poll=poll, is_last=is_last)
+        run(stream, setup, *arguments)
+        assert column_of(setup.target_table(layout).read(), column) == expected
+
+
+def test_earlier_weeks_are_read_again_only_when_their_files_change(spark, setup, tmp_path):
+    history = open_history(spark, f"{tmp_path}/history")
+    store_history(usual_speeds(), history)
+
+    def traffic_at(poll):
+        land(setup, reading(1, 25, "08:00"), poll=poll)
+        run(congestion.stream_congestion, setup, history.read, lambda: links("North"))
+        return column_of(congestion.current_status(spark, setup.target), "traffic")
+
+    assert traffic_at("08:30") == [HEAVY]
+    (file,) = Path(history.path).glob("day=2022-02-10/*.parquet")
+    content = file.read_bytes()
+    # The earlier week is deliberately corrupted for a while, so that reading it would fail.
+    file.write_bytes(b"unreadable")
+    append_history(readings(*[(1, 90.0, "2022-02-17 08:10")] * 12).drop("id_measurement"), history)
+    assert traffic_at("08:31") == [VERY_HEAVY]
+    file.write_bytes(content)
+    append_history(readings(*[(1, 1.0, "2022-02-10 08:10")] * 60).drop("id_measurement"), history)
+    assert traffic_at("08:32") == [FLUID]
+
+
 def test_a_stream_with_a_fresh_checkpoint_is_not_mistaken_for_a_repeat(setup, tmp_path):
     land(setup, reading(1, 10, "08:00"))
     run(ingest.stream_history, setup)
