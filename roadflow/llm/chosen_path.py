@@ -5,8 +5,8 @@ place in the MinHash signature by its own hash, and its documents branch by the
 stay together with a probability equal to their similarity. Each node then ends in one of three ways:
 
 - a small node is compared exhaustively;
-- a large node branches again, along several paths so that similar documents survive any depth;
-- a large node that branching hardly shrank is a group of near copies, and all of it goes on to the exact check.
+- a large node whose documents are alike on average would hardly shrink, so all of it goes on to the exact check;
+- any other large node branches again, along several paths so that similar documents survive any depth.
 """
 
 import math
@@ -21,14 +21,15 @@ from pyspark.sql import functions as F
 
 from roadflow.llm.batches import as_bytes, whole_groups
 from roadflow.llm.shingles import SIGNATURE_TOKENS, TOKEN_TYPE
-from roadflow.scaling.lookup import salted_join
+from roadflow.scaling.lookup import Lookup, salted_join
 from roadflow.sources.scratch import materialize
 
 # Node sizes are counted only after this many levels, since each count costs a shuffle.
 _ROOT_LEVELS = 4
 _STEP_LEVELS = 3
-# A node is dense if its documents agree, level for level, at this share of the threshold.
+# A node is dense if its documents agree with their common core at this share of the threshold.
 _DENSE_SHARE = 0.9
+_DENSITY_PROBES = 48
 
 
 class Forest:
@@ -38,7 +39,7 @@ class Forest:
         if not (0.5 <= threshold <= 1 and 0 < recall < 1 and leaf_size >= 2):
             raise ValueError("the threshold must be from 0.5 to 1, the recall between 0 and 1, and a leaf hold a pair")
         self.leaf_size = leaf_size
-        self.dense_ratio = (_DENSE_SHARE * threshold) ** _STEP_LEVELS
+        self.dense_agreement = _DENSE_SHARE * threshold
 
         # The number of tokens on which a pair at the threshold agrees is binomial. A tenth of the allowed misses
         # goes to the comparison of signatures, and the rest to the trees.
@@ -56,41 +57,53 @@ class Forest:
 
         A node of n documents gives fewer than n edges: enough to connect its candidates, and never all their pairs.
         """
-        roots = signed.select("doc_id", "signature", F.lit(0).alias("node"), F.lit(None).cast("bigint").alias("size"))
-        steps = [self._branch(roots, self.n_trees, _ROOT_LEVELS)]
-        while not (large := steps[-1].where("fate = 'branch'")).isEmpty():
-            steps.append(self._branch(large.join(signed, "doc_id"), self.n_paths, _STEP_LEVELS))
-        placed = reduce(DataFrame.union, steps)
-
-        leaves = placed.where("fate = 'compare'").join(signed, "doc_id").select("node", "doc_id", "signature")
+        placed = _branch(signed.withColumn("node", F.lit(0)), self.n_trees, _ROOT_LEVELS)
+        is_small = F.col("size") <= self.leaf_size
+        small, stars = [placed.where(is_small)], []
+        while not placed.where(~is_small).isEmpty():
+            large = placed.where(~is_small)
+            dense = Lookup(materialize(self._dense_nodes(large.join(signed, "doc_id"))), ["node"])
+            stars.append(dense.join(large).select("first_id", "doc_id"))
+            placed = _branch(dense.join(large, "anti").join(signed, "doc_id"), self.n_paths, _STEP_LEVELS)
+            small.append(placed.where(is_small))
+
+        leaves = reduce(DataFrame.union, small).join(signed, "doc_id").select("node", "doc_id", "signature")
         leaves = leaves.repartition("node").sortWithinPartitions("node", "doc_id")
         compared = leaves.mapInArrow(partial(_compare_leaves, self.least_agreement), "source bigint, target bigint")
-        dense = placed.where("fate = 'dense'").select("first_id", "doc_id")
-        return compared.union(dense).where("source <> target").distinct()
+        return reduce(DataFrame.union, stars, compared).where("source <> target").distinct()
 
     def _survival(self, agreement: np.ndarray) -> np.ndarray:
         """The chance that one tree keeps a pair together, were it as deep as a trillion documents can make it."""
         below = np.ones_like(agreement)
-        for _ in range(math.ceil(math.log(1e-12, self.dense_ratio))):
+        for _ in range(math.ceil(math.log(1e-12, self.dense_agreement) / _STEP_LEVELS)):
             below = 1 - (1 - agreement**_STEP_LEVELS * below) ** self.n_paths
         return agreement**_ROOT_LEVELS * below
 
-    def _branch(self, members: DataFrame, n_paths: int, levels: int) -> DataFrame:
-        """Send the members of nodes down some paths, and give those that keep company their new node and its fate."""
-        paths = members.withColumn("path", F.expr(f"explode(sequence(1, {n_paths}))"))
-        paths = paths.withColumn("node", F.xxhash64("node", "path"))
-        width = TOKEN_TYPE.itemsize
-        chosen_token = f"substring(signature, int(pmod(node, {SIGNATURE_TOKENS})) * {width} + 1, {width})"
-        for _ in range(levels):
-            paths = paths.withColumn("node", F.expr(f"xxhash64(node, {chosen_token})"))
-
-        nodes = paths.groupBy("node").agg(
-            F.count("*").alias("size"), F.max("size").alias("parent_size"), F.min("doc_id").alias("first_id")
-        )
-        fate = f"""CASE WHEN size <= {self.leaf_size} THEN 'compare'
-                        WHEN size >= {self.dense_ratio}D * parent_size THEN 'dense' ELSE 'branch' END AS fate"""
-        shared = nodes.where("size > 1").selectExpr("node", "size", "first_id", fate)
-        return materialize(salted_join(paths.select("node", "doc_id"), shared, ["node"]))
+    def _dense_nodes(self, members: DataFrame) -> DataFrame:
+        """The nodes whose documents are alike, each with its lowest id.
+
+        Read as signs, the bits of different tokens cancel out. So the square of their mean estimates the share of
+        a node's pairs that agree, without forming any pair.
+        """
+        signs = [f"pmod(hash({_token(place)}), 2) * 2 - 1" for place in range(_DENSITY_PROBES)]
+        similarity = f"({' + '.join(f'pow(avg({sign}), 2)' for sign in signs)}) / {_DENSITY_PROBES}"
+        nodes = members.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.expr(similarity).alias("similarity"))
+        return nodes.where(F.col("similarity") >= self.dense_agreement**2)
+
+
+def _branch(members: DataFrame, n_paths: int, levels: int) -> DataFrame:
+    """Send the members of nodes down some paths. Those that keep company get their new `node` and its `size`."""
+    paths = members.withColumn("path", F.expr(f"explode(sequence(1, {n_paths}))"))
+    paths = paths.withColumn("node", F.xxhash64("node", "path"))
+    chosen_token = _token(f"int(pmod(node, {SIGNATURE_TOKENS}))")
+    for _ in range(levels):
+        paths = paths.withColumn("node", F.expr(f"xxhash64(node, {chosen_token})"))
+    shared = paths.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
+    return materialize(salted_join(paths.select("node", "doc_id"), shared, ["node"]))
+
+
+def _token(place: int | str) -> str:
+    return f"substring(signature, {place} * {TOKEN_TYPE.itemsize} + 1, {TOKEN_TYPE.itemsize})"
 
 
 def _compare_leaves(least_agreement: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
