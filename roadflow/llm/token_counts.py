@@ -9,7 +9,7 @@ import os
 import re
 from collections.abc import Callable, Sequence
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from itertools import pairwise, repeat
 from pathlib import Path
 
 import numpy as np
@@ -24,9 +24,9 @@ from roadflow.llm.words import WHITE_SPACE, split_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-# A worker remembers this many counts of words and of pieces, in twelve bytes each.
-_REMEMBERED_WORDS = 2**22
-_REMEMBERED_PIECES = 2**22
+# A worker remembers this many counts of words and pieces, in twelve bytes each.
+_REMEMBERED = 2**22
+_WORDS, _PIECES = 0, 1
 
 Ranks = dict[tuple[str, str], int]
 
@@ -92,15 +92,15 @@ class TokenCounter:
         self._normalize = splitter.normalizer.normalize_str if splitter.normalizer is not None else str
         self._split = splitter.pre_tokenizer.pre_tokenize_str
         self._drops_white_space = self._pieces(f"a{WHITE_SPACE.decode()}b") == [b"a", b"b"]
-        self._word_counts = _Memory(self._count_whole, _REMEMBERED_WORDS)
-        self._piece_counts = _Memory(self._count_pieces, _REMEMBERED_PIECES)
+        self._memory = _Memory(_REMEMBERED)
 
     def count_texts(self, texts: list[bytes]) -> list[int]:
         """The token count of each text. Where white space only separates, each distinct word is counted once."""
         if not self._drops_white_space:
             return self._count_whole(texts).tolist()
         words = split_words(texts, WHITE_SPACE, fold_case=False)
-        return _sums_between(self._word_counts(words.distinct())[words.ids], words.bounds).tolist()
+        counts = self._memory.counts(words.distinct(), _WORDS, self._count_whole)
+        return _sums_between(counts[words.ids], words.bounds).tolist()
 
     def _count_whole(self, texts: list[bytes]) -> np.ndarray:
         pieces, bounds, n_specials = [], [0], []
@@ -110,7 +110,8 @@ class TokenCounter:
                 pieces += self._pieces(stretch)
             bounds.append(len(pieces))
             n_specials.append(len(stretches) - 1)
-        return _sums_between(self._piece_counts(pieces), bounds) + np.array(n_specials, np.int64)
+        counts = self._memory.counts(pieces, _PIECES, self._count_pieces)
+        return _sums_between(counts, bounds) + np.array(n_specials, np.int64)
 
     def _pieces(self, text: str) -> list[bytes]:
         return [piece.encode() for piece, _ in self._split(self._normalize(text))]
@@ -123,19 +124,19 @@ class TokenCounter:
 
 
 class _Memory:
-    """Remembers a function's counts in a table of fixed size. A new entry replaces the one in its slot."""
+    """Remembers counts in a table of fixed size. A new entry replaces the one in its slot."""
 
-    def __init__(self, count: Callable[[list[bytes]], Sequence[int]], size: int):
-        self._count = count
+    def __init__(self, size: int):
         self._entries = np.zeros(size, [("tag", np.uint64), ("count", np.int32)])
 
-    def __call__(self, keys: list[bytes]) -> np.ndarray:
-        slots, tags = np.frombuffer(b"".join(map(xxh3_128_digest, keys)), np.uint64).reshape(-1, 2).T
+    def counts(self, keys: list[bytes], kind: int, count: Callable[[list[bytes]], Sequence[int]]) -> np.ndarray:
+        """The counts of keys of one kind. `count` is asked only for those that are not remembered."""
+        slots, tags = np.frombuffer(b"".join(map(xxh3_128_digest, keys, repeat(kind))), np.uint64).reshape(-1, 2).T
         slots = slots % len(self._entries)
         entries = self._entries[slots]
         missing = np.flatnonzero(entries["tag"] != tags)
         entries["tag"] = tags
-        entries["count"][missing] = self._count([keys[place] for place in missing.tolist()])
+        entries["count"][missing] = count([keys[place] for place in missing.tolist()])
         self._entries[slots[missing]] = entries[missing]
         return entries["count"]
 
