@@ -20,9 +20,7 @@ def day_stamps(rows: DataFrame, days: Iterable[date]) -> dict[date, str | None]:
 
     Spark never reuses a file name inside a day's folder. Elsewhere a file may be rewritten, so its time counts too.
     """
-    spark = rows.sparkSession
-    # All names cross from the JVM as one text.
-    files = spark.sparkContext._jvm.org.apache.commons.lang3.StringUtils.joinWith("\n", rows._jdf.inputFiles()).split()
+    spark, files = rows.sparkSession, rows.inputFiles()
     undated = [f"{file} {Location(spark, unquote(file)).modified_at()}" for file in files if "/day=" not in file]
 
     def stamp(day: date) -> str:
