@@ -7,9 +7,10 @@ number of symbols minus the number of merges, and no token id is ever looked up.
 import json
 import os
 import re
+import string
 from collections.abc import Callable, Sequence
 from heapq import heapify, heappop, heappush
-from itertools import pairwise, repeat
+from itertools import chain, pairwise, repeat
 from pathlib import Path
 
 import numpy as np
@@ -48,19 +49,20 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | None = None) -> DataFram
 def count_merges(symbols: list[str], ranks: Ranks) -> int:
     """Merge the adjacent pair of the lowest rank, leftmost first, until none is left. The list is used up.
 
-    Symbols form a doubly linked list. A heap entry that an earlier merge has overtaken is skipped when it comes up.
+    Symbols form a doubly linked list. A heap entry holds a pair's rank and place in one number, and is skipped if an
+    earlier merge has overtaken it.
     """
-    end = len(symbols)
-    heap = [(rank, left) for left, rank in enumerate(map(ranks.get, pairwise(symbols))) if rank is not None]
+    size = len(symbols)
+    heap = [rank * size + left for left, rank in enumerate(map(ranks.get, pairwise(symbols))) if rank is not None]
     heapify(heap)
     # One empty symbol stands both after the last and, at index -1, before the first.
     symbols.append("")
-    following, preceding = list(range(1, end + 2)), list(range(-1, end))
+    following, preceding = list(range(1, size + 2)), list(range(-1, size))
     merges = 0
     while heap:
-        rank, left = heappop(heap)
+        rank, left = divmod(heappop(heap), size)
         right = following[left]
-        if ranks.get((symbols[left], symbols[right])) != rank:
+        if not symbols[left] or ranks.get((symbols[left], symbols[right])) != rank:
             continue
         merges += 1
         merged = symbols[left] = symbols[left] + symbols[right]
@@ -68,9 +70,9 @@ def count_merges(symbols: list[str], ranks: Ranks) -> int:
         before, after = preceding[left], following[right]
         following[left], preceding[after] = after, left
         if (rank := ranks.get((symbols[before], merged))) is not None:
-            heappush(heap, (rank, before))
+            heappush(heap, rank * size + before)
         if (rank := ranks.get((merged, symbols[after]))) is not None:
-            heappush(heap, (rank, left))
+            heappush(heap, rank * size + left)
     return merges
 
 
@@ -92,6 +94,9 @@ class TokenCounter:
         self._normalize = splitter.normalizer.normalize_str if splitter.normalizer is not None else str
         self._split = splitter.pre_tokenizer.pre_tokenize_str
         self._drops_white_space = self._pieces(f"a{WHITE_SPACE.decode()}b") == [b"a", b"b"]
+        small_letters = string.ascii_lowercase * 100
+        is_one_piece = self._pieces(small_letters) == [small_letters.encode()]
+        self._keeps_plain_words = is_one_piece and not any(map(str.isalpha, specials))
         self._memory = _Memory(_REMEMBERED)
 
     def count_texts(self, texts: list[bytes]) -> list[int]:
@@ -105,11 +110,14 @@ class TokenCounter:
     def _count_whole(self, texts: list[bytes]) -> np.ndarray:
         pieces, bounds, n_specials = [], [0], []
         for text in texts:
-            stretches = self._special.split(text.decode(errors="replace"))
-            for stretch in stretches:
-                pieces += self._pieces(stretch)
+            if self._keeps_plain_words and text.isalpha() and text.islower():
+                pieces.append(text)
+                n_specials.append(0)
+            else:
+                stretches = self._special.split(text.decode(errors="replace"))
+                pieces += chain.from_iterable(map(self._pieces, stretches))
+                n_specials.append(len(stretches) - 1)
             bounds.append(len(pieces))
-            n_specials.append(len(stretches) - 1)
         counts = self._memory.counts(pieces, _PIECES, self._count_pieces)
         return _sums_between(counts, bounds) + np.array(n_specials, np.int64)
 
