@@ -1,8 +1,8 @@
 """Recognizing licences by the digests of their canonical texts, with Spark expressions only.
 
 The canonical form follows the SPDX matching guidelines: case, white space, punctuation, list markers, copyright
-lines and equivalent spellings do not count. Any other difference does, so an altered licence is never taken for the
-original.
+lines, equivalent spellings and the holder's name, where a licence leaves room for it, do not count. Any other
+difference does, so a licence with altered terms is not taken for the original.
 """
 
 import json
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.llm.columns import let, or_empty
-from roadflow.llm.license_texts import known_texts
+from roadflow.llm.license_texts import FULL_TEXT_DIGESTS, known_texts
 from roadflow.scaling.lookup import Lookup
 
 # Spellings that mean the same in a licence, and the form each is reduced to.
@@ -39,26 +39,31 @@ _COPYRIGHT = r"(?:copyright[ \t:]*+(?:\(c\)|[©\d<\[{])|©|\(c\)[ \t]*+\d{4})[^\
 _LIST_MARKER = r"\(?(?:\d{1,2}|[a-h]|i{1,3}|iv)[.)](?=[ \t])"
 _LINE_NOISE = rf"(?md)^{_INDENT}(?:{_COPYRIGHT}(?:\n{_INDENT}all rights reserved)?|{_LIST_MARKER})"
 
+# The words between which the BSD, MIT and ISC licences name their holder.
+_HOLDER_SLOTS = [
+    ("neither the name of", "nor the names of its contributors"),
+    ("software is provided by", "as is"),
+    ("event shall", "be liable"),
+]
+_LONGEST_HOLDER = 100
+
 
 def find_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Per `doc_id`: `license_id`, the licence that the entire `text` is, and `license_ids`, all that it states.
 
     A text states a licence if it, or one of its paragraphs or lines, is entirely a known wording. The `catalogue`
-    has `license_id` and `text`, and defaults to `built_in_catalogue`. If it has one wording under several
+    is as for `license_digests`, and defaults to `built_in_catalogue`. If it has one wording under several
     identifiers, all are listed and the first in sort order is the `license_id`.
 
     A null, empty or unknown text gives null and an empty list. Rows that share an id, or have none, are merged into
     one, and other columns are ignored. Texts are not shuffled unless the catalogue is too large to broadcast, and
     then only their digests are.
     """
-    catalogue = built_in_catalogue(docs.sparkSession) if catalogue is None else catalogue
-    known = catalogue.select("license_id", F.posexplode(_passages(F.col("text"))).alias("place", "passage"))
-    digests = known.where("place = 0 AND passage <> ''").select("license_id", F.sha2("passage", 256).alias("digest"))
-
+    digests = license_digests(built_in_catalogue(docs.sparkSession) if catalogue is None else catalogue)
     passages = docs.select("doc_id", F.posexplode(_passages(F.col("text"))).alias("place", "passage"))
     probes = passages.select("doc_id", F.expr("place = 0 AS is_entire"), F.sha2("passage", 256).alias("digest"))
     return (
-        Lookup(digests.distinct(), ["digest"])
+        Lookup(digests, ["digest"])
         .join(probes, "left")
         .where("is_entire OR license_id IS NOT NULL")
         .groupBy("doc_id")
@@ -69,17 +74,30 @@ def find_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     )
 
 
+def license_digests(catalogue: DataFrame) -> DataFrame:
+    """The distinct `license_id` and `digest` of a catalogue of `license_id` and `text`.
+
+    An entry may state a `digest` in place of its text. One with neither a digest nor a letter or digit is ignored.
+    """
+    computed = F.sha2(F.nullif(_passages(F.col("text"))[0], F.lit("")), 256)
+    digest = F.coalesce("digest", computed) if "digest" in catalogue.columns else computed
+    return catalogue.select("license_id", F.explode(F.array_compact(F.array(digest))).alias("digest")).distinct()
+
+
 def built_in_catalogue(spark: SparkSession) -> DataFrame:
-    """The short licences and the usual notices of `license_texts`, as `license_id` and `text`."""
-    entries = json.dumps([{"license_id": license_id, "text": text} for license_id, text in known_texts()])
-    return spark.range(0, 1, numPartitions=1).select(
-        F.inline(F.from_json(F.lit(entries), "array<struct<license_id: string, text: string>>"))
-    )
+    """The entries of `license_texts`: a `license_id`, with a short `text` or the `digest` of a long one."""
+    entries = [{"license_id": license_id, "text": text} for license_id, text in known_texts()]
+    entries += [{"license_id": license_id, "digest": digest} for license_id, digest in FULL_TEXT_DIGESTS]
+    schema = "array<struct<license_id: string, text: string, digest: string>>"
+    return spark.range(0, 1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(entries)), schema)))
 
 
 def _passages(text: Column) -> Column:
     """The canonical form of the entire text, and then those of its paragraphs and lines that differ from it."""
     lowered = F.regexp_replace(F.lower(or_empty(text)), _LINE_NOISE, "")
+    for slot in _HOLDER_SLOTS:
+        before, after = (words.replace(" ", r"\W++") for words in slot)
+        lowered = F.regexp_replace(lowered, rf"(?s){before}\W.{{1,{_LONGEST_HOLDER}}}?\b{after}\b", " ".join(slot))
     for variant, spelling in _SPELLINGS.items():
         if " " not in variant:
             lowered = F.replace(lowered, F.lit(variant), F.lit(spelling))

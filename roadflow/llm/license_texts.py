@@ -1,4 +1,4 @@
-"""The built-in catalogue: the standard wording of short public licences and notices, under their SPDX identifiers."""
+"""The built-in catalogue of public licences and their usual notices, under their SPDX identifiers."""
 
 from collections.abc import Iterator
 
@@ -92,6 +92,36 @@ _WORDINGS = {
     "MPL-2.0": MPL_NOTICE,
 }
 
+# What `license_scan.license_digests` gives for the published texts of long licences. One with an appendix is listed
+# whole, without the appendix, and without the line "END OF TERMS AND CONDITIONS" too.
+FULL_TEXT_DIGESTS = [
+    ("Apache-2.0", "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2"),
+    ("Apache-2.0", "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa"),
+    ("Apache-2.0", "4a5c997f699d48a9d5d896407c9483ff173d598244ff0c434b9d500b0a6e23c1"),
+    ("Artistic-1.0-Perl", "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c"),
+    ("CC0-1.0", "f4f76c8c2fd605d5a8b4fa44eb8d0716159bc5d353ab92d6481e930f99f7f38d"),
+    ("GFDL-1.2-only", "7f680bb30ce988da72d9c640b90bd38caa0beddc54d0cf6a194b13ba1514ff1b"),
+    ("GFDL-1.3-only", "400b9f45d5fcf25d60d6e3941e0d1075bdee475eca6d07237e613e4b00438c87"),
+    ("GPL-1.0-only", "415e1cbe182c8e01d8eef529a7989e725e12684f9996e71989919c2c294624d8"),
+    ("GPL-1.0-only", "a55397f8727ae7acc389584246534d95bed1ac7c8d39baeafa4eccdb4c20637b"),
+    ("GPL-1.0-only", "04f488441b2c0a35f6545e2574f88e423ab9275e759fbfebe002fa4f0a55cf49"),
+    ("GPL-2.0-only", "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae"),
+    ("GPL-2.0-only", "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017"),
+    ("GPL-2.0-only", "fb96b86006f6d79efd8f38a911265e2de1ea25b1493cb02fdd9439f51f3c58ce"),
+    ("GPL-3.0-only", "b689a527ff3330ae8fefb6c4db95a9e7c8268acb7d9938fae86558fb2dfd560e"),
+    ("GPL-3.0-only", "7fcd902aa0da0d6989674f01ac9882fb3e8c4fe407ed1a8282b525465b261903"),
+    ("GPL-3.0-only", "f180150656555c7298c0b4d6353e372231e2ef93255a9ee8c45bc0b42e64d93a"),
+    ("LGPL-2.0-only", "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4"),
+    ("LGPL-2.0-only", "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674"),
+    ("LGPL-2.0-only", "feb3c60773e0226adb30cc608bf465e4ac145a5a100bccf45efde6aedd90ea48"),
+    ("LGPL-2.1-only", "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce"),
+    ("LGPL-2.1-only", "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9"),
+    ("LGPL-2.1-only", "0ec5ba3eab68c067edf446da812751954f31ff047b880d2916dc422818f47123"),
+    ("LGPL-3.0-only", "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98"),
+    ("MPL-1.1", "53c8158fd9e5836e06dd3720254f8992253d1b60fdcc6326be976d618adef4f3"),
+    ("MPL-2.0", "8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d"),
+]
+
 # The names under which licences appear in titles and in one-line notices.
 _NAMES = {
     "0BSD": ["BSD Zero Clause License"],
@@ -122,7 +152,7 @@ def known_texts() -> Iterator[tuple[str, str]]:
         names[f"CC-{code}-4.0"] = [f"Creative Commons {terms} 4.0 International License"]
 
     yield "LicenseRef-All-Rights-Reserved", "All rights reserved."
-    for license_id in sorted(names.keys() | _WORDINGS.keys()):
+    for license_id in sorted(names.keys() | _WORDINGS.keys() | dict(FULL_TEXT_DIGESTS).keys()):
         yield license_id, f"SPDX-License-Identifier: {license_id}"
         # Spaces do not count, so "a GPLv3" would be taken for "AGPLv3".
         articles = ["", "the", "a"] if license_id.startswith("CC") else ["", "the"]

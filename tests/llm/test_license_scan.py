@@ -1,12 +1,17 @@
 import textwrap
+from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from roadflow.llm import queries
 from roadflow.llm.license_scan import built_in_catalogue, find_licenses
-from roadflow.llm.license_texts import APACHE_NOTICE, BSD_2_CLAUSE, BSD_3_CLAUSE, MIT, MPL_NOTICE
+from roadflow.llm.license_texts import APACHE_NOTICE, BSD_2_CLAUSE, BSD_3_CLAUSE, FULL_TEXT_DIGESTS, MIT, MPL_NOTICE
 from tests.llm.samples import DOCUMENT, ODD_TEXTS, by_id, documents, invented_prose, runs_python, table, with_extras
 
+# Where Debian and its relatives keep the published texts of long licences.
+PUBLISHED_TEXTS = Path("/usr/share/common-licenses")
+
 
 def as_comment(text: str) -> str:
     return textwrap.indent(textwrap.fill(text, 50), " * ").replace("\n", "\r\n")
@@ -37,6 +42,33 @@ def test_only_the_differences_that_do_not_count_are_forgiven(spark, either_scale
     assert [row[1:] for row in by_id(found)] == [case[1:] for case in cases]
 
 
+def test_the_holder_may_be_named_where_the_licence_leaves_room(spark):
+    # The holders are made up for the test.
+    named = BSD_3_CLAUSE.replace("the copyright holder", "Exämple, Inc.").replace("THE COPYRIGHT HOLDERS", "EXÄMPLE")
+    cases = [
+        (named, "BSD-3-Clause"),
+        (textwrap.indent(named.replace("name of ", "name\nof "), " * "), "BSD-3-Clause"),
+        (MIT.replace("THE AUTHORS", "A. N. OTHER"), "MIT"),
+        (named.replace("Exämple, Inc.", "Exämple" + ", who must be paid" * 10), None),
+        (named.replace("without specific", "with no"), None),
+    ]
+    found = by_id(find_licenses(documents([text for text, _ in cases])))
+    assert [row.license_id for row in found] == [license_id for _, license_id in cases]
+
+
+@pytest.mark.skipif(not PUBLISHED_TEXTS.is_dir(), reason="this system does not ship the published licence texts")
+def test_long_licences_are_known_with_and_without_their_appendix_but_not_with_altered_terms(spark):
+    cases = []
+    for license_id in dict(FULL_TEXT_DIGESTS):
+        file = license_id.removesuffix("-1.0-Perl").removesuffix(".0-only").removesuffix("-only")
+        text = (PUBLISHED_TEXTS / file).read_text()
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        forms = [text, terms + end, terms, textwrap.indent(text.upper(), "# ").replace("\n", "\r\n")]
+        cases += [*((form, license_id) for form in forms), (text.replace(" not ", " ", 1), None)]
+    found = by_id(find_licenses(documents([text for text, _ in cases])))
+    assert [row.license_id for row in found] == [license_id for _, license_id in cases]
+
+
 def test_no_two_licences_of_the_catalogue_share_a_digest(spark):
     found = find_licenses(built_in_catalogue(spark).withColumnRenamed("license_id", "doc_id")).collect()
     assert len(found) > 15
