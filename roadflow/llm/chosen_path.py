@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.llm.batches import as_bytes, whole_groups
-from roadflow.llm.shingles import SIGNATURE_TOKENS, TOKEN_TYPE
+from roadflow.llm.shingles import SIGNATURE_TOKENS, TOKEN_TYPE, token_sql
 from roadflow.scaling.lookup import Lookup, salted_join
 from roadflow.sources.scratch import materialize
 
@@ -85,7 +85,7 @@ class Forest:
         Read as signs, the bits of different tokens cancel out. So the square of their mean estimates the share of
         a node's pairs that agree, without forming any pair.
         """
-        signs = [f"pmod(hash({_token(place)}), 2) * 2 - 1" for place in range(_DENSITY_PROBES)]
+        signs = [f"pmod(hash({token_sql(place)}), 2) * 2 - 1" for place in range(_DENSITY_PROBES)]
         similarity = f"({' + '.join(f'pow(avg({sign}), 2)' for sign in signs)}) / {_DENSITY_PROBES}"
         nodes = members.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.expr(similarity).alias("similarity"))
         return nodes.where(F.col("similarity") >= self.dense_agreement**2)
@@ -95,17 +95,13 @@ def _branch(members: DataFrame, n_paths: int, levels: int) -> DataFrame:
     """Send the members of nodes down some paths. Those that keep company get their new `node` and its `size`."""
     paths = members.withColumn("path", F.expr(f"explode(sequence(1, {n_paths}))"))
     paths = paths.withColumn("node", F.xxhash64("node", "path"))
-    chosen_token = _token(f"int(pmod(node, {SIGNATURE_TOKENS}))")
+    chosen_token = token_sql(f"int(pmod(node, {SIGNATURE_TOKENS}))")
     for _ in range(levels):
         paths = paths.withColumn("node", F.expr(f"xxhash64(node, {chosen_token})"))
     shared = paths.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
     return materialize(salted_join(paths.select("node", "doc_id"), shared, ["node"]))
 
 
-def _token(place: int | str) -> str:
-    return f"substring(signature, {place} * {TOKEN_TYPE.itemsize} + 1, {TOKEN_TYPE.itemsize})"
-
-
 def _compare_leaves(least_agreement: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, bounds in whole_groups(batches, ["node"]):
         ids, sizes = rows["doc_id"].to_numpy(), np.diff(bounds)

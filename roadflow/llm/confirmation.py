@@ -3,7 +3,7 @@
 Candidates that edges connect form a neighbourhood, whose texts meet in one task. So a text is shuffled once, however
 many partners it has, and only a label per document comes back.
 
-A neighbourhood too large for a task is cut into blocks, each with a copy of its best-connected document, the anchor.
+A neighbourhood too large for a task is cut into blocks, each with a copy of its most typical document, the anchor.
 Documents that are linked to the anchor inside their block are settled: they are in one group and need no comparison
 with each other. Only the others are then compared with all blocks, so a huge group of near copies costs its size
 times the number of its outliers.
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.llm.batches import SHARD_BYTES, as_bytes, cut_by_weight, whole_groups
-from roadflow.llm.shingles import overlaps, shingle_sets
+from roadflow.llm.shingles import SIGNATURE_TOKENS, overlaps, shingle_sets, token_sql
 from roadflow.scaling.components import connected_components
 from roadflow.scaling.lookup import Lookup
 from roadflow.sources.scratch import materialize
@@ -40,25 +40,19 @@ class ExactCheck:
         self.threshold = Fraction(threshold).limit_denominator(10**6)
         self.block_bytes = block_bytes
 
-    def components(self, docs: DataFrame, sizes: DataFrame, edges: DataFrame) -> DataFrame:
+    def components(self, docs: DataFrame, sketches: DataFrame, edges: DataFrame) -> DataFrame:
         """`doc_id` and `component_id` of each candidate that confirmed links connect with a smaller id.
 
-        `docs` gives each id's `text`, and `sizes` its `n_bytes`.
+        `docs` gives each id's `text`, and `sketches` its `n_bytes` and `signature`.
         """
         ends = connected_components(edges).selectExpr(
             "component AS neighbourhood", "explode(array(source, target)) AS doc_id"
         )
-        degrees = ends.groupBy("doc_id").agg(
-            F.min("neighbourhood").alias("neighbourhood"), F.count("*").alias("degree")
-        )
-        weights = sizes.selectExpr("doc_id", f"greatest(n_bytes, {_LEAST_WEIGHT}) / {self.block_bytes} AS weight")
-        members = materialize(degrees.join(weights, "doc_id"))
-        extents = members.groupBy("neighbourhood").agg(
-            F.expr("least(ceil(sum(weight)), count(*)) AS n_blocks"),
-            F.expr("max_by(doc_id, (degree, doc_id)) AS anchor"),
-        )
+        weights = sketches.selectExpr("doc_id", f"greatest(n_bytes, {_LEAST_WEIGHT}) / {self.block_bytes} AS weight")
+        members = materialize(ends.distinct().join(weights, "doc_id"))
+        extents = members.groupBy("neighbourhood").agg(F.expr("least(ceil(sum(weight)), count(*)) AS n_blocks"))
         large = materialize(extents.where("n_blocks > 1"))
-        in_large = Lookup(large, ["neighbourhood"])
+        in_large = Lookup(_with_anchors(large, members, sketches), ["neighbourhood"])
 
         labels = self._compare(docs, _own_blocks(in_large.join(members, "left")))
         links = labels.where("doc_id <> label")
@@ -107,6 +101,7 @@ def _label_tiles(width: int, threshold: Fraction, batches: Iterator[pa.RecordBat
             }
         )
 
+
 def _links(sets: list[np.ndarray], threshold: Fraction) -> np.ndarray:
     shared = overlaps(sets)
     united = np.add.outer(shared.diagonal(), shared.diagonal())
@@ -127,6 +122,26 @@ def _first_reachable(links: np.ndarray) -> np.ndarray:
     return roots
 
 
+def _with_anchors(neighbourhoods: DataFrame, members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Add the `anchor`: the member whose signature holds the neighbourhood's commonest token in the most places.
+
+    Edited copies are closer to their original than to each other. This finds the original, which settles them all.
+    """
+    if neighbourhoods.isEmpty():
+        return neighbourhoods.withColumn("anchor", F.lit(None).cast("bigint"))
+    inside = Lookup(neighbourhoods, ["neighbourhood"]).join(members, "semi").join(sketches, "doc_id")
+    signed = materialize(inside.select("neighbourhood", "doc_id", "signature"))
+    tokens = signed.selectExpr("*", f"explode(sequence(0, {SIGNATURE_TOKENS - 1})) AS place").selectExpr(
+        "neighbourhood", "doc_id", "place", f"{token_sql('place')} AS token"
+    )
+    key = ["neighbourhood", "place", "token"]
+    votes = tokens.groupBy(*key).count()
+    commonest = votes.groupBy("neighbourhood", "place").agg(F.expr("max_by(token, (count, token)) AS token"))
+    agreement = Lookup(materialize(commonest), key).join(tokens, "semi").groupBy("neighbourhood", "doc_id").count()
+    anchors = agreement.groupBy("neighbourhood").agg(F.expr("max_by(doc_id, (count, doc_id)) AS anchor"))
+    return materialize(neighbourhoods.join(anchors, "neighbourhood"))
+
+
 def _own_blocks(members: DataFrame) -> DataFrame:
     """Pair each block with the anchor, which forms a block of its own numbered -1."""
     return members.selectExpr(

@@ -53,6 +53,11 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return tokens
 
 
+def token_sql(place: int | str) -> str:
+    """SQL for the token at a place of the binary column `signature`, counted from 0."""
+    return f"substring(signature, {place} * {TOKEN_TYPE.itemsize} + 1, {TOKEN_TYPE.itemsize})"
+
+
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """The size of the intersection of every two sets, as a matrix."""
     sizes = [len(shingles) for shingles in sets]
