@@ -10,6 +10,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from roadflow.scaling.placement import estimated_bytes
 from roadflow.sources.folders import Location
@@ -28,6 +29,8 @@ _MAX_LISTED_GROUPS = 10_000
 _MIN_BYTES_PER_ROW = 4
 # With more files than this, sampling is faster than reading their footers one by one.
 _MAX_FOOTERS = 32
+# Stands for a null integer key. A key that really has this value is merely counted together with the nulls.
+_NULL_KEY = 2**63 - 1
 
 
 def crowded_rows(spark: SparkSession) -> int:
@@ -50,7 +53,7 @@ def crowd_conditions(rows: DataFrame, *groupings: Sequence[str]) -> list[str | N
     if _has_fewer_rows(rows, limit):
         return [None] * len(groupings)
 
-    groups = [_group_hash(keys) for keys in groupings]
+    groups = [_group_name(rows, keys) for keys in groupings]
     return list(map(_is_among, groups, _find_crowds(rows, groups, limit)))
 
 
@@ -83,21 +86,32 @@ def _shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _group_hash(keys: Sequence[str]) -> str:
+def _group_name(rows: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for an integer that names a group. A lone integer key names itself, so a filter reaches the files."""
+    if len(keys) == 1 and isinstance(rows.schema[keys[0]].dataType, IntegralType):
+        return keys[0]
     return f"xxhash64({', '.join(keys)})"
 
 
+def _never_null(group: str) -> str:
+    return f"coalesce({group}, {_NULL_KEY}L)"
+
+
 def _is_among(group: str, crowds: list[int]) -> str | None:
     if len(crowds) > _MAX_LISTED_GROUPS:
         return EVERY_GROUP
-    return f"{group} IN ({', '.join(f'{crowd}L' for crowd in crowds)})" if crowds else None
+    if not crowds:
+        return None
+    nulls = "IS NULL OR" if _NULL_KEY in crowds else "IS NOT NULL AND"
+    return f"({group} {nulls} {group} IN ({', '.join(f'{crowd}L' for crowd in crowds)}))"
 
 
 def _condition_from_sizes(sizes: DataFrame, keys: Sequence[str]) -> str | None:
     half_share = sizes.select(F.sum("n") / _shuffle_tasks(sizes) / 2).scalar()
     crowds = sizes.where((F.col("n") >= crowded_rows(sizes.sparkSession)) & (F.col("n") >= half_share))
-    group = _group_hash(keys)
-    return _is_among(group, [crowd for (crowd,) in crowds.selectExpr(group).take(_MAX_LISTED_GROUPS + 1)])
+    group = _group_name(sizes, keys)
+    listed = crowds.selectExpr(_never_null(group)).take(_MAX_LISTED_GROUPS + 1)
+    return _is_among(group, [crowd for (crowd,) in listed])
 
 
 def _has_fewer_rows(rows: DataFrame, limit: int) -> bool:
@@ -112,9 +126,9 @@ def _has_fewer_rows(rows: DataFrame, limit: int) -> bool:
 
 def _find_crowds(rows: DataFrame, groups: list[str], limit: int) -> list[list[int]]:
     fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
-    hashes = rows.selectExpr(f"array({', '.join(groups)}) AS groups").sample(fraction, seed=0)
+    names = rows.selectExpr(f"array({', '.join(map(_never_null, groups))}) AS groups").sample(fraction, seed=0)
     # The roll-up adds the size of the whole sample, under a null group.
-    sizes = hashes.selectExpr("posexplode(groups) AS (place, group)").rollup("place", "group").count()
+    sizes = names.selectExpr("posexplode(groups) AS (place, group)").rollup("place", "group").count()
     large = sizes.where(F.col("count") >= limit * fraction).orderBy(F.desc("count"))
     found = large.take(len(groups) * (_MAX_LISTED_GROUPS + 2) + 1)
     even_share = sum(size for place, _, size in found if place is None) / len(groups) / _shuffle_tasks(rows)

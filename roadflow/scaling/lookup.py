@@ -37,7 +37,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
         return rows.join(table, list(keys), how)
 
     salts = _SALTS_FOR_EVERY_KEY if is_crowded == EVERY_GROUP else f"if({is_crowded}, {_SALTS_PER_CROWD}, 1)"
-    # Crowds are recognized by a hash, which depends on the type of the key.
+    # Crowds may be recognized by a hash, which depends on the type of the key.
     table = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
     salt = unused_name(rows, "salt")
     copied = table.withColumn(salt, F.expr(f"explode(sequence(0, {salts} - 1))"))

@@ -84,6 +84,21 @@ def test_a_key_with_a_third_of_the_rows_is_found_and_no_other(spark):
     assert split_crowded(ordinary, ["key"])[1] is None
 
 
+@pytest.mark.usefixtures("at_scale")
+@pytest.mark.parametrize("kind", ["int", "bigint", "string"])
+@pytest.mark.parametrize(("hot", "rare"), [("NULL", "-1"), ("-1", "NULL")])
+def test_a_split_loses_no_null_key_whether_it_is_hot_or_rare(spark, kind, hot, rare):
+    rows = spark.range(3000).selectExpr(f"{kind}(CASE WHEN id % 3 = 0 THEN {hot} WHEN id = 1 THEN {rare} ELSE id END)")
+    ordinary, crowded = split_crowded(rows.toDF("key"), ["key"])
+    assert (ordinary.count(), crowded.count()) == (2000, 1000)
+
+
+@pytest.mark.usefixtures("at_scale")
+def test_the_filter_for_a_hot_integer_key_reaches_the_files(spark):
+    _, crowded = split_crowded(materialize(spark.range(3000).selectExpr("if(id < 1000, 7, id) AS key")), ["key"])
+    assert "EqualTo(key,7)" in plan_of(crowded)
+
+
 def test_a_hot_key_that_compresses_to_nearly_nothing_is_found(spark):
     assert split_crowded(materialize(spark.range(2_000_000).selectExpr("1 AS key")), ["key"])[1] is not None
 
