@@ -13,6 +13,7 @@ import math
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,18 @@ _DENSE_SHARE = 0.9
 _DENSITY_PROBES = 48
 
 
+class Candidates(NamedTuple):
+    """What a forest proposes.
+
+    `edges` (`source`, `target`) connect the probably similar documents. A node of n documents gives fewer than n:
+    enough to connect its candidates, and never all their pairs. `nodes` (`node`, `doc_id`) lists where each
+    document's paths ended; two documents that share no such node need no comparison.
+    """
+
+    edges: DataFrame
+    nodes: DataFrame
+
+
 class Forest:
     """Enough independent trees to find a pair at the threshold with probability `recall`."""
 
@@ -52,25 +65,24 @@ class Forest:
         missed = np.where(agreeing < self.least_agreement, 1, 1 - self._survival(agreeing / SIGNATURE_TOKENS))
         self.n_trees = next(trees for trees in count(1) if chances @ missed**trees <= 1 - recall)
 
-    def candidate_edges(self, signed: DataFrame) -> DataFrame:
-        """Edges (`source`, `target`) that connect the probably similar documents of `doc_id` and `signature`.
-
-        A node of n documents gives fewer than n edges: enough to connect its candidates, and never all their pairs.
-        """
+    def candidates(self, signed: DataFrame) -> Candidates:
+        """Grow the trees over documents of `doc_id` and `signature`."""
         placed = _branch(signed.withColumn("node", F.lit(0)), self.n_trees, _ROOT_LEVELS)
         is_small = F.col("size") <= self.leaf_size
         small, stars = [placed.where(is_small)], []
         while not placed.where(~is_small).isEmpty():
             large = placed.where(~is_small)
             dense = Lookup(materialize(self._dense_nodes(large.join(signed, "doc_id"))), ["node"])
-            stars.append(dense.join(large).select("first_id", "doc_id"))
+            stars.append(dense.join(large))
             placed = _branch(dense.join(large, "anti").join(signed, "doc_id"), self.n_paths, _STEP_LEVELS)
             small.append(placed.where(is_small))
 
         leaves = reduce(DataFrame.union, small).join(signed, "doc_id").select("node", "doc_id", "signature")
         leaves = leaves.repartition("node").sortWithinPartitions("node", "doc_id")
         compared = leaves.mapInArrow(partial(_compare_leaves, self.least_agreement), "source bigint, target bigint")
-        return reduce(DataFrame.union, stars, compared).where("source <> target").distinct()
+        edges = reduce(DataFrame.union, (star.select("first_id", "doc_id") for star in stars), compared)
+        nodes = reduce(DataFrame.union, (ended.select("node", "doc_id") for ended in small + stars))
+        return Candidates(materialize(edges.where("source <> target").distinct()), nodes)
 
     def _survival(self, agreement: np.ndarray) -> np.ndarray:
         """The chance that one tree keeps a pair together, were it as deep as a trillion documents can make it."""

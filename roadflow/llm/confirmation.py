@@ -5,8 +5,9 @@ many partners it has, and only a label per document comes back.
 
 A neighbourhood too large for a task is cut into blocks, each with a copy of its most typical document, the anchor.
 Documents that are linked to the anchor inside their block are settled: they are in one group and need no comparison
-with each other. Only the others are then compared with all blocks, so a huge group of near copies costs its size
-times the number of its outliers.
+with each other. For the others the neighbourhood is cut again, in the order of the signatures, which keeps similar
+documents together. A text then travels only to the blocks with which it shares a tree node. So a long chain of
+revisions costs a few copies of each text, however many blocks it fills.
 """
 
 from collections.abc import Iterator
@@ -21,9 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.llm.batches import SHARD_BYTES, as_bytes, cut_by_weight, whole_groups
+from roadflow.llm.chosen_path import Candidates
 from roadflow.llm.shingles import SIGNATURE_TOKENS, overlaps, shingle_sets, token_sql
 from roadflow.scaling.components import connected_components
 from roadflow.scaling.lookup import Lookup
+from roadflow.scaling.ranking import rank_in_groups
 from roadflow.sources.scratch import materialize
 
 # A short text weighs this many bytes, so that a block also holds a bounded number of documents.
@@ -40,12 +43,12 @@ class ExactCheck:
         self.threshold = Fraction(threshold).limit_denominator(10**6)
         self.block_bytes = block_bytes
 
-    def components(self, docs: DataFrame, sketches: DataFrame, edges: DataFrame) -> DataFrame:
+    def components(self, docs: DataFrame, sketches: DataFrame, candidates: Candidates) -> DataFrame:
         """`doc_id` and `component_id` of each candidate that confirmed links connect with a smaller id.
 
         `docs` gives each id's `text`, and `sketches` its `n_bytes` and `signature`.
         """
-        ends = connected_components(edges).selectExpr(
+        ends = connected_components(candidates.edges).selectExpr(
             "component AS neighbourhood", "explode(array(source, target)) AS doc_id"
         )
         weights = sketches.selectExpr("doc_id", f"greatest(n_bytes, {_LEAST_WEIGHT}) / {self.block_bytes} AS weight")
@@ -60,15 +63,25 @@ class ExactCheck:
             return _lowest_labels(links)
 
         settled = labels.groupBy("doc_id").agg(F.bool_or("is_settled").alias("is_settled"))
-        tiles = materialize(_outlier_tiles(in_large.join(members, "semi").join(settled, "doc_id")))
-        across = in_large.join(links, "semi").unionByName(self._compare(docs, tiles).where("doc_id <> label"))
+        in_blocks = in_large.join(members, "semi").join(settled, "doc_id")
+        unfinished = materialize(in_blocks.where("NOT is_settled").select("neighbourhood").distinct())
+        across = in_large.join(links, "semi")
+        if not unfinished.isEmpty():
+            blocks = self._blocks_of_alike(Lookup(unfinished, ["neighbourhood"]).join(in_blocks, "semi"), sketches)
+            across = across.union(self._compare(docs, _meetings(blocks, candidates.nodes)).where("doc_id <> label"))
         return _lowest_labels(in_large.join(links, "anti")).union(_join_labels(across))
 
+    def _blocks_of_alike(self, members: DataFrame, sketches: DataFrame) -> DataFrame:
+        """Fill blocks in the order of the signatures: even ones with open documents, odd ones with settled ones."""
+        signed = sketches.selectExpr("doc_id", "signature", f"greatest(n_bytes, {_LEAST_WEIGHT}) AS size")
+        keys = ["neighbourhood", "is_settled"]
+        ranked = rank_in_groups(materialize(members.join(signed, "doc_id")), keys, ["signature", "doc_id"], "size")
+        block = f"(rank - size) div {self.block_bytes} * 2 + int(is_settled) AS block"
+        return materialize(ranked.selectExpr(*keys, "doc_id", block))
+
     def _compare(self, docs: DataFrame, placed: DataFrame) -> DataFrame:
-        """Send each text to the tiles that pair its `block` with those from `first_partner` to `last_partner`."""
-        copies = Lookup(placed, ["doc_id"]).join(docs).selectExpr(
-            "*", "explode(sequence(first_partner, last_partner)) AS partner"
-        )
+        """Send each text to the tiles that pair its `block` with each `partner` block, and label it there."""
+        copies = Lookup(placed, ["doc_id"]).join(docs)
         tiles = copies.selectExpr(
             "neighbourhood",
             "least(block, partner) AS block",
@@ -151,25 +164,20 @@ def _own_blocks(members: DataFrame) -> DataFrame:
         "doc_id",
         "is_anchor",
         "if(is_anchor, -1, own) AS block",
-        "if(is_anchor, 0, -1) AS first_partner",
-        "if(is_anchor, n_blocks - 1, -1) AS last_partner",
+        "explode(if(is_anchor, sequence(0, n_blocks - 1), array(-1))) AS partner",
     )
 
 
-def _outlier_tiles(members: DataFrame) -> DataFrame:
-    """Put the unsettled documents in the first blocks, and pair only those blocks with all others."""
-    extents = members.groupBy("neighbourhood").agg(
-        F.expr("least(ceil(sum(if(is_settled, 0, weight))), count_if(NOT is_settled)) AS n_open"),
-        F.expr("least(ceil(sum(if(is_settled, weight, 0))), count_if(is_settled)) AS n_settled"),
-    )
-    return Lookup(extents.where("n_open > 0"), ["neighbourhood"]).join(members).selectExpr(
-        "neighbourhood",
-        "doc_id",
-        "false AS is_anchor",
-        "if(is_settled, n_open + pmod(xxhash64(doc_id), n_settled), pmod(xxhash64(doc_id), n_open)) AS block",
-        "0 AS first_partner",
-        "if(is_settled, n_open, n_open + n_settled) - 1 AS last_partner",
+def _meetings(blocks: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pair each document with the blocks that hold a member of one of its tree nodes, unless both are settled."""
+    key = ["neighbourhood", "node"]
+    members = materialize(Lookup(blocks, ["doc_id"]).join(nodes))
+    present = materialize(members.selectExpr(*key, "block AS partner", "is_settled").distinct())
+    open_blocks, settled_blocks = (
+        Lookup(present.where(side).drop("is_settled"), key) for side in ("NOT is_settled", "is_settled")
     )
+    met = open_blocks.join(members).unionByName(settled_blocks.join(members.where("NOT is_settled")))
+    return materialize(met.selectExpr("neighbourhood", "doc_id", "false AS is_anchor", "block", "partner").distinct())
 
 
 def _lowest_labels(links: DataFrame) -> DataFrame:

@@ -75,9 +75,9 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .select("digest", "first.*", "n_copies")
     )
 
-    edges = materialize(forest.candidate_edges(sets.select("doc_id", "signature")))
+    candidates = forest.candidates(sets.select("doc_id", "signature"))
     check = ExactCheck(similarity.shingle_words, similarity.threshold, similarity.block_bytes)
-    linked = check.components(texts, sets, edges)
+    linked = check.components(texts, sets, candidates)
 
     grouped = sets.join(linked, "doc_id", "left").where("n_copies > 1 OR component_id IS NOT NULL")
     groups = materialize(grouped.selectExpr("digest", "coalesce(component_id, doc_id) AS group_id"))
