@@ -8,10 +8,11 @@ import json
 import os
 import re
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from heapq import heapify, heappop, heappush
-from itertools import chain, pairwise, repeat
+from itertools import chain, repeat
 from pathlib import Path
+from sys import intern
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -28,8 +29,8 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # A worker remembers this many counts of words and pieces, in twelve bytes each.
 _REMEMBERED = 2**22
 _WORDS, _PIECES = 0, 1
-
-Ranks = dict[tuple[str, str], int]
+# Latin, Greek and Cyrillic letters, none of which combines with its neighbour under Unicode normalization.
+_LETTERS = [letter for letter in map(chr, range(0x500)) if letter.isalpha()]
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
@@ -46,44 +47,60 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | None = None) -> DataFram
     return add_fields(docs, count(F.col("text")))
 
 
-def count_merges(symbols: list[str], ranks: Ranks) -> int:
-    """Merge the adjacent pair of the lowest rank, leftmost first, until none is left. The list is used up.
+class Merges:
+    """A tokenizer's pairs of symbols, in the order of their ranks."""
 
-    Symbols form a doubly linked list. A heap entry holds a pair's rank and place in one number, and is skipped if an
-    earlier merge has overtaken it.
-    """
-    size = len(symbols)
-    heap = [rank * size + left for left, rank in enumerate(map(ranks.get, pairwise(symbols))) if rank is not None]
-    heapify(heap)
-    # One empty symbol stands both after the last and, at index -1, before the first.
-    symbols.append("")
-    following, preceding = list(range(1, size + 2)), list(range(-1, size))
-    merges = 0
-    while heap:
-        rank, left = divmod(heappop(heap), size)
-        right = following[left]
-        if not symbols[left] or ranks.get((symbols[left], symbols[right])) != rank:
-            continue
-        merges += 1
-        merged = symbols[left] = symbols[left] + symbols[right]
-        symbols[right] = ""
-        before, after = preceding[left], following[right]
-        following[left], preceding[after] = after, left
-        if (rank := ranks.get((symbols[before], merged))) is not None:
-            heappush(heap, rank * size + before)
-        if (rank := ranks.get((merged, symbols[after]))) is not None:
-            heappush(heap, rank * size + left)
-    return merges
+    def __init__(self, pairs: Sequence[Sequence[str]]):
+        # For each symbol, the rank of its pair with each symbol that may follow it.
+        self._partners: dict[str, dict[str, int]] = {}
+        for rank, (left, right) in enumerate(pairs):
+            self._partners.setdefault(left, {})[intern(right)] = rank
+        self._no_partners: dict[str, int] = {}
+        self._products = [
+            (intern(merged), self._partners.get(merged, self._no_partners)) for merged in map("".join, pairs)
+        ]
+
+    def count(self, symbols: list[str]) -> int:
+        """Merge the adjacent pair of the lowest rank, leftmost first, until none is left. The list is used up.
+
+        Symbols form a doubly linked list. A heap entry holds a pair's rank and place in one number, and is skipped
+        if an earlier merge has changed the pair at that place.
+        """
+        size, products = len(symbols), self._products
+        # One empty symbol stands both after the last and, at index -1, before the first.
+        symbols.append("")
+        partners = list(map(self._partners.get, symbols, repeat(self._no_partners)))
+        ranks = [*map(dict.get, partners, symbols[1:]), None]
+        heap = [rank * size + left for left, rank in enumerate(ranks) if rank is not None]
+        heapify(heap)
+        following, preceding = list(range(1, size + 2)), list(range(-1, size))
+        merges = 0
+        while heap:
+            entry = heappop(heap)
+            rank, left = entry // size, entry % size
+            if ranks[left] != rank:
+                continue
+            merges += 1
+            right = following[left]
+            before, after = preceding[left], following[right]
+            following[left], preceding[after], ranks[right] = after, left, None
+            symbols[left], partners[left] = merged, its_partners = products[rank]
+            ranks[before] = rank = partners[before].get(merged)
+            if rank is not None:
+                heappush(heap, rank * size + before)
+            ranks[left] = rank = its_partners.get(symbols[after])
+            if rank is not None:
+                heappush(heap, rank * size + left)
+        return merges
 
 
 class TokenCounter:
-    """Counts for one tokenizer. Its own normalizer and splitter cut the pieces that `count_merges` works on."""
+    """Counts for one tokenizer. Its own normalizer and splitter cut the pieces that `Merges` works on."""
 
     def __init__(self, definition: bytes):
         parts = json.loads(definition)
         model = parts["model"]
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self._ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
+        self._merges = Merges([merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]])
         self._word_end = model.get("end_of_word_suffix") or ""
         specials = sorted((token["content"] for token in parts["added_tokens"]), key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
@@ -94,9 +111,10 @@ class TokenCounter:
         self._normalize = splitter.normalizer.normalize_str if splitter.normalizer is not None else str
         self._split = splitter.pre_tokenizer.pre_tokenize_str
         self._drops_white_space = self._pieces(f"a{WHITE_SPACE.decode()}b") == [b"a", b"b"]
-        small_letters = string.ascii_lowercase * 100
-        is_one_piece = self._pieces(small_letters) == [small_letters.encode()]
-        self._keeps_plain_words = is_one_piece and not any(map(str.isalpha, specials))
+        letters = {} if any(special[:1].isalpha() or len(special) == 1 for special in specials) else self._letters()
+        marks = [mark for mark in string.punctuation if self._pieces(f"a{mark}") == [b"a", mark.encode()]]
+        self._spellings = str.maketrans(letters)
+        self._plain_word = re.compile(f"({_one_of(letters)}+)({_one_of(marks)})?")
         self._memory = _Memory(_REMEMBERED)
 
     def count_texts(self, texts: list[bytes]) -> list[int]:
@@ -109,12 +127,14 @@ class TokenCounter:
 
     def _count_whole(self, texts: list[bytes]) -> np.ndarray:
         pieces, bounds, n_specials = [], [0], []
-        for text in texts:
-            if self._keeps_plain_words and text.isalpha() and text.islower():
-                pieces.append(text)
+        for text in (text.decode(errors="replace") for text in texts):
+            if plain := self._plain_word.fullmatch(text):
+                pieces.append(plain[1].translate(self._spellings).encode())
+                if plain[2]:
+                    pieces.append(plain[2].encode())
                 n_specials.append(0)
             else:
-                stretches = self._special.split(text.decode(errors="replace"))
+                stretches = self._special.split(text)
                 pieces += chain.from_iterable(map(self._pieces, stretches))
                 n_specials.append(len(stretches) - 1)
             bounds.append(len(pieces))
@@ -124,9 +144,23 @@ class TokenCounter:
     def _pieces(self, text: str) -> list[bytes]:
         return [piece.encode() for piece, _ in self._split(self._normalize(text))]
 
+    def _letters(self) -> dict[str, str]:
+        """The letters that the splitter keeps in one piece and spells the same anywhere in it, with their spellings.
+
+        Calling the splitter costs as much as merging, and a word of these letters can do without it.
+        """
+        if len(self._pieces(string.ascii_lowercase * 100)) != 1:
+            return {}
+        spellings = {letter: b"".join(self._pieces(letter)) for letter in _LETTERS}
+        return {
+            letter: spelt.decode()
+            for letter, spelt in spellings.items()
+            if spelt and self._pieces("?a??a?".replace("?", letter)) == [b"?a??a?".replace(b"?", spelt)]
+        }
+
     def _count_pieces(self, pieces: list[bytes]) -> list[int]:
         return [
-            len(symbols) - count_merges([*symbols[:-1], symbols[-1] + self._word_end], self._ranks)
+            len(symbols) - self._merges.count([*symbols[:-1], symbols[-1] + self._word_end])
             for symbols in map(bytes.decode, pieces)
         ]
 
@@ -149,6 +183,10 @@ class _Memory:
         return entries["count"]
 
 
+def _one_of(characters: Collection[str]) -> str:
+    return f"[{re.escape(''.join(characters))}]" if characters else "(?!)"
+
+
 def _sums_between(counts: np.ndarray, bounds: Sequence[int]) -> np.ndarray:
     return np.diff(np.r_[0, np.cumsum(counts, dtype=np.int64)][bounds])
 

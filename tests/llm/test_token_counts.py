@@ -1,5 +1,7 @@
 import json
 import os
+import random
+import string
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from roadflow.llm import queries
-from roadflow.llm.token_counts import DEFAULT_TOKENIZER, TokenCounter, count_merges, count_tokens
+from roadflow.llm.token_counts import DEFAULT_TOKENIZER, Merges, TokenCounter, count_tokens
 from tests.llm.samples import ODD_TEXTS, by_id, documents, invented_prose, with_extras
 
 
@@ -23,10 +25,10 @@ def library_counts(texts: list[str | None], library: Tokenizer | None = None) ->
 
 
 def test_the_lowest_rank_merges_first_and_ties_go_left():
-    assert count_merges(list("abc"), {("b", "c"): 0, ("a", "b"): 1, ("ab", "c"): 2}) == 1
-    assert count_merges(list("aaa"), {("a", "a"): 0, ("aa", "a"): 1}) == 2
-    assert count_merges(list("aaa"), {("a", "a"): 0, ("a", "aa"): 1}) == 1
-    assert count_merges(["a"], {}) == 0
+    assert Merges([("b", "c"), ("a", "b"), ("ab", "c")]).count(list("abc")) == 1
+    assert Merges([("a", "a"), ("aa", "a")]).count(list("aaa")) == 2
+    assert Merges([("a", "a"), ("a", "aa")]).count(list("aaa")) == 1
+    assert Merges([]).count(["a"]) == 0
 
 
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "byte_bpe_50k.json"])
@@ -42,6 +44,18 @@ def test_counts_equal_the_library_on_any_text(name):
     check()
 
 
+@pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "byte_bpe_50k.json"])
+def test_words_of_any_european_letters_and_a_closing_mark_count_as_in_the_library(name):
+    generator = random.Random(1)
+    alphabet = [*map(chr, range(0x530)), *string.ascii_letters * 10]
+    words = [
+        "".join(generator.choices(alphabet, k=generator.randint(1, 6))) + generator.choice(["", *string.punctuation])
+        for _ in range(20_000)
+    ]
+    counter, library = TokenCounter(tokenizer_path(name).read_bytes()), Tokenizer.from_file(str(tokenizer_path(name)))
+    assert counter.count_texts([word.encode() for word in words]) == library_counts(words, library)
+
+
 def test_odd_long_and_repeated_texts_beside_clashing_columns(spark):
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ab" * 100_000, invented_prose(1, 2000) * 200]
     counted = count_tokens(with_extras(documents(texts), "N_TOKENS", "a.b"))
