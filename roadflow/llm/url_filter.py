@@ -8,7 +8,7 @@ Everything runs in the JVM.
 import math
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.llm.columns import add_fields, or_empty
@@ -16,6 +16,9 @@ from roadflow.llm.urls import ascii_lower, url_host, url_path, url_tokens
 from roadflow.scaling.lookup import Lookup, salted_join, unused_name
 from roadflow.sources.scratch import materialize
 
+# FP-growth lists every frequent combination. If there could be more than this, the search is pruned as it goes.
+_MAX_LISTED_COMBINATIONS = 128_000
+
 
 def judge_urls(pages: DataFrame, site_rules: DataFrame, mined_rules: DataFrame) -> DataFrame:
     """Add `host`, `path`, `rule`, `verdict` and `mined_rule` to rows with a `url`.
@@ -42,20 +45,17 @@ def judge_urls(pages: DataFrame, site_rules: DataFrame, mined_rules: DataFrame)
 
 
 def mine_rules(
-    examples: DataFrame,
-    min_support: float = 0.002,
-    min_confidence: float = 0.8,
-    min_examples: int = 10,
-    max_tokens: int = 8,
+    examples: DataFrame, min_support: float = 0.002, min_confidence: float = 0.8, min_examples: int = 10
 ) -> DataFrame:
     """Learn rules from all examples of `url` and boolean `unwanted`. Rows with a null in either are ignored.
 
     A rule must cover `min_support` of the unwanted examples, and at least `min_examples` of them. At least
     `min_confidence` of all examples it covers must be unwanted, and it must not merely extend another rule.
-    The result has `tokens`, `index_token`, `n_unwanted`, `n_examples` and `confidence`.
+    The result has every such rule, with `tokens`, `index_token`, `n_unwanted`, `n_examples` and `confidence`.
 
-    FP-growth proposes combinations among each unwanted URL's `max_tokens` most telling tokens. That bounds their
-    number by 2^max_tokens / min_support, even if a long URL is very common. They are then counted on whole URLs.
+    A token that is a rule alone is part of no other, so it leaves the baskets. FP-growth combines all the other
+    frequent tokens. Long URLs have too many combinations to list, so with those the rules are grown a token at a
+    time instead. Both ways give the same rules.
     """
     labelled = examples.where("url IS NOT NULL AND unwanted IS NOT NULL")
     baskets = materialize(
@@ -64,28 +64,74 @@ def mine_rules(
         )
     )
     least = max(min_examples, math.ceil(min_support * baskets.where("unwanted").count()), 1)
+    tally = F.count_if("unwanted").alias("n_unwanted"), F.count("*").alias("n_examples")
+    confidence = F.expr("n_unwanted / n_examples")
+    is_confident = confidence >= min_confidence
 
     occurrences = baskets.select("basket", "unwanted", F.explode("held").alias("token"))
-    counts = occurrences.groupBy("token").agg(
-        F.count("*").alias("n_examples"), F.count_if("unwanted").alias("n_unwanted")
-    )
-    frequent = Lookup(materialize(counts.where(f"n_unwanted >= {least}")), ["token"])
-    ranked = f"slice(sort_array(collect_list((n_unwanted / n_examples AS share, token)), false).token, 1, {max_tokens})"
-    telling = frequent.join(occurrences.where("unwanted")).groupBy("basket").agg(F.expr(f"{ranked} AS tokens"))
-
-    proposed = _frequent_combinations(materialize(telling.select("tokens")), least)
-    members = frequent.join(proposed.withColumn("token", F.explode("tokens")))
+    frequent = materialize(occurrences.groupBy("token").agg(*tally).where(f"n_unwanted >= {least}"))
+    singles = frequent.selectExpr("array(token) AS tokens", "token AS index_token", "n_unwanted", "n_examples")
+    weak = frequent.where(~is_confident)
+    remaining = Lookup(weak, ["token"]).join(occurrences, "semi").groupBy("basket", "unwanted")
+    combinable = materialize(remaining.agg(F.sort_array(F.collect_list("token")).alias("held")).where("size(held) > 1"))
+    kinds = combinable.groupBy("held").agg(*tally)
+
+    unwanted = combinable.where("unwanted").selectExpr("held AS tokens")
+    n_subsets = unwanted.selectExpr("sum(pow(2, size(tokens)))").first()[0] or 0
+    if n_subsets / least <= _MAX_LISTED_COMBINATIONS:
+        combined = _rules_among(_frequent_combinations(unwanted, least), kinds, weak, is_confident)
+    else:
+        combined = _grow_rules(materialize(kinds), weak, least, is_confident)
+    return materialize(singles.where(is_confident).unionByName(combined).withColumn("confidence", confidence))
+
+
+def _rules_among(proposed: DataFrame, kinds: DataFrame, weak: DataFrame, is_confident: Column) -> DataFrame:
+    """The proposed combinations that are confident on all examples and extend no other such combination."""
+    members = Lookup(weak, ["token"]).join(proposed.withColumn("token", F.explode("tokens")))
     index = members.groupBy("tokens").agg(F.expr("min_by(token, (n_examples, token)) AS index_token"))
-    kinds = baskets.groupBy("held").agg(F.count("*").alias("n_examples"), F.count_if("unwanted").alias("n_unwanted"))
     scored = (
         _covering_rules(kinds, materialize(index))
         .groupBy("tokens", "index_token")
         .agg(F.sum("n_unwanted").alias("n_unwanted"), F.sum("n_examples").alias("n_examples"))
-        .withColumn("confidence", F.expr("n_unwanted / n_examples"))
     )
-    confident = materialize(scored.where(F.col("confidence") >= min_confidence))
+    confident = materialize(scored.where(is_confident))
     extensions = _covering_rules(confident.selectExpr("tokens AS held"), confident).where("tokens <> held")
-    return materialize(confident.join(extensions.selectExpr("held AS tokens"), "tokens", "anti"))
+    return confident.join(extensions.selectExpr("held AS tokens"), "tokens", "anti")
+
+
+def _grow_rules(kinds: DataFrame, weak: DataFrame, least: int, is_confident: Column) -> DataFrame:
+    """Lengthen stems, the frequent combinations that could still be part of a rule, until none is left.
+
+    A combination is no stem if it is a rule already, or if it covers no kind of URL that is confident itself. Nor is
+    it one if one of its tokens keeps out no wanted example, since any rule would be as confident without that token.
+    """
+    stems = weak.selectExpr("array(token) AS tokens", "(n_examples, token) AS rarest", "n_unwanted", "n_examples")
+    rules = stems.limit(0)
+    while not stems.isEmpty():
+        covered = _covering_rules(kinds, stems.selectExpr("tokens", "rarest.token AS index_token"))
+        longer = (
+            covered.withColumn("added", F.expr("explode(filter(held, token -> token > element_at(tokens, -1)))"))
+            .groupBy(F.expr("array_append(tokens, added) AS combination"))
+            .agg(
+                F.sum("n_unwanted").alias("n_unwanted"),
+                F.sum("n_examples").alias("n_examples"),
+                F.bool_or(is_confident).alias("is_promising"),
+            )
+            .where(f"n_unwanted >= {least} AND is_promising")
+        )
+        parts = F.expr("explode(transform(combination, token -> array_remove(combination, token)))")
+        shorter = stems.selectExpr("tokens", "rarest", "n_examples - n_unwanted AS n_wanted_before")
+        grown = materialize(
+            Lookup(shorter, ["tokens"])
+            .join(longer.withColumn("tokens", parts))
+            .where("n_examples - n_unwanted < n_wanted_before")
+            .groupBy("combination", "n_unwanted", "n_examples")
+            .agg(F.min("rarest").alias("rarest"), F.count("*").alias("n_stems"))
+            .where("n_stems = size(combination)")
+            .selectExpr("combination AS tokens", "rarest", "n_unwanted", "n_examples")
+        )
+        rules, stems = rules.unionByName(grown.where(is_confident)), grown.where(~is_confident)
+    return rules.selectExpr("tokens", "rarest.token AS index_token", "n_unwanted", "n_examples")
 
 
 def _frequent_combinations(baskets: DataFrame, least: int) -> DataFrame:

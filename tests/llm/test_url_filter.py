@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import combinations
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from roadflow.llm import queries
@@ -66,10 +67,48 @@ def test_mined_rules_equal_brute_force_and_hold_on_unseen_urls(spark):
     assert all((row.verdict == "block") == row.unwanted for row in judged.collect())
 
 
+@pytest.mark.parametrize("n_fillers", [0, 30])
+def test_rules_of_long_urls_equal_brute_force(spark, either_scale, n_fillers):
+    """The fillers are in every URL, so they are part of no rule, but they make the combinations too many to list."""
+    generator = random.Random(4)
+    fillers = invented_words(generator, n_fillers)
+    paths = [sorted(generator.sample("abcdefghijklmno", 10)) for _ in range(300)]
+    labels = [({*"ab"} <= {*path} or {*"cdefg"} <= {*path}) != (generator.random() < 0.03) for path in paths]
+    rows = [(n, f"http://x/{'/'.join(path + fillers)}", labels[n]) for n, path in enumerate(paths)]
+
+    def subsets(words: list[str]) -> list[tuple]:
+        return [subset for size in range(1, len(words) + 1) for subset in combinations(words, size)]
+
+    covered, unwanted = Counter(), Counter()
+    for path, is_unwanted in zip(paths, labels, strict=True):
+        held = subsets([f"path:{word}" for word in path])
+        covered.update(held)
+        unwanted.update(held * is_unwanted)
+    confident = {rule for rule, n in unwanted.items() if n >= 10 and n / covered[rule] >= 0.8}
+    expected = [
+        (list(rule), min(rule, key=lambda token: covered[(token,)]), unwanted[rule], covered[rule])
+        for rule in confident
+        if confident.isdisjoint(subsets(rule)[:-1])
+    ]
+    assert {"ab", "cdefg"} <= {"".join(rule).replace("path:", "") for rule, *_ in expected}
+    assert sorted(rule[:4] for rule in mine_rules(table(rows, EXAMPLE)).collect()) == sorted(expected)
+
+
 def test_one_very_common_long_url_does_not_explode_the_search(spark):
-    spam = f"http://spam.example/{'/'.join(invented_words(random.Random(3), 60))}"
+    words = invented_words(random.Random(3), 60)
+    spam = f"http://spam.example/{'/'.join(words)}"
     examples = table([(n, spam if n % 3 == 0 else "http://fine.example/", n % 3 == 0) for n in range(90)], EXAMPLE)
-    assert [len(rule.tokens) for rule in mine_rules(examples).collect()] == [1] * 8
+    expected = [["host:spam"], *([f"path:{word}"] for word in sorted(set(words)))]
+    assert sorted(rule.tokens for rule in mine_rules(examples).collect()) == expected
+
+
+def test_words_of_a_long_url_that_are_harmless_alone_block_in_pairs(spark):
+    words = sorted(set(invented_words(random.Random(3), 60)))
+    rows = [(0, f"http://x/{'/'.join(words)}", True)] * 10 + [(1, f"http://x/{word}", False) for word in words] * 3
+    rules = mine_rules(table(rows, EXAMPLE))
+    assert sorted(tuple(rule.tokens) for rule in rules.collect()) == [*combinations([f"path:{w}" for w in words], 2)]
+    unseen = table([(0, f"http://y/{words[0]}", False), (1, f"http://y/{words[0]}/{words[1]}", True)], EXAMPLE)
+    assert [row.verdict for row in by_id(judge_urls(unseen, table([], SITE), rules), "page_id")] == ["allow", "block"]
 
 
 def test_site_rules_come_first_and_odd_urls_are_allowed(spark, either_scale):
