@@ -4,19 +4,21 @@ One page alone can mislead: a short article loses to a long discussion below it.
 templates. So each page votes for the path of its best container, and is then read again at the path its host chose.
 """
 
-from zlib import crc32
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.llm.batches import text_function
-from roadflow.llm.columns import add_fields
+from roadflow.llm.columns import add_fields, or_empty
 from roadflow.llm.page_layout import Page
 from roadflow.llm.urls import url_host
 from roadflow.scaling.lookup import Lookup, unused_name
-from roadflow.scaling.ranking import first_in_groups
+from roadflow.scaling.ranking import rank_in_groups
 from roadflow.sources.scratch import materialize
 
+_MIN_VOTES = 2
+# Stands for the winner's place among a page's paths if the page has none of the winners.
+_NO_WINNER = -1
+
 
 def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
     """Add the article's `text`, the `container_path` it was read at, and whether that was `by_consensus`.
@@ -28,43 +30,76 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
     references are decoded, white space becomes single spaces, and blocks are joined by a space. Null or empty HTML
     gives an empty text, and broken HTML is read as far as it goes. Repeated rows vote and are extracted separately.
     """
-    winners = winning_paths(pages) if winners is None else winners
-    host, codes = unused_name(pages, "host"), unused_name(pages, "path_codes")
-    by_rank = F.sort_array(F.collect_list(F.struct("rank", F.crc32(F.col("path").cast("binary")).alias("code"))))
-    choices = materialize(winners.groupBy(F.col("host").alias(host)).agg(by_rank.code.alias(codes)))
-    advised = Lookup(choices, [host]).join(pages.withColumn(host, url_host(F.col("url"))), "left")
+    ballots = materialize(_ballots(pages))
+    winners = _elect(ballots, _MIN_VOTES) if winners is None else winners
+    digest, place = unused_name(pages, "page_digest"), unused_name(pages, "place")
+    dissenters = materialize(_dissenters(ballots, winners).toDF(digest, place))
+    advised = Lookup(dissenters, [digest]).join(pages.withColumn(digest, _page_digest()), "left")
+    advice = F.when(url_host(F.col("url")) == "", _NO_WINNER).otherwise(F.col(place))
     extract = text_function(
         lambda *shard: list(map(_extract, *shard)), "text string, container_path string, by_consensus boolean"
     )
-    return add_fields(advised, extract(F.col("html"), F.col(codes))).drop(host, codes)
+    return add_fields(advised, extract(F.col("html"), advice)).drop(digest, place)
 
 
-def winning_paths(pages: DataFrame, min_votes: int = 2, templates_per_host: int = 8) -> DataFrame:
+def winning_paths(pages: DataFrame, min_votes: int = _MIN_VOTES) -> DataFrame:
     """Each host's paths that won on most of the pages that have them: `host`, `path`, `votes`, `n_pages` and `rank`.
 
     Votes are summed inside each task, so a host with a third of all pages still shuffles only a few rows per task.
     """
+    return _elect(_ballots(pages), min_votes)
+
+
+def _page_digest() -> Column:
+    """Names a page by all that its text depends on: its host and its HTML."""
+    return F.unhex(F.sha2(F.concat_ws("/", url_host(F.col("url")), or_empty(F.col("html").cast("string"))), 256))
+
+
+def _ballots(pages: DataFrame) -> DataFrame:
     vote = text_function(lambda shard: list(map(_ballot, shard)), "chosen string, paths array<string>")
-    hosted = pages.select(url_host(F.col("url")).alias("host"), "html").where("host <> ''")
-    ballots = add_fields(hosted, vote(F.col("html"))).select("host", "chosen", F.explode("paths").alias("path"))
-    tallies = ballots.groupBy("host", "path").agg(
+    hosted = pages.select(url_host(F.col("url")).alias("host"), _page_digest().alias("digest"), "html")
+    return add_fields(hosted.where("host <> ''"), vote(F.col("html"))).drop("html")
+
+
+def _elect(ballots: DataFrame, min_votes: int) -> DataFrame:
+    cast = ballots.where("chosen IS NOT NULL").select("host", "chosen", F.explode("paths").alias("path"))
+    tallies = cast.groupBy("host", "path").agg(
         F.expr("count_if(path = chosen) AS votes"), F.count("*").alias("n_pages")
     )
-    elected = tallies.where(f"votes >= {min_votes} AND 2 * votes > n_pages")
-    return first_in_groups(elected, ["host"], [F.desc("votes"), "path"], templates_per_host)
+    elected = materialize(tallies.where(f"votes >= {min_votes} AND 2 * votes > n_pages"))
+    ranked = rank_in_groups(elected, ["host"], [F.desc("votes"), "path"])
+    return ranked.select(*elected.columns, F.col("rank").cast("int"))
 
 
-def _ballot(html: bytes) -> tuple[str, list[str]]:
+def _dissenters(ballots: DataFrame, winners: DataFrame) -> DataFrame:
+    """The `digest` of each page that did not vote for the first winner it has, and that one's `place` in its paths.
+
+    Most pages agree with their host. Leaving those out keeps the table small, which spares the HTML a shuffle.
+    """
+    candidates = ballots.select("host", "digest", "chosen", F.posexplode("paths").alias("place", "path"))
+    ranks = Lookup(materialize(winners.select("host", "path", "rank")), ["host", "path"])
+    first = F.expr("min_by((place, path <=> chosen AS is_chosen), rank) AS winner")
+    dissenting = ranks.join(candidates, "left").groupBy("digest").agg(first).where("winner.is_chosen IS NOT TRUE")
+    return dissenting.selectExpr("digest", f"coalesce(winner.place, {_NO_WINNER}) AS place")
+
+
+def _paths(page: Page) -> list[str]:
+    return sorted({container.path for container in page.containers})
+
+
+def _ballot(html: bytes) -> tuple[str | None, list[str]]:
     """The best path and all that stood for election. A page without text abstains."""
     page = Page(html.decode(errors="replace"))
     best = page.best()
-    return best.path, sorted({container.path for container in page.containers}) if best.score else []
+    return best.path if best.score else None, _paths(page)
 
 
-def _extract(html: bytes, winning_codes: list[int] | None) -> tuple[str, str, bool]:
+def _extract(html: bytes, place: int | None) -> tuple[str, str, bool]:
+    """Read a page at the path in that place. Without a place, its own best container is the host's choice too."""
     page = Page(html.decode(errors="replace"))
-    for code in winning_codes or ():
-        if on_path := [container for container in page.containers if crc32(container.path.encode()) == code]:
-            return page.text(page.best(on_path)), on_path[0].path, True
-    best = page.best()
-    return page.text(best), best.path, False
+    if place in (None, _NO_WINNER):
+        best = page.best()
+    else:
+        path = _paths(page)[place]
+        best = page.best([container for container in page.containers if container.path == path])
+    return page.text(best), best.path, place != _NO_WINNER
