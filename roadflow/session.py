@@ -4,6 +4,9 @@ import re
 
 from pyspark.sql import SparkSession
 
+# A batch for a Python worker is held several times outside the heap, so batches of long texts have to be small.
+_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", str(4 * 2**20)
+
 # Results depend on none of these settings, nor on the session's time zone.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -15,6 +18,7 @@ SETTINGS = {
     # A stream runs the same few dozen stages every minute; these let it reuse their generated code.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.artifact.isolation.enabled": "false",
+    _ARROW_BATCH_SETTING: _ARROW_BATCH_BYTES,
 }
 
 
@@ -23,6 +27,11 @@ def build_session(app_name: str = "roadflow", settings: dict[str, str] | None =
     return SparkSession.builder.appName(app_name).config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Give a session that was started elsewhere the small Arrow batches of `build_session`, unless it sets a size."""
+    spark.conf.set(_ARROW_BATCH_SETTING, spark.conf.get(_ARROW_BATCH_SETTING, None) or _ARROW_BATCH_BYTES)
+
+
 def is_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run in this process, and so share its disk and its memory."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
