@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.scaling.crowds import EVERY_GROUP, crowd_condition
-from roadflow.scaling.placement import estimated_bytes
 
 BROADCAST_ROWS_SETTING = "spark.roadflow.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
@@ -47,7 +46,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
 
 class Lookup:
-    """A narrow per-link table that is measured once and can then be joined to many batches or streams.
+    """A narrow per-link table that is counted once and can then be joined to many batches or streams.
 
     Broadcasting spares the far larger readings a shuffle. But such tables grow with the network, so one is
     broadcast only if its size allows it, and takes `salted_join` otherwise.
@@ -59,8 +58,7 @@ class Lookup:
         limit = int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
         self._table = table
         self._keys = list(keys)
-        # A row with a key of its own takes at least a byte, so a small file settles it without a count.
-        self._fits_in_memory = estimated_bytes(table) < limit or table.count() <= limit
+        self._fits_in_memory = table.count() <= limit
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join the table to rows."""
