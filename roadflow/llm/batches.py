@@ -7,15 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 SHARD_BYTES = 2 * 2**20
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 def text_function(
     compute: Callable[..., list[tuple]], fields: str, shard_bytes: int = SHARD_BYTES
@@ -23,11 +21,8 @@ def text_function(
     """Make a column function of `compute(texts, *other_columns)`, which returns a tuple of `fields` per text.
 
     It gets whole texts as UTF-8, null as empty, in shards of about `shard_bytes` plus at most one long text.
-    That bounds its memory. Spark's own batches are held several times outside the heap, so they are limited to a
-    few shards, unless the session sets their size.
+    That bounds its memory.
     """
-    settings = SparkSession.active().conf
-    settings.set(_BATCH_BYTES_SETTING, settings.get(_BATCH_BYTES_SETTING, None) or 2 * shard_bytes)
     result = DataType.fromDDL(fields)
     arrow_result = to_arrow_type(result)
 

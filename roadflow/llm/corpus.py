@@ -1,8 +1,14 @@
-"""A folder of Parquet tables that describes one text corpus."""
+"""A folder of Parquet tables that describes one text corpus, for the ready-made queries and the pipeline."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadflow.session import limit_arrow_batches
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Open `documents`, `pages`, `labels`, `benchmark` or `conversations`, with all the columns it has."""
+    """Open `documents`, `pages`, `labels`, `benchmark`, `conversations` or `embeddings`, with all its columns.
+
+    A whole job starts here, so this also applies `limit_arrow_batches`. Operators never change a setting.
+    """
+    limit_arrow_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
