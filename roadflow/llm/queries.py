@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.llm import quality
+from roadflow.llm.collocations import find_collocations, strongest
 from roadflow.llm.corpus import read_table
 from roadflow.llm.decontamination import find_contamination
 from roadflow.llm.license_scan import find_licenses
@@ -11,10 +12,12 @@ from roadflow.llm.main_text import extract_main_text
 from roadflow.llm.near_duplicates import Similarity, find_near_duplicates
 from roadflow.llm.packing import pack_batches
 from roadflow.llm.secret_scan import find_secrets
+from roadflow.llm.simhash import find_similar_documents
 from roadflow.llm.token_counts import count_tokens
 from roadflow.llm.url_filter import judge_urls, mine_rules
 
 CONTEXT_TOKENS = 2048
+COLLOCATIONS_PER_LANGUAGE = 2000
 
 # Verdict, host and path of the sites that are judged by hand.
 SITE_RULES = [
@@ -110,3 +113,25 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     failed = f"n_words < {quality.MIN_WORDS} OR 100 * n_repeat_words > {quality.MAX_REPEATED_PERCENT} * n_words"
     judged = quality.apply_rules(read_table(spark, data_dir, "documents"), measures=measures)
     return judged.selectExpr("doc_id", *measures, f"{failed} AS base_failed", "kept")
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each language's firmest phrases, with the counts of the phrase (a), its parts (l, r) and all words (n)."""
+    ranked = strongest(find_collocations(read_table(spark, data_dir, "documents")), COLLOCATIONS_PER_LANGUAGE)
+    return ranked.selectExpr(
+        "lang",
+        "bigint(rank) AS rank",
+        "phrase",
+        "count AS a",
+        "left_count AS l",
+        "right_count AS r",
+        "lang_words AS n",
+        "score",
+    )
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose fingerprints differ in at most four bits, and mark the one to keep."""
+    return find_similar_documents(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id", "kept"
+    )
