@@ -10,6 +10,7 @@ from itertools import accumulate
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
 from roadflow.scaling.crowds import cut_into_slices, one_task_per_slice, split_crowded
 from roadflow.scaling.lookup import Lookup
@@ -69,11 +70,22 @@ def rank_overall(rows: DataFrame, order: Order, copies: str | None = None) -> Da
     return _rank_across_slices(sliced, offsets, [], order, copies)
 
 
+def number_in_place(rows: DataFrame, column: str, start: int) -> DataFrame:
+    """Give the rows consecutive numbers from `start` as a first column, without storing or shuffling them.
+
+    This is the sequence behind the default index of Spark's pandas API: the partitions are counted, and each task gets
+    a range of its own. A retried task fills the same range, possibly in another order. So the numbers stay distinct if
+    each task writes its own rows, or if the rows come straight from files.
+    """
+    number = InternalFunction.distributed_sequence_id() + start
+    return rows.drop(column).select(number.alias(column), "*")
+
+
 def number_rows(rows: DataFrame, column: str, start: int) -> tuple[DataFrame, int]:
     """Give the rows consecutive numbers from `start`, in no particular order, and count them.
 
-    Nothing is shuffled. Each row's place in its partition is written down before the partitions are
-    counted, so a retried task cannot hand out a number twice.
+    Unlike `number_in_place`, this ties each number to its row. Each row's place in its partition is written down
+    before the partitions are counted, so a retried task cannot hand out a number twice. Nothing is shuffled.
     """
     placed = materialize(rows.withColumn(column, F.monotonically_increasing_id()))
     sliced = placed.withColumn("slice", F.shiftright(column, _PLACE_BITS))

@@ -18,6 +18,8 @@ SETTINGS = {
     # A stream runs the same few dozen stages every minute; these let it reuse their generated code.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Rows that are numbered in place are read from their shuffle again, instead of being cached.
+    "pandas_on_Spark.compute.default_index_cache": '"NONE"',
     _ARROW_BATCH_SETTING: _ARROW_BATCH_BYTES,
 }
 

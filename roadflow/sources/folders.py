@@ -7,6 +7,7 @@ from contextlib import closing
 from datetime import date, datetime
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -45,6 +46,9 @@ class Location:
         child.path, child.hadoop_path = f"{self.path}/{name}", self.hadoop_path.suffix(f"/{name}")
         return child
 
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, Location) and self.path == other.path
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
@@ -91,10 +95,17 @@ class Location:
             lines = (line.removeprefix("\N{BYTE ORDER MARK}") for line in iter(reader.readLine, None))
             return next((line for line in lines if line.strip()), None)
 
-    def read_text(self) -> str:
-        """The content of a small file."""
-        with closing(self.file_system.open(self.hadoop_path)) as stream:
-            return bytes(stream.readAllBytes()).decode()
+    def read_text(self) -> str | None:
+        """The content of a small file; None if there is none, or if it is moved away just now."""
+        if not self.exists():
+            return None
+        try:
+            with closing(self.file_system.open(self.hadoop_path)) as stream:
+                return bytes(stream.readAllBytes()).decode()
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() != "FileNotFoundException":
+                raise
+            return None
 
     def write_text(self, text: str) -> None:
         """Create a small file. An existing file is an error."""

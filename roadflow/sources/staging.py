@@ -1,16 +1,63 @@
 """Moving finished output from a staging folder into its place, in a way that survives a stop.
 
 Renaming the staging folder to `_pending` decides the swap. The renames after that can be repeated, so the next
-writer finishes what a stopped one left. Nothing is deleted: displaced files end up under `_replaced`.
+writer finishes what a stopped one left. Nothing is deleted: displaced files end up under `_replaced`. So until the last
+rename, a reader can still put together the folder as it was.
 """
 
 import json
 import uuid
 from collections.abc import Collection
+from dataclasses import dataclass
 
 from roadflow.sources.folders import Location
 
-_PENDING, _OUTDATED, _DISPLACED = "_pending", "_outdated.json", "_displaced"
+_PENDING, _PLAN = "_pending", "_plan.json"
+
+
+@dataclass(frozen=True)
+class Swap:
+    """How far the swap in a folder has come. Without one, all sets are empty.
+
+    `outdated` names leave for the folder `aside`, and the `displaced` ones have arrived there. `incoming` holds whole
+    names, and "folder/file" for what joins a folder that stays.
+    """
+
+    root: Location
+    aside: Location | None = None
+    outdated: frozenset[str] = frozenset()
+    incoming: frozenset[str] = frozenset()
+    displaced: frozenset[str] = frozenset()
+
+    @classmethod
+    def at(cls, root: Location) -> "Swap":
+        """Look, without writing anything."""
+        text = (root / _PENDING / _PLAN).read_text()
+        if text is None:
+            return cls(root)
+        plan = json.loads(text)
+        aside = root / plan["aside"]
+        return cls(root, aside, *map(frozenset, (plan["outdated"], plan["incoming"], aside.names(hidden=True))))
+
+    def names_before(self) -> list[str]:
+        """The names that Spark saw in the folder before the swap."""
+        names = set(self.root.names()) - self.incoming | self.outdated
+        return sorted(name for name in names if not name.startswith("_"))
+
+    def parent_of(self, name: str) -> Location:
+        """The folder that now holds what had this name before the swap."""
+        return self.aside if name in self.displaced else self.root
+
+    def paths_before(self, name: str) -> list[Location]:
+        """What had this name before the swap: nothing, a file or folder, or the earlier files of a folder that grows."""
+        place = self.parent_of(name) / name
+        if name in self.outdated:
+            return [place]
+        if name in self.incoming or not place.exists():
+            return []
+        if self.aside and (self.root / _PENDING / name).exists():
+            return [place / file for file in place.names() if f"{name}/{file}" not in self.incoming]
+        return [place]
 
 
 def new_staging_folder(root: Location) -> Location:
@@ -19,32 +66,34 @@ def new_staging_folder(root: Location) -> Location:
 
 
 def swap_in(root: Location, staged: Location, outdated: Collection[str]) -> None:
-    """Take the `outdated` names out of a folder and move the staged ones in. Folders of one name are merged."""
-    (staged / _OUTDATED).write_text(json.dumps(sorted(set(outdated).intersection(root.names(hidden=True)))))
-    (staged / _DISPLACED).make_folder()
+    """Take the `outdated` names out of a folder and move the staged ones in. Folders of one name are merged.
+
+    The folder is not listed, so the cost follows the size of the change alone.
+    """
+    outdated, incoming = {name for name in outdated if (root / name).exists()}, []
+    for name in set(staged.names(hidden=True)) - {"_SUCCESS"}:
+        is_merged = name not in outdated and (root / name).exists()
+        incoming += [f"{name}/{file}" for file in (staged / name).names()] if is_merged else [name]
+    plan = {"aside": f"_replaced/{uuid.uuid4().hex}", "outdated": sorted(outdated), "incoming": sorted(incoming)}
+    (staged / _PLAN).write_text(json.dumps(plan))
     staged.rename(root / _PENDING)
     finish_swap(root)
 
 
 def finish_swap(root: Location) -> None:
     """Complete the swap that is under way in a folder, if there is one."""
-    pending = root / _PENDING
-    if not pending.exists():
+    swap, pending = Swap.at(root), root / _PENDING
+    if swap.aside is None:
         return
-    displaced = pending / _DISPLACED
-    outdated = set(json.loads((pending / _OUTDATED).read_text())).difference(displaced.names(hidden=True))
-    staged = set(pending.names(hidden=True)) - {_OUTDATED, _DISPLACED, "_SUCCESS"}
-    staying = set(root.names(hidden=True)) - outdated
-
-    # Old rows leave before new ones come, so a reader never sees both. Hidden names describe the rows and go last.
-    for name in sorted(outdated | staged, key=lambda name: (name.startswith("_"), name in staged, name)):
-        if name in outdated:
-            (root / name).rename(displaced / name)
-        if name in staged and name in staying:
-            for file in (pending / name).names():
-                (pending / name / file).rename(root / name / file)
-        elif name in staged:
-            (pending / name).rename(root / name)
-
-    (root / "_replaced").make_folder()
-    pending.rename(root / "_replaced" / uuid.uuid4().hex)
+    swap.aside.make_folder()
+    leaving, left_to_move = swap.outdated - swap.displaced, set(pending.names(hidden=True))
+    arriving = {path for path in swap.incoming if path in left_to_move or (pending / path).exists()}
+
+    # New names come before old ones go, so that even a reader who knows nothing of swaps finds the folder filled.
+    # Hidden names describe the rows and go last.
+    for path in sorted(leaving | arriving, key=lambda path: (path.startswith("_"), path in swap.outdated, path)):
+        if path in leaving:
+            (root / path).rename(swap.aside / path)
+        if path in arriving:
+            (pending / path).rename(root / path)
+    pending.rename(swap.aside / _PENDING)

@@ -1,4 +1,4 @@
-"""Plain Parquet tables that a job can stop changing at any point without losing or doubling rows.
+"""Plain Parquet tables that can be read whole at any moment, and that a job can stop changing at any point.
 
     history/day=2022-02-17/part-....parquet    the rows, for `spark.read.parquet` and any other reader
     history/_notes.json                        a few values, such as the last id and each stream's last batch
@@ -6,20 +6,25 @@
 
 Spark's overwrite mode deletes before it writes, and its append mode repeats rows when a job is run again. So a
 change is written to a staging folder and then swapped in. A table has one writer at a time.
+
+The `read_` functions never write. They give a table as it was before a change until that change is complete.
 """
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import reduce
 from typing import Any, NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.scaling.placement import arrange_for_writing
 from roadflow.sources.folders import Location, partition_time
-from roadflow.sources.staging import finish_swap, new_staging_folder, swap_in
+from roadflow.sources.staging import Swap, finish_swap, new_staging_folder, swap_in
 
 _NOTES = "_notes.json"
 
@@ -40,6 +45,13 @@ class Layout:
     def by_poll(cls, schema: str) -> "Layout":
         return cls(f"polled_at timestamp_ntz, {schema}", "polled_at", "polled_at")
 
+    def folders(self, periods: Collection[date]) -> list[str]:
+        """The names that Spark gives the folders of some days or times."""
+        if self.period == "day":
+            return sorted({f"day={day.isoformat()[:10]}" for day in periods})
+        times = {time.isoformat(" ", "microseconds").rstrip("0").removesuffix(".") for time in periods}
+        return sorted(f"{self.period}={time.replace(':', '%3A')}" for time in times)
+
 
 class Step(NamedTuple):
     """Names a change that must be applied only once, such as one micro-batch of one stream."""
@@ -60,6 +72,10 @@ class NotATableError(ValueError):
     """A path holds files that were not written here, and that a job must not take for its own."""
 
 
+# The rows of a change, or the folder in which `Table.stage` has written them already.
+Rows = DataFrame | Location
+
+
 class Table:
     """A table that is opened for writing. Opening it finishes a change that was stopped midway.
 
@@ -73,7 +89,7 @@ class Table:
         self._layout = layout
         self._root = Location(spark, path)
         finish_swap(self._root)
-        self._notes = read_notes(spark, path)
+        self._notes = _notes_before(Swap(self._root))
         if not self._notes and self._root.names():
             raise NotATableError(f"{path} holds files that this library did not write")
 
@@ -105,38 +121,51 @@ class Table:
     def create(self) -> None:
         """Make the table exist, unless it does already."""
         if not self.version:
-            self._swap_in(new_staging_folder(self._root), [], {})
+            self.annotate()
+
+    def stage(self, rows: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda placed: placed) -> Location:
+        """Write rows ahead of their change, so that its sides and notes can be worked out from the files.
+
+        `finish` is applied once the rows lie in the tasks that write them.
+        """
+        rows, period = self._conform(rows), self._layout.period
+        rows = finish(arrange_for_writing(rows, period) if period else rows)
+        if period:
+            # The writer sorts by period anyway. Adding the link lets a query for a few links skip row groups.
+            rows = rows.sortWithinPartitions(*([period, "link_id"] if "link_id" in rows.columns else [period]))
+        staged = new_staging_folder(self._root)
+        rows.write.parquet(staged.path, partitionBy=period)
+        return staged
 
-    def append(self, rows: DataFrame, step: Step | None = None, sides: Sequence[Side] = (), **notes: Any) -> None:
+    def annotate(self, sides: Sequence[Side] = (), **notes: Any) -> None:
+        """Store sides and notes without any rows."""
+        self._change([], new_staging_folder(self._root), None, sides, notes)
+
+    def append(self, rows: Rows, step: Step | None = None, sides: Sequence[Side] = (), **notes: Any) -> None:
         """Add rows."""
         self._change([], rows, step, sides, notes)
 
-    def replace(self, rows: DataFrame, step: Step | None = None, sides: Sequence[Side] = (), **notes: Any) -> None:
+    def replace(self, rows: Rows, step: Step | None = None, sides: Sequence[Side] = (), **notes: Any) -> None:
         """Make the rows the whole table."""
         self._change(self._root.names(), rows, step, sides, notes)
 
     def replace_periods(
-        self,
-        rows: DataFrame,
-        periods: Collection[date],
-        step: Step | None = None,
-        sides: Sequence[Side] = (),
-        **notes: Any,
+        self, rows: Rows, periods: Collection[date], step: Step | None = None, sides: Sequence[Side] = (), **notes: Any
     ) -> None:
         """Make the rows the whole content of the given periods."""
-        self._change(_folders_of(self._root, periods), rows, step, sides, notes)
+        self._change(self._layout.folders(periods), rows, step, sides, notes)
 
     def replace_by_each(self, rows: DataFrame, periods: Collection[datetime]) -> None:
         """Let the rows of each period in turn be the whole table. The note "period" names the current one."""
-        written = self._stage(rows)
+        written = self.stage(rows)
         *earlier, last = sorted(periods)
         for period in earlier:
             staged = new_staging_folder(self._root)
             staged.make_folder()
-            for name in _folders_of(written, [period]):
+            for name in set(self._layout.folders([period])).intersection(written.names()):
                 (written / name).rename(staged / name)
-            self._swap_in(staged, self._root.names(), {"period": period.isoformat()})
-        self._swap_in(written, self._root.names(), {"period": last.isoformat()})
+            self.replace(staged, period=period.isoformat())
+        self.replace(written, period=last.isoformat())
 
     def upsert(
         self,
@@ -161,19 +190,20 @@ class Table:
 
     def forget_before(self, start: datetime) -> None:
         """Move the periods that begin before a time to `_replaced`."""
-        old = [name for name in self._root.names() if partition_time(name) < start]
-        self._swap_in(new_staging_folder(self._root), old, {})
+        self.replace_periods(new_staging_folder(self._root), [period for period in self.periods() if period < start])
 
-    def _change(
-        self, outdated: list[str], rows: DataFrame, step: Step | None, sides: Sequence[Side], notes: dict
-    ) -> None:
+    def _change(self, outdated: list[str], rows: Rows, step: Step | None, sides: Sequence[Side], notes: dict) -> None:
         if self.has_done(step):
             return
-        staged = self._stage(rows)
+        staged = rows if isinstance(rows, Location) else self.stage(rows)
         for side in sides:
             side.rows.write.parquet(f"{staged.path}/_{side.name}")
-        replaced_sides = [f"_{side.name}" for side in sides if side.replace]
-        self._swap_in(staged, outdated + replaced_sides, notes | (dict([step]) if step else {}))
+        if _notes_before(Swap(self._root)).get("version", 0) != self.version:
+            raise FileExistsError(f"another writer has changed {self.path}")
+        notes = self._notes | notes | (dict([step]) if step else {}) | {"version": self.version + 1}
+        (staged / _NOTES).write_text(json.dumps(notes))
+        swap_in(self._root, staged, [*outdated, *(f"_{side.name}" for side in sides if side.replace), _NOTES])
+        self._notes = notes
 
     def _no_rows(self) -> DataFrame:
         return no_rows(self.spark, self._layout.schema)
@@ -183,49 +213,55 @@ class Table:
             rows = rows.withColumn(self._layout.period, F.expr(self._layout.period_sql))
         return rows.to(self._no_rows().schema)
 
-    def _stage(self, rows: DataFrame) -> Location:
-        rows, period = self._conform(rows), self._layout.period
-        if period:
-            # The writer sorts by period anyway. Adding the link lets a query for a few links skip row groups.
-            order = [period, "link_id"] if "link_id" in rows.columns else [period]
-            rows = arrange_for_writing(rows, period).sortWithinPartitions(*order)
-        staged = new_staging_folder(self._root)
-        rows.write.parquet(staged.path, partitionBy=period)
-        return staged
 
-    def _swap_in(self, staged: Location, outdated: list[str], notes: dict) -> None:
-        if read_notes(self.spark, self.path).get("version", 0) != self.version:
-            raise FileExistsError(f"another writer has changed {self.path}")
-        notes = self._notes | notes | {"version": self.version + 1}
-        (staged / _NOTES).write_text(json.dumps(notes))
-        swap_in(self._root, staged, [*outdated, _NOTES])
-        self._notes = notes
+def read_table(spark: SparkSession, path: str, layout: Layout, periods: Collection[date] | None = None) -> DataFrame:
+    """The rows of a table that may be empty, or those of some periods without so much as listing the others.
 
+    They are one whole version, which appends leave alone. If a change replaces their files while they are in use,
+    Spark fails instead of returning a part; `despite_changes` then starts again.
+    """
+    return _undisturbed(spark, path, lambda swap, _: _rows_before(spark, swap, layout, periods))
 
-def read_table(spark: SparkSession, path: str, layout: Layout, periods: Collection[date] | None = None) -> DataFrame:
-    """The rows of a table that may be empty, or those of some periods without so much as listing the others."""
-    root, empty = Location(spark, path), no_rows(spark, layout.schema)
-    paths = [root.path] if periods is None else [f"{root.path}/{name}" for name in _folders_of(root, periods)]
-    reader = spark.read.schema(layout.schema).option("basePath", root.path)
-    return reader.parquet(*paths).to(empty.schema) if paths else empty
 
+def read_table_or_parquet(
+    spark: SparkSession, path: str, layout: Layout, periods: Collection[date] | None = None
+) -> DataFrame:
+    """`read_table`, or all rows of files from elsewhere. Those keep their own columns and may not be partitioned."""
+
+    def read(swap: Swap, notes: dict) -> DataFrame:
+        return _rows_before(spark, swap, layout, periods) if notes or swap.aside else spark.read.parquet(path)
 
-def read_table_or_parquet(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """The rows at a path. Files from elsewhere keep their own columns, since they may not be partitioned."""
-    return read_table(spark, path, layout) if read_notes(spark, path) else spark.read.parquet(path)
+    return _undisturbed(spark, path, read)
 
 
 def read_side(spark: SparkSession, path: str, name: str, schema: str) -> DataFrame:
     """The rows that a table's changes have stored as a `Side` of this name."""
-    folder = Location(spark, path) / f"_{name}"
-    files = [f"{folder.path}/{file}" for file in folder.names()]
-    return spark.read.schema(schema).parquet(*files) if files else no_rows(spark, schema)
+
+    def read(swap: Swap, _: dict) -> DataFrame:
+        # Spark would skip a hidden folder, so its files are named one by one.
+        found = swap.paths_before(f"_{name}")
+        if found and found[0].path.endswith(f"/_{name}"):
+            found = [found[0] / file for file in found[0].names()]
+        reader = spark.read.schema(schema).option("ignoreMissingFiles", False)
+        return reader.parquet(*(file.path for file in found)) if found else no_rows(spark, schema)
+
+    return _undisturbed(spark, path, read)
 
 
 def read_notes(spark: SparkSession, path: str) -> dict[str, Any]:
     """A table's notes, which are empty before its first change."""
-    file = Location(spark, path) / _NOTES
-    return json.loads(file.read_text()) if file.exists() else {}
+    return _undisturbed(spark, path, lambda _, notes: notes)
+
+
+def despite_changes[Result](job: Callable[[], Result], attempts: int = 5) -> Result:
+    """Run a job that opens tables and uses their rows. It is run again if a change takes files away in between."""
+    for _ in range(attempts - 1):
+        try:
+            return job()
+        except (Py4JJavaError, PySparkException) as error:
+            if not any(sign in str(error) for sign in ("FILE_NOT_EXIST", "FileNotFoundException")):
+                raise
+    return job()
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -233,6 +269,43 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS row) LIMIT 0")
 
 
-def _folders_of(root: Location, periods: Collection[date]) -> list[str]:
-    wanted = {datetime.fromisoformat(period.isoformat()) for period in periods}
-    return [name for name in root.names() if partition_time(name) in wanted]
+def _undisturbed[Result](spark: SparkSession, path: str, read: Callable[[Swap, dict], Result]) -> Result:
+    """Repeat a listing until no rename has come between its start and its end."""
+
+    def state() -> tuple[Swap, dict]:
+        swap = Swap.at(root)
+        return swap, _notes_before(swap)
+
+    root = Location(spark, path)
+    while True:
+        before = state()
+        try:
+            result = read(*before)
+        except (Py4JJavaError, PySparkException):
+            if state() == before:
+                raise
+        else:
+            if state() == before:
+                return result
+
+
+def _notes_before(swap: Swap) -> dict[str, Any]:
+    files = swap.paths_before(_NOTES)
+    return json.loads(files and files[0].read_text() or "{}")
+
+
+def _rows_before(spark: SparkSession, swap: Swap, layout: Layout, periods: Collection[date] | None) -> DataFrame:
+    by_parent: dict[str, list[Location]] = {}
+    if periods is None and swap.aside is None:
+        by_parent[swap.root.path] = [swap.root]
+    else:
+        for name in swap.names_before() if periods is None else layout.folders(periods):
+            by_parent.setdefault(swap.parent_of(name).path, []).extend(swap.paths_before(name))
+
+    empty, reader = no_rows(spark, layout.schema), spark.read.schema(layout.schema).option("ignoreMissingFiles", False)
+    parts = [
+        reader.option("basePath", parent).parquet(*(place.path for place in places)).to(empty.schema)
+        for parent, places in by_parent.items()
+        if places
+    ]
+    return reduce(DataFrame.union, parts) if parts else empty

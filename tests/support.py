@@ -1,7 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from functools import cache
@@ -108,6 +108,24 @@ def stopping_before_publishing(table: str, after_renames: int = 0) -> Iterator[N
         yield
 
 
+@contextmanager
+def after_each_rename(look: Callable[[], Any]) -> Iterator[list]:
+    """Collect what `look` finds wherever the job in a block could be stopped or be seen by a reader."""
+    rename, found = Location.rename, []
+
+    def rename_and_look(source: Location, target: Location) -> None:
+        rename(source, target)
+        found.append(look())
+
+    with mock.patch.object(Location, "rename", rename_and_look):
+        yield found
+
+
+def files_in(folder: str | Path) -> set[Path]:
+    """Every file and folder below a folder."""
+    return set(Path(folder).rglob("*"))
+
+
 @cache
 def _connection(dataset: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
