@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.operators.cleaning import clean_records
+from roadflow.operators.cursors import CURSOR, advance_cursors, beyond_cursors
 from roadflow.operators.feed import REPLY_LIMIT, cap_per_link, high_water_marks, latest_rows, new_rows, trailing_window
 from roadflow.sources import landing
 from roadflow.sources.scratch import materialize
@@ -32,11 +32,17 @@ def land_catch_up_files(
 ) -> DataFrame:
     """Land one file per link that is behind, with its oldest `cap` good records after its mark, as they are.
 
-    Readings in the folder count as stored, so a second run lands none of them again, loaded or not. The result is
-    the links that are still behind, with the `n_waiting` records that the cap held back for the next run.
+    The folder's cursors remember what has landed, valid or not and loaded or not. So each record lands once, and no
+    landed file is ever read. The result is the links that are still behind, with the `n_waiting` records that the cap
+    held back for the next run.
     """
-    landed = clean_records(landing.read_feed(feed.sparkSession, folder)).select("link_id", "measurement_date")
-    marks = high_water_marks(history.select(*landed.columns).union(landed), links)
-    capped = cap_per_link(materialize(new_rows(feed, marks)), cap)
-    landing.write_link_files(capped.where("is_taken"), folder)
+    if "published_at" not in feed.columns:
+        feed = feed.withColumn("published_at", F.lit(None).cast("timestamp_ntz"))
+    cursors = landing.open_cursors(feed.sparkSession, folder, CURSOR)
+    marks = materialize(high_water_marks(history, links))
+    waiting = materialize(beyond_cursors(new_rows(feed, marks, fields=landing.PUBLISHED_FIELDS), cursors))
+    capped = cap_per_link(waiting, cap)
+    if not waiting.isEmpty():
+        taken = capped.where("is_taken")
+        landing.write_link_files(taken, folder, advance_cursors(cursors, taken, marks))
     return capped.where("NOT is_taken").groupBy("link_id").agg(F.count("*").alias("n_waiting"))

@@ -1,5 +1,6 @@
 """Questions to the source's feed: its last two hours, what is new since the history, and pages of it all."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -48,7 +49,11 @@ def with_seconds_behind(marks: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def new_rows(
-    feed: DataFrame, marks: DataFrame, status: str | None = STATUS_GOOD, include_new: bool = False
+    feed: DataFrame,
+    marks: DataFrame,
+    status: str | None = STATUS_GOOD,
+    include_new: bool = False,
+    fields: Sequence[str] = RECORD_FIELDS,
 ) -> DataFrame:
     """The raw records of known links that were measured strictly after their link's mark, with `link_id`.
 
@@ -60,13 +65,13 @@ def new_rows(
     records = feed.where("data_as_of IS NOT NULL").withColumn("link_id", as_integer("id"))
     marked = Lookup(materialize(marks.select("link_id", "most_recent_date"))).join(records)
     is_new = F.coalesce(F.expr("data_as_of > most_recent_date"), F.lit(include_new))
-    return marked.where(is_new).select("link_id", *RECORD_FIELDS)
+    return marked.where(is_new).select("link_id", *fields)
 
 
 def cap_per_link(records: DataFrame, cap: int = REPLY_LIMIT) -> DataFrame:
     """Add `is_taken`, which holds for each link's `cap` oldest records and any that tie with the last of them.
 
-    Taking the oldest and keeping ties means that the next run, which starts after the new mark, skips nothing.
+    Taking the oldest and keeping ties means that the next run, which starts after the last of them, skips nothing.
     """
     if cap < 1:
         raise ValueError(f"the cap must be at least 1; got {cap}")

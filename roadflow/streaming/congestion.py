@@ -1,8 +1,10 @@
 """Streams that rate every link as each snapshot lands.
 
-The history and the links keep growing while a stream runs, so they are passed as functions that read them
-afresh. A snapshot is rated once it is complete, and as of its own poll time. So the result is the same for a
-backlog as for a live run, however the files arrive.
+The history and the links keep changing while a stream runs, so each batch reads them afresh. Of a stored history it
+lists only the days of its baseline, and so costs the same however long the history is.
+
+A snapshot is rated once it is complete, and as of its own poll time. So the result is the same for a backlog as for a
+live run, however the files arrive.
 """
 
 from collections.abc import Callable
@@ -12,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roadflow.jobs.history import HISTORY
 from roadflow.operators.baselines import DEFAULT_LOOKBACK, baseline_hours
 from roadflow.operators.congestion import link_status, rate_snapshots
 from roadflow.operators.selection import in_hours
 from roadflow.sources.folders import day_stamps
 from roadflow.sources.scratch import materialize
-from roadflow.sources.table import Layout, Step, read_notes, read_table
+from roadflow.sources.table import Layout, Step, read_notes, read_table, read_table_or_parquet
 from roadflow.streaming.runner import StreamSetup, newest_poll
 
 STATUS = Layout.by_poll("""
@@ -32,18 +35,18 @@ _SLOT_READINGS = Layout(
     "timestampadd(HOUR, hour(measurement_date), CAST(to_date(measurement_date) AS timestamp_ntz))",
 )
 
+# The path of a stored history, or a function that reads a history from anywhere else.
+History = str | Callable[[], DataFrame]
+
 
 def stream_congestion(
-    setup: StreamSetup,
-    history: Callable[[], DataFrame],
-    links: Callable[[], DataFrame],
-    days_ago: int = DEFAULT_LOOKBACK,
+    setup: StreamSetup, history: History, links: Callable[[], DataFrame], days_ago: int = DEFAULT_LOOKBACK
 ) -> StreamingQuery:
     """Store every link's status for each snapshot. `current_status` reads the newest."""
 
     def rate(polls: list[datetime], step: Step) -> None:
         table = setup.target_table(STATUS)
-        status = link_status(_rate(setup, history(), polls, days_ago), links(), "polled_at")
+        status = link_status(_rate(setup, history, polls, days_ago), links(), "polled_at")
         table.replace_periods(status, polls, step, period=max(newest_poll(table), *polls).isoformat())
 
     return setup.start_by_snapshot(rate)
@@ -55,9 +58,7 @@ def current_status(spark: SparkSession, target: str) -> DataFrame:
     return read_table(spark, target, STATUS, [datetime.fromisoformat(newest)] if newest else [])
 
 
-def stream_congestion_changes(
-    setup: StreamSetup, history: Callable[[], DataFrame], days_ago: int = DEFAULT_LOOKBACK
-) -> StreamingQuery:
+def stream_congestion_changes(setup: StreamSetup, history: History, days_ago: int = DEFAULT_LOOKBACK) -> StreamingQuery:
     """Append an alert whenever a link's class differs from its last one, which is kept with the checkpoint.
 
     Snapshots in which a link is absent or unrated are skipped. An alert cannot be taken back, so a rating
@@ -66,7 +67,7 @@ def stream_congestion_changes(
 
     def alert(polls: list[datetime], step: Step) -> None:
         last_classes = setup.state_table("last_classes", _LAST_CLASSES)
-        rated = _rate(setup, history(), polls, days_ago).where("traffic IS NOT NULL")
+        rated = _rate(setup, history, polls, days_ago).where("traffic IS NOT NULL")
         timeline = materialize(_class_timeline(last_classes.read(), rated))
         setup.target_table(CHANGES).append(timeline.where("traffic <> previous_traffic"), step)
         last_classes.replace(timeline.where("is_last"), step)
@@ -74,19 +75,27 @@ def stream_congestion_changes(
     return setup.start_by_snapshot(alert)
 
 
-def _rate(setup: StreamSetup, history: DataFrame, polls: list[datetime], days_ago: int) -> DataFrame:
+def _rate(setup: StreamSetup, history: History, polls: list[datetime], days_ago: int) -> DataFrame:
     usual = _slot_readings(setup, history, baseline_hours(polls, days_ago))
     return rate_snapshots(usual, materialize(setup.snapshot_readings(polls)), polls, days_ago)
 
 
-def _slot_readings(setup: StreamSetup, history: DataFrame, slots: set[datetime]) -> DataFrame:
-    """The history's readings in some hours. They are kept with the checkpoint until the files of their day change."""
+def _slot_readings(setup: StreamSetup, history: History, slots: set[datetime]) -> DataFrame:
+    """The history's readings in some hours.
+
+    These and the later hours of their days are kept with the checkpoint. So a day is scanned once for all the polls
+    that draw on it, unless its files change.
+    """
+    days = {slot.date() for slot in slots}
+    readings = history() if callable(history) else read_table_or_parquet(setup.spark, history, HISTORY, days)
     kept = setup.state_table("slot_readings", _SLOT_READINGS)
-    by_day, known = day_stamps(history, {slot.date() for slot in slots}), kept.note("stamps", {})
-    stamps = {slot.isoformat(): by_day[slot.date()] for slot in slots}
-    fresh = {slot for slot in slots if (stamp := stamps[slot.isoformat()]) and stamp == known.get(slot.isoformat())}
-    if fresh != slots:
-        kept.replace_periods(in_hours(history, slots - fresh), set(kept.periods()) - fresh, stamps=stamps)
+    hours = {slot.replace(hour=hour) for slot in slots for hour in range(slot.hour, 24)}
+
+    by_day, known = day_stamps(readings, days), kept.note("stamps", {})
+    stamps = {hour.isoformat(): by_day[hour.date()] for hour in hours}
+    fresh = {hour for hour in hours if (stamp := stamps[hour.isoformat()]) and stamp == known.get(hour.isoformat())}
+    if fresh != hours:
+        kept.replace_periods(in_hours(readings, hours - fresh), set(kept.periods()) - fresh, stamps=stamps)
     return kept.read(slots).drop("hour_start")
 
 

@@ -2,6 +2,7 @@ import json
 import os
 from dataclasses import replace
 from datetime import timedelta
+from itertools import groupby
 from pathlib import Path
 from unittest import mock
 
@@ -9,14 +10,27 @@ import pytest
 
 from roadflow.functions.speeds import FLUID, HEAVY, VERY_HEAVY
 from roadflow.jobs.history import HISTORY, LIVE, append_history, open_history, store_history, unknown_link_readings
+from roadflow.jobs.links import LINKS
 from roadflow.jobs.rollups import HOURLY
 from roadflow.plans import loads_sql, streams, streams_sql
 from roadflow.sources.database import in_process_database
 from roadflow.sources.folders import Location
 from roadflow.sources.landing import COMPLETE_MARKER, PUBLISHED_FIELDS
+from roadflow.sources.table import Table, read_table_or_parquet
 from roadflow.streaming import aggregates, congestion, ingest, monitors
 from roadflow.streaming.runner import StreamSetup
-from tests.support import assert_rows, at, column_of, links, readings, record, rows_of, run_sql
+from tests.support import (
+    after_each_rename,
+    assert_rows,
+    at,
+    column_of,
+    links,
+    readings,
+    record,
+    rows_of,
+    run_sql,
+    stopping_before_publishing,
+)
 
 
 @pytest.fixture
@@ -145,6 +159,71 @@ def test_earlier_weeks_are_read_again_only_when_their_files_change(spark, setup,
     assert traffic_at("08:32") == [FLUID]
 
 
+def test_a_batch_lists_only_its_slot_days_and_scans_each_once_for_the_rest_of_the_day(spark, setup, tmp_path):
+    history = open_history(spark, f"{tmp_path}/history")
+    times = "2021-01-01 08:15", "2022-02-10 08:15", "2022-02-10 09:15"
+    store_history(readings(*((1, 10.0 * place, time) for place, time in enumerate(times, 1))), history)
+    # This folder is deliberately out of place, so that listing the whole history would fail.
+    Path(history.path, "day=2021-01-01").rename(f"{history.path}/stray=1")
+
+    def traffic_at(poll):
+        land(setup, reading(1, 25, "08:00"), poll=poll)
+        with mock.patch.object(Location, "names", autospec=True, side_effect=Location.names) as listing:
+            run(congestion.stream_congestion, setup, history.path, lambda: links("North"))
+        assert history.path not in [call.args[0].path for call in listing.call_args_list]
+        return column_of(congestion.current_status(spark, setup.target), "traffic")
+
+    assert traffic_at("08:30") == [FLUID]
+    # The earlier week is deliberately corrupted, so that reading it again would fail.
+    next(Path(history.path).glob("day=2022-02-10/*.parquet")).write_bytes(b"unreadable")
+    assert traffic_at("09:30") == [VERY_HEAVY]
+
+
+@pytest.mark.parametrize("renames", [2, 3, 4])
+def test_every_link_is_rated_although_changes_of_the_links_and_the_history_have_stopped(spark, setup, tmp_path, renames):
+    history, network = open_history(spark, f"{tmp_path}/history"), Table(spark, f"{tmp_path}/links", LINKS)
+    store_history(usual_speeds(), history)
+    network.replace(links("North").coalesce(1))
+    with stopping_before_publishing(history.path, renames):
+        store_history(readings((1, 99.0, "2022-02-10 08:15")), history)
+    with stopping_before_publishing(network.path, renames):
+        network.replace(links("South").coalesce(1))
+
+    land(setup, reading(1, 25, "08:00"), poll="08:30")
+    run(congestion.stream_congestion, setup, history.path, lambda: read_table_or_parquet(spark, network.path, LINKS))
+    assert rows_of(congestion.current_status(spark, setup.target), "borough", "traffic") == [("North", HEAVY)]
+
+
+def test_a_batch_starts_again_if_the_links_are_replaced_under_it(spark, setup, tmp_path):
+    network = Table(spark, f"{tmp_path}/links", LINKS)
+    network.replace(links("North"))
+
+    def overtaken_once():
+        opened = network.read()
+        if network.version == 1:
+            network.replace(links("South"))
+        return opened
+
+    land(setup, reading(1, 25, "08:00"), poll="08:30")
+    run(congestion.stream_congestion, setup, usual_speeds, overtaken_once)
+    assert rows_of(congestion.current_status(spark, setup.target), "borough", "traffic") == [("South", HEAVY)]
+
+
+def test_after_every_rename_the_live_table_is_one_whole_snapshot(spark, setup):
+    def speeds_seen():
+        plain = spark.read.schema(LIVE.schema).parquet(setup.target)
+        assert not plain.isEmpty()
+        return column_of(read_table_or_parquet(spark, setup.target, LIVE), "speed")
+
+    land(setup, reading(1, 10, "08:00"), reading(2, 11, "08:00"), poll="08:30")
+    run(ingest.stream_live_snapshot, setup)
+    for poll, speed in ("08:31", 20), ("08:32", 30):
+        land(setup, reading(1, speed, "08:00"), reading(2, speed + 1, "08:00"), poll=poll)
+    with after_each_rename(speeds_seen) as seen:
+        run(ingest.stream_live_snapshot, setup)
+    assert [speeds for speeds, _ in groupby(seen)] == [[10, 11], [20, 21], [30, 31]]
+
+
 def test_a_stream_with_a_fresh_checkpoint_is_not_mistaken_for_a_repeat(setup, tmp_path):
     land(setup, reading(1, 10, "08:00"))
     run(ingest.stream_history, setup)
