@@ -12,6 +12,8 @@ from roadflow.operators.forecasting import HORIZONS
 from roadflow.operators.selection import MONTHS
 from roadflow.plans.catalog import all_queries
 from roadflow.session import build_session
+from roadflow.sources.folders import Location
+from roadflow.sources.table import despite_changes
 
 # An option means the same in every command. Its default, or that it is required, comes from the command.
 _OPTIONS = {
@@ -44,7 +46,7 @@ _OPTIONS = {
     "once": {"action": "store_true", "help": "stop when what has landed is done"},
     "page": {"type": int, "help": "only this page of each link, counted from 1"},
     "rejects": {"help": "the table for links that cannot be stored"},
-    "root": {"help": "the folder for the new tables"},
+    "root": {"help": "the folder of the link, history and live tables"},
     "schedules": {"help": "the downloaded schedule documents, as Parquet"},
     "shapes": {"help": "the raw geometry, as Parquet"},
     "since": {"type": date.fromisoformat, "help": "use the readings since the start of this day"},
@@ -86,16 +88,24 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | None:
     """Run a parsed command. Its rows are returned, unless it has none or they were saved."""
     options = dict(vars(arguments))
     command, output = options.pop("command"), options.pop("output", None)
-    rows = command(spark, **options)
-    return rows.write.parquet(output) if output else rows
+    if output is None:
+        return command(spark, **options)
+    if Location(spark, output).exists():
+        raise FileExistsError(output)
+    # An attempt that fails leaves the folder behind, but no rows in it.
+    return despite_changes(lambda: command(spark, **options).write.parquet(output, mode="append"))
 
 
 def main() -> None:
     """Run the command on the command line and show its first rows."""
     arguments = build_parser().parse_args()
-    rows = run(build_session(f"roadflow {arguments.command.__name__}"), arguments)
-    if rows is not None:
-        rows.show(truncate=40)
+    spark = build_session(f"roadflow {arguments.command.__name__}")
+
+    def run_and_show() -> None:
+        if (rows := run(spark, arguments)) is not None:
+            rows.show(truncate=40)
+
+    despite_changes(run_and_show)
 
 
 def _list_queries() -> str:

@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from roadflow.jobs import bootstrap, exchange, polling
+from roadflow.jobs import bootstrap, database_store, exchange, polling
 from roadflow.jobs.history import (
     HISTORY,
     LIVE,
@@ -24,6 +24,7 @@ from roadflow.jobs.history import (
     store_history,
 )
 from roadflow.jobs.links import LINKS, build_links, upsert_links
+from roadflow.jobs.maintenance import maintain_store
 from roadflow.jobs.models import MODELS, retrain_stale_models, train_models
 from roadflow.operators import exploration, live_view
 from roadflow.operators.baselines import DEFAULT_LOOKBACK
@@ -37,7 +38,7 @@ from roadflow.operators.shapes import STRAY_CHARACTER_LINKS
 from roadflow.plans.catalog import all_queries
 from roadflow.plans.defaults import EXPLORE_SINCE
 from roadflow.sources.database import Database
-from roadflow.sources.table import Layout, Table, read_notes, read_table_or_parquet
+from roadflow.sources.table import Table, read_notes, read_table_or_parquet
 from roadflow.streaming import aggregates, ingest, monitors
 from roadflow.streaming.congestion import current_status, stream_congestion, stream_congestion_changes
 from roadflow.streaming.runner import StreamSetup
@@ -52,19 +53,23 @@ class _StreamInputs:
     links_path: str | None
     connection: str | None
 
+    def stored_history(self) -> str:
+        return _needed("history", self.history_path)
+
     def history(self) -> DataFrame:
-        return self._read("history", self.history_path, HISTORY)
+        return read_table_or_parquet(self.spark, self.stored_history(), HISTORY)
 
     def links(self) -> DataFrame:
-        return self._read("links", self.links_path, LINKS)
+        return read_table_or_parquet(self.spark, _needed("links", self.links_path), LINKS)
 
     def database(self) -> Database | None:
         return _database(self.spark, self.connection) if self.connection else None
 
-    def _read(self, option: str, path: str | None, layout: Layout) -> DataFrame:
-        if path is None:
-            raise ValueError(f"this stream needs --{option}")
-        return read_table_or_parquet(self.spark, path, layout)
+
+def _needed(option: str, path: str | None) -> str:
+    if path is None:
+        raise ValueError(f"this stream needs --{option}")
+    return path
 
 
 def _stream_history(setup: StreamSetup, inputs: _StreamInputs) -> StreamingQuery:
@@ -78,8 +83,8 @@ STREAMS: dict[str, Callable[[StreamSetup, _StreamInputs], StreamingQuery]] = {
     "catch-up": lambda setup, inputs: ingest.stream_catch_up(setup, inputs.history(), inputs.links()),
     "live": lambda setup, inputs: ingest.stream_live_snapshot(setup, inputs.database()),
     "archive": lambda setup, _: ingest.stream_distinct_readings(setup),
-    "congestion": lambda setup, inputs: stream_congestion(setup, inputs.history, inputs.links),
-    "congestion-changes": lambda setup, inputs: stream_congestion_changes(setup, inputs.history),
+    "congestion": lambda setup, inputs: stream_congestion(setup, inputs.stored_history(), inputs.links),
+    "congestion-changes": lambda setup, inputs: stream_congestion_changes(setup, inputs.stored_history()),
     "hourly-median": lambda setup, _: aggregates.stream_hourly_median(setup),
     "borough-windows": lambda setup, inputs: aggregates.stream_borough_windows(setup, inputs.links()),
     "feed-health": lambda setup, _: monitors.stream_feed_health(setup),
@@ -134,8 +139,31 @@ def load_links(
     return job(spark.read.parquet(shapes), links, rejects, trim_ids)
 
 
-def catch_up(spark: SparkSession, *, feed: str, links: str, history: str, include_new: bool = False) -> DataFrame:
-    """Append the feed's readings that are newer than each link's history."""
+def set_up_database(spark: SparkSession, *, links: str, history: str, live: str, connection: str) -> None:
+    """Make a relational database the storage: create its tables with all their rules, and fill them."""
+    tables = (read_table_or_parquet(spark, *table) for table in ((links, LINKS), (history, HISTORY), (live, LIVE)))
+    database_store.set_up_database(_database(spark, connection), *tables)
+
+
+def maintain(
+    spark: SparkSession, *, shapes: str, feed: str, root: str, trim_ids: Sequence[int] = STRAY_CHARACTER_LINKS
+) -> DataFrame:
+    """Bring the links and the history up to date and remove copies, while reports go on reading them."""
+    return maintain_store(spark.read.parquet(shapes), spark.read.parquet(feed), root, trim_ids)
+
+
+def catch_up(
+    spark: SparkSession,
+    *,
+    feed: str,
+    links: str | None = None,
+    history: str | None = None,
+    connection: str | None = None,
+    include_new: bool = False,
+) -> DataFrame:
+    """Append the feed's readings that are newer than each link's history, in tables or in a database."""
+    if database := _database_instead(spark, connection, links=links, history=history):
+        return database_store.catch_up_database(spark.read.parquet(feed), database, include_new)
     known = read_table_or_parquet(spark, links, LINKS)
     return catch_up_history(spark.read.parquet(feed), known, Table(spark, history, HISTORY), include_new)
 
@@ -159,11 +187,21 @@ def land_snapshot(spark: SparkSession, *, feed: str, at: datetime, folder: str,
 
 
 def land_catch_up(
-    spark: SparkSession, *, feed: str, history: str, links: str, folder: str, cap: int = REPLY_LIMIT
+    spark: SparkSession,
+    *,
+    feed: str,
+    folder: str,
+    history: str | None = None,
+    links: str | None = None,
+    connection: str | None = None,
+    cap: int = REPLY_LIMIT,
 ) -> DataFrame:
     """Land one file per link with its records that are newer than its history, and list those still behind."""
-    stored = latest_times(spark, history) if read_notes(spark, history) else spark.read.parquet(history)
-    known = read_table_or_parquet(spark, links, LINKS)
+    if database := _database_instead(spark, connection, links=links, history=history):
+        stored, known = database_store.latest_times(database), exchange.read_links(database)
+    else:
+        stored = latest_times(spark, history) if read_notes(spark, history) else spark.read.parquet(history)
+        known = read_table_or_parquet(spark, links, LINKS)
     return polling.land_catch_up_files(spark.read.parquet(feed), stored, known, folder, cap)
 
 
@@ -224,19 +262,24 @@ def publish_live(spark: SparkSession, *, live: str, links: str, connection: str)
 def congestion(
     spark: SparkSession,
     *,
-    history: str,
-    live: str,
-    links: str,
     at: datetime,
+    history: str | None = None,
+    live: str | None = None,
+    links: str | None = None,
+    connection: str | None = None,
     days_ago: int = DEFAULT_LOOKBACK,
     borough: str | None = None,
     traffic: str | None = None,
     view: str = "links",
 ) -> DataFrame:
-    """Rate every link's live speed against its usual speed for the weekday and hour."""
-    known = read_table_or_parquet(spark, links, LINKS)
-    stored = read_table_or_parquet(spark, history, HISTORY)
-    snapshot = read_table_or_parquet(spark, live, LIVE)
+    """Rate every link's live speed against its usual speed for the weekday and hour, from tables or a database."""
+    if database := _database_instead(spark, connection, links=links, history=history, live=live):
+        known, snapshot = exchange.read_links(database), database_store.read_live(database)
+        stored = database_store.read_slot_history(database, at, days_ago)
+    else:
+        known = read_table_or_parquet(spark, links, LINKS)
+        stored = read_table_or_parquet(spark, history, HISTORY)
+        snapshot = read_table_or_parquet(spark, live, LIVE)
     if view == "corridors":
         return corridor_congestion(stored, snapshot, known, at, days_ago)
     rated = congestion_report(stored, snapshot, known, at, days_ago)
@@ -316,12 +359,21 @@ def _database(spark: SparkSession, connection: str) -> Database:
     return Database(spark, options.pop("url"), options)
 
 
+def _database_instead(spark: SparkSession, connection: str | None, **tables: str | None) -> Database | None:
+    """The database that takes the place of some tables, or None if their paths are given."""
+    if any((path is None) == (connection is None) for path in tables.values()):
+        raise ValueError(f"give either --connection or all of {', '.join(f'--{option}' for option in tables)}")
+    return _database(spark, connection) if connection else None
+
+
 COMMANDS = (
     cold_start,
     backfill,
     backfill_database,
     import_history,
     load_links,
+    set_up_database,
+    maintain,
     catch_up,
     merge_late,
     compact,

@@ -5,10 +5,11 @@ from contextlib import AbstractContextManager, nullcontext
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.functions.text import as_integer
-from roadflow.jobs import bootstrap, exchange, history, polling, rollups
+from roadflow.jobs import bootstrap, database_store, exchange, history, maintenance, polling, rollups
+from roadflow.jobs.links import LINKS
 from roadflow.operators import cleaning, feed
 from roadflow.operators.reconciliation import not_yet_stored, of_known_links
-from roadflow.plans.defaults import POLL_TIME
+from roadflow.plans.defaults import POLL_TIME, REPORT_TIME
 from roadflow.schemas import RECORD_FIELDS
 from roadflow.sources import landing
 from roadflow.sources.database import Database, in_process_database
@@ -105,6 +106,14 @@ def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.compact_history(Dataset(spark, data_dir).speed_history, target)
 
 
+def maintain_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each link and its readings when a working copy of the store is brought up to date in one run."""
+    data, root = Dataset(spark, data_dir), new_path(spark, "store")
+    Table(spark, f"{root}/links", LINKS).replace(data.road_links)
+    history.store_history(data.speed_history, history.open_history(spark, f"{root}/history"))
+    return maintenance.maintain_store(data.link_shapes, data.feed_records, root)
+
+
 def refresh_hourly_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours of the stored hourly series that newly published or late readings change."""
     data, table = Dataset(spark, data_dir), Table(spark, new_path(spark, "hourly"), rollups.HOURLY)
@@ -160,6 +169,26 @@ def database_link_sync(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(exchange.read_links(database))
 
 
+def database_catch_up_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each link's catch-up and live rating with a relational database as the only storage.
+
+    The database is that of `database_live_exchange`.
+    """
+    data = Dataset(spark, data_dir)
+    with _database(spark) as database:
+        database_store.set_up_database(database, data.road_links, data.speed_history, data.live_readings)
+        old_marks = materialize(database_store.latest_times(database).toDF("link_id", "old_mark"))
+        appended = database_store.catch_up_database(data.feed_records, database).groupBy("link_id").count()
+        new_marks = database_store.latest_times(database).toDF("link_id", "new_mark")
+
+        report = database_store.rate_links(database, REPORT_TIME)
+        for progress in old_marks, new_marks, appended:
+            report = report.join(progress, "link_id", "left")
+        catch_up = "old_mark", "new_mark", "zeroifnull(count) AS n_appended"
+        rating = "n_baseline", "q1", "q3", "speed_median", "traffic"
+        return materialize(report.selectExpr("link_id", "borough", *catch_up, *rating))
+
+
 def _database(spark: SparkSession) -> AbstractContextManager[Database]:
     url = spark.conf.get(DATABASE_URL_SETTING, None)
     return nullcontext(Database(spark, url)) if url else in_process_database(spark)

@@ -1,7 +1,7 @@
 """The batch loads as DuckDB SQL. Loads hand out ids in no fixed order, so their readings come without."""
 
 from roadflow.plans.congestion_sql import ENRICH_LIVE
-from roadflow.plans.shared_sql import EXPORT, FEED, HOURLY, MARKS, integer, statement
+from roadflow.plans.shared_sql import EXPORT, FEED, HOURLY, MARKS, QUARTILES, integer, statement, traffic
 
 _PAGED = """
     paged AS (
@@ -103,6 +103,31 @@ COMPACT_HISTORY = """
     GROUP BY reading_day
 """
 
+# What maintaining the store does to the readings of any link, provided that the link ends up stored.
+MAINTAINED_READINGS = statement(
+    FEED,
+    """
+    winners AS (
+        SELECT link_id, measurement_date, speed AS new_speed, travel_time AS new_time FROM valid_feed
+        QUALIFY row_number() OVER (
+            PARTITION BY link_id, measurement_date ORDER BY published_at DESC, speed DESC, travel_time DESC
+        ) = 1
+    ),
+    merged AS (
+        SELECT link_id, measurement_date, coalesce(new_speed, speed) AS final_speed, coalesce(new_time, travel_time),
+               count(id_measurement) AS n_before, count(*) AS n_merged,
+               count(*) FILTER (new_speed <> speed OR new_time <> travel_time) AS n_updated
+        FROM speed_history FULL JOIN winners USING (link_id, measurement_date) GROUP BY ALL
+    )
+    """,
+    select="""
+    SELECT link_id, sum(n_before) AS n_before, sum(n_merged - n_before) AS n_inserted, sum(n_updated) AS n_updated,
+           sum(n_merged - 1) AS n_removed, count(*) AS n_after, avg(final_speed) AS speed_mean,
+           max(measurement_date) AS last_time
+    FROM merged GROUP BY link_id
+    """,
+)
+
 REFRESH_HOURLY_MEDIANS = statement(
     FEED,
     HOURLY,
@@ -127,3 +152,33 @@ REFRESH_HOURLY_MEDIANS = statement(
 
 # The trip through the database must change nothing.
 DATABASE_LIVE_EXCHANGE = ENRICH_LIVE
+
+DATABASE_CATCH_UP_REPORT = statement(
+    FEED,
+    MARKS,
+    f"""
+    readings AS (
+        SELECT link_id, speed, measurement_date, false AS is_new FROM speed_history
+        UNION ALL
+        SELECT link_id, speed, measurement_date, true FROM valid_feed JOIN marks USING (link_id)
+        WHERE status = '0' AND measurement_date > mark
+    ),
+    progress AS (
+        SELECT link_id, max(measurement_date) AS new_mark, count(*) FILTER (is_new) AS n_new FROM readings GROUP BY ALL
+    ),
+    baseline AS (
+        SELECT link_id, count(*) AS n, {QUARTILES} FROM readings
+        WHERE dayofweek(measurement_date) = 4 AND hour(measurement_date) = 8
+          AND measurement_date > TIMESTAMP '2022-02-03' AND measurement_date <= TIMESTAMP '2022-02-17 08:30:00'
+        GROUP BY link_id
+    ),
+    live AS (SELECT link_id, median(speed) AS speed_median FROM live_readings GROUP BY link_id)
+    """,
+    select=f"""
+    SELECT link_id, borough, mark AS old_mark, new_mark, coalesce(n_new, 0) AS n_appended, coalesce(n, 0) AS n_baseline,
+           q1, q3, speed_median, if(speed_median IS NULL, NULL, {traffic("speed_median")}) AS traffic
+    FROM road_links LEFT JOIN marks USING (link_id) LEFT JOIN progress USING (link_id)
+         LEFT JOIN baseline USING (link_id) LEFT JOIN live USING (link_id)
+    QUALIFY link_id = min(link_id) OVER (PARTITION BY encoded_poly_line)
+    """,
+)

@@ -37,6 +37,8 @@ def test_from_the_export_to_a_forecast(spark, awkward_dataset, tmp_path, roadflo
     assert roadflow(f"catch-up {feed} {tables}").isEmpty()
     assert not roadflow(f"merge-late {feed} {tables}").isEmpty()
     assert not roadflow("compact --history {root}/history").where("n_after < n_before").isEmpty()
+    maintained = roadflow(f"maintain {feed} --shapes {{data}}/link_shapes.parquet --root {{root}}")
+    assert set(rows_of(maintained, "n_inserted", "n_updated", "n_removed")) == {(0, 0, 0)}
 
     roadflow(f"land-snapshot {feed} --at {{now}} --folder {{root}}/polls")
     roadflow("stream --job live --folder {root}/polls --target {root}/live --checkpoint {root}/c2 --once")
@@ -96,6 +98,27 @@ def test_the_history_stream_writes_to_the_database_it_is_given(tmp_path, roadflo
     assert roadflow(f"import-history --source 'SELECT * FROM speed_history' --history {{root}}/copy {database}").count()
 
 
+def test_a_database_can_be_the_only_storage(tmp_path, roadflow):
+    (tmp_path / "connection.json").write_text(json.dumps({"url": "jdbc:derby:memory:only;create=true"}))
+    database, feed = "--connection {root}/connection.json", "--feed {data}/feed_records.parquet"
+    tables = "--history {data}/speed_history.parquet --live {data}/live_readings.parquet"
+    tables += " --links {data}/road_links.parquet"
+    roadflow(f"set-up-database {tables} {database}")
+    stored = column_of(roadflow(f"publish-links {database}"), "link_id")
+    expected = [row for row in rows_of(roadflow(f"congestion {tables} --at {{now}}")) if row[0] in stored]
+    assert_rows(roadflow(f"congestion {database} --at {{now}}"), expected)
+
+    assert not roadflow(f"land-catch-up {feed} {database} --folder {{root}}/feed --cap 1").isEmpty()
+    assert [roadflow(f"catch-up {feed} {database}").isEmpty() for _ in range(2)] == [False, True]
+    with pytest.raises(ValueError, match="either --connection or all of --links, --history"):
+        roadflow(f"catch-up {feed} --links {{root}}/links")
+
+
+def test_a_report_never_writes_into_an_existing_folder(roadflow):
+    with pytest.raises(FileExistsError):
+        roadflow("query --name event_hours --data {data} --output {root}")
+
+
 def test_one_page_equals_that_page_of_all(awkward_dataset, roadflow):
     expected = run_sql(awkward_dataset, f"FROM ({exploration_sql.HISTORY_PAGES}) WHERE page = 2").fetchall()
     assert expected

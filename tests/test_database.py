@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
 from roadflow import schemas
-from roadflow.jobs import exchange
+from roadflow.functions.speeds import VERY_HEAVY
+from roadflow.jobs import database_store, exchange
 from roadflow.plans import geometry, loads, loads_sql
 from roadflow.sources.database import in_process_database
 from roadflow.sources.dataset import Dataset
 from roadflow.sources.table import Step
-from tests.support import assert_rows, column_of, frame, links, readings, rows_of, run_sql, settings
+from tests.support import assert_rows, at, column_of, feed, frame, links, readings, record, rows_of, run_sql, settings
 
 EXPORT = """\
 ID,SPEED,TRAVEL_TIME,STATUS,DATA_AS_OF
@@ -102,3 +103,42 @@ def test_the_link_sync_ends_like_the_upsert_of_the_link_table(spark, dataset):
     synced, expected = loads.database_link_sync(spark, dataset), geometry.upsert_links(spark, dataset).drop("action")
     assert synced.dtypes == expected.dtypes
     assert rows_of(synced) == rows_of(expected)
+
+
+@pytest.fixture
+def store(database, retried_writes):
+    """Link 3 has the polyline of link 1, and link 2 the same with a space after it. It is set up twice."""
+    network = frame(schemas.LINK, [(3, "C", [], 1.0, "ab"), (1, "A", [], 1.0, "ab"), (2, "B", [], 1.0, "ab ")])
+    times = "2021-06-01 08:00", "2022-02-03 08:00", "2022-02-10 07:59:59", "2022-02-10 08:59:59", "2022-02-10 09:00"
+    history = readings(*((1, 10.0, time) for time in times), (3, 10.0, "2022-02-10 08:00"))
+    live = readings((1, 20.0, "2022-02-17 08:20"), (3, 20.0, "2022-02-17 08:20"))
+    for _ in range(2):
+        database_store.set_up_database(database, network, history, live)
+    return database
+
+
+def test_setting_up_puts_aside_what_the_database_itself_would_refuse(store):
+    assert column_of(exchange.read_links(store), "link_id") == [1, 2]
+    assert column_of(exchange.read_history(store), "id_measurement") == [1, 2, 3, 4, 5]
+    assert rows_of(store.read("SELECT * FROM refused_links")) == [(3, 1)]
+    refused = rows_of(store.read("SELECT * FROM refused_readings"), "meant_for", "id_measurement")
+    assert refused == [("live_readings", 2), ("speed_history", 6)]
+
+    with pytest.raises(Exception, match="duplicate key"):
+        exchange.publish_links(store, frame(schemas.LINK, [(4, "D", [], 1.0, "ab")]))
+    for table in "speed_history", "live_readings":
+        with pytest.raises(Exception, match="foreign key"):
+            store.execute(f"INSERT INTO {table} VALUES (99, 3, 1, 1, '2022-02-17 08:00:00')")
+
+
+def test_the_database_is_caught_up_once_and_rated_from_only_its_slot_hours(store):
+    news = [record(1, 50, "2022-02-17 08:10")] * 7 + [record(1, 99, "2022-02-10 09:00")]
+    news += [record(link, 60, "2022-02-17 08:10") for link in (2, 3)]
+    assert column_of(database_store.catch_up_database(feed(*news), store), "id_measurement") == list(range(6, 13))
+    assert database_store.catch_up_database(feed(*news), store).isEmpty()
+
+    now = at("2022-02-17 08:30")
+    assert column_of(database_store.read_slot_history(store, now), "id_measurement") == [2, 4, *range(6, 13)]
+    rated = rows_of(database_store.rate_links(store, now), "link_id", "n_baseline", "q1", "speed_median", "traffic")
+    assert rated == [(1, 9, 50.0, 20.0, VERY_HEAVY), (2, 0, None, None, None)]
+    assert column_of(database_store.catch_up_database(feed(*news), store, include_new=True), "link_id") == [2]

@@ -1,16 +1,23 @@
+import gzip
 import json
+import os
 from collections import defaultdict
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
+import numpy as np
 import pytest
+from pyspark import TaskContext
+from pyspark.sql.readwriter import DataFrameWriter
 
 from roadflow import schemas
 from roadflow.jobs import bootstrap, polling, rollups
 from roadflow.jobs import history as jobs
+from roadflow.operators.cursors import CURSOR
 from roadflow.operators.feed import feed_page
 from roadflow.operators.hourly import hourly_median
-from roadflow.plans import loads, loads_sql
+from roadflow.plans import geometry, loads, loads_sql
 from roadflow.sources import landing
 from roadflow.sources.dataset import Dataset
 from roadflow.sources.table import Table
@@ -20,11 +27,13 @@ from tests.support import (
     at,
     column_of,
     feed,
+    files_in,
     links,
     readings,
     record,
     rows_of,
     run_sql,
+    settings,
     stopping_before_publishing,
 )
 
@@ -61,7 +70,7 @@ def around_the_mark():
 
 
 def landed_files(folder):
-    return sorted(folder.rglob("part-*"))
+    return sorted(folder.rglob("part-*.json"))
 
 
 def test_backfill_stores_the_valid_readings_under_consecutive_ids(spark, dataset):
@@ -89,6 +98,59 @@ def test_backfill_loads_a_new_export_of_equal_size_and_only_the_new_files_of_a_f
         assert column_of(jobs.backfill_history(spark, str(folder), f"{tmp_path}/history"), "speed") == [20, 20, speed]
 
 
+def test_a_touched_moved_or_compressed_export_adds_nothing(spark, export_file, tmp_path):
+    def n_added(path):
+        return jobs.backfill_history(spark, str(path), f"{tmp_path}/history").count()
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64"}):
+        assert n_added(export_file) == 3
+    os.utime(export_file, (1, 1))
+    assert n_added(export_file) == 0
+    assert n_added(Path(export_file).rename(tmp_path / "moved 100%.csv")) == 0
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(EXPORT.encode()))
+    assert n_added(tmp_path / "packed.csv.gz") == 0
+
+    # A file that has been recognized once is not opened again, so this deliberate corruption goes unnoticed.
+    before, packed = files_in(tmp_path), (tmp_path / "packed.csv.gz").stat()
+    (tmp_path / "packed.csv.gz").write_bytes(b"?" * packed.st_size)
+    os.utime(tmp_path / "packed.csv.gz", ns=(packed.st_atime_ns, packed.st_mtime_ns))
+    assert (n_added(tmp_path / "packed.csv.gz"), files_in(tmp_path)) == (0, before)
+
+
+def test_equal_files_of_one_delivery_are_genuine_repeats(spark, tmp_path):
+    (tmp_path / "export").mkdir()
+    for name in "a.csv", "b.csv":
+        (tmp_path / "export" / name).write_text(EXPORT)
+    (tmp_path / "export" / "empty.csv").touch()
+    for expected in 6, 0:
+        assert jobs.backfill_history(spark, f"{tmp_path}/export", f"{tmp_path}/history").count() == expected
+
+
+def test_appended_rows_are_written_once_with_distinct_ids_although_tasks_are_retried(spark, history):
+    def flaky(batches):
+        for batch in batches:
+            yield batch.take(np.random.default_rng().permutation(len(batch)))
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("this failure is staged by the test")
+
+    def recorded(writer, path, **options):
+        write(writer, path, **options)
+        written.append(spark.read.parquet(f"{path}/*").count())
+
+    number, write, written = jobs.number_measurements, DataFrameWriter.parquet, []
+    time = "timestampadd(DAY, int(id % 9), TIMESTAMP_NTZ '2022-02-16') AS measurement_date"
+    new = spark.range(900).selectExpr("id % 3 AS link_id", "id + 100D AS speed", "60 AS travel_time", time)
+    with (
+        mock.patch.object(DataFrameWriter, "parquet", recorded),
+        mock.patch.object(jobs, "number_measurements", lambda rows, to: number(rows.mapInArrow(flaky, rows.schema), to)),
+    ):
+        assert len(jobs.append_history(new, history)) == 9
+    assert [count for count in written if count > 3] == [900]
+    assert column_of(history.read(), "id_measurement") == list(range(1, 904))
+    assert column_of(history.read(), "speed")[3:] == list(range(100, 1000))
+    assert history.note("last_id") == 903
+
+
 def test_a_dry_run_writes_nothing(spark, export_file, tmp_path):
     assert jobs.backfill_history(spark, export_file, f"{tmp_path}/history", dry_run=True).count() == 3
     assert not (tmp_path / "history").exists()
@@ -183,6 +245,28 @@ def test_compaction_in_place_loses_nothing_to_a_stop_and_reuses_no_id(spark, his
     assert column_of(history.read(), "id_measurement") == [1, 2, 4]
 
 
+def test_removing_copies_reads_only_changed_days_and_rewrites_only_those_with_copies(history):
+    clean_day = history.read([date(2022, 2, 16)]).inputFiles()
+    assert rows_of(jobs.remove_copies(history)) == [(1, 1)]
+    assert history.read([date(2022, 2, 16)]).inputFiles() == clean_day
+
+    # The tidied day is deliberately corrupted, so that reading it would fail.
+    for file in Path(history.path).glob("day=2022-02-17/*.parquet"):
+        file.write_bytes(b"unreadable")
+    jobs.append_history(readings(*[(1, 9.0, "2022-02-16 08:00")] * 2, (2, 9.0, "2022-02-16 08:00")), history)
+    assert rows_of(jobs.remove_copies(history)) == [(1, 2)]
+    assert rows_of(history.read([date(2022, 2, 16)]).where("link_id = 1"), "id_measurement") == [(1,)]
+    version = history.version
+    assert (jobs.remove_copies(history).count(), history.version) == (0, version)
+
+
+def test_maintaining_the_store_equals_the_upsert_of_links_and_sql_for_the_readings(spark, dataset):
+    by_link = {link: counts for link, *counts in run_sql(dataset, loads_sql.MAINTAINED_READINGS).fetchall()}
+    upserted = rows_of(geometry.upsert_links(spark, dataset), "link_id", "action", "borough", "distance")
+    expected = [(*link, *by_link.get(link[0], [0, 0, 0, 0, 0, None, None])) for link in upserted]
+    assert_rows(loads.maintain_store(spark, dataset), expected)
+
+
 def test_the_refreshed_hourly_table_equals_a_rebuild_and_then_stays(spark, history, tmp_path):
     table, stored = Table(spark, f"{tmp_path}/hourly", rollups.HOURLY), history.read()
     new = readings(*[(1, 30.0, "2022-02-17 08:30")] * 2, (2, 7.0, "1970-01-01"))
@@ -228,6 +312,52 @@ def test_the_cap_takes_the_oldest_records_with_their_ties_in_one_file_per_link(s
     assert sorted(map(int, landed)) == sorted([*range(1, 60), 30, 77])
 
 
+@pytest.fixture
+def land(spark, tmp_path):
+    """Land records of two links whose history ends at 08:00, and give the speeds of all that have landed so far."""
+
+    def land_records(*records, cap=2, mark="2022-02-17 08:00"):
+        stored = readings((1, 9.0, mark), (2, 9.0, mark))
+        polling.land_catch_up_files(feed(*records), stored, links("A", "B"), str(tmp_path), cap)
+        return sorted(map(int, column_of(landing.read_feed(spark, str(tmp_path)), "speed")))
+
+    return land_records
+
+
+def test_invalid_records_land_once_and_hold_no_link_back(land, tmp_path):
+    records = [record(1, speed, f"2022-02-17 08:0{minute}") for minute, speed in enumerate([0, -1, 30, -2], 1)]
+    assert land(*records) == [-1, 0]
+    # The landed file is deliberately overwritten, so that a run that went by it would land its records again.
+    (first,) = landed_files(tmp_path)
+    first.with_name(f".{first.name}.crc").unlink()
+    first.write_text('{"speed": "77"}\n')
+    assert land(*records) == [-2, 30, 77]
+    before = files_in(tmp_path)
+    assert (land(*records), files_in(tmp_path)) == ([-2, 30, 77], before)
+
+
+def test_a_misdated_record_hides_nothing_that_is_published_after_it(spark, land, tmp_path):
+    def n_steps():
+        return dict(landing.open_cursors(spark, str(tmp_path), CURSOR).selectExpr("link_id", "size(steps)").collect())
+
+    records = [record(1, 0, "2022-02-17 23:00", published="2022-02-17 08:01")]
+    assert land(*records) == [0]
+    records += [record(1, minute, f"2022-02-17 08:{minute}") for minute in (10, 20, 30)]
+    assert [land(*records) for _ in range(3)] == [[0, 10, 20], [0, 10, 20, 30], [0, 10, 20, 30]]
+    assert n_steps() == {1: 2}
+    land(*records, record(2, 40, "2022-02-18 01:00"), mark="2022-02-18")
+    assert n_steps() == {2: 1}
+
+
+@pytest.mark.parametrize("renames", range(6))
+def test_a_landing_that_stops_at_any_point_loses_and_doubles_nothing(land, tmp_path, renames):
+    records = [record(1, 10, "2022-02-17 08:01"), record(1, 20, "2022-02-17 08:02"), record(2, 30, "2022-02-17 08:02")]
+    land(records[0])
+    with stopping_before_publishing(str(tmp_path), renames):
+        land(*records)
+    assert land(*records) == [10, 20, 30]
+
+
 def test_a_snapshot_without_a_limit_lands_every_record(spark, tmp_path):
     flood = around_the_mark().selectExpr("*", "explode(sequence(1, 9000))")
     assert rows_of(polling.land_live_snapshot(flood, at("2022-02-17 09:00"), str(tmp_path), None)) == [(63_000, 0)]
