@@ -5,7 +5,7 @@ The rows are always the left side, and `how` is "inner", "left", "semi" or "anti
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.scaling.crowds import EVERY_GROUP, crowd_condition
@@ -18,6 +18,11 @@ _SALTS_PER_CROWD = 256
 _SALTS_FOR_EVERY_KEY = 16
 
 
+def broadcast_rows(spark: SparkSession) -> int:
+    """The most rows of a narrow table that may be broadcast."""
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a helper column that no column of the rows has."""
     taken = {name.lower() for name in rows.columns}
@@ -55,10 +60,9 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str] = ("link_id",)):
-        limit = int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
         self._table = table
         self._keys = list(keys)
-        self._fits_in_memory = table.count() <= limit
+        self._fits_in_memory = table.count() <= broadcast_rows(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join the table to rows."""

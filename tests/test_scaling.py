@@ -2,16 +2,17 @@ import math
 import random
 from collections import defaultdict
 from itertools import pairwise
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from roadflow.scaling import quantiles
+from roadflow.scaling import quantiles, sieve
 from roadflow.scaling.components import connected_components
 from roadflow.scaling.crowds import cut_into_slices, split_crowded
-from roadflow.scaling.lookup import Lookup, salted_join
+from roadflow.scaling.lookup import BROADCAST_ROWS_SETTING, Lookup, salted_join
 from roadflow.scaling.ranking import first_in_groups, number_rows, rank_in_groups, rank_overall
 from roadflow.sources.scratch import materialize
 from tests.support import assert_rows, column_of, frame, plan_of, rows_of, settings
@@ -174,3 +175,27 @@ def test_components_of_a_long_chain_a_hub_and_a_loop():
     for part, component in rows_of(connected_components(edges), "part", "component"):
         members[component].append(part)
     assert sorted(members.values()) == [[number] * len(part) for number, part in enumerate(parts)]
+
+
+def test_an_exploded_table_is_counted_before_it_is_broadcast(spark):
+    exploded = spark.range(1).selectExpr("explode(sequence(1L, 5000L)) AS id")
+    with settings(spark, {BROADCAST_ROWS_SETTING: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Broadcast" not in plan_of(Lookup(exploded, ["id"]).join(spark.range(9)))
+
+
+@pytest.mark.usefixtures("at_scale")
+@pytest.mark.parametrize(
+    ("how", "filter_bytes", "most_false_hits"),
+    [("inner", 10**6, 0.01), ("left", 10**6, 0.01), ("semi", 10**6, 0.01), ("anti", 10**6, 0.01), ("left", 1, 1.0)],
+)
+def test_a_sieve_shuffles_little_more_than_the_rows_with_a_partner(spark, how, filter_bytes, most_false_hits):
+    rows = spark.range(20_000).selectExpr("nullif(id, 7) AS key", "id % 2 AS block", "string(id) AS words")
+    table = spark.range(-50, 1000).selectExpr("int(id div 2 * 20) AS key", "0 AS block", "id AS partner")
+    with (
+        settings(spark, {sieve.FILTER_BYTES_SETTING: str(filter_bytes)}),
+        mock.patch.object(sieve, "salted_join", side_effect=salted_join) as shuffle,
+    ):
+        joined = sieve.sieved_join(rows, table, ["key", "block"], how)
+    expected = rows.join(table, ["key", "block"], how)
+    assert (joined.columns, rows_of(joined)) == (expected.columns, rows_of(expected))
+    assert shuffle.call_args.args[0].count() <= 500 + most_false_hits * 20_000
