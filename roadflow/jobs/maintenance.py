@@ -15,8 +15,8 @@ def maintain_store(
 ) -> DataFrame:
     """Take newer geometry into `links`, merge the feed into `history`, and remove the readings stored twice.
 
-    Links come first, so the readings of new links are stored too, and never before their link. Each of the three changes
-    becomes visible at once. After a stop, running the job again does what is left.
+    Links come first, so the readings of new links are stored too, and never before their link. Each of the three
+    changes becomes visible at once. After a stop, running the job again does what is left.
 
     The result has one row per link: the `action` on it, what this run did to its readings, and the mean speed and
     latest time of those that remain.

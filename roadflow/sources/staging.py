@@ -49,7 +49,7 @@ class Swap:
         return self.aside if name in self.displaced else self.root
 
     def paths_before(self, name: str) -> list[Location]:
-        """What had this name before the swap: nothing, a file or folder, or the earlier files of a folder that grows."""
+        """What had this name before the swap: nothing, a file or folder, or the older files of a growing folder."""
         place = self.parent_of(name) / name
         if name in self.outdated:
             return [place]

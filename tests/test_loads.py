@@ -133,6 +133,9 @@ def test_appended_rows_are_written_once_with_distinct_ids_although_tasks_are_ret
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("this failure is staged by the test")
 
+    def shaky(rows, table):
+        return number(rows.mapInArrow(flaky, rows.schema), table)
+
     def recorded(writer, path, **options):
         write(writer, path, **options)
         written.append(spark.read.parquet(f"{path}/*").count())
@@ -140,10 +143,7 @@ def test_appended_rows_are_written_once_with_distinct_ids_although_tasks_are_ret
     number, write, written = jobs.number_measurements, DataFrameWriter.parquet, []
     time = "timestampadd(DAY, int(id % 9), TIMESTAMP_NTZ '2022-02-16') AS measurement_date"
     new = spark.range(900).selectExpr("id % 3 AS link_id", "id + 100D AS speed", "60 AS travel_time", time)
-    with (
-        mock.patch.object(DataFrameWriter, "parquet", recorded),
-        mock.patch.object(jobs, "number_measurements", lambda rows, to: number(rows.mapInArrow(flaky, rows.schema), to)),
-    ):
+    with mock.patch.object(DataFrameWriter, "parquet", recorded), mock.patch.object(jobs, "number_measurements", shaky):
         assert len(jobs.append_history(new, history)) == 9
     assert [count for count in written if count > 3] == [900]
     assert column_of(history.read(), "id_measurement") == list(range(1, 904))

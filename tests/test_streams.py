@@ -180,7 +180,7 @@ def test_a_batch_lists_only_its_slot_days_and_scans_each_once_for_the_rest_of_th
 
 
 @pytest.mark.parametrize("renames", [2, 3, 4])
-def test_every_link_is_rated_although_changes_of_the_links_and_the_history_have_stopped(spark, setup, tmp_path, renames):
+def test_every_link_is_rated_although_changes_of_links_and_history_have_stopped(spark, setup, tmp_path, renames):
     history, network = open_history(spark, f"{tmp_path}/history"), Table(spark, f"{tmp_path}/links", LINKS)
     store_history(usual_speeds(), history)
     network.replace(links("North").coalesce(1))
