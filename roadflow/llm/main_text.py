@@ -13,6 +13,7 @@ from roadflow.llm.page_layout import Page
 from roadflow.llm.urls import url_host
 from roadflow.scaling.lookup import Lookup, unused_name
 from roadflow.scaling.ranking import rank_in_groups
+from roadflow.scaling.sieve import sieved_join
 from roadflow.sources.scratch import materialize
 
 _MIN_VOTES = 2
@@ -29,12 +30,13 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and reader comments are left out. Character
     references are decoded, white space becomes single spaces, and blocks are joined by a space. Null or empty HTML
     gives an empty text, and broken HTML is read as far as it goes. Repeated rows vote and are extracted separately.
+    An empty table stays empty.
     """
     ballots = materialize(_ballots(pages))
     winners = _elect(ballots, _MIN_VOTES) if winners is None else winners
     digest, place = unused_name(pages, "page_digest"), unused_name(pages, "place")
     dissenters = materialize(_dissenters(ballots, winners).toDF(digest, place))
-    advised = Lookup(dissenters, [digest]).join(pages.withColumn(digest, _page_digest()), "left")
+    advised = sieved_join(pages.withColumn(digest, _page_digest()), dissenters, [digest], "left")
     advice = F.when(url_host(F.col("url")) == "", _NO_WINNER).otherwise(F.col(place))
     extract = text_function(
         lambda *shard: list(map(_extract, *shard)), "text string, container_path string, by_consensus boolean"
@@ -45,6 +47,9 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
 def winning_paths(pages: DataFrame, min_votes: int = _MIN_VOTES) -> DataFrame:
     """Each host's paths that won on most of the pages that have them: `host`, `path`, `votes`, `n_pages` and `rank`.
 
+    A path that wins on just half of its pages is not elected, paths with equal votes rank by their text, and an empty
+    table gives no rows.
+
     Votes are summed inside each task, so a host with a third of all pages still shuffles only a few rows per task.
     """
     return _elect(_ballots(pages), min_votes)

@@ -3,6 +3,9 @@
 import re
 from collections import Counter
 from html import unescape
+from typing import NamedTuple
+
+from xxhash import xxh3_128_hexdigest
 
 # Comments and elements whose content is not markup, then tags, then declarations. What is left open runs to the end.
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
@@ -34,39 +37,65 @@ _ENDED_BY_SIBLING = {
     "tr": {"td", "th", "tr"},
 }
 
-# Elements, roles and words of classes or ids that mark what surrounds an article, and those that mark the article.
+# Elements and roles that surround an article and are never part of it.
 _CLUTTER_TAGS = set("aside audio button canvas dialog footer menu nav object select svg template video".split())
 _CLUTTER_ROLES = set(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
+# Words of classes and ids that suggest the same. An id may be made from a heading, so there the everyday ones count
+# only beside words of layout: "side-box" is suspect, and "side-effects" is not.
 _CLUTTER_WORDS = set(
-    """ad ads adsbygoogle advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment commentlist
-    comments consent cookie cookies copyright discussion disqus foot footer gdpr masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo related replies reply respond share sharing side
-    sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads adsbygoogle advert advertisement adverts breadcrumb breadcrumbs comment commentlist comments disqus footer
+    gdpr masthead modal nav navbar newsletter pager pagination popup promo sidebar signup sponsored subscribe toolbar
+    topbar widget""".split()
+)
+_EVERYDAY_CLUTTER_WORDS = set(
+    """alert aside banner consent cookie cookies copyright discussion foot header menu navigation notice related replies
+    reply respond share sharing side social sponsor""".split()
+)
+_LAYOUT_WORDS = set(
+    """area articles bar block bottom box buttons col column container icons inner item left links list page panel posts
+    right section site stories top wrap wrapper""".split()
 )
+# Words that suggest the article.
 _ARTICLE_WORDS = set("article articlebody content entry main post story".split())
-# A class that starts like this describes the page, as "has-sidebar" does, rather than the element.
-_MODIFIER = re.compile(r"(?:category|has|is|no|tag|with|without)[-_]|.*[-_](?:and|has|with)[-_]")
+# A class of this shape describes the page, as "has-sidebar" and "comments-open" do, rather than the element.
+_MODIFIER = re.compile(
+    r"(?:category|has|is|layout|no|tag|with|without)[-_]|.*[-_](?:(?:and|has|with)[-_]|(?:closed|enabled|layout|open)$)"
+)
 
-_PATH_CHARACTERS = 240
+# A longer path is named by its digest in the paths below it, or deep pages would take quadratic space.
+_SPELLED_PATH = 240
 _SHARE_OF_NESTED = 0.6
 _ARTICLE_BONUS, _HINT_BONUS = 3.0, 1.5
+# Text in a suspect element counts only beyond the length of a notice, and then at a small share.
+_NOTICE_CHARS, _SHARE_OF_SUSPECT = 200, 0.02
 
 
 class Element:
-    """An open or closed element. `path` names it and its ancestors by tag and class, without their numbers."""
+    """An open or closed element. `path` names it and all its ancestors by tag and class, without their numbers.
+
+    An element with a suspect name is a `screen`: it keeps its text from the containers around it. The containers
+    inside it can still be chosen, at a penalty unless the page's story turns out to begin there. The root is the
+    outermost screen.
+    """
 
     def __init__(self, tag: str, attributes: str, parent: "Element | None", first: int):
         self.tag, self.parent, self.first, self.end = tag, parent, first, first
-        self.step, self.is_clutter, self.in_header, is_hinted = _describe(tag, attributes)
-        self.bonus = _ARTICLE_BONUS if tag == "article" else _HINT_BONUS if is_hinted else 1.0
-        self.in_article, self.path = tag == "article", ""
+        self.marks = marks = _marks(tag, attributes)
+        self.bonus = _ARTICLE_BONUS if tag == "article" else _HINT_BONUS if marks.is_hinted else 1.0
+        self.is_clutter = marks.is_clutter or marks.is_suspect and tag in _INLINE
+        self.in_article, self.in_header = tag == "article", tag == "header"
+        self.path, self.depth, self.screen = "", 0, self
+        self.is_trusted, self.follows_story, self.has_story = parent is None, False, False
         if parent:
-            self.path = f"{parent.path}/{self.step}"[-_PATH_CHARACTERS:]
+            above = parent.path if len(parent.path) <= _SPELLED_PATH else f"#{xxh3_128_hexdigest(parent.path.encode())}"
+            self.path, self.depth = f"{above}/{marks.step}", parent.depth + 1
+            self.screen = self if marks.is_suspect else parent.screen
+            self.follows_story = parent.screen.has_story or parent.screen.follows_story
             self.is_clutter |= parent.is_clutter
             self.in_article |= parent.in_article
-            self.in_header |= parent.in_header
+            self.in_header |= parent.in_header and tag not in ("article", "main")
         self.chars = self.link_chars = self.links = 0
         self.score = 0.0
         self.parts: dict[str, list[float]] = {}
@@ -75,13 +104,45 @@ class Element:
     def is_container(self) -> bool:
         return self.tag not in _PROSE and self.tag not in _INLINE
 
+    @property
+    def is_headline(self) -> bool:
+        return self.in_article and self.tag in _HEADINGS
+
+    @property
+    def text_screen(self) -> "Element":
+        """The screen that holds this element's own text. A header does not keep an article's headline to itself."""
+        screen = self.screen
+        while self.is_headline and screen.marks.is_header and screen.parent.in_article:
+            screen = screen.parent.screen
+        return screen
+
+    def note_landmark(self) -> None:
+        """Trust the screens around the main element, an article's headline, and the first sign of a story."""
+        is_story = self.tag in ("article", "h1")
+        if self.is_clutter or not (is_story or self.marks.is_story) or self.in_header and not self.in_article:
+            return
+        screen, is_title = self.text_screen, self.tag == "h1" and self.in_article
+        screen.has_story |= is_story
+        if is_title or self.marks.is_main or not screen.follows_story:
+            while screen.parent:
+                screen.is_trusted, screen = True, screen.parent.screen
+                screen.has_story |= is_title
+
+
+class Block(NamedTuple):
+    """A run of text, the tag that holds it, and the depth of the outermost container that it can belong to."""
+
+    tag: str
+    text: str
+    depth: int
+
 
 class Page:
     """A forgiving reading of HTML: unclosed tags end with their parent, and stray end tags are ignored."""
 
     def __init__(self, html: str):
         self.containers: list[Element] = []
-        self._blocks: list[tuple[str, str]] = []
+        self._blocks: list[Block] = []
         self._open = [Element("", "", None, 0)]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
@@ -101,17 +162,28 @@ class Page:
             self._close()
 
     def best(self, containers: list[Element] | None = None) -> Element:
-        """The container with the highest score, the innermost if several tie."""
-        return max(containers or self.containers, key=lambda container: container.score * container.bonus)
+        """The container with the highest score, the innermost if several tie. A choice given is above suspicion."""
+        if containers:
+            return max(containers, key=lambda container: container.score * container.bonus)
+        trusted = [container for container in self.containers if container.screen.is_trusted]
+        if any(container.tag == "article" for container in trusted):
+            return self.best(trusted)
+
+        def merit(container: Element) -> float:
+            if container.screen.is_trusted:
+                return container.score * container.bonus
+            return (container.score - _NOTICE_CHARS) * container.bonus * _SHARE_OF_SUSPECT
+
+        return max(self.containers, key=merit)
 
     def text(self, container: Element) -> str:
         """A container's blocks, led by the headline right before it if it has none of its own."""
-        blocks = self._blocks[container.first : container.end]
-        has_headline = any(tag == "h1" for tag, _ in blocks)
-        if blocks and not has_headline and container.parent and container.first > container.parent.first:
-            before = self._blocks[container.first - 1]
-            blocks = [before, *blocks] if before[0] == "h1" else blocks
-        return " ".join(text for _, text in blocks)
+        blocks = [block for block in self._blocks[container.first : container.end] if block.depth <= container.depth]
+        if blocks and container.parent and all(block.tag != "h1" for block in blocks):
+            earlier = self._blocks[container.parent.first : container.first]
+            before = [block for block in earlier if block.depth < container.depth][-1:]
+            blocks = [block for block in before if block.tag == "h1"] + blocks
+        return " ".join(block.text for block in blocks)
 
     def _start_tag(self, tag: str, attributes: str) -> None:
         if tag in _VOID or tag in ("html", "head", "body") or tag == "svg" and attributes.endswith("/"):
@@ -122,13 +194,15 @@ class Page:
             self._in_link = "href" in attributes.lower()
             self._open[-1].links += self._in_link
         if tag in _INLINE:
-            if not (self._open[-1].is_clutter or _describe(tag, attributes)[1]):
+            marks = _marks(tag, attributes)
+            if not (self._open[-1].is_clutter or marks.is_clutter or marks.is_suspect):
                 return
         else:
             self._end_block()
             while self._open[-1].tag == "p" or self._open[-1].tag in _ENDED_BY_SIBLING.get(tag, ()):
                 self._close()
         self._open.append(Element(tag, attributes, self._open[-1], len(self._blocks)))
+        self._open[-1].note_landmark()
         self._open_tags[tag] += 1
 
     def _end_tag(self, tag: str) -> None:
@@ -145,15 +219,15 @@ class Page:
             return
         holder, text = self._open[-1], " ".join("".join(self._pieces).split())
         # Of a header, only an article's own headline is part of the text.
-        if text and (not holder.in_header or holder.in_article and holder.tag in _HEADINGS):
-            self._blocks.append((holder.tag, text))
+        if text and (holder.is_headline or not holder.in_header):
+            self._blocks.append(Block(holder.tag, text, holder.text_screen.depth))
             holder.chars += len(text)
             holder.link_chars += self._link_chars
             holder.score += max(len(text) - self._link_chars, 0.1)
         self._pieces, self._link_chars = [], 0
 
     def _close(self) -> Element:
-        """End the innermost element, and pass its text's weight on to its parent unless it turns out to be clutter."""
+        """End the innermost element, and pass its text's weight on to its parent unless it is clutter or a screen."""
         if self._open[-1].tag not in _INLINE:
             self._end_block()
         element = self._open.pop()
@@ -172,7 +246,8 @@ class Page:
             element.score += sum(scores) * (1 if len(scores) > 1 or element.in_article else _SHARE_OF_NESTED)
         if element.is_container:
             self.containers.append(element)
-        if parent := element.parent:
+        if element.screen is not element:
+            parent = element.parent
             parent.chars += element.chars
             parent.link_chars += element.link_chars
             parent.links += element.links
@@ -181,22 +256,36 @@ class Page:
             if not element.is_container:
                 parent.score += element.score
             elif element.score:
-                kind = element.step if element.step not in ("div", "td") else str(element.first)
+                kind = element.marks.step if element.marks.step not in ("div", "td") else str(element.first)
                 parent.parts.setdefault(kind, []).append(element.score)
         return element
 
     def _is_menu_or_form(self, element: Element) -> bool:
-        """A list of little but links, or a form. A form with a headline is a frame around the whole page."""
+        """Little but links, unless an article lists them, or a form. A form with a headline frames the whole page."""
         if element.tag == "form":
-            return all(tag != "h1" for tag, _ in self._blocks[element.first :])
-        is_list = element.tag in ("div", "ol", "td", "ul")
-        return is_list and element.links >= 3 and element.link_chars >= 0.9 * (element.chars - 3 * element.links)
+            return all(block.tag != "h1" for block in self._blocks[element.first :])
+        if element.tag in ("ol", "ul"):
+            may_be_menu = not (element.in_article or element.parent.bonus > 1 and element.parent.score)
+        else:
+            may_be_menu = element.tag in ("div", "td")
+        return may_be_menu and element.links >= 3 and element.link_chars >= 0.9 * (element.chars - 3 * element.links)
+
+
+class Marks(NamedTuple):
+    """An element's step in a path, and what its tag and attributes say about it."""
 
+    step: str
+    is_clutter: bool
+    is_main: bool
+    is_story: bool
+    is_hinted: bool
+    is_suspect: bool = False
+    is_header: bool = False
 
-def _describe(tag: str, attributes: str) -> tuple[str, bool, bool, bool]:
-    """An element's step in a path, and whether it is marked as clutter, as a header and as the article."""
+
+def _marks(tag: str, attributes: str) -> Marks:
     if not attributes:
-        return tag, tag in _CLUTTER_TAGS, tag == "header", tag == "main"
+        return Marks(tag, tag in _CLUTTER_TAGS, *[tag == "main"] * 3)
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
     names = [
         name for key in ("class", "id", "itemprop") for name in values.get(key, "").split() if not _MODIFIER.match(name)
@@ -206,8 +295,19 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool, bool, bool]:
     is_main = "main" in (tag, values.get("role"))
     # A heading's id is usually made from its text, and says nothing about its purpose.
     if not names or tag in _HEADINGS:
-        return tag, is_clutter, tag == "header", is_main
-    words = set(re.findall("[a-z]+", " ".join(names)))
-    step = ".".join([tag, *sorted({re.sub(r"(?<=[-_])\d+$|\d{3,}", "", name) for name in names})])
-    is_clutter |= not is_main and not words.isdisjoint(_CLUTTER_WORDS)
-    return step, is_clutter, tag == "header" or "header" in words, is_main or not words.isdisjoint(_ARTICLE_WORDS)
+        return Marks(tag, is_clutter, *[is_main] * 3)
+
+    wordings = {name: set(re.findall("[a-z]+", name)) - _LAYOUT_WORDS for name in names}
+    if not (own := wordings.get(values.get("id"), set())) <= _EVERYDAY_CLUTTER_WORDS | _ARTICLE_WORDS:
+        own -= _EVERYDAY_CLUTTER_WORDS
+    words = set().union(*wordings.values())
+    suspect_words = words & (_CLUTTER_WORDS | _EVERYDAY_CLUTTER_WORDS)
+    return Marks(
+        ".".join([tag, *sorted({re.sub(r"(?<=[-_])\d+$|\d{3,}", "", name) for name in names})]),
+        is_clutter,
+        is_main,
+        is_story=is_main or any(own and own <= _ARTICLE_WORDS for own in wordings.values()),
+        is_hinted=is_main or not words.isdisjoint(_ARTICLE_WORDS),
+        is_suspect=bool(suspect_words) and not is_main,
+        is_header=suspect_words == {"header"},
+    )
