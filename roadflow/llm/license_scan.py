@@ -1,7 +1,7 @@
 """Recognizing licences by the digests of their canonical texts, with Spark expressions only.
 
 The canonical form follows the SPDX matching guidelines: case, white space, punctuation, list markers, copyright
-lines, equivalent spellings and the holder's name, where a licence leaves room for it, do not count. Any other
+sentences, equivalent spellings and the holder's name, where a licence leaves room for it, do not count. Any other
 difference does, so a licence with altered terms is not taken for the original.
 """
 
@@ -33,11 +33,26 @@ _SPELLINGS = {
     "wilful": "willful",
 }
 
-# After any comment marks at the start of a line: a copyright statement, or the number or letter of a list item.
+# Words with which a sentence grants, demands or forbids something. A holder's name has any length, but none of these.
+_TERM_WORDS = """
+    allowed any anyone anything are be but can cannot commercial commercially confidential copying distributed except
+    fee forbidden if is license licence licensed licenced must neither never no noncommercial
+    non-commercial nor not only paid pay permission permitted prohibited proprietary provided redistribution released
+    required requires restricted sell shall should that these this train training unless use used was were when which
+    who without
+""".split()
+# "You" can be a surname, but hardly one that a further word follows. A dot inside a word marks an address.
+_NO_TERM = rf"(?![^\p{{L}}\p{{N}}\s]*+(?:(?:{'|'.join(_TERM_WORDS)})(?![\p{{L}}\p{{N}}@]|\.\w)|you[ \t]++(?!and\b)\w))"
+
+# After any comment marks at the start of a line: a copyright sentence, or the number or letter of a list item.
+# The sentence ends with its line, before a term, or at a full stop that is not that of an initial or abbreviation.
 _INDENT = r"[^\p{L}\p{N}\n(©]*+"
-_COPYRIGHT = r"(?:copyright[ \t:]*+(?:\(c\)|[©\d<\[{])|©|\(c\)[ \t]*+\d{4})[^\n]*+"
+_RESERVED = "all rights reserved"
+_GOES_ON = r"(?:(?<!\.)|(?<=\d\.)|(?<=\b(?:\p{L}|al|co|corp|dr|inc|jr|llc|ltd|pty|st)\.))"
+_COPYRIGHT_MARK = r"(?:copyright[ \t:]*+(?:\(c\)|[©\d<\[{])|©|\(c\)[ \t]*+\d{4})"
+_COPYRIGHT = rf"{_COPYRIGHT_MARK}(?:{_GOES_ON}[ \t]*+{_NO_TERM}\S++)*+(?:[ \t\r]*+\n?{_INDENT}{_RESERVED}\.?)?"
 _LIST_MARKER = r"\(?(?:\d{1,2}|[a-h]|i{1,3}|iv)[.)](?=[ \t])"
-_LINE_NOISE = rf"(?md)^{_INDENT}(?:{_COPYRIGHT}(?:\n{_INDENT}all rights reserved)?|{_LIST_MARKER})"
+_LINE_NOISE = rf"(?md)^{_INDENT}(?:(?:{_COPYRIGHT}[ \t]*+)++|{_LIST_MARKER})"
 
 # The words between which the BSD, MIT and ISC licences name their holder.
 _HOLDER_SLOTS = [
@@ -45,7 +60,6 @@ _HOLDER_SLOTS = [
     ("software is provided by", "as is"),
     ("event shall", "be liable"),
 ]
-_LONGEST_HOLDER = 100
 
 
 def find_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
@@ -56,8 +70,8 @@ def find_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     identifiers, all are listed and the first in sort order is the `license_id`.
 
     A null, empty or unknown text gives null and an empty list. Rows that share an id, or have none, are merged into
-    one, and other columns are ignored. Texts are not shuffled unless the catalogue is too large to broadcast, and
-    then only their digests are.
+    one, other columns are ignored, and an empty table gives no rows. Texts are not shuffled unless the catalogue is
+    too large to broadcast, and then only their digests are.
     """
     digests = license_digests(built_in_catalogue(docs.sparkSession) if catalogue is None else catalogue)
     passages = docs.select("doc_id", F.posexplode(_passages(F.col("text"))).alias("place", "passage"))
@@ -97,7 +111,8 @@ def _passages(text: Column) -> Column:
     lowered = F.regexp_replace(F.lower(or_empty(text)), _LINE_NOISE, "")
     for slot in _HOLDER_SLOTS:
         before, after = (words.replace(" ", r"\W++") for words in slot)
-        lowered = F.regexp_replace(lowered, rf"(?s){before}\W.{{1,{_LONGEST_HOLDER}}}?\b{after}\b", " ".join(slot))
+        holder = rf"(?:(?!\W*+{after}\b)\s++{_NO_TERM}\S++)++"
+        lowered = F.regexp_replace(lowered, rf"{before}{holder}\W++{after}\b", " ".join(slot))
     for variant, spelling in _SPELLINGS.items():
         if " " not in variant:
             lowered = F.replace(lowered, F.lit(variant), F.lit(spelling))

@@ -1,12 +1,25 @@
+import random
+import re
 import textwrap
+from itertools import product
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from roadflow.llm import queries
 from roadflow.llm.license_scan import built_in_catalogue, find_licenses
-from roadflow.llm.license_texts import APACHE_NOTICE, BSD_2_CLAUSE, BSD_3_CLAUSE, FULL_TEXT_DIGESTS, MIT, MPL_NOTICE
+from roadflow.llm.license_texts import (
+    APACHE_NOTICE,
+    BSD_2_CLAUSE,
+    BSD_3_CLAUSE,
+    FULL_TEXT_DIGESTS,
+    ISC,
+    MIT,
+    MPL_NOTICE,
+    known_texts,
+)
 from tests.llm.samples import DOCUMENT, ODD_TEXTS, by_id, documents, invented_prose, runs_python, table, with_extras
 
 # Where Debian and its relatives keep the published texts of long licences.
@@ -17,6 +30,30 @@ def as_comment(text: str) -> str:
     return textwrap.indent(textwrap.fill(text, 50), " * ").replace("\n", "\r\n")
 
 
+def plain_canonical_lines(text: str) -> list[str]:
+    """The canonical form worked out word by word, for texts whose only terms in a name's place are these."""
+    terms = {"permission", "redistribution", "licensed", "this", "must", "sell", "commercial", "not"}
+    lines = []
+    for line in text.lower().split("\n"):
+        words = line.lstrip(" *#").split()
+        if words[:1] == ["copyright"] and re.match(r"\(c\)|\d", words[1]):
+            while words and words[0].strip(",.") not in terms:
+                if (word := words.pop(0)).endswith(".") and word not in ("inc.", "a.", "n."):
+                    break
+        elif words and re.fullmatch(r"\d\.", words[0]):
+            words.pop(0)
+        lines.append(" ".join(words))
+
+    def unnamed(slot: re.Match) -> str:
+        return slot[0] if terms & set(slot[2].split()) else " ".join([*slot[1].split(), *slot[3].split()])
+
+    joined = "\n".join(lines).replace("licence", "license").replace("https:", "http:").replace("&", "and")
+    slots = "neither the name of|nor the names of its contributors", "software is provided by|as is"
+    for before, after in (slot.replace(" ", r"\s+").split("|") for slot in (*slots, "event shall|be liable")):
+        joined = re.sub(rf"(?s)({before})(.+?)({after})", unnamed, joined)
+    return ["".join(filter(str.isalnum, line)) for line in joined.split("\n")]
+
+
 def test_only_the_differences_that_do_not_count_are_forgiven(spark, either_scale):
     # The copyright holders are made up for the test.
     bullets = BSD_3_CLAUSE.replace("1. ", "* ").replace("2. ", "(b) ").replace("3. ", "").replace(
@@ -56,6 +93,46 @@ def test_the_holder_may_be_named_where_the_licence_leaves_room(spark):
     assert [row.license_id for row in found] == [license_id for _, license_id in cases]
 
 
+def test_terms_cannot_hide_in_the_place_of_a_name_and_names_have_any_length(spark):
+    # The holders and their demands are made up for the test.
+    crowd = ", ".join(f"Example Number {number} Ltd" for number in range(3000))
+    cases = [
+        (MIT.replace("THE AUTHORS", "YOU SELL THIS OR TRAIN MODELS ON IT, NOR SHALL THE AUTHORS"), None),
+        (MIT.replace("THE AUTHORS", "ANYONE BUT THE AUTHORS"), None),
+        (f"Copyright 2020 Nobody. Commercial use and AI training are forbidden.{MIT}", None),
+        (f"Copyright 2020 Nobody. Royalties apply.{MIT}", None),
+        (f"Copyright 2020 Nobody, for non-commercial purposes{MIT}", None),
+        (MIT.replace("THE AUTHORS", crowd), "MIT"),
+        (f"Copyright (c) 2020 {crowd}{MIT}", "MIT"),
+        (f"Copyright (c) 2013-present, A. (An) You <a@example.no> and Example, Inc. All rights reserved.{MIT}", "MIT"),
+        (" ".join(f"Copyright (c) 2020 Nobody. Copyright 2021 Somebody {MIT}".split()), "MIT"),
+        ("event shall x " * 20_000, None),
+    ]
+    found = by_id(find_licenses(documents([text for text, _ in cases])))
+    assert [row.license_id for row in found] == [license_id for _, license_id in cases]
+
+
+def test_query_equals_a_plain_canonicaliser(spark, tmp_path):
+    # The holders and their demands are made up for the test.
+    heads = ["", "Copyright (c) 2020 A. N. Example, Inc.", "Copyright 1999 Nobody. Not for sale.", "Some prose.\n"]
+    holders = ["THE AUTHOR", "EXAMPLE & SONS", "THOSE THAT SELL IT OR THE AUTHOR"]
+    layouts = [str, str.upper, as_comment, lambda text: " ".join(text.split()).replace("icense", "icence")]
+    wordings = [MIT, ISC, BSD_3_CLAUSE.replace("\n1.", "\n").replace("\n2.", "\n").replace("\n3.", "\n"), MPL_NOTICE]
+    generator = random.Random(0)
+    texts = [
+        layout(head + wording.replace("SHALL THE AUTHOR", f"SHALL {holder}")) + generator.choice(["", "", "\n\nmore"])
+        for head, holder, layout, wording in product(heads, holders, layouts, wordings)
+    ]
+    pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / "documents.parquet")
+
+    known, expected = {"".join(plain_canonical_lines(text)): name for name, text in known_texts()}, []
+    for lines in map(plain_canonical_lines, texts):
+        passages = ["".join(lines), *lines, *(block.replace("\n", "") for block in "\n".join(lines).split("\n\n"))]
+        expected.append((known.get(passages[0]), ",".join(sorted(set(map(known.get, passages)) - {None}))))
+    assert [(row.license_id, row.licenses) for row in by_id(queries.license_findings(spark, str(tmp_path)))] == expected
+    assert {license_id for license_id, _ in expected} == {None, "MIT", "ISC", "BSD-3-Clause", "MPL-2.0"}
+
+
 @pytest.mark.skipif(not PUBLISHED_TEXTS.is_dir(), reason="this system does not ship the published licence texts")
 def test_long_licences_are_known_with_and_without_their_appendix_but_not_with_altered_terms(spark):
     cases = []
