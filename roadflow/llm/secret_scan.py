@@ -1,7 +1,8 @@
 """Finding and redacting credentials, with Spark expressions only.
 
 Three patterns find the well-known forms. Beyond them, every long encoded string is a suspect, and is dismissed only
-if the randomness battery shows it to be patterned, as names, paths and dates are.
+if the randomness battery shows it to be patterned, as names, paths and dates are. A key may be only a part of such a
+string, in a URL or behind a prefix, so each long stretch of one encoding inside it is a suspect too.
 
 The Benjamini-Hochberg procedure sets the bar for dismissal from the p-values of the whole corpus, so that truly
 random strings make up at most `false_discovery_rate` of the dismissed ones, on average. It does so apart for each
@@ -24,9 +25,20 @@ _SHORTEST_ASSIGNED = 8
 _ACCESS_KEY = "AKIA[A-Z0-9]{12,}"
 _HEX = "[0-9a-f]{32,}"
 
-# A whole run of at least 20 encoding characters, unless it is a plain number or a word.
+# A whole long run of encoding characters, unless it is a plain number or a word.
 _SYMBOL = "[A-Za-z0-9+/_-]"
-_SUSPECT = rf"(?<!{_SYMBOL})(?={_SYMBOL}{{20}})(?!(?:[0-9]++|[A-Z]++|[A-Z]?[a-z]++)(?!{_SYMBOL})){_SYMBOL}+"
+_SHORTEST_SUSPECT = 20
+_PLAIN = "(?:[0-9]++|[A-Z]++|[A-Z]?[a-z]++)"
+_RUN = rf"(?<!{_SYMBOL})(?={_SYMBOL}{{{_SHORTEST_SUSPECT}}})(?!{_PLAIN}(?!{_SYMBOL})){_SYMBOL}+"
+
+# Inside a run: stretches without signs, and those with the signs of one kind of base64. The latter also come without
+# the plain words at their ends.
+_WORD = f"{_PLAIN}(?![A-Za-z0-9])"
+_CODE = f"(?<![A-Za-z0-9])(?!{_WORD})[A-Za-z0-9]++"
+_STRETCHES = [
+    *(f"[A-Za-z0-9{signs}]+" for signs in ("", "+/", "_-")),
+    *(f"{_CODE}(?:(?:[{signs}]++{_WORD})*+[{signs}]++{_CODE})*+" for signs in ("+/", "_-")),
+]
 
 # P-values are rounded up to this many levels per power of ten, which bounds the size of their histogram.
 _LEVELS_PER_DECADE = 20
@@ -37,14 +49,18 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
     """Add `secrets`, the findings in the whole `text`, ordered by start and then as in `KINDS`.
 
     Each has `kind`, `start`, `end` and `value_start`, which lies after the name of an assignment. Findings of one
-    kind do not overlap, and a "random" one is left out if another finding covers it. A null or empty text has none,
-    and repeated rows have the same ones. The corpus is read twice, and only a histogram is shuffled.
+    pattern do not overlap, and a "random" one is left out if another finding covers it. A null or empty text has none,
+    repeated rows have the same ones, and an empty table stays empty. The corpus is read twice, and only a histogram is
+    shuffled.
     """
     return add_fields(docs, F.struct(_secrets(docs, false_discovery_rate).alias("secrets")))
 
 
 def redact_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
-    """Put `REDACTION_MARKER` in place of each value that `find_secrets` finds. Every row stays; null stays null."""
+    """Put `REDACTION_MARKER` in place of each value that `find_secrets` finds.
+
+    Every row stays, repeats included, a null text stays null, and an empty table stays empty.
+    """
     values = F.transform(_secrets(docs, false_discovery_rate), lambda found: span(found.value_start, found.end))
     redacted = let(values, lambda spans: replace_spans(F.col("text"), spans, REDACTION_MARKER))
     return add_fields(docs, F.struct(redacted.alias("text")))
@@ -52,7 +68,8 @@ def redact_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVER
 
 def dismissal_levels(docs: DataFrame, false_discovery_rate: float) -> dict[int, int]:
     """For each class of lengths, the level of evidence from which a suspect is dismissed. In other classes none is."""
-    suspects = docs.select(F.explode(F.regexp_extract_all("text", F.lit(_SUSPECT), 0)).alias("value"))
+    runs = docs.select(F.explode(F.regexp_extract_all("text", F.lit(_RUN), 0)).alias("run"))
+    suspects = runs.select(F.explode(_suspects_in(F.col("run"), F.lit(0)).value).alias("value"))
     value = F.col("value")
     tested = add_fields(suspects, F.struct(_length_class(value).alias("length_class"), _evidence(value).alias("level")))
     histogram = tested.where("level IS NOT NULL").groupBy("length_class", "level").count()
@@ -76,6 +93,7 @@ def _secrets(docs: DataFrame, false_discovery_rate: float) -> Column:
             return F.struct(
                 match.start.alias("start"),
                 place,
+                (-match.end).alias("longest_first"),
                 match.end.alias("end"),
                 (match.start + name_length).alias("value_start"),
             )
@@ -83,9 +101,8 @@ def _secrets(docs: DataFrame, false_discovery_rate: float) -> Column:
         return F.transform(matches, finding)
 
     assigned = findings("assign", _matches(text, _ASSIGNMENT))
-    undismissed = F.filter(
-        _matches(text, _SUSPECT), lambda match: _evidence(match.value) < bars[_length_class(match.value)]
-    )
+    suspects = F.flatten(F.transform(_matches(text, _RUN), lambda run: _suspects_in(run.value, run.start)))
+    undismissed = F.filter(suspects, lambda match: _evidence(match.value) < bars[_length_class(match.value)])
     everything = F.concat(
         F.filter(assigned, lambda found: found.end - found.value_start >= _SHORTEST_ASSIGNED),
         findings("access", _matches(text, _ACCESS_KEY)),
@@ -101,6 +118,21 @@ def _secrets(docs: DataFrame, false_discovery_rate: float) -> Column:
     )
 
 
+def _suspects_in(run: Column, start: Column) -> Column:
+    """The `start`, `end` and `value` of a run and of the distinct long stretches inside it."""
+
+    def placed(offset: Column | int, value: Column) -> Column:
+        end = start + offset + F.length(value)
+        return F.struct((start + offset).alias("start"), end.alias("end"), value.alias("value"))
+
+    stretches = F.concat(*(_matches(run, pattern) for pattern in _STRETCHES))
+    long = F.filter(stretches, lambda stretch: F.length(stretch.value) >= _SHORTEST_SUSPECT)
+    inner = F.transform(long, lambda stretch: placed(stretch.start, stretch.value))
+    ordered = F.sort_array(F.array_append(inner, placed(0, run)))
+    distinct = let(ordered, lambda each: F.filter(each, lambda one, at: ~one.eqNullSafe(F.get(each, at - 1))))
+    return F.when(run.rlike("[+/_-]"), distinct).otherwise(F.array(placed(0, run)))
+
+
 def _without_covered(ordered: Column) -> Column:
     def keep(reach: Column) -> Column:
         return F.filter(ordered, lambda found, at: (found.place != KINDS.index("random")) | (found.end > reach[at]))
