@@ -7,10 +7,15 @@ A control string inside a role or text is broken by a backslash after its first
 backslashes there gets one more, which makes the escape reversible and leaves all other text as it is.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.llm.columns import add_fields, let, or_empty, running, span, substrings
+from roadflow.scaling.lookup import Lookup
+from roadflow.scaling.ranking import rank_in_groups
+from roadflow.sources.scratch import materialize
 
 START, SEPARATOR, PART, END = "<|im_start|>", "<|im_sep|>", "<|im_part|>", "<|im_end|>"
 TRAINED_ROLE = "assistant"
@@ -20,37 +25,50 @@ _CONTROL_START = r"(<(?=\\*+(?:\||/?s>|</?SYS>>))|\[(?=\\*+/?INST\]))"
 
 
 def format_conversations(turns: DataFrame, segment_turns: int | None = 1000) -> DataFrame:
-    """Format rows of `conv_id`, `turn`, `role` and `text`: `conv_id`, `segment`, `text`, `n_messages`, `loss_spans`.
+    """Format rows of `conv_id`, `turn`, `role` and `text`, in rows of at most `segment_turns` turns.
+
+    So an endless conversation is spread over many tasks. With None, each conversation is one row. A row has:
 
-    `loss_spans` marks each assistant turn's text, without any marker. A row holds the turns whose numbers lie in
-    one range of `segment_turns`, so an endless conversation is spread over many rows and tasks. With None, each
-    conversation is one row.
+    - `conv_id`, `segment` from 0, and the conversation's `n_segments`;
+    - `text`; the texts of a conversation's segments add up to the same whole, whatever their size;
+    - `open_role`, the role of the message that the text goes on with, or null if it starts with a new one;
+    - `n_messages` that start in the text, and `loss_spans`, which mark each assistant turn without any marker.
 
-    A null role or text counts as empty. Turns without a number come last, or form a null segment. Turns with the
-    same number are ordered by role and text, and repeated rows all stay. Rows without a `conv_id` form one
-    conversation. Other columns are ignored.
+    A null role or text counts as empty. Turns without a number come last. Turns with the same number are ordered by
+    role and text, and repeated rows all stay. Rows without a `conv_id` form one conversation. Other columns are
+    ignored, and an empty table gives no rows.
     """
-    segment = F.lit(0) if segment_turns is None else F.floor(F.col("turn") / segment_turns)
-    turn = F.struct(
-        F.col("turn").isNull().alias("is_unnumbered"),
-        "turn",
-        or_empty("role").alias("role"),
-        or_empty("text").alias("text"),
+    if segment_turns is not None and segment_turns < 1:
+        raise ValueError("a segment needs at least one turn")
+    turn = F.struct(F.isnull("turn"), "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
+    placed = _place_in_segments(turns.select("conv_id", turn.alias("turn")), segment_turns)
+    collected = placed.groupBy("conv_id", "segment", "n_segments").agg(
+        F.sort_array(F.collect_list("turn")).alias("turns"),
+        F.max("role_before").alias("role_before"),
+        F.max("role_after").alias("role_after"),
+    )
+    edged = collected.selectExpr(
+        "* EXCEPT (role_before, role_after)",
+        "if(turns[0].role = role_before, role_before, NULL) AS open_role",
+        "element_at(turns, -1).role <=> role_after AS stays_open",
     )
-    segments = turns.groupBy("conv_id", segment.cast("bigint").alias("segment"))
-    collected = segments.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     escaped = F.transform("turns", lambda one: F.struct(escape(one.role).alias("role"), escape(one.text).alias("text")))
-    return add_fields(collected, let(let(escaped, _merge_adjacent), _render)).drop("turns")
+    render = partial(_render, is_continued=F.isnotnull("open_role"), stays_open=F.col("stays_open"))
+    return add_fields(edged, let(let(escaped, _merge_adjacent), render)).drop("turns", "stays_open")
 
 
-def read_turns(formatted: Column) -> Column:
-    """The `role` and `text` of each turn of a formatted text, as they were before formatting."""
+def read_turns(formatted: Column, open_role: Column | None = None) -> Column:
+    """The `role` and `text` of each turn of a conversation or segment, as they were before formatting."""
 
     def turns_of(fields: Column) -> Column:
+        # Every turn is followed by a marker, so nothing comes after the last one.
+        texts = let(_split(fields[1], PART), lambda pieces: F.slice(pieces, 1, F.size(pieces) - 1))
         role = unescape(fields[0]).alias("role")
-        return F.transform(_split(fields[1], PART), lambda text: F.struct(role, unescape(text).alias("text")))
+        return F.transform(texts, lambda text: F.struct(role, unescape(text).alias("text")))
 
-    messages = F.filter(_split(F.replace(formatted, F.lit(END)), START), lambda _, at: at > 0)
+    if open_role is not None:
+        formatted = F.concat(or_empty(_header(escape(open_role))), formatted)
+    messages = F.filter(_split(F.replace(formatted, F.lit(END), F.lit(PART)), START), lambda _, at: at > 0)
     return F.flatten(F.transform(messages, lambda message: let(_split(message, SEPARATOR), turns_of)))
 
 
@@ -69,6 +87,37 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, _CONTROL_START + r"\\", "$1")
 
 
+def _place_in_segments(turns: DataFrame, size: int | None) -> DataFrame:
+    """Add each turn's `segment`, and rows without a turn that tell a segment the `role_before` and `role_after` it.
+
+    Only the conversations that a count shows to be too long have their turns ranked.
+    """
+    no_neighbours = "string(NULL) AS role_before", "string(NULL) AS role_after"
+    whole = "conv_id", "1L AS n_segments", "0L AS segment", "turn", *no_neighbours
+    if size is None:
+        return turns.selectExpr(*whole)
+    named = turns.withColumn("name", F.expr("coalesce('#' || string(conv_id), '')"))
+    sizes = materialize(named.groupBy("name").agg(F.count("*").alias("n")).where(F.col("n") > size))
+    if sizes.isEmpty():
+        return turns.selectExpr(*whole)
+
+    too_long = Lookup(sizes, ["name"])
+    # Ordering equal turns by their place lets even a flood of them be split.
+    long = too_long.join(named, "semi").withColumn("place", F.monotonically_increasing_id())
+    own = f"(rank - 1) div {size}"
+    split = rank_in_groups(long, ["name"], ["turn", "place"], sizes=sizes).selectExpr(
+        "conv_id",
+        f"(group_size - 1) div {size} + 1 AS n_segments",
+        f"""stack(
+            3,
+            {own}, turn, NULL, NULL,
+            if(rank % {size} = 0 AND rank < group_size, {own} + 1, NULL), NULL, turn.role, NULL,
+            if((rank - 1) % {size} = 0 AND rank > 1, {own} - 1, NULL), NULL, NULL, turn.role
+        ) AS (segment, turn, role_before, role_after)""",
+    )
+    return too_long.join(named, "anti").selectExpr(*whole).union(split.where("segment IS NOT NULL"))
+
+
 def _merge_adjacent(turns: Column) -> Column:
     """Gather each run of turns of one role into a message of `role` and `texts`."""
     places = F.transform(turns, lambda _, at: at)
@@ -84,18 +133,19 @@ def _merge_adjacent(turns: Column) -> Column:
     return let(firsts, messages)
 
 
-def _render(messages: Column) -> Column:
+def _render(messages: Column, is_continued: Column, stays_open: Column) -> Column:
     """Lay messages out as a row of pieces, whose running lengths place the loss spans."""
 
     def piece(text: Column, is_trained: Column | bool = False) -> Column:
         return F.struct(text.alias("text"), F.lit(is_trained).alias("is_trained"))
 
-    def pieces_of(message: Column) -> Column:
+    def pieces_of(message: Column, number: Column) -> Column:
         def with_marker(text: Column, at: Column) -> Column:
-            marker = F.when(at + 1 < F.size(message.texts), PART).otherwise(END)
+            goes_on = (at + 1 < F.size(message.texts)) | stays_open & (number + 1 == F.size(messages))
+            marker = F.when(goes_on, PART).otherwise(END)
             return F.array(piece(text, message.role == TRAINED_ROLE), piece(marker))
 
-        header = piece(F.concat(F.lit(START), message.role, F.lit(SEPARATOR)))
+        header = piece(F.when(is_continued & (number == 0), "").otherwise(_header(message.role)))
         return F.array_prepend(F.flatten(F.transform(message.texts, with_marker)), header)
 
     def assemble(pieces: Column) -> Column:
@@ -103,12 +153,16 @@ def _render(messages: Column) -> Column:
         spans = F.zip_with(pieces, ends, lambda one, end: F.when(one.is_trained, span(end - F.length(one.text), end)))
         return F.struct(
             F.array_join(pieces.text, "").alias("text"),
-            F.size(messages).alias("n_messages"),
+            (F.size(messages) - is_continued.cast("int")).alias("n_messages"),
             F.filter(spans, lambda one: one.isNotNull()).alias("loss_spans"),
         )
 
     return let(F.flatten(F.transform(messages, pieces_of)), assemble)
 
 
+def _header(escaped_role: Column) -> Column:
+    return F.concat(F.lit(START), escaped_role, F.lit(SEPARATOR))
+
+
 def _split(text: Column, marker: str) -> Column:
     return F.split(text, rf"\Q{marker}\E")

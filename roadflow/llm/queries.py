@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.llm import quality
+from roadflow.llm.chat import format_conversations
+from roadflow.llm.chat_digests import digest_conversations
 from roadflow.llm.collocations import find_collocations, strongest
 from roadflow.llm.corpus import read_table
 from roadflow.llm.decontamination import find_contamination
@@ -115,6 +117,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.selectExpr("doc_id", *measures, f"{failed} AS base_failed", "kept")
 
 
+def conversation_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation, and digest the turns and the trained text that can be read back from the output."""
+    return digest_conversations(format_conversations(read_table(spark, data_dir, "conversations")))
+
+
 def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each language's firmest phrases, with the counts of the phrase (a), its parts (l, r) and all words (n)."""
     ranked = strongest(find_collocations(read_table(spark, data_dir, "documents")), COLLOCATIONS_PER_LANGUAGE)

@@ -79,3 +79,22 @@ SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, p
 FROM scored JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
 QUALIFY rank <= 2000
 """
+
+# A message's markers take 32 characters and the one between two of its turns 11. An escape adds one.
+CONVERSATION_DIGESTS = r"""
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), placed AS (
+    SELECT *, row_number() OVER in_order AS place, role = lag(role) OVER in_order AS goes_on,
+        if(goes_on, repeat('.', 11), role || repeat('.', 32)) || text AS laid_out
+    FROM turns WINDOW in_order AS (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, text)
+), joined AS (
+    SELECT conv_id, count(*) AS n_turns, string_agg(role || chr(10) || text || chr(10), '' ORDER BY place) AS spoken,
+        string_agg(if(role = 'assistant', text, ''), '' ORDER BY place) AS trained,
+        sum(length(laid_out) + len(regexp_extract_all(laid_out, '<\\*(\||/?s>|</?SYS>>)|\[\\*/?INST\]'))) AS n_chars
+    FROM placed GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(spoken) AS turns_sha256, length(trained) AS loss_chars, sha256(trained) AS loss_sha256,
+    n_chars::BIGINT AS formatted_chars
+FROM joined
+"""

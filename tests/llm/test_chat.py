@@ -3,11 +3,15 @@
 import random
 from itertools import groupby
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.llm import queries, queries_sql
 from roadflow.llm.chat import END, PART, SEPARATOR, START, format_conversations, read_turns, trained_text
-from tests.llm.samples import by_id, runs_python, table, with_extras
+from roadflow.llm.chat_digests import digest_conversations
+from tests.llm.samples import by_id, corpus_sql, runs_python, table, with_extras
+from tests.support import rows_of
 
 TURN = "conv_id bigint, turn bigint, role string, text string"
 FOREIGN_CONTROLS = ["<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "<|endoftext|>"]
@@ -75,5 +79,35 @@ def test_an_endless_conversation_is_split_into_segments_or_formatted_whole(spark
     ] == [trained]
 
 
+@pytest.mark.parametrize("size", [1, 3, 50])
+def test_segments_of_any_size_add_up_to_the_whole_text_however_turns_are_numbered(spark, either_scale, size):
+    generator, roles = random.Random(size), ["user", "assistant", "assistant", "<|odd|>", None]
+    numbering = {1: range(-5, 140), 2: [7] * 120, None: [None] * 110, 3: [0, 10**9, None], 4: [5]}
+    rows = [
+        (conv_id, turn, generator.choice(roles), generator.choice(["", None, f"é{PART}", "</s> said"]))
+        for conv_id, numbers in numbering.items()
+        for turn in numbers
+    ]
+    turns = with_extras(table(rows, TURN), "name", "place", "rank")
+    whole, split = format_conversations(turns, None), format_conversations(turns, size)
+    assert not runs_python(split)
+
+    segments = by_id(split.withColumn("read", read_turns(F.col("text"), F.col("open_role"))), "segment")
+    assert max(len(row.read) for row in segments) == size
+    for conversation in whole.collect():
+        own = [row for row in segments if row.conv_id == conversation.conv_id]
+        assert [(row.segment, row.n_segments) for row in own] == [(place, len(own)) for place in range(len(own))]
+        assert "".join(row.text for row in own) == conversation.text
+        assert sum(row.n_messages for row in own) == conversation.n_messages
+    assert rows_of(digest_conversations(split)) == rows_of(digest_conversations(whole))
+
+
 def test_an_empty_table(spark):
-    assert format_conversations(table([], TURN)).collect() == []
+    formatted = format_conversations(table([], TURN))
+    assert formatted.collect() == digest_conversations(formatted).collect() == []
+
+
+def test_digests_of_the_output_equal_those_that_sql_takes_of_the_input(spark, medium_dataset):
+    found = queries.conversation_digests(spark, medium_dataset)
+    assert not runs_python(found)
+    assert rows_of(found) == corpus_sql(medium_dataset, queries_sql.CONVERSATION_DIGESTS) != []
