@@ -1,7 +1,7 @@
 """Finding and removing the passages of a benchmark in training documents.
 
-Each task cuts its documents into shards, builds an FM-index over every word of a shard, and searches it backward
-for all the benchmark's phrases. The corpus stays where it is; only the benchmark travels, in blocks of bounded size.
+Each task cuts its documents into shards, builds one FM-index over every word of a shard, and searches it backward
+for the benchmark's phrases, block after block. The corpus stays where it is; only the benchmark travels.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. A phrase is `window`
 consecutive words of an item, or the whole item if it is shorter but not empty.
@@ -9,9 +9,13 @@ consecutive words of an item, or the whole item if it is shorter but not empty.
 
 import math
 from collections import defaultdict
-from itertools import pairwise
+from collections.abc import Sequence
+from functools import reduce
+from itertools import batched, pairwise
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,12 +23,15 @@ from pyspark.sql import functions as F
 from roadflow.llm.batches import once_per_worker, text_function
 from roadflow.llm.columns import add_fields, let, replace_spans
 from roadflow.llm.fm_index import NO_SYMBOL, FMIndex
-from roadflow.llm.words import NOT_ALPHANUMERIC, Words, split_words, word_edges
-from roadflow.scaling.lookup import salted_join, unused_name
+from roadflow.llm.words import NOT_ALPHANUMERIC, split_words, word_edges
+from roadflow.scaling.lookup import unused_name
+from roadflow.scaling.sieve import sieved_join
 from roadflow.sources.scratch import materialize
 
 WINDOW_WORDS = 10
 BLOCK_BYTES = 4 * 2**20
+# This bounds what is broadcast, and what a Python worker holds.
+BLOCKS_PER_PASS = 32
 
 # The ellipsis counts as a word, so the words on either side of a cut do not join into a new phrase.
 CUT_MARKER = "[\N{HORIZONTAL ELLIPSIS}]"
@@ -44,9 +51,11 @@ def find_contamination(
     - `item_ids`, the distinct ids of the items whose phrases occur, as sorted strings;
     - `spans`, the merged occurrences, in code points (`start`, `end`) and words (`first_word`, `end_word`).
 
-    Null texts have no words. An item without an id hits words but is not listed, and repeated items count once.
-    An empty benchmark hits nothing. The corpus is read once for every `block_bytes` of benchmark, and the result
-    does not depend on that size.
+    Null texts have no words, repeated documents each get the same findings, and an empty table stays empty. An item
+    without an id hits words but is not listed, and repeated items count once. An empty benchmark hits nothing.
+
+    The corpus is read once for up to `BLOCKS_PER_PASS` times `block_bytes` of benchmark, and the result does not depend
+    on that size.
     """
     found, column = _with_findings(docs, benchmark, window, block_bytes)
     return add_fields(found, F.col(column)).drop(column)
@@ -57,7 +66,7 @@ def remove_contamination(
 ) -> DataFrame:
     """Put `CUT_MARKER` in place of each span of `find_contamination`, and drop the documents that hold nothing else.
 
-    Other rows and columns are unchanged, null and empty texts included.
+    Other rows and columns are unchanged, null and empty texts and repeats included. An empty table stays empty.
     """
     found, column = _with_findings(docs, benchmark, window, block_bytes)
 
@@ -69,85 +78,100 @@ def remove_contamination(
 
 
 def _with_findings(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int) -> tuple[DataFrame, str]:
-    """Add the findings as one struct, and name it. All blocks but the last only note their hits for the last pass."""
+    """Add the findings as one struct, and name it. All passes but the last only note their hits for that one."""
     if window < 1:
         raise ValueError("a phrase needs at least one word")
     items = benchmark.selectExpr("string(item_id) AS item_id", "binary(coalesce(text, '')) AS text").distinct()
     size = items.selectExpr("sum(length(text) + coalesce(length(item_id), 0))").first()[0] or 0
     n_blocks = max(1, math.ceil(size / block_bytes))
-    *others, last = (items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {block}") for block in range(n_blocks))
+    items = materialize(items) if n_blocks > 1 else items
+    blocks = (items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {block}") for block in range(n_blocks))
+    *others, last = batched(blocks, BLOCKS_PER_PASS)
     column = unused_name(docs, "findings")
     if not others:
         return docs.withColumn(column, _search(last, window)), column
 
     key, digest = unused_name(docs, "text_digest"), F.sha2("text", 256)
-    noted = None
-    for block in others:
-        hits = add_fields(docs.select("text"), _search(block, window)).where("n_hit > 0")
-        hits = materialize(hits.select(digest.alias(key), "item_ids", "spans").distinct())
-        noted = hits if noted is None else noted.union(hits)
+    hits = reduce(DataFrame.union, (add_fields(docs.select("text"), _search(some, window)) for some in others))
+    distinct = hits.where("n_hit > 0").select(digest.alias(key), "item_ids", "spans").distinct()
     merged = F.struct(*(F.flatten(F.collect_list(name)).alias(name) for name in ("item_ids", "spans")))
-    joined = salted_join(docs.withColumn(key, digest), noted.groupBy(key).agg(merged.alias(column)), [key], "left")
+    noted = materialize(distinct.groupBy(key).agg(merged.alias(column)))
+    joined = sieved_join(docs.withColumn(key, digest), noted, [key], "left", is_narrow=False)
     return joined.withColumn(column, _search(last, window, F.col(column))).drop(key), column
 
 
-def _search(block: DataFrame, window: int, *earlier: Column) -> Column:
-    items = [(item_id, bytes(text)) for item_id, text in block.collect()]
-    phrases = once_per_worker(block.sparkSession.sparkContext, lambda data: Phrases(data, window), items)
-    return text_function(lambda *shard: _search_shard(phrases(), *shard), _FINDINGS)(F.col("text"), *earlier)
+def _search(blocks: Sequence[DataFrame], window: int, *earlier: Column) -> Column:
+    context = blocks[0].sparkSession.sparkContext
+    shared = [once_per_worker(context, Phrases._make, tuple(Phrases.of(block.collect(), window))) for block in blocks]
+    search = text_function(lambda *shard: _search_shard([phrases() for phrases in shared], *shard), _FINDINGS)
+    return search(F.col("text"), *earlier)
+
 
+class Phrases(NamedTuple):
+    """The distinct phrases of some benchmark items, in about the size of their text.
 
-class Phrases:
-    """The distinct phrases of some benchmark items, as rows of word ids."""
+    The items' words stand in one row, and a phrase is named by the place of its first occurrence there. `lengths` is 0
+    at all other places. `repeats` pairs a phrase with each further item that holds it.
+    """
 
-    def __init__(self, items: list[tuple[str | None, bytes]], window: int):
-        words = split_words([text for _, text in items], NOT_ALPHANUMERIC)
+    item_ids: np.ndarray
+    vocabulary: pa.Array
+    word_ids: np.ndarray
+    item_bounds: np.ndarray
+    lengths: np.ndarray
+    repeats: np.ndarray
+
+    @classmethod
+    def of(cls, items: list[tuple[str | None, bytes]], window: int) -> "Phrases":
+        words = split_words([bytes(text) for _, text in items], NOT_ALPHANUMERIC)
         places = np.arange(len(words.ids))
         owners = np.repeat(np.arange(len(items)), np.diff(words.bounds))
-        words_left = words.bounds[owners + 1] - places
-        starts = places[(words_left >= window) | (places == words.bounds[owners])]
-        columns = [
-            np.where(skip < words_left[starts], words.ids.take(starts + skip, mode="clip"), NO_SYMBOL)
-            for skip in range(window)
-        ]
-        order = np.lexsort(columns)
-        rows = np.column_stack([column[order] for column in columns])
-        firsts = np.flatnonzero(np.diff(rows, axis=0, prepend=np.int32(NO_SYMBOL)).any(axis=1))
-
-        self._vocabulary = words.vocabulary
-        self._rows = rows[firsts]
-        self._owner_ids = np.array([item_id for item_id, _ in items], object)[owners[starts[order]]]
-        self._owner_bounds = np.r_[firsts, len(rows)]
-        self.lengths = (self._rows != NO_SYMBOL).sum(axis=1)
-
-    def item_ids(self, phrase: int) -> np.ndarray:
+        lengths = np.minimum(words.bounds[owners + 1] - places, window).astype(np.min_scalar_type(window))
+        lengths[(lengths < window) & (places != words.bounds[owners])] = 0
+
+        starts = np.flatnonzero(lengths)
+        rows = _rows_at(words.ids, starts, lengths[starts])
+        _, firsts, kinds = np.unique(rows.view(f"V{rows.itemsize * rows.shape[1]}").ravel(), True, True)
+        named = starts[firsts[kinds]]
+        lengths[starts[named != starts]] = 0
+        repeats = np.unique(np.stack([named, owners[starts]])[:, named != starts].astype(np.int32), axis=1)
+        return cls(np.array([item_id for item_id, _ in items], object), *words, lengths, np.ascontiguousarray(repeats))
+
+    def items_with(self, phrase: int) -> np.ndarray:
         """The ids of the items that hold a phrase."""
-        return self._owner_ids[self._owner_bounds[phrase] : self._owner_bounds[phrase + 1]]
+        further = self.repeats[1, slice(*np.searchsorted(self.repeats[0], np.int32([phrase, phrase + 1])))]
+        return self.item_ids[np.append(further, np.searchsorted(self.item_bounds, phrase, side="right") - 1)]
 
-    def occurrences(self, shard: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Index a shard and give the text, first word and phrase of every occurrence."""
-        n_symbols, n_texts = len(shard.vocabulary), len(shard.bounds) - 1
-        # Each text ends in a symbol of its own, so no phrase is found across two texts.
-        index = FMIndex(np.insert(shard.ids, shard.bounds[1:], np.arange(n_symbols, n_symbols + n_texts)))
+    def find_in(self, index: FMIndex, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The phrase and position of every occurrence in the index of a shard with this vocabulary."""
+        symbols = pc.index_in(self.vocabulary, vocabulary).fill_null(NO_SYMBOL).to_numpy()[self.word_ids]
+        n_absent, starts = np.r_[0, np.cumsum(symbols == NO_SYMBOL)], np.flatnonzero(self.lengths)
+        possible = starts[n_absent[starts] == n_absent[starts + self.lengths[starts]]]
+        found, positions = index.find(_rows_at(symbols, possible, self.lengths[possible]))
+        return possible[found], positions
 
-        absent = n_symbols + n_texts
-        symbols = np.r_[pc.index_in(self._vocabulary, shard.vocabulary).fill_null(absent).to_numpy(), NO_SYMBOL]
-        possible = np.flatnonzero((symbols != absent)[self._rows].all(axis=1))
-        found, positions = index.find(symbols[self._rows[possible]])
 
-        text_starts = shard.bounds[:-1] + np.arange(n_texts)
-        texts = np.searchsorted(text_starts, positions, side="right") - 1
-        return texts, positions - text_starts[texts], possible[found]
+def _rows_at(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    skips = np.arange(lengths.max(initial=1), dtype=np.int32)
+    taken = symbols.take(starts.astype(np.int32)[:, None] + skips, mode="clip")
+    return np.where(skips < lengths[:, None], taken, NO_SYMBOL)
 
 
-def _search_shard(phrases: Phrases, texts: list[bytes], earlier: list[dict | None] = ()) -> list[tuple]:
+def _search_shard(blocks: list[Phrases], texts: list[bytes], earlier: list[dict | None] = ()) -> list[tuple]:
     shard = split_words(texts, NOT_ALPHANUMERIC)
-    owners, firsts, found = phrases.occurrences(shard)
+    # Each text ends in a symbol of its own, so no phrase is found across two texts.
+    index = FMIndex(np.insert(shard.ids, shard.bounds[1:], len(shard.vocabulary) + np.arange(len(texts))))
+    text_starts = shard.bounds[:-1] + np.arange(len(texts))
+
     ranges, item_ids = defaultdict(list), defaultdict(set)
-    for owner, first, end in zip(owners.tolist(), firsts.tolist(), (firsts + phrases.lengths[found]).tolist()):
-        ranges[owner].append((first, end))
-    for owner, phrase in set(zip(owners.tolist(), found.tolist())):
-        item_ids[owner].update(phrases.item_ids(phrase))
+    for phrases in blocks:
+        found, positions = phrases.find_in(index, shard.vocabulary)
+        owners = np.searchsorted(text_starts, positions, side="right") - 1
+        firsts = positions - text_starts[owners]
+        for owner, first, end in zip(owners.tolist(), firsts.tolist(), (firsts + phrases.lengths[found]).tolist()):
+            ranges[owner].append((first, end))
+        for owner, phrase in set(zip(owners.tolist(), found.tolist())):
+            item_ids[owner].update(phrases.items_with(phrase))
     for owner, noted in enumerate(earlier):
         if noted:
             ranges[owner] += [(span["first_word"], span["end_word"]) for span in noted["spans"]]
