@@ -27,6 +27,7 @@ from roadflow.llm.shingles import SIGNATURE_TOKENS, overlaps, shingle_sets, toke
 from roadflow.scaling.components import connected_components
 from roadflow.scaling.lookup import Lookup
 from roadflow.scaling.ranking import rank_in_groups
+from roadflow.scaling.sieve import sieved_join
 from roadflow.sources.scratch import materialize
 
 # A short text weighs this many bytes, so that a block also holds a bounded number of documents.
@@ -81,7 +82,7 @@ class ExactCheck:
 
     def _compare(self, docs: DataFrame, placed: DataFrame) -> DataFrame:
         """Send each text to the tiles that pair its `block` with each `partner` block, and label it there."""
-        copies = Lookup(placed, ["doc_id"]).join(docs)
+        copies = sieved_join(docs, placed, ["doc_id"])
         tiles = copies.selectExpr(
             "neighbourhood",
             "least(block, partner) AS block",

@@ -17,6 +17,7 @@ from roadflow.llm.columns import add_fields
 from roadflow.llm.confirmation import ExactCheck
 from roadflow.llm.shingles import shingle_sets, signatures
 from roadflow.scaling.lookup import Lookup
+from roadflow.scaling.sieve import sieved_join
 from roadflow.sources.scratch import materialize
 
 
@@ -42,7 +43,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     `component_id` is the smallest id that links lead to, and the document with that id is kept. A null or wordless
     text has no shingles and is linked with nothing. Neither is a row without an id: it is kept, in a null component.
     Repeated rows each get the same result. Ids should be unique otherwise, since different texts under one id may
-    share their links. Other columns are ignored.
+    share their links. Other columns are ignored, and an empty table gives no rows.
     """
     return _components(docs, similarity).drop("text_hash")
 
@@ -50,7 +51,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that `find_near_duplicates` keeps, with their columns unchanged.
 
-    Of rows that are equal in `doc_id` and `text`, one stays.
+    Of rows that are equal in `doc_id` and `text`, one stays. No other column is touched, whatever its name, and an
+    empty table stays empty.
     """
     keys = ["doc_id", "text_hash"]
     verdicts = _components(docs, similarity).where("doc_id IS NOT NULL").groupBy(*keys, "kept").count()
@@ -58,9 +60,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     rows = docs.select(
         F.struct("*").alias("row"), F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash")
     )
-    kept = Lookup(surplus, keys).join(rows, "anti")
+    kept = sieved_join(rows, surplus, keys, "anti")
     if not (repeated := surplus.where("kept")).isEmpty():
-        kept = kept.unionByName(Lookup(repeated, keys).join(rows, "semi").dropDuplicates(keys))
+        kept = kept.unionByName(sieved_join(rows, repeated, keys, "semi").dropDuplicates(keys))
     return kept.select("row.*")
 
 
