@@ -26,7 +26,7 @@ def pack_batches(
     on the seed alone.
 
     A document with a null or zero count has no sequence. Repeated rows and null ids are packed like any others,
-    and other columns are ignored.
+    other columns are ignored, and an empty table gives no rows.
     """
     if not (0 < max_length <= batch_tokens and n_buckets > 0):
         raise ValueError("there must be a bucket, and a batch must hold a sequence of the greatest length")

@@ -162,7 +162,8 @@ def apply_rules(
 
     `rejected_by` names the first rule of the cascade that objected, or is null. Where several rules would object
     it can differ between runs, since the order rests on timings; `kept` never does. Null text counts as empty and
-    is too short. Each row is judged alone, so repeated rows fare alike. Nothing is shuffled.
+    is too short. Each row is judged alone, so repeated rows fare alike and an empty table stays empty. Nothing is
+    shuffled.
     """
     cascade = [rules[place] for place in cascade_order(try_rules(docs, rules, sample_rows))]
 
@@ -176,7 +177,7 @@ def apply_rules(
 
 
 def keep_good(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
-    """The rows that no rule rejects, with their columns unchanged."""
+    """The rows that no rule rejects, with their columns unchanged whatever their names. No rows give none."""
     return apply_rules(docs.select(F.struct("*").alias("row"), "text"), rules).where("kept").select("row.*")
 
 

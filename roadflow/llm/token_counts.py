@@ -39,6 +39,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | None = None) -> DataFram
     The file is in the JSON format of the `tokenizers` library, and by default `DEFAULT_TOKENIZER` in the folder
     that the environment variable TOKENIZER_DIR names. Only the submitting machine needs it. No begin or end token
     is added, and a special token's string inside a text counts as one token. Nothing is shuffled.
+
+    Each row is counted alone, so repeated rows get the same count, and an empty table stays empty.
     """
     definition = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_bytes()
     _check_supported(json.loads(definition))

@@ -26,7 +26,8 @@ def judge_urls(pages: DataFrame, site_rules: DataFrame, mined_rules: DataFrame)
     `site_rules` has `host`, `path` and a `verdict` of "allow" or "block". One fits its host and all subdomains if
     the URL's path starts with its own. The longest that fits decides and is named in `rule`; "block" wins a tie.
     Without one, the most confident of the `mined_rules` that match blocks the URL and is named in `mined_rule`.
-    Everything else is allowed, null and malformed URLs included. Repeated rows get the same verdict.
+    Everything else is allowed, null and malformed URLs included. Repeated rows get the same verdict, and an empty
+    table stays empty.
     """
     urls = pages.select("url").where("url IS NOT NULL")
     fitting = _site_matches(urls, site_rules).unionByName(_mined_matches(urls, mined_rules), allowMissingColumns=True)
@@ -52,6 +53,7 @@ def mine_rules(
     A rule must cover `min_support` of the unwanted examples, and at least `min_examples` of them. At least
     `min_confidence` of all examples it covers must be unwanted, and it must not merely extend another rule.
     The result has every such rule, with `tokens`, `index_token`, `n_unwanted`, `n_examples` and `confidence`.
+    Repeated examples all count, and an empty table gives no rules.
 
     A token that is a rule alone is part of no other, so it leaves the baskets. FP-growth combines all the other
     frequent tokens. Long URLs have too many combinations to list, so with those the rules are grown a token at a

@@ -39,7 +39,7 @@ def mined(rows: list[tuple], every: int, mining: Mining) -> list[tuple]:
 
 
 def invented_embeddings(count: int, levels: int) -> list[tuple]:
-    """Vectors of few distinct components, so that scores tie. One label and one vector each fill a third of the rows."""
+    """Vectors of few distinct components, so that scores tie. One label and one vector each fill a third."""
     generator = random.Random(levels)
 
     def vector() -> list[float]:

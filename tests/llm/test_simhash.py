@@ -76,10 +76,13 @@ def test_however_the_differing_bits_fall_one_segment_has_them_within_its_ball(ma
     assert sum(radius + 1 for *_, radius in segments) == max_distance + 1
 
 
-@pytest.mark.parametrize(("max_distance", "n_segments", "page_size"), [(4, None, 8), (4, 2, 512), (7, 4, 30), (1, 3, 2)])
+@pytest.mark.parametrize(
+    ("max_distance", "n_segments", "page_size"), [(4, None, 8), (4, 2, 512), (7, 4, 30), (1, 3, 2)]
+)
 def test_links_connect_what_brute_force_connects(spark, max_distance, n_segments, page_size):
     distinct = set(invented_fingerprints())
-    edges = rows_of(hamming_links(table(list(zip(distinct)), "fingerprint bigint"), max_distance, n_segments, page_size))
+    fingerprints = table(list(zip(distinct)), "fingerprint bigint")
+    edges = rows_of(hamming_links(fingerprints, max_distance, n_segments, page_size))
     assert lowest_reachable(distinct, edges) == plain_groups({value: value for value in distinct}, max_distance)
 
 
