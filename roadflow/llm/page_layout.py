@@ -70,14 +70,15 @@ _SHARE_OF_NESTED = 0.6
 _ARTICLE_BONUS, _HINT_BONUS = 3.0, 1.5
 # Text in a suspect element counts only beyond the length of a notice, and then at a small share.
 _NOTICE_CHARS, _SHARE_OF_SUSPECT = 200, 0.02
+_SUSPECT, _TRUSTED, _OPEN = range(3)
 
 
 class Element:
     """An open or closed element. `path` names it and all its ancestors by tag and class, without their numbers.
 
     An element with a suspect name is a `screen`: it keeps its text from the containers around it. The containers
-    inside it can still be chosen, at a penalty unless the page's story turns out to begin there. The root is the
-    outermost screen.
+    inside it can still be chosen, at a penalty while it is suspect. It becomes trusted if a story begins there, and
+    open, keeping nothing back, if it proves to be a wrapper of the article. The root is the outermost screen.
     """
 
     def __init__(self, tag: str, attributes: str, parent: "Element | None", first: int):
@@ -86,16 +87,16 @@ class Element:
         self.bonus = _ARTICLE_BONUS if tag == "article" else _HINT_BONUS if marks.is_hinted else 1.0
         self.is_clutter = marks.is_clutter or marks.is_suspect and tag in _INLINE
         self.in_article, self.in_header = tag == "article", tag == "header"
-        self.path, self.depth, self.screen = "", 0, self
-        self.is_trusted, self.follows_story, self.has_story = parent is None, False, False
+        self.path, self.depth, self.root, self.screen, self.standing = "", 0, self, self, _OPEN
+        self.holds_article, self.follows_story, self.has_story = tag in ("article", "main"), False, False
         if parent:
             above = parent.path if len(parent.path) <= _SPELLED_PATH else f"#{xxh3_128_hexdigest(parent.path.encode())}"
             self.path, self.depth = f"{above}/{marks.step}", parent.depth + 1
-            self.screen = self if marks.is_suspect else parent.screen
-            self.follows_story = parent.screen.has_story or parent.screen.follows_story
-            self.is_clutter |= parent.is_clutter
+            self.root, self.screen, self.standing = parent.root, self if marks.is_suspect else parent.screen, _SUSPECT
+            self.follows_story = self.root.has_story or parent.screen.has_story or parent.screen.follows_story
+            self.is_clutter |= parent.is_clutter and tag != "main"
             self.in_article |= parent.in_article
-            self.in_header |= parent.in_header and tag not in ("article", "main")
+            self.in_header |= parent.in_header and not self.holds_article
         self.chars = self.link_chars = self.links = 0
         self.score = 0.0
         self.parts: dict[str, list[float]] = {}
@@ -117,16 +118,16 @@ class Element:
         return screen
 
     def note_landmark(self) -> None:
-        """Trust the screens around the main element, an article's headline, and the first sign of a story."""
-        is_story = self.tag in ("article", "h1")
+        """Open the screens around the main element and an article's title, and trust those around a story's start."""
+        is_story, is_title = self.tag in ("article", "h1"), self.tag == "h1" and self.in_article
         if self.is_clutter or not (is_story or self.marks.is_story) or self.in_header and not self.in_article:
             return
-        screen, is_title = self.text_screen, self.tag == "h1" and self.in_article
+        screen = self.text_screen
         screen.has_story |= is_story
-        if is_title or self.marks.is_main or not screen.follows_story:
-            while screen.parent:
-                screen.is_trusted, screen = True, screen.parent.screen
-                screen.has_story |= is_title
+        self.root.has_story |= is_title
+        standing = _OPEN if is_title or self.marks.is_main else _SUSPECT if screen.follows_story else _TRUSTED
+        while screen.standing < standing:
+            screen.standing, screen = standing, screen.parent.screen
 
 
 class Block(NamedTuple):
@@ -165,12 +166,12 @@ class Page:
         """The container with the highest score, the innermost if several tie. A choice given is above suspicion."""
         if containers:
             return max(containers, key=lambda container: container.score * container.bonus)
-        trusted = [container for container in self.containers if container.screen.is_trusted]
+        trusted = [container for container in self.containers if container.screen.standing != _SUSPECT]
         if any(container.tag == "article" for container in trusted):
             return self.best(trusted)
 
         def merit(container: Element) -> float:
-            if container.screen.is_trusted:
+            if container.screen.standing != _SUSPECT:
                 return container.score * container.bonus
             return (container.score - _NOTICE_CHARS) * container.bonus * _SHARE_OF_SUSPECT
 
@@ -234,7 +235,9 @@ class Page:
         self._open_tags[element.tag] -= 1
         if element.is_clutter:
             return element
-        if self._is_menu_or_form(element):
+        if element.holds_article and element.parent:
+            element.parent.holds_article = True
+        elif self._is_menu_or_form(element):
             del self._blocks[element.first :]
             while self.containers and self.containers[-1].end > element.first:
                 self.containers.pop()
@@ -246,20 +249,27 @@ class Page:
             element.score += sum(scores) * (1 if len(scores) > 1 or element.in_article else _SHARE_OF_NESTED)
         if element.is_container:
             self.containers.append(element)
-        if element.screen is not element:
-            parent = element.parent
-            parent.chars += element.chars
-            parent.link_chars += element.link_chars
-            parent.links += element.links
-            if element.tag == "h1":
-                parent.bonus = max(parent.bonus, _HINT_BONUS)
-            if not element.is_container:
-                parent.score += element.score
-            elif element.score:
-                kind = element.marks.step if element.marks.step not in ("div", "td") else str(element.first)
-                parent.parts.setdefault(kind, []).append(element.score)
+        if element.parent and (element.screen is not element or element.standing == _OPEN):
+            self._hand_up(element, element.parent)
         return element
 
+    def _hand_up(self, element: Element, parent: Element) -> None:
+        if element.screen is element:
+            self._blocks[element.first :] = [
+                block._replace(depth=parent.screen.depth) if block.depth == element.depth else block
+                for block in self._blocks[element.first :]
+            ]
+        parent.chars += element.chars
+        parent.link_chars += element.link_chars
+        parent.links += element.links
+        if element.tag == "h1":
+            parent.bonus = max(parent.bonus, _HINT_BONUS)
+        if not element.is_container:
+            parent.score += element.score
+        elif element.score:
+            kind = element.marks.step if element.marks.step not in ("div", "td") else str(element.first)
+            parent.parts.setdefault(kind, []).append(element.score)
+
     def _is_menu_or_form(self, element: Element) -> bool:
         """Little but links, unless an article lists them, or a form. A form with a headline frames the whole page."""
         if element.tag == "form":
