@@ -1,5 +1,7 @@
+import math
 import random
 from collections import Counter, defaultdict
+from functools import cache
 from itertools import combinations
 
 import pytest
@@ -60,3 +62,17 @@ def test_query_packs_all_the_counted_tokens(spark, small_dataset):
     assert dict(packed.collect()) == dict(
         queries.token_counts(spark, small_dataset).select("doc_id", "n_tokens").collect()
     )
+
+
+def test_query_pads_as_little_as_a_plain_search_over_all_boundaries(spark, small_dataset):
+    packed = queries.packed_batches(spark, small_dataset).collect()
+    lengths = sorted(row.n_tokens for row in packed)
+
+    @cache
+    def least_tokens(start: int, n_buckets: int) -> float:
+        if start == len(lengths) or not n_buckets:
+            return 0 if start == len(lengths) else math.inf
+        ends = range(start + 1, len(lengths) + 1)
+        return min((end - start) * lengths[end - 1] + least_tokens(end, n_buckets - 1) for end in ends)
+
+    assert sum(row.padded_length for row in packed) == least_tokens(0, 16)
