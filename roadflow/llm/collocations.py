@@ -13,9 +13,7 @@ from roadflow.scaling.ranking import first_in_groups
 from roadflow.sources.scratch import materialize
 
 # Decimals keep the score exact for phrases that occur up to 10^16 times.
-_SCORE = """
-    1000000 * CAST(count AS decimal(19)) * count div (CAST(left_count AS decimal(19)) * right_count)
-"""
+_SCORE = "1000000 * CAST(count AS decimal(19)) * count div (CAST(left_count AS decimal(19)) * right_count)"
 
 
 def find_collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10, nested_percent: int = 50) -> DataFrame:
@@ -35,27 +33,28 @@ def score_phrases(counts: DataFrame, nested_percent: int = 50) -> DataFrame:
 
     A phrase is left out as a mere fragment if a longer one contains it and occurs `nested_percent` as often.
     """
-    candidates = counts.where("size(words) >= 2")
-    standing = candidates.join(_most_frequent_container(candidates), ["lang", "words"], "left").where(
+    # Joined into a string and named first, the words make a key that sorts and hashes fast.
+    counts = counts.selectExpr("array_join(words, ' ') AS phrase", "lang", "size(words) AS n_words", "count")
+    candidates = counts.where("n_words >= 2")
+    standing = candidates.join(_most_frequent_container(candidates), ["phrase", "lang"], "left").where(
         f"container_count IS NULL OR 100BD * container_count < {nested_percent}BD * count"
     )
-    cuts = standing.selectExpr("lang", "words", "count", "explode(sequence(1, size(words) - 1)) AS cut")
+    cuts = materialize(standing).selectExpr("*", "explode(sequence(1, n_words - 1)) AS cut")
     # A part is at least as frequent as its phrase, so it has a count. A word such as "the" is part of a great many.
-    parts = cuts.selectExpr(
-        "*", "posexplode(array(slice(words, 1, cut), slice(words, cut + 1, size(words)))) AS (side, part)"
-    )
-    part_counts = counts.selectExpr("lang", "words AS part", "count AS part_count")
+    halves = "array(substring_index(phrase, ' ', cut), substring_index(phrase, ' ', cut - n_words))"
+    parts = cuts.selectExpr("*", f"posexplode({halves}) AS (side, part)")
+    part_counts = counts.selectExpr("phrase AS part", "lang", "count AS part_count")
     sides = (
-        salted_join(materialize(parts), part_counts, ["lang", "part"])
-        .repartition("lang", "words")
-        .groupBy("lang", "words", "count", "cut")
+        salted_join(parts, part_counts, ["part", "lang"])
+        .repartition("phrase", "lang")
+        .groupBy("phrase", "lang", "count", "cut")
         .agg(F.min_by("part_count", "side").alias("left_count"), F.max_by("part_count", "side").alias("right_count"))
     )
-    weakest = sides.groupBy("lang", "words", "count").agg(
+    weakest = sides.groupBy("phrase", "lang", "count").agg(
         F.expr(f"min(({_SCORE} AS score, cut, left_count, right_count)) AS weakest")
     )
-    scored = weakest.select("lang", F.array_join("words", " ").alias("phrase"), "count", "weakest.*")
-    return Lookup(counts.where("size(words) = 0").selectExpr("lang", "count AS lang_words"), ["lang"]).join(scored)
+    languages = Lookup(counts.where("n_words = 0").selectExpr("lang", "count AS lang_words"), ["lang"])
+    return languages.join(weakest.select("lang", "phrase", "count", "weakest.*"))
 
 
 def strongest(collocations: DataFrame, per_language: int) -> DataFrame:
@@ -67,9 +66,9 @@ def strongest(collocations: DataFrame, per_language: int) -> DataFrame:
 def _most_frequent_container(candidates: DataFrame) -> DataFrame:
     """For each phrase that lies inside longer candidates, the highest count among those."""
     inside = (
-        candidates.where("size(words) > 2")
-        .selectExpr("*", "explode(sequence(2, size(words) - 1)) AS length")
-        .selectExpr("*", "explode(sequence(1, size(words) - length + 1)) AS start")
-        .selectExpr("lang", "slice(words, start, length) AS words", "count")
+        candidates.where("n_words > 2")
+        .selectExpr("*", "explode(sequence(2, n_words - 1)) AS length")
+        .selectExpr("*", "explode(sequence(length, n_words)) AS last_word")
+        .withColumn("phrase", F.expr("substring_index(substring_index(phrase, ' ', last_word), ' ', -length)"))
     )
-    return inside.groupBy("lang", "words").agg(F.max("count").alias("container_count"))
+    return inside.groupBy("phrase", "lang").agg(F.max("count").alias("container_count"))

@@ -83,7 +83,8 @@ def _count_in_shard(langs: pa.Array, texts: list[bytes], max_words: int) -> Iter
     for lead in range(1, max_words):
         leads.append(np.where(leads[-1] == padding, padding, words.ids.take(starts + lead, mode="clip")))
 
-    firsts, counts = _distinct_rows([language_ids, *leads])
+    firsts, kinds = _distinct_rows([language_ids, *leads])
+    counts = np.bincount(kinds)
     vocabulary = pc.replace_substring(words.vocabulary.cast(pa.binary()), _BREAK, _PADDING)
     for first in range(0, len(firsts), _WINDOWS_PER_BATCH):
         some = slice(first, first + _WINDOWS_PER_BATCH)
@@ -92,19 +93,6 @@ def _count_in_shard(langs: pa.Array, texts: list[bytes], max_words: int) -> Iter
         yield pa.record_batch(columns, ["lang", "window", "count"])
 
 
-def _distinct_rows(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """For columns of small ids, the place and count of each distinct row. They come sorted, which compresses well."""
-    packed, limit = np.zeros(len(columns[0]), np.int64), 1
-    for ids in columns:
-        base = int(ids.max(initial=0)) + 1
-        if limit * base >= 2**63:
-            packed, limit = np.unique_inverse(packed).inverse_indices, len(packed)
-        packed, limit = packed * base + ids, limit * base
-    order = np.argsort(packed)
-    firsts = np.flatnonzero(np.diff(packed[order], prepend=-1))
-    return order[firsts], np.diff(firsts, append=len(packed))
-
-
 def _prefix_hash(n_words: int) -> str:
     return f"xxhash64(lang, substring_index(window, ' ', {n_words}))"
 
@@ -118,13 +106,12 @@ def _has_common_pair(sample: DataFrame) -> Column:
 
 
 def _padded_leads(windows: DataFrame, leads: list[str], is_common: Column, min_count: int) -> DataFrame:
-    """Each window as its lead columns, padded from the second or third word on if that word makes it rare.
+    """Each window as its lead columns, padded from the word that makes it rare on.
 
-    The windows of a common pair are spread over tasks by their third word, so such a pair is never taken for rare.
+    All windows of a pair share an even `route`. Those of a common pair are spread over odd ones by their third word.
     """
-    pair, triple = F.expr(_prefix_hash(2)), F.expr(_prefix_hash(3))
-    route = F.when(is_common, triple).otherwise(pair)
-    routed = windows.repartition(route).withColumns({"route": route, "is_common": is_common, "triple": triple})
+    route = F.when(is_common, F.expr(f"{_prefix_hash(3)} | 1")).otherwise(F.expr(f"{_prefix_hash(2)} & -2"))
+    routed = windows.repartition(route).withColumn("route", route)
     schema = ", ".join(["lang string", *(f"{lead} string" for lead in leads), "count bigint"])
     return routed.sortWithinPartitions("route").mapInArrow(partial(_pad_in_batches, leads, min_count), schema)
 
@@ -133,19 +120,33 @@ def _pad_in_batches(leads: list[str], min_count: int, batches: Iterator[pa.Recor
     """Leaving a word in is never wrong. So routes at the edge of a run are spared, and colliding hashes do no harm."""
     for rows in map(pa.concat_batches, batched(batches, _BATCHES_PER_RUN)):
         routes, counts = rows["route"].to_numpy(), rows["count"].to_numpy()
-        lengths = np.full(len(rows), len(leads))
-        lengths[_totals(rows["triple"], counts) < min_count] = 2
-        lengths[(_totals(rows["route"], counts) < min_count) & ~rows["is_common"].to_numpy(zero_copy_only=False)] = 1
-        lengths[(routes == routes[0]) | (routes == routes[-1])] = len(leads)
-
-        words = pc.split_pattern(rows["window"], " ")
-        padded = [pc.if_else(lengths > place, pc.list_element(words, place), _PADDING) for place in range(len(leads))]
-        windows = pa.table([rows["lang"], *padded, counts], ["lang", *leads, "count"])
-        merged = windows.group_by(["lang", *leads], use_threads=False).aggregate([("count", "sum")])
-        yield from merged.rename_columns(windows.column_names).to_batches()
-
-
-def _totals(keys: pa.Array, counts: np.ndarray) -> np.ndarray:
-    """For each row, the sum of the counts of all rows with its key."""
-    ids = keys.dictionary_encode().indices.to_numpy()
-    return np.bincount(ids, counts)[ids]
+        words = pc.split_pattern(rows["window"], " ").flatten()
+        # The padding comes first, and so gets the id 0.
+        encoded = pa.concat_arrays([pa.array([_PADDING], words.type), words]).dictionary_encode()
+        ids = encoded.indices.to_numpy()[1:].reshape(len(rows), -1).T.copy()
+
+        prefixes = np.cumsum(np.diff(routes, prepend=routes[0]) != 0)
+        is_whole = (prefixes > 0) & (prefixes < prefixes[-1])
+        ids[1:, is_whole & (routes % 2 == 0) & (np.bincount(prefixes, counts) < min_count)[prefixes]] = 0
+        for place in range(2, len(leads)):
+            left = np.flatnonzero(is_whole & (ids[place] != 0))
+            _, kinds = _distinct_rows([prefixes[left], *ids[2 : place + 1, left]])
+            ids[place:, left[(np.bincount(kinds, counts[left]) < min_count)[kinds]]] = 0
+
+        firsts, kinds = _distinct_rows([rows["lang"].dictionary_encode().indices.to_numpy(), *ids])
+        columns = [rows["lang"].take(firsts), *map(encoded.dictionary.take, ids[:, firsts])]
+        yield pa.record_batch([*columns, np.bincount(kinds, counts).astype(np.int64)], ["lang", *leads, "count"])
+
+
+def _distinct_rows(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """For columns of small ids: a place of each distinct row, in sorted order, and which of these each row is."""
+    packed, limit = np.zeros(len(columns[0]), np.int64), 1
+    for ids in columns:
+        base = int(ids.max(initial=0)) + 1
+        if limit * base >= 2**63:
+            packed, limit = np.unique_inverse(packed).inverse_indices, len(packed)
+        packed, limit = packed * base + ids, limit * base
+    distinct, kinds = np.unique_inverse(packed)
+    places = np.empty(len(distinct), np.int64)
+    places[kinds] = np.arange(len(kinds))
+    return places, kinds
