@@ -75,6 +75,8 @@ def cap_per_link(records: DataFrame, cap: int = REPLY_LIMIT) -> DataFrame:
     """
     if cap < 1:
         raise ValueError(f"the cap must be at least 1; got {cap}")
+    if records.groupBy("link_id").count().where(F.col("count") > cap).isEmpty():
+        return records.withColumn("is_taken", F.lit(True))
     times = rank_in_groups(count_values(records, ["link_id"], "data_as_of"), ["link_id"], ["data_as_of"], "copies")
     cutoffs = times.where(f"rank - copies < {cap} AND rank >= {cap}").selectExpr("link_id", "data_as_of AS cutoff")
     capped = Lookup(materialize(cutoffs)).join(records, "left")

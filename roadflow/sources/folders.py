@@ -2,7 +2,7 @@
 
 import copy
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from contextlib import closing
 from datetime import date, datetime
 from urllib.parse import unquote
@@ -10,6 +10,8 @@ from urllib.parse import unquote
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+_FEW_NAMES = 64
+
 
 def partition_time(folder: str) -> datetime:
     """The date or time in the name of a partition folder such as `day=2022-02-17`."""
@@ -58,9 +60,11 @@ class Location:
 
     def parquet_rows(self) -> int:
         """The number of rows that this Parquet file's footer states."""
-        hadoop = self._jvm.org.apache.parquet.hadoop
-        file = hadoop.util.HadoopInputFile.fromPath(self.hadoop_path, self.file_system.getConf())
-        with closing(hadoop.ParquetFileReader.open(file)) as reader:
+        parquet, settings = self._jvm.org.apache.parquet, self.file_system.getConf()
+        file = parquet.hadoop.util.HadoopInputFile.fromPath(self.hadoop_path, settings)
+        # Without options, the reader would load Hadoop's configuration files anew.
+        options = parquet.HadoopReadOptions.builder(settings).build()
+        with closing(parquet.hadoop.ParquetFileReader.open(file, options)) as reader:
             return reader.getRecordCount()
 
     def make_folder(self) -> None:
@@ -78,6 +82,12 @@ class Location:
         names = f",{listing[1:-1]}".split(f",{parent}/")[1:]
         return sorted(name for name in names if not name.startswith("." if hidden else ("_", ".")))
 
+    def existing(self, names: Collection[str]) -> set[str]:
+        """Those of some names that are in this folder. For a few, the folder is not listed."""
+        if len(names) > _FEW_NAMES:
+            return set(names).intersection(self.names(hidden=True))
+        return {name for name in names if (self / name).exists()}
+
     def rename(self, target: "Location") -> None:
         """Move this file or folder to a name that is not in use."""
         if target.exists():

@@ -68,12 +68,11 @@ def new_staging_folder(root: Location) -> Location:
 def swap_in(root: Location, staged: Location, outdated: Collection[str]) -> None:
     """Take the `outdated` names out of a folder and move the staged ones in. Folders of one name are merged.
 
-    The folder is not listed, so the cost follows the size of the change alone.
+    A small change costs the same however much the folder holds.
     """
-    outdated, incoming = {name for name in outdated if (root / name).exists()}, []
-    for name in set(staged.names(hidden=True)) - {"_SUCCESS"}:
-        is_merged = name not in outdated and (root / name).exists()
-        incoming += [f"{name}/{file}" for file in (staged / name).names()] if is_merged else [name]
+    outdated, names = root.existing(outdated), set(staged.names(hidden=True)) - {"_SUCCESS"}
+    merged = root.existing(names - outdated)
+    incoming = names - merged | {f"{name}/{file}" for name in merged for file in (staged / name).names()}
     plan = {"aside": f"_replaced/{uuid.uuid4().hex}", "outdated": sorted(outdated), "incoming": sorted(incoming)}
     (staged / _PLAN).write_text(json.dumps(plan))
     staged.rename(root / _PENDING)
