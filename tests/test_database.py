@@ -1,3 +1,4 @@
+import os
 from unittest import mock
 
 import pytest
@@ -142,3 +143,18 @@ def test_the_database_is_caught_up_once_and_rated_from_only_its_slot_hours(store
     rated = rows_of(database_store.rate_links(store, now), "link_id", "n_baseline", "q1", "speed_median", "traffic")
     assert rated == [(1, 9, 50.0, 20.0, VERY_HEAVY), (2, 0, None, None, None)]
     assert column_of(database_store.catch_up_database(feed(*news), store, include_new=True), "link_id") == [2]
+
+
+def test_tables_without_the_rules_are_not_taken_over(database):
+    exchange.publish_links(database, links("A"))
+    with pytest.raises(ValueError, match="without these rules"):
+        database_store.set_up_database(database, links("A"), readings(), readings())
+
+
+def test_a_touched_export_adds_nothing_to_the_database(spark, database, tmp_path):
+    exchange.publish_links(database, links("A"))
+    (tmp_path / "export.csv").write_text(EXPORT)
+    for time in 1, 2, 2:
+        os.utime(tmp_path / "export.csv", (time, time))
+        exchange.backfill_database(spark, str(tmp_path), database)
+    assert exchange.read_history(database).count() == 2
