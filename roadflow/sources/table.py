@@ -11,6 +11,7 @@ The `read_` functions never write. They give a table as it was before a change u
 """
 
 import json
+import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -80,7 +81,7 @@ class Table:
     """A table that is opened for writing. Opening it finishes a change that was stopped midway.
 
     Every change may carry a `step`, in which case repeating it does nothing, and `sides` and `notes`, which are
-    stored together with the rows.
+    stored together with the rows. The note "edition" stays the same for as long as rows are only added.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
@@ -201,6 +202,8 @@ class Table:
         if _notes_before(Swap(self._root)).get("version", 0) != self.version:
             raise FileExistsError(f"another writer has changed {self.path}")
         notes = self._notes | notes | (dict([step]) if step else {}) | {"version": self.version + 1}
+        if outdated or "edition" not in notes:
+            notes["edition"] = uuid.uuid4().hex
         (staged / _NOTES).write_text(json.dumps(notes))
         swap_in(self._root, staged, [*outdated, *(f"_{side.name}" for side in sides if side.replace), _NOTES])
         self._notes = notes
@@ -227,9 +230,17 @@ def read_table_or_parquet(
     spark: SparkSession, path: str, layout: Layout, periods: Collection[date] | None = None
 ) -> DataFrame:
     """`read_table`, or all rows of files from elsewhere. Those keep their own columns and may not be partitioned."""
+    return read_with_notes(spark, path, layout, periods)[0]
 
-    def read(swap: Swap, notes: dict) -> DataFrame:
-        return _rows_before(spark, swap, layout, periods) if notes or swap.aside else spark.read.parquet(path)
+
+def read_with_notes(
+    spark: SparkSession, path: str, layout: Layout, periods: Collection[date] | None = None
+) -> tuple[DataFrame, dict[str, Any]]:
+    """`read_table_or_parquet`, together with the notes of the same version."""
+
+    def read(swap: Swap, notes: dict) -> tuple[DataFrame, dict]:
+        is_table = notes or swap.aside
+        return _rows_before(spark, swap, layout, periods) if is_table else spark.read.parquet(path), notes
 
     return _undisturbed(spark, path, read)
 

@@ -14,14 +14,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadflow.jobs.history import HISTORY
 from roadflow.operators.baselines import DEFAULT_LOOKBACK, baseline_hours
 from roadflow.operators.congestion import link_status, rate_snapshots
-from roadflow.operators.selection import in_hours
-from roadflow.sources.folders import day_stamps
 from roadflow.sources.scratch import materialize
-from roadflow.sources.table import Layout, Step, read_notes, read_table, read_table_or_parquet
+from roadflow.sources.table import Layout, Step, read_notes, read_table
 from roadflow.streaming.runner import StreamSetup, newest_poll
+from roadflow.streaming.slots import History, slot_readings
 
 STATUS = Layout.by_poll("""
     link_id bigint, borough string, last_observation timestamp_ntz,
@@ -29,14 +27,6 @@ STATUS = Layout.by_poll("""
 """)
 CHANGES = Layout.by_day("link_id bigint, polled_at timestamp_ntz, previous_traffic string, traffic string", "polled_at")
 _LAST_CLASSES = Layout("link_id bigint, polled_at timestamp_ntz, traffic string")
-_SLOT_READINGS = Layout(
-    "link_id bigint, speed double, measurement_date timestamp_ntz, hour_start timestamp_ntz",
-    "hour_start",
-    "timestampadd(HOUR, hour(measurement_date), CAST(to_date(measurement_date) AS timestamp_ntz))",
-)
-
-# The path of a stored history, or a function that reads a history from anywhere else.
-History = str | Callable[[], DataFrame]
 
 
 def stream_congestion(
@@ -76,29 +66,10 @@ def stream_congestion_changes(setup: StreamSetup, history: History, days_ago: in
 
 
 def _rate(setup: StreamSetup, history: History, polls: list[datetime], days_ago: int) -> DataFrame:
-    usual = _slot_readings(setup, history, baseline_hours(polls, days_ago))
+    usual = slot_readings(setup, history, baseline_hours(polls, days_ago))
     return rate_snapshots(usual, materialize(setup.snapshot_readings(polls)), polls, days_ago)
 
 
-def _slot_readings(setup: StreamSetup, history: History, slots: set[datetime]) -> DataFrame:
-    """The history's readings in some hours.
-
-    These and the later hours of their days are kept with the checkpoint. So a day is scanned once for all the polls
-    that draw on it, unless its files change.
-    """
-    days = {slot.date() for slot in slots}
-    readings = history() if callable(history) else read_table_or_parquet(setup.spark, history, HISTORY, days)
-    kept = setup.state_table("slot_readings", _SLOT_READINGS)
-    hours = {slot.replace(hour=hour) for slot in slots for hour in range(slot.hour, 24)}
-
-    by_day, known = day_stamps(readings, days), kept.note("stamps", {})
-    stamps = {hour.isoformat(): by_day[hour.date()] for hour in hours}
-    fresh = {hour for hour in hours if (stamp := stamps[hour.isoformat()]) and stamp == known.get(hour.isoformat())}
-    if fresh != hours:
-        kept.replace_periods(in_hours(readings, hours - fresh), set(kept.periods()) - fresh, stamps=stamps)
-    return kept.read(slots).drop("hour_start")
-
-
 def _class_timeline(remembered: DataFrame, rated: DataFrame) -> DataFrame:
     """Each link's remembered class followed by its newer ones, one row per poll."""
     link = Window.partitionBy("link_id")

@@ -9,7 +9,16 @@ from unittest import mock
 import pytest
 
 from roadflow.functions.speeds import FLUID, HEAVY, VERY_HEAVY
-from roadflow.jobs.history import HISTORY, LIVE, append_history, open_history, store_history, unknown_link_readings
+from roadflow.jobs.history import (
+    HISTORY,
+    LIVE,
+    append_history,
+    merge_late_readings,
+    open_history,
+    remove_copies,
+    store_history,
+    unknown_link_readings,
+)
 from roadflow.jobs.links import LINKS
 from roadflow.jobs.rollups import HOURLY
 from roadflow.plans import loads_sql, streams, streams_sql
@@ -19,11 +28,13 @@ from roadflow.sources.landing import COMPLETE_MARKER, PUBLISHED_FIELDS
 from roadflow.sources.table import Table, read_table_or_parquet
 from roadflow.streaming import aggregates, congestion, ingest, monitors
 from roadflow.streaming.runner import StreamSetup
+from roadflow.streaming.slots import slot_readings
 from tests.support import (
     after_each_rename,
     assert_rows,
     at,
     column_of,
+    feed,
     links,
     readings,
     record,
@@ -179,6 +190,27 @@ def test_a_batch_lists_only_its_slot_days_and_scans_each_once_for_the_rest_of_th
     assert traffic_at("09:30") == [VERY_HEAVY]
 
 
+def test_kept_slots_follow_the_history_and_fetch_only_the_rows_of_an_append(spark, setup, tmp_path):
+    history = open_history(spark, f"{tmp_path}/history")
+    store_history(usual_speeds(), history)
+
+    def n_fetched(hour):
+        before = set(Path(setup.checkpoint).glob("tables/*/hour_start=*/*.parquet"))
+        kept = slot_readings(setup, history.path, {at(f"2022-02-{day} {hour:02}:00") for day in (10, 17)})
+        assert rows_of(kept) == rows_of(history.read().where(f"hour(measurement_date) = {hour}"), *kept.columns)
+        written = set(Path(setup.checkpoint).glob("tables/*/hour_start=*/*.parquet")) - before
+        return sum(Location(spark, str(file)).parquet_rows() for file in written)
+
+    assert [n_fetched(8), n_fetched(8)] == [4, 0]
+    for times in ["17 08:01"] * 3, ["17 08:02", "17 09:00", "17 07:59", "10 08:00"]:
+        append_history(readings(*((1, 50.0, f"2022-02-{time}") for time in times)), history)
+        assert n_fetched(8) == 3
+    remove_copies(history)
+    assert n_fetched(8) == 3
+    merge_late_readings(feed(record(1, 77, "2022-02-10 08:00")), links("North"), history)
+    assert [n_fetched(8), n_fetched(9), n_fetched(7)] == [5, 0, 1]
+
+
 @pytest.mark.parametrize("renames", [2, 3, 4])
 def test_every_link_is_rated_although_changes_of_links_and_history_have_stopped(spark, setup, tmp_path, renames):
     history, network = open_history(spark, f"{tmp_path}/history"), Table(spark, f"{tmp_path}/links", LINKS)
