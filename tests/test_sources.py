@@ -8,10 +8,10 @@ import pytest
 
 from roadflow.schemas import RECORD_FIELDS
 from roadflow.sources import scratch
-from roadflow.sources.export import read_export
+from roadflow.sources.export import LOADED_FILE, new_delivery, read_export
 from roadflow.sources.folders import Location
 from roadflow.sources.table import Layout, NotATableError, Side, Step, Table, read_side, read_table_or_parquet
-from tests.support import at, column_of, frame, rows_of, stopping_before_publishing
+from tests.support import at, column_of, frame, rows_of, settings, stopping_before_publishing
 
 EVENTS = "name string, time timestamp_ntz"
 
@@ -125,20 +125,31 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_each_export_file_is_bound_by_its_own_header(spark, tmp_path):
+def read_delivery(spark, path):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16"}):
+        return new_delivery(spark, path, frame(LOADED_FILE, [])).read()
+
+
+@pytest.mark.parametrize("read", [read_export, read_delivery])
+def test_each_export_file_is_bound_by_its_own_header(spark, tmp_path, read):
     (tmp_path / "first export.csv").write_text('\ufeffID,SPEED,TRAVEL_TIME,STATUS,DATA_AS_OF\r\n1, 20 ,60,"",t1\r\n')
     reordered = b'\n"Data_As_Of",extra,status,Travel_Time,speed,id\nt2,"a,""b""\\",,61,30,2\n'
     (tmp_path / "second.csv.gz").write_bytes(gzip.compress(reordered))
     (tmp_path / "empty.csv").touch()
-    export = read_export(spark, str(tmp_path))
+    (tmp_path / "blank.csv").write_text(" \n\n")
+    export = read(spark, str(tmp_path))
     assert rows_of(export, *RECORD_FIELDS, "borough") == [
         ("1", " 20 ", "60", "", "t1", None),
         ("2", "30", "61", None, "t2", None),
     ]
 
 
-@pytest.mark.parametrize("content", ["", "1,20,60,0,t\n", "id,speed,data_as_of\n1,20,t\n"])
-def test_an_export_without_a_usable_header_is_refused(spark, tmp_path, content):
+@pytest.mark.parametrize(
+    "content",
+    ["", "1,20,60,0,t\n", "id,speed,data_as_of\n1,20,t\n", "1,20,60,0,t\nid,speed,travel_time,status,data_as_of\n"],
+)
+@pytest.mark.parametrize("read", [read_export, read_delivery])
+def test_an_export_without_a_usable_header_is_refused(spark, tmp_path, content, read):
     (tmp_path / "export.csv").write_text(content)
     with pytest.raises(ValueError, match="header"):
-        read_export(spark, str(tmp_path))
+        read(spark, str(tmp_path))
