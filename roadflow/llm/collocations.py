@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadflow.llm.phrase_counts import count_phrases
 from roadflow.scaling.lookup import Lookup, salted_join
-from roadflow.scaling.ranking import first_in_groups
+from roadflow.scaling.ranking import first_in_groups, rank_in_small_groups
 from roadflow.sources.scratch import materialize
 
 # Decimals keep the score exact for phrases that occur up to 10^16 times.
@@ -58,9 +58,16 @@ def score_phrases(counts: DataFrame, nested_percent: int = 50) -> DataFrame:
 
 
 def strongest(collocations: DataFrame, per_language: int) -> DataFrame:
-    """Each language's best collocations with their `rank`: by score, then by count, then by the bytes of the phrase."""
+    """Each language's best collocations with their `rank`: by score, then by count, then by the bytes of the phrase.
+
+    A histogram of at most 160 bands of scores per language shows which can reach the ranks. Only those are sorted.
+    """
+    banded = materialize(collocations).withColumn("band", F.expr("floor(8 * log2(score + 1))"))
+    bands = rank_in_small_groups(banded.groupBy("lang", "band").count(), ["lang"], [F.desc("band")], "count")
+    lowest = bands.where(f"rank - count < {per_language}").groupBy("lang").agg(F.min("band").alias("lowest_band"))
+    contenders = Lookup(materialize(lowest), ["lang"]).join(banded).where("band >= lowest_band")
     order = [F.desc("score"), F.desc("count"), "phrase"]
-    return first_in_groups(materialize(collocations), ["lang"], order, per_language)
+    return first_in_groups(contenders.select(collocations.columns), ["lang"], order, per_language)
 
 
 def _most_frequent_container(candidates: DataFrame) -> DataFrame:
