@@ -5,7 +5,6 @@ keeps only the leaders of each range, which is called a slot. So no task holds m
 broadcast, and the scores of all pairs never leave the task that computed them.
 """
 
-import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby, pairwise
@@ -23,6 +22,9 @@ _NO_SCORE = LOWEST_SCORE - 1
 
 # A shard is this many times the size of a block, so that the copies of the anchors add little to the shuffle.
 _BLOCKS_PER_SHARD = 8
+# Labels are hashed into a fixed number of groups, so that their sizes can be collected however many labels there are.
+_LABEL_GROUPS = 256
+_LABEL_GROUP = f"int(pmod(xxhash64(label), {_LABEL_GROUPS}))"
 # Scores are computed in matrices that stay in the processor's cache.
 _MATRIX_ANCHORS, _MATRIX_VECTORS = 128, 1024
 
@@ -33,9 +35,10 @@ class SlotSearch:
     def __init__(self, vectors: DataFrame, block_bytes: int):
         self._vectors = vectors
         self._block_bytes = block_bytes
-        self._n_vectors, self._n_anchors, self._width = vectors.selectExpr(
-            "count(*)", "count_if(is_anchor)", "coalesce(max(size(vector)), 0)"
-        ).first()
+        measures = F.count("*"), F.count_if("is_anchor"), F.max(F.size("vector"))
+        self._sizes, self._width = np.zeros((2, _LABEL_GROUPS), np.int64), 0
+        for group, *sizes, width in vectors.groupBy(F.expr(_LABEL_GROUP)).agg(*measures).collect():
+            self._sizes[:, group], self._width = sizes, max(self._width, width)
 
     def leaders(self, anchors: DataFrame, n_slots: int, count: int, same_label: bool) -> DataFrame:
         """The first `count` other vectors in each slot: `anchor_id`, `slot` and `rank` from 1, `vec_id` and `score`.
@@ -44,21 +47,8 @@ class SlotSearch:
         the vectors of their own label, or only the others. Higher scores come first, and then smaller ids.
         """
         per_block = max(1, self._block_bytes // (8 * (self._width + 2 * n_slots * (count + 1))))
-        n_blocks = max(1, math.ceil(self._n_anchors / per_block))
-        cores = anchors.sparkSession.sparkContext.defaultParallelism
-        n_shards = math.ceil(max(self._n_vectors / per_block / _BLOCKS_PER_SHARD, cores / n_blocks))
-
-        def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-            return rows.drop("is_anchor").selectExpr(
-                "*", f"pmod(xxhash64(vec_id), {n_own}) AS {own}", f"explode(sequence(0, {n_other - 1})) AS {other}"
-            )
-
-        tiles = (
-            dealt(anchors, "block", n_blocks, "shard", n_shards)
-            .unionByName(dealt(self._vectors, "shard", n_shards, "block", n_blocks), allowMissingColumns=True)
-            .selectExpr(f"block * {n_shards} + shard AS tile", "vec_id", "label", "vector", "slots")
-        )
-        n_tasks = min(n_blocks * n_shards, int(anchors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        tiles, n_tiles = self._tiles(anchors, per_block, same_label)
+        n_tasks = max(1, min(n_tiles, int(anchors.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
         placed = tiles.repartitionById(n_tasks, F.expr(f"int(tile % {n_tasks})"))
         found = placed.sortWithinPartitions("tile", F.isnull("slots"), "vec_id").mapInArrow(
             partial(_search_tiles, self._width, n_slots, count, same_label),
@@ -66,6 +56,32 @@ class SlotSearch:
         )
         return first_in_groups(found, ["anchor_id", "slot"], [F.desc("score"), "vec_id"], count)
 
+    def _tiles(self, anchors: DataFrame, per_block: int, by_label: bool) -> tuple[DataFrame, int]:
+        """Copy anchors and vectors to each `tile` that they belong in, and count the tiles.
+
+        `by_label` gives each group of labels blocks and shards of its own, as many as its size needs.
+        """
+        n_vectors, n_anchors = self._sizes if by_label else self._sizes.sum(axis=1, keepdims=True)
+        n_blocks = -(-n_anchors // per_block)
+        per_core = n_vectors @ n_blocks // anchors.sparkSession.sparkContext.defaultParallelism + 1
+        n_shards = -(-n_vectors // min(per_core, per_block * _BLOCKS_PER_SHARD))
+        bounds = np.cumsum([0, *(n_blocks * n_shards)])
+        extents = {
+            name: F.expr(f"array({', '.join(f'{value}L' for value in values)})[{_LABEL_GROUP if by_label else 0}]")
+            for name, values in {"n_blocks": n_blocks, "n_shards": n_shards, "first_tile": bounds}.items()
+        }
+
+        def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+            return rows.withColumns(extents).where("n_blocks > 0").selectExpr(
+                "*", f"pmod(xxhash64(vec_id), n_{own}s) AS {own}", f"explode(sequence(0, n_{other}s - 1)) AS {other}"
+            )
+
+        blocks, shards = dealt(anchors, "block", "shard"), dealt(self._vectors, "shard", "block")
+        tiles = blocks.unionByName(shards, allowMissingColumns=True).selectExpr(
+            "first_tile + block * n_shards + shard AS tile", "vec_id", "label", "vector", "slots"
+        )
+        return tiles, int(bounds[-1])
+
 
 class _Combiner:
     """The leaders so far of every slot of a block of anchors. Vectors must be offered in the order of their ids."""
