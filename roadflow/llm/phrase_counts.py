@@ -47,7 +47,8 @@ def count_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10) -> D
     """
     if max_words < 2 or min_count < 1:
         raise ValueError("a window needs at least two words, and a phrase at least one occurrence")
-    texts = docs.selectExpr(f"coalesce(string(lang), '{UNKNOWN_LANGUAGE}') AS lang", "string(text) AS text")
+    # In hexadecimal digits a language has no space, and can travel as the first word of its windows.
+    texts = docs.selectExpr(f"hex(coalesce(string(lang), '{UNKNOWN_LANGUAGE}')) AS lang", "string(text) AS text")
     is_common = _has_common_pair(_count_windows(texts.sample(_SAMPLED_SHARE, seed=0), max_words))
     leads = [f"word_{place}" for place in range(max_words)]
     windows = _padded_leads(_count_windows(texts, max_words), leads, is_common, min_count)
@@ -55,12 +56,13 @@ def count_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10) -> D
     prefixes = windows.rollup("lang", *leads).agg(F.sum("count").alias("count"))
     is_phrase = " AND ".join(["lang IS NOT NULL", *(f"{lead} IS DISTINCT FROM '{_PADDING}'" for lead in leads)])
     phrases = prefixes.where(is_phrase).where(F.col("count") >= min_count)
-    return phrases.select("lang", F.array_compact(F.array(*leads)).alias("words"), "count")
+    words = F.array_compact(F.array(*leads))
+    return phrases.select(F.unhex("lang").cast("string").alias("lang"), words.alias("words"), "count")
 
 
 def _count_windows(texts: DataFrame, max_words: int) -> DataFrame:
-    """The `count` of each `window` within each shard of texts. Joined by spaces, its words shuffle a third smaller."""
-    return texts.mapInArrow(partial(_count_in_batches, max_words), "lang string, window string, count bigint")
+    """The `count` of each `window` within each shard. Its language and words shuffle best as one spaced string."""
+    return texts.mapInArrow(partial(_count_in_batches, max_words), "window string, count bigint")
 
 
 def _count_in_batches(max_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +77,7 @@ def _count_in_shard(langs: pa.Array, texts: list[bytes], max_words: int) -> Iter
     one_break = bytes.maketrans(_BREAKS, _BREAK * len(_BREAKS))
     words = split_words([(text.translate(one_break) + _BREAK).replace(_BREAK, b" \n ") for text in texts], _SPACES)
     padding = words.ids[-1]
-    languages = langs.dictionary_encode()
+    languages = langs.cast(pa.binary()).dictionary_encode()
 
     starts = np.flatnonzero(words.ids != padding)
     language_ids = np.repeat(languages.indices.to_numpy(), np.diff(words.bounds))[starts]
@@ -88,13 +90,13 @@ def _count_in_shard(langs: pa.Array, texts: list[bytes], max_words: int) -> Iter
     vocabulary = pc.replace_substring(words.vocabulary.cast(pa.binary()), _BREAK, _PADDING)
     for first in range(0, len(firsts), _WINDOWS_PER_BATCH):
         some = slice(first, first + _WINDOWS_PER_BATCH)
-        windows = pc.binary_join_element_wise(*(vocabulary.take(ids[firsts[some]]) for ids in leads), b" ")
-        columns = [languages.dictionary.take(language_ids[firsts[some]]), windows.view(pa.string()), counts[some]]
-        yield pa.record_batch(columns, ["lang", "window", "count"])
+        language = languages.dictionary.take(language_ids[firsts[some]])
+        windows = pc.binary_join_element_wise(language, *(vocabulary.take(ids[firsts[some]]) for ids in leads), b" ")
+        yield pa.record_batch({"window": windows.view(pa.string()), "count": counts[some]})
 
 
 def _prefix_hash(n_words: int) -> str:
-    return f"xxhash64(lang, substring_index(window, ' ', {n_words}))"
+    return f"xxhash64(substring_index(window, ' ', {1 + n_words}))"
 
 
 def _has_common_pair(sample: DataFrame) -> Column:
@@ -123,7 +125,8 @@ def _pad_in_batches(leads: list[str], min_count: int, batches: Iterator[pa.Recor
         words = pc.split_pattern(rows["window"], " ").flatten()
         # The padding comes first, and so gets the id 0.
         encoded = pa.concat_arrays([pa.array([_PADDING], words.type), words]).dictionary_encode()
-        ids = encoded.indices.to_numpy()[1:].reshape(len(rows), -1).T.copy()
+        columns = encoded.indices.to_numpy()[1:].reshape(len(rows), -1).T.copy()
+        ids = columns[1:]
 
         prefixes = np.cumsum(np.diff(routes, prepend=routes[0]) != 0)
         is_whole = (prefixes > 0) & (prefixes < prefixes[-1])
@@ -133,9 +136,9 @@ def _pad_in_batches(leads: list[str], min_count: int, batches: Iterator[pa.Recor
             _, kinds = _distinct_rows([prefixes[left], *ids[2 : place + 1, left]])
             ids[place:, left[(np.bincount(kinds, counts[left]) < min_count)[kinds]]] = 0
 
-        firsts, kinds = _distinct_rows([rows["lang"].dictionary_encode().indices.to_numpy(), *ids])
-        columns = [rows["lang"].take(firsts), *map(encoded.dictionary.take, ids[:, firsts])]
-        yield pa.record_batch([*columns, np.bincount(kinds, counts).astype(np.int64)], ["lang", *leads, "count"])
+        firsts, kinds = _distinct_rows(list(columns))
+        spelled = map(encoded.dictionary.take, columns[:, firsts])
+        yield pa.record_batch([*spelled, np.bincount(kinds, counts).astype(np.int64)], ["lang", *leads, "count"])
 
 
 def _distinct_rows(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

@@ -51,7 +51,7 @@ def invented_corpus(seed: int) -> list[tuple]:
         chosen = generator.choices(words, weights, k=generator.randint(0, 40)) + ["of the", str(number)] * (number % 3)
         return "".join(word + generator.choice(gaps) for word in chosen)
 
-    rows = [(generator.choice(["en", "en", "de", "", "und", None]), text(number)) for number in range(300)]
+    rows = [(generator.choice(["en", "en", "d é", "", "und", None]), text(number)) for number in range(300)]
     return rows + [("xx", text) for text in ODD_TEXTS] * 3 + [("long", "la " * 20_000)]
 
 
