@@ -156,6 +156,14 @@ def test_a_dry_run_writes_nothing(spark, export_file, tmp_path):
     assert not (tmp_path / "history").exists()
 
 
+def test_a_dry_run_leaves_a_stopped_change_as_it_is(spark, history, export_file):
+    with stopping_before_publishing(history.path, after_renames=2):
+        jobs.compact_history(history.read(), history)
+    before = files_in(history.path)
+    trial = jobs.backfill_history(spark, export_file, history.path, dry_run=True)
+    assert (column_of(trial, "id_measurement"), files_in(history.path)) == ([4, 5, 6], before)
+
+
 def test_cold_start_matches_brute_force(spark, dataset):
     times = defaultdict(list)
     for link, *_, time in run_sql(dataset, loads_sql.BACKFILLED_READINGS).fetchall():
