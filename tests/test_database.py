@@ -158,3 +158,11 @@ def test_a_touched_export_adds_nothing_to_the_database(spark, database, tmp_path
         os.utime(tmp_path / "export.csv", (time, time))
         exchange.backfill_database(spark, str(tmp_path), database)
     assert exchange.read_history(database).count() == 2
+
+
+def test_a_grown_export_adds_only_its_further_lines_to_the_database(spark, database, tmp_path):
+    exchange.publish_links(database, links("A"))
+    for text in EXPORT, EXPORT + EXPORT.replace(",20,", ",21,"):
+        (tmp_path / "export.csv").write_text(text)
+        exchange.backfill_database(spark, str(tmp_path), database)
+    assert column_of(exchange.read_history(database), "speed") == [20, 20, 21, 21]
