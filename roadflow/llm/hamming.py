@@ -5,7 +5,9 @@ into segments, and each segment keys a table. Two close fingerprints must be clo
 each bucket looks up only the keys in a small ball around its own, and what it fetches is verified on all 64 bits.
 
 A bucket is stored in pages of bounded size, and one page meets one page at a time. So a bucket crowded by a large
-family of near copies is shared among tasks, and its pairs are never written out.
+family of near copies is shared among tasks, and its pairs are never written out. Such a bucket's pages are first
+compared each with itself, which already connects most of the family. Those members then get pages of their own, and two
+pages of one family never meet.
 """
 
 from collections.abc import Iterator
@@ -15,12 +17,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.llm.batches import cut_by_weight
+from roadflow.scaling.components import connected_components
 from roadflow.scaling.lookup import Lookup
 from roadflow.sources.scratch import materialize
+from roadflow.sources.table import no_rows
 
 BITS = 64
 PAGE_SIZE = 512
@@ -28,6 +33,10 @@ PAGE_SIZE = 512
 # A bucket is named by its segment's number above the bits of its key.
 _KEY_BITS = 32
 _PAIRS_AT_ONCE = 2**19
+# Two pages with this many pairs are compared as a matrix of their own.
+_MATRIX_PAIRS = 2**14
+# A fingerprint gets other companions on its page in each table.
+_SCATTER = "xxhash64(fingerprint, bucket)"
 
 
 class Segment(NamedTuple):
@@ -72,49 +81,116 @@ def hamming_links(
         f"{number << _KEY_BITS}L + (shiftrightunsigned(fingerprint, {shift}) & {2**width - 1}L)"
         for number, (shift, width, _) in enumerate(segments)
     ]
-    entries = fingerprints.selectExpr("fingerprint", f"explode(array({', '.join(buckets)})) AS bucket")
-    extents = entries.groupBy("bucket").agg(F.ceil(F.count("*") / page_size).alias("n_pages"))
-    crowded = Lookup(materialize(extents.where("n_pages > 1")), ["bucket"])
-    table = materialize(
-        crowded.join(entries, "left")
-        .groupBy("bucket", F.expr("pmod(xxhash64(fingerprint), coalesce(n_pages, 1))").alias("page"))
-        .agg(F.collect_list("fingerprint").alias("members"))
-    )
+    own_buckets = f"explode(array({', '.join(buckets)})) AS bucket"
+    entries = fingerprints.selectExpr("fingerprint", own_buckets)
+    sizes = materialize(entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > page_size))
+    families, layouts = _sort_out_crowds(entries, sizes, max_distance, page_size)
+
+    crowded = Lookup(layouts, ["bucket"])
+    entries = fingerprints.select("fingerprint").join(families, "fingerprint", "left").selectExpr("*", own_buckets)
+    table = materialize(_pages(crowded.join(entries, "left")))
+    fetched = _probes(table, segments, crowded).join(table, ["bucket", "page"])
+    within_families = families.where("family <> fingerprint").selectExpr("family AS source", "fingerprint AS target")
+    return _verified(fetched, max_distance).distinct().union(within_families)
+
+
+def _sort_out_crowds(
+    entries: DataFrame, sizes: DataFrame, max_distance: int, page_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The families that show within single pages of the crowded buckets, and the layout of each such bucket.
+
+    A `family` is named after one of its fingerprints. Of a bucket's `n_pages`, all after the first `n_mixed` hold only
+    its `main_family`.
+    """
+    if sizes.isEmpty():
+        layout = "bucket bigint, main_family bigint, n_mixed bigint, n_pages bigint"
+        return no_rows(sizes.sparkSession, "fingerprint bigint, family bigint"), no_rows(sizes.sparkSession, layout)
 
-    probes = crowded.join(_probes(table, segments), "left").selectExpr(
-        "*", "explode(sequence(if(is_own_bucket, own_page, 0), coalesce(n_pages, 1) - 1)) AS page"
+    crowds = Lookup(sizes, ["bucket"]).join(entries)
+    pages = crowds.groupBy("bucket", F.expr(f"pmod({_SCATTER}, ceil(size / {page_size}))")).agg(
+        F.collect_list("fingerprint").alias("members"), F.lit(None).cast("bigint").alias("family")
+    )
+    with_themselves = pages.selectExpr("*", "members AS probing", "family AS probing_family")
+    edges = connected_components(materialize(_verified(with_themselves, max_distance)))
+    families = materialize(
+        edges.selectExpr("explode(array(source, target)) AS fingerprint", "component AS family").distinct()
     )
-    fetched = probes.select("bucket", "page", "probing").join(table, ["bucket", "page"]).select("probing", "members")
-    return fetched.mapInArrow(partial(_verify, max_distance), "source bigint, target bigint").distinct()
+    shares = crowds.join(families, "fingerprint").groupBy("bucket", "family").count()
+    main = shares.groupBy("bucket").agg(F.expr("max((count, family)) AS main"))
+    layouts = sizes.join(main, "bucket", "left").selectExpr(
+        "bucket",
+        "main.family AS main_family",
+        f"ceil((size - zeroifnull(main.count)) / {page_size}) AS n_mixed",
+        f"n_mixed + ceil(zeroifnull(main.count) / {page_size}) AS n_pages",
+    )
+    return families, materialize(layouts)
+
 
+def _pages(entries: DataFrame) -> DataFrame:
+    """Each `bucket` and `page` with its `members`, and their `family` unless it is a mixed page."""
+    mixed, unmixed = f"pmod({_SCATTER}, coalesce(n_mixed, 1))", f"n_mixed + pmod({_SCATTER}, n_pages - n_mixed)"
+    return entries.groupBy(
+        "bucket",
+        F.expr(f"if(family = main_family, {unmixed}, {mixed}) AS page"),
+        F.expr("if(family = main_family, family, NULL) AS family"),
+    ).agg(F.collect_list("fingerprint").alias("members"))
 
-def _probes(table: DataFrame, segments: list[Segment]) -> DataFrame:
-    """Send each page to the buckets in its ball. Closeness is mutual, so only to its own and the higher ones."""
+
+def _probes(table: DataFrame, segments: list[Segment], crowded: Lookup) -> DataFrame:
+    """Send each page to the pages in its ball. Closeness is mutual, so only to itself and the higher ones."""
     balls = ", ".join(f"array({', '.join(f'{mask}L' for mask in segment.ball())})" for segment in segments)
     flipped = table.selectExpr("*", f"explode(array({balls})[shiftright(bucket, {_KEY_BITS})]) AS mask")
-    return flipped.where("bucket ^ mask >= bucket").selectExpr(
-        "bucket ^ mask AS bucket", "mask = 0 AS is_own_bucket", "page AS own_page", "members AS probing"
+    to_buckets = flipped.where("bucket ^ mask >= bucket").selectExpr(
+        "bucket ^ mask AS bucket",
+        "if(mask = 0, page, 0) AS first_page",
+        "members AS probing",
+        "family AS probing_family",
+    )
+    return (
+        crowded.join(to_buckets, "left")
+        .withColumn("last_page", F.expr("if(probing_family = main_family, n_mixed, coalesce(n_pages, 1)) - 1"))
+        .where("first_page <= last_page")
+        .selectExpr("bucket", "explode(sequence(first_page, last_page)) AS page", "probing", "probing_family")
     )
 
 
+def _verified(page_pairs: DataFrame, max_distance: int) -> DataFrame:
+    pages = page_pairs.select("probing", "probing_family", "members", "family")
+    return pages.mapInArrow(partial(_verify, max_distance), "source bigint, target bigint")
+
+
 def _verify(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each pair of pages in full, and keep at most one edge per fingerprint of a run of them."""
+    """Compare each pair of pages in full: a large pair alone, and small ones in runs."""
     for batch in batches:
-        (left, left_starts), (right, right_starts) = map(_flatten, batch.columns)
-        n_left, n_right = np.diff(left_starts), np.diff(right_starts)
-        for rows in cut_by_weight(n_left * n_right, _PAIRS_AT_ONCE):
-            n_partners = np.repeat(n_right[rows], n_left[rows])
-            jumps = np.repeat(right_starts[rows], n_left[rows]) - (np.cumsum(n_partners) - n_partners)
-            sources = np.repeat(left[left_starts[rows.start] : left_starts[rows.stop]], n_partners)
-            targets = right[np.arange(len(sources)) + np.repeat(jumps, n_partners)]
-            distances = np.bitwise_count((sources ^ targets).view(np.uint64))
-            is_link = (distances > 0) & (distances <= max_distance)
-            yield pa.record_batch(_stars(sources[is_link], targets[is_link]), ["source", "target"])
-
-
-def _flatten(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The values of all lists, and the place at which each list starts and the last one ends."""
-    return lists.values.to_numpy(), lists.offsets.to_numpy().astype(np.int64)
+        n_pairs = np.prod([pc.list_value_length(batch[side]) for side in ("probing", "members")], axis=0)
+        is_small = n_pairs < _MATRIX_PAIRS
+        small = batch.filter(is_small)
+        yield from (_links(small[rows], max_distance) for rows in cut_by_weight(n_pairs[is_small], _PAIRS_AT_ONCE))
+        yield from (_links(batch.slice(row, 1), max_distance) for row in np.flatnonzero(~is_small))
+
+
+def _links(page_pairs: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
+    """At most one edge per fingerprint, connecting what the close fingerprints of some pairs of pages connect."""
+    left, left_vertices, n_left = _flatten(page_pairs["probing"], page_pairs["probing_family"])
+    right, right_vertices, n_right = _flatten(page_pairs["members"], page_pairs["family"])
+    if len(page_pairs) == 1:
+        is_link = np.bitwise_count(left[:, None] ^ right) <= max_distance
+        sources, targets = np.divmod(np.flatnonzero(is_link), len(right))
+    else:
+        n_partners = np.repeat(n_right, n_left)
+        jumps = np.repeat(np.cumsum(n_right), n_left) - np.cumsum(n_partners)
+        sources = np.repeat(np.arange(len(left)), n_partners)
+        targets = np.arange(len(sources)) + jumps[sources]
+        is_link = np.bitwise_count(left[sources] ^ right[targets]) <= max_distance
+        sources, targets = sources[is_link], targets[is_link]
+    return pa.record_batch(_stars(left_vertices[sources], right_vertices[targets]), ["source", "target"])
+
+
+def _flatten(pages: pa.Array, families: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bits of all members, the vertex of each, and the pages' sizes. A family stands in for its members."""
+    members = pages.flatten()
+    vertices = pc.coalesce(families.take(pc.list_parent_indices(pages)), members)
+    return members.to_numpy().view(np.uint64), vertices.to_numpy(), pc.list_value_length(pages).to_numpy()
 
 
 def _stars(sources: np.ndarray, targets: np.ndarray) -> list[np.ndarray]:

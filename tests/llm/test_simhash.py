@@ -1,11 +1,12 @@
 import random
 import re
 from itertools import combinations, product
+from unittest import mock
 
 import pytest
 from xxhash import xxh64_intdigest
 
-from roadflow.llm import queries
+from roadflow.llm import hamming, queries
 from roadflow.llm.hamming import BITS, cut_segments, hamming_links
 from roadflow.llm.simhash import add_fingerprints, find_similar_documents, group_fingerprints
 from tests.llm.samples import DOCUMENT, ODD_TEXTS, by_id, corpus_sql, documents, invented_prose, table, with_extras
@@ -91,6 +92,18 @@ def test_a_family_in_which_all_are_linked_gives_far_fewer_edges_than_pairs(spark
     assert hamming_links(table(family, "fingerprint bigint"), 4).count() < 10 * len(family)
 
 
+def test_pages_of_one_family_never_meet_but_a_lone_link_into_it_is_found(spark):
+    family = [bits << 44 for bits in range(2**10)]
+    linked, stranger = 0b1111 << 55, 0b11111 << 58
+    fingerprints = table(list(zip([*family, linked, stranger])), "fingerprint bigint")
+    with mock.patch.object(hamming, "_verified", wraps=hamming._verified) as verified:
+        edges = rows_of(hamming_links(fingerprints, 4, page_size=16))
+    expected = dict.fromkeys([*family, linked], 0) | {stranger: stranger}
+    assert lowest_reachable(expected, edges) == expected
+    # Two buckets hold all 65 pages, which make over 4,000 pairs.
+    assert sum(call.args[0].where("size(members) > 1").count() for call in verified.call_args_list) < 300
+
+
 @pytest.mark.usefixtures("either_scale")
 def test_groups_equal_brute_force_when_a_third_of_the_rows_are_copies(spark):
     fingerprints = invented_fingerprints() + [77] * 300
