@@ -26,7 +26,8 @@ _BLOCKS_PER_SHARD = 8
 _LABEL_GROUPS = 256
 _LABEL_GROUP = f"int(pmod(xxhash64(label), {_LABEL_GROUPS}))"
 # Scores are computed in matrices that stay in the processor's cache.
-_MATRIX_ANCHORS, _MATRIX_VECTORS = 128, 1024
+_MATRIX_SCORES, _MATRIX_VECTORS = 2**18, 1024
+_FIRST_VECTORS = 16
 
 
 class SlotSearch:
@@ -43,8 +44,9 @@ class SlotSearch:
     def leaders(self, anchors: DataFrame, n_slots: int, count: int, same_label: bool) -> DataFrame:
         """The first `count` other vectors in each slot: `anchor_id`, `slot` and `rank` from 1, `vec_id` and `score`.
 
-        `anchors` are vectors with up to `n_slots` `slots`, each of a `lowest` and a `highest` score. They meet only
-        the vectors of their own label, or only the others. Higher scores come first, and then smaller ids.
+        `anchors` are vectors with up to `n_slots` disjoint `slots` in descending order, each of a `lowest` and a
+        `highest` score. They meet only the vectors of their own label, or only the others. Higher scores come first,
+        and then smaller ids.
         """
         per_block = max(1, self._block_bytes // (8 * (self._width + 2 * n_slots * (count + 1))))
         tiles, n_tiles = self._tiles(anchors, per_block, same_label)
@@ -84,46 +86,72 @@ class SlotSearch:
 
 
 class _Combiner:
-    """The leaders so far of every slot of a block of anchors. Vectors must be offered in the order of their ids."""
+    """The leaders so far of every slot of a block of anchors. Vectors must be offered in the order of their ids.
+
+    The leaders soon lie just under their slots' upper limits. So two comparisons rule out nearly every score, and only
+    the rest are sorted into slots.
+    """
 
     def __init__(self, anchors: pa.RecordBatch, width: int, n_slots: int, count: int, same_label: bool):
         self._anchor_ids = anchors["vec_id"].to_numpy()
         self._anchors = _padded(anchors["vector"], anchors["vector"].flatten(), width, 0)
+        self._greatest_sum = np.abs(self._anchors, dtype=float).sum(axis=1).max()
         self._known_labels = anchors["label"].unique()
         self._labels = self._label_codes(anchors)
         self._same_label = same_label
         slots = anchors["slots"]
         self._lowest = _padded(slots, slots.flatten().field("lowest"), n_slots, HIGHEST_SCORE)
-        self._highest = _padded(slots, slots.flatten().field("highest"), n_slots, LOWEST_SCORE)
+        self._highest = _padded(slots, slots.flatten().field("highest"), n_slots, _NO_SCORE)
         self._scores = np.full((len(anchors), n_slots, count), _NO_SCORE)
         self._ids = np.zeros_like(self._scores)
+        self._n_offered = 0
 
     def offer(self, rows: pa.RecordBatch) -> None:
-        ids, labels = rows["vec_id"].to_numpy(), self._label_codes(rows)
-        vectors = _padded(rows["vector"], rows["vector"].flatten(), self._anchors.shape[1], 0)
-        for first in range(0, len(self._anchors), _MATRIX_ANCHORS):
-            some = slice(first, first + _MATRIX_ANCHORS)
-            scores = _inner_products(self._anchors[some], vectors)
-            meets = ((self._labels[some, None] == labels) == self._same_label) & (self._anchor_ids[some, None] != ids)
-            for slot in range(self._scores.shape[1]):
-                # A vector that ties with the last leader has a larger id, and so has to beat it.
-                to_beat = np.maximum(self._lowest[some, slot] - 1, self._scores[some, slot, -1])
-                enters = meets & (scores > to_beat[:, None]) & (scores <= self._highest[some, slot, None])
-                if len(changed := np.flatnonzero(enters.any(axis=1))):
-                    self._admit(first + changed, slot, ids, np.where(enters[changed], scores[changed], _NO_SCORE))
+        # No step takes more vectors than came before it, so even the first ones let few scores into a slot.
+        while len(rows):
+            step = rows[: max(self._n_offered, _FIRST_VECTORS)]
+            self._score(step)
+            self._n_offered, rows = self._n_offered + len(step), rows[len(step) :]
 
     def leaders(self) -> pa.RecordBatch:
         anchors, slots, _ = filled = np.nonzero(self._scores != _NO_SCORE)
         columns = [self._anchor_ids[anchors], slots + 1, self._ids[filled], self._scores[filled]]
         return pa.record_batch(columns, ["anchor_id", "slot", "vec_id", "score"])
 
-    def _admit(self, anchors: np.ndarray, slot: int, ids: np.ndarray, scores: np.ndarray) -> None:
-        ids = np.hstack([self._ids[anchors, slot], np.broadcast_to(ids, scores.shape)])
-        scores = np.hstack([self._scores[anchors, slot], scores])
-        for place in range(self._scores.shape[2]):
-            best = np.arange(len(anchors)), scores.argmax(axis=1)
-            self._ids[anchors, slot, place], self._scores[anchors, slot, place] = ids[best], scores[best]
-            scores[best] = _NO_SCORE
+    def _score(self, rows: pa.RecordBatch) -> None:
+        ids, labels = rows["vec_id"].to_numpy(), self._label_codes(rows)
+        vectors = _padded(rows["vector"], rows["vector"].flatten(), self._anchors.shape[1], 0)
+        exact = _exact_type(self._greatest_sum * np.abs(vectors, dtype=float).max(initial=0))
+        columns, per_matrix = vectors.T.astype(exact), _MATRIX_SCORES // len(rows)
+        for first in range(0, len(self._anchors), per_matrix):
+            some = slice(first, first + per_matrix)
+            matrix = self._anchors[some].astype(exact) @ columns
+            matrix = matrix.astype(np.int64) if exact is object else matrix
+            # A vector that ties with the last leader has a larger id, and so has to beat it.
+            to_beat, highest = np.maximum(self._lowest[some] - 1, self._scores[some, :, -1]), self._highest[some]
+            floor = to_beat.min(axis=1, keepdims=True, where=to_beat < highest, initial=HIGHEST_SCORE)
+            in_reach = (matrix > floor.astype(matrix.dtype)) & (matrix <= highest[:, :1].astype(matrix.dtype))
+            anchors, places = np.divmod(np.flatnonzero(in_reach), len(rows))
+
+            is_alike = self._labels[some][anchors] == labels[places]
+            meets = (is_alike == self._same_label) & (self._anchor_ids[some][anchors] != ids[places])
+            anchors, places = anchors[meets], places[meets]
+            scores = matrix[anchors, places].astype(np.int64)
+            slots = (highest[anchors] >= scores[:, None]).sum(axis=1) - 1
+            enters = scores > to_beat[anchors, slots]
+            self._admit(first + anchors[enters], slots[enters], ids[places[enters]], scores[enters])
+
+    def _admit(self, anchors: np.ndarray, slots: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        _, n_slots, count = self._scores.shape
+        cells = anchors * n_slots + slots
+        distinct = np.unique(cells)
+        changed = np.divmod(distinct, n_slots)
+        cells = np.append(np.repeat(distinct, count), cells)
+        ids, scores = np.append(self._ids[changed], ids), np.append(self._scores[changed], scores)
+        # The sort is stable, and of equal scores the smaller id comes first already.
+        order = np.lexsort((~scores, cells))
+        best = order[np.searchsorted(cells[order], distinct)[:, None] + np.arange(count)]
+        self._ids[changed], self._scores[changed] = ids[best], scores[best]
 
     def _label_codes(self, rows: pa.RecordBatch) -> np.ndarray:
         return pc.index_in(rows["label"], self._known_labels).fill_null(-1).to_numpy()
@@ -159,9 +187,6 @@ def _padded(lists: pa.Array, values: pa.Array, width: int, filler: int) -> np.nd
     return matrix
 
 
-def _inner_products(anchors: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Doubles multiply fastest, and are exact while no sum can reach 2^53. Beyond that, unbounded integers do it."""
-    left, right = anchors.astype(float), vectors.astype(float)
-    if np.abs(left).sum(axis=1).max() * np.abs(right).max(initial=0) < 2**52:
-        return (left @ right.T).astype(np.int64)
-    return (anchors.astype(object) @ vectors.astype(object).T).astype(np.int64)
+def _exact_type(greatest_score: float) -> type:
+    """The type that multiplies fastest among those that hold every integer up to this size."""
+    return np.float32 if greatest_score < 2**24 else np.float64 if greatest_score < 2**52 else object

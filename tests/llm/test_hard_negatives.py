@@ -97,6 +97,13 @@ def test_scores_stay_exact_where_doubles_would_round(spark):
     assert min(score for *_, score in found) > 2**53
 
 
+@pytest.mark.parametrize("size", [2300, 3000])
+def test_scores_stay_exact_on_both_sides_of_what_single_precision_holds(spark, size):
+    generator = random.Random(size)
+    rows = [(n, [float(generator.randint(size * 4 // 5, size)) for _ in range(3)], "ab"[n % 2]) for n in range(400)]
+    assert mined(rows, 20, Mining(scale=1)) == brute_force(rows, 20, Mining(scale=1)) != []
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [1.0], "a")], [(0, [1.0], "a"), (1, [1.0], "a")]])
 def test_tables_without_anchors_or_negatives_give_no_rows(spark, rows):
     assert mined(rows, 2, Mining()) == []
