@@ -20,21 +20,26 @@ def estimated_bytes(rows: DataFrame) -> int:
     return min(plan.stats().sizeInBytes(), input_bytes)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the input is so small that a single task could take all of it."""
+    return estimated_bytes(rows) < _SMALL_BYTES
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Let all cores share a small input."""
-    return _across_cores(rows, key) if estimated_bytes(rows) < _SMALL_BYTES else rows
+    return _across_cores(rows, key) if is_small(rows) else rows
 
 
 def arrange_for_writing(rows: DataFrame, partition_column: str) -> DataFrame:
     """Arrange rows so that a partitioned write gives a quiet partition one file and a busy one many."""
-    if estimated_bytes(rows) < _SMALL_BYTES:
+    if is_small(rows):
         return _across_cores(rows, partition_column)
     return rows.hint("rebalance", partition_column)
 
 
 def gather(rows: DataFrame, key: str) -> DataFrame:
     """Bring all rows of a key into one task. The caller must know that no key is crowded."""
-    return _across_cores(rows, key) if estimated_bytes(rows) < _SMALL_BYTES else rows.repartition(key)
+    return _across_cores(rows, key) if is_small(rows) else rows.repartition(key)
 
 
 def _across_cores(rows: DataFrame, key: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from roadflow.scaling.placement import arrange_for_writing
 from roadflow.sources.folders import Location, partition_time
+from roadflow.sources.scratch import materialize
 from roadflow.sources.staging import Swap, finish_swap, new_staging_folder, swap_in
 
 _NOTES = "_notes.json"
@@ -138,6 +139,11 @@ class Table:
         rows.write.parquet(staged.path, partitionBy=period)
         return staged
 
+    def stage_side(self, staged: Location, side: Side) -> None:
+        """Write a side ahead of its change, so that `read_side` finds it in the staging folder."""
+        if not (staged / f"_{side.name}").exists():
+            side.rows.write.parquet(f"{staged.path}/_{side.name}")
+
     def annotate(self, sides: Sequence[Side] = (), **notes: Any) -> None:
         """Store sides and notes without any rows."""
         self._change([], new_staging_folder(self._root), None, sides, notes)
@@ -156,14 +162,13 @@ class Table:
         """Make the rows the whole content of the given periods."""
         self._change(self._layout.folders(periods), rows, step, sides, notes)
 
-    def replace_by_each(self, rows: DataFrame, periods: Collection[datetime]) -> None:
-        """Let the rows of each period in turn be the whole table. The note "period" names the current one."""
-        written = self.stage(rows)
+    def replace_by_each(self, written: Location, periods: Collection[datetime]) -> None:
+        """Let the staged rows of each period in turn be the whole table. The note "period" names the current one."""
         *earlier, last = sorted(periods)
         for period in earlier:
             staged = new_staging_folder(self._root)
             staged.make_folder()
-            for name in set(self._layout.folders([period])).intersection(written.names()):
+            for name in written.existing(self._layout.folders([period])):
                 (written / name).rename(staged / name)
             self.replace(staged, period=period.isoformat())
         self.replace(written, period=last.isoformat())
@@ -198,7 +203,7 @@ class Table:
             return
         staged = rows if isinstance(rows, Location) else self.stage(rows)
         for side in sides:
-            side.rows.write.parquet(f"{staged.path}/_{side.name}")
+            self.stage_side(staged, side)
         if _notes_before(Swap(self._root)).get("version", 0) != self.version:
             raise FileExistsError(f"another writer has changed {self.path}")
         notes = self._notes | notes | (dict([step]) if step else {}) | {"version": self.version + 1}
@@ -233,6 +238,14 @@ def read_table_or_parquet(
     return read_with_notes(spark, path, layout, periods)[0]
 
 
+def read_copy(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """One whole version, copied to the shared folder where no later change reaches it.
+
+    This suits the live table, which is replaced every minute and could make a longer report start again for ever.
+    """
+    return despite_changes(lambda: materialize(read_table_or_parquet(spark, path, layout)))
+
+
 def read_with_notes(
     spark: SparkSession, path: str, layout: Layout, periods: Collection[date] | None = None
 ) -> tuple[DataFrame, dict[str, Any]]:

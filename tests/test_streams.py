@@ -241,12 +241,14 @@ def test_a_batch_starts_again_if_the_links_are_replaced_under_it(spark, setup, t
     assert rows_of(congestion.current_status(spark, setup.target), "borough", "traffic") == [("South", HEAVY)]
 
 
-def test_after_every_rename_the_live_table_is_one_whole_snapshot(spark, setup):
+@pytest.mark.parametrize("is_small", [True, False])
+def test_after_every_rename_the_live_table_is_one_whole_snapshot(spark, setup, monkeypatch, is_small):
     def speeds_seen():
         plain = spark.read.schema(LIVE.schema).parquet(setup.target)
         assert not plain.isEmpty()
         return column_of(read_table_or_parquet(spark, setup.target, LIVE), "speed")
 
+    monkeypatch.setattr(ingest, "is_small", lambda _: is_small)
     land(setup, reading(1, 10, "08:00"), reading(2, 11, "08:00"), poll="08:30")
     run(ingest.stream_live_snapshot, setup)
     for poll, speed in ("08:31", 20), ("08:32", 30):
@@ -254,6 +256,7 @@ def test_after_every_rename_the_live_table_is_one_whole_snapshot(spark, setup):
     with after_each_rename(speeds_seen) as seen:
         run(ingest.stream_live_snapshot, setup)
     assert [speeds for speeds, _ in groupby(seen)] == [[10, 11], [20, 21], [30, 31]]
+    assert column_of(setup.target_table(LIVE).read(), "id_measurement") == [1, 2]
 
 
 def test_a_stream_with_a_fresh_checkpoint_is_not_mistaken_for_a_repeat(setup, tmp_path):
