@@ -27,7 +27,7 @@ from roadflow.jobs.links import LINKS, build_links, upsert_links
 from roadflow.jobs.maintenance import maintain_store
 from roadflow.jobs.models import MODELS, retrain_stale_models, train_models
 from roadflow.operators import exploration, live_view
-from roadflow.operators.baselines import DEFAULT_LOOKBACK
+from roadflow.operators.baselines import DEFAULT_LOOKBACK, baseline_hours
 from roadflow.operators.congestion import congestion_report
 from roadflow.operators.corridors import corridor_congestion
 from roadflow.operators.events import HOME_TEAM, event_hours, home_games
@@ -38,7 +38,7 @@ from roadflow.operators.shapes import STRAY_CHARACTER_LINKS
 from roadflow.plans.catalog import all_queries
 from roadflow.plans.defaults import EXPLORE_SINCE
 from roadflow.sources.database import Database
-from roadflow.sources.table import Table, read_notes, read_table_or_parquet
+from roadflow.sources.table import Table, read_copy, read_notes, read_table_or_parquet
 from roadflow.streaming import aggregates, ingest, monitors
 from roadflow.streaming.congestion import current_status, stream_congestion, stream_congestion_changes
 from roadflow.streaming.runner import StreamSetup
@@ -255,7 +255,7 @@ def publish_live(spark: SparkSession, *, live: str, links: str, connection: str)
     """Replace the live table in a relational database, and read it back with the boroughs."""
     database = _database(spark, connection)
     exchange.publish_links(database, read_table_or_parquet(spark, links, LINKS))
-    exchange.publish_live(database, read_table_or_parquet(spark, live, LIVE))
+    exchange.publish_live(database, read_copy(spark, live, LIVE))
     return exchange.read_live_with_borough(database)
 
 
@@ -278,8 +278,8 @@ def congestion(
         stored = database_store.read_slot_history(database, at, days_ago)
     else:
         known = read_table_or_parquet(spark, links, LINKS)
-        stored = read_table_or_parquet(spark, history, HISTORY)
-        snapshot = read_table_or_parquet(spark, live, LIVE)
+        stored = read_table_or_parquet(spark, history, HISTORY, baseline_hours([at], days_ago))
+        snapshot = read_copy(spark, live, LIVE)
     if view == "corridors":
         return corridor_congestion(stored, snapshot, known, at, days_ago)
     rated = congestion_report(stored, snapshot, known, at, days_ago)
