@@ -8,6 +8,8 @@ from roadflow.functions.speeds import FLUID, HEAVY, VERY_HEAVY, traffic_class
 from roadflow.operators.baselines import TRAILING_WEEKS
 from roadflow.operators.feed import LIVE_HOURS
 from roadflow.scaling.crowds import crowd_conditions
+from roadflow.scaling.lookup import Lookup
+from roadflow.scaling.placement import divide, task_count
 from roadflow.scaling.quantiles import COUNT, MEDIAN, describe, describe_small_groups, observed_quantile
 from roadflow.scaling.ranking import first_in_groups
 
@@ -96,7 +98,8 @@ def worst_links_per_borough(
 
 def _rate_together(readings: DataFrame, *lane: str) -> DataFrame:
     """Rate after one shuffle by link. A copy of a reading that has a `lane` serves only that hour."""
-    parts = _into_parts(readings.repartition("link_id", *lane), *lane)
+    keys, tasks = ["link_id", *lane], task_count(readings, copies=len(_PART_HOURS))
+    parts = _into_parts(readings.repartition(tasks, *keys) if tasks else readings.repartition(*keys), *lane)
     parts = parts.where("lane IS NULL OR lane = hour") if lane else parts
     return _rate(describe_small_groups(parts, [*_PART_KEY, *lane], "speed", **_STATISTICS), *lane)
 
