@@ -68,7 +68,8 @@ def borough_congestion_timeline(replay: DataFrame, links: DataFrame) -> DataFram
     """Per borough and hour, the links in each class and the miles of road in very heavy traffic."""
     traffic = F.col("traffic")
     return (
-        replay.join(links.select("link_id", "borough", "distance"), "link_id")
+        Lookup(links.select("link_id", "borough", "distance"))
+        .join(replay)
         .groupBy("borough", "ds")
         .agg(
             F.count_if(traffic == VERY_HEAVY).alias("n_very_heavy"),
