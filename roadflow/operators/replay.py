@@ -51,7 +51,7 @@ def congestion_episodes(replay: DataFrame) -> DataFrame:
     # Hour number minus row number stays the same for as long as no hour is skipped.
     episode = hour_number("ds") - F.row_number().over(Window.partitionBy("link_id").orderBy("ds"))
     return (
-        replay.where(F.col("traffic") == VERY_HEAVY)
+        divide(replay.where(F.col("traffic") == VERY_HEAVY), ["link_id"])
         .withColumn("episode", episode)
         .groupBy("link_id", "episode")
         .agg(
