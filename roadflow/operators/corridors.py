@@ -11,6 +11,7 @@ from roadflow.operators.baselines import DEFAULT_LOOKBACK
 from roadflow.operators.congestion import congestion_report
 from roadflow.operators.network import connected_corridors, link_ends
 from roadflow.scaling.lookup import salted_join
+from roadflow.scaling.placement import divide
 from roadflow.sources.scratch import materialize
 
 # A link's hours are held as the bits of one number per block.
@@ -89,7 +90,8 @@ def _hour_bits(replay: DataFrame) -> DataFrame:
     }
     bit = f"shiftleft(1L, int(pmod(hour, {_BLOCK_HOURS})))"
     return (
-        rated.withColumn("is_jammed_next", following)
+        divide(rated, ["link_id"])
+        .withColumn("is_jammed_next", following)
         .groupBy("link_id", F.floor(hour / _BLOCK_HOURS).alias("block"))
         .agg(*(F.expr(f"bit_or(if({condition}, {bit}, 0L))").alias(name) for name, condition in conditions.items()))
     )
