@@ -13,6 +13,7 @@ from roadflow.functions.clock import hour_at, hour_number, is_weekend, wall_time
 from roadflow.functions.speeds import DECIMALS
 from roadflow.operators.baselines import with_slot
 from roadflow.operators.events import flag_events
+from roadflow.scaling.placement import divide
 from roadflow.scaling.quantiles import COUNT, MEDIAN, describe
 
 # The seasonal patterns to choose from, simplest first, with what each one tells apart.
@@ -94,7 +95,7 @@ def select_seasonality(hourly: DataFrame, cutoff: datetime) -> DataFrame:
     trains = F.col("ds") < wall_time(cutoff)
     trained, held_out = F.when(trains, F.col("y")), F.when(~trains, F.col("y"))
     slots = (
-        with_slot(hourly, "ds")
+        with_slot(divide(hourly, ["link_id"]), "ds")
         .groupBy("link_id", "weekday", "hour_of_day", is_weekend("ds").alias("weekend"))
         .agg(
             F.count(trained).alias("n_train"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.scaling.crowds import split_crowded
+from roadflow.scaling.placement import divide
 from roadflow.scaling.ranking import rank_in_groups, rank_in_small_groups
 from roadflow.sources.scratch import materialize
 
@@ -49,7 +50,7 @@ def describe(rows: DataFrame, keys: Sequence[str], value: str, **statistics: str
     Ordinary groups take one shuffle. Crowded ones are first reduced to a count per distinct value.
     """
     ordinary, crowded = split_crowded(rows.select(*keys, value), keys)
-    described = describe_small_groups(ordinary, keys, value, **statistics)
+    described = describe_small_groups(divide(ordinary, keys), keys, value, **statistics)
     if crowded is None:
         return described
     counts = count_values(crowded, keys, value)
