@@ -49,7 +49,8 @@ def weekend_speed_profile(hourly: DataFrame) -> DataFrame:
 
 def event_speed_impact(hourly: DataFrame, events: DataFrame) -> DataFrame:
     """Each link's speed in event hours against its usual speed in the same weekday and hour without one."""
-    slots = with_slot(flag_events(hourly, events), "ds").groupBy("link_id", "weekday", "hour_of_day").agg(
+    flagged = divide(flag_events(hourly, events), ["link_id"])
+    slots = with_slot(flagged, "ds").groupBy("link_id", "weekday", "hour_of_day").agg(
         F.sum("event").alias("n_event_hours"),
         F.expr("sum(y * event)").alias("event_total"),
         F.expr("avg(y) FILTER (WHERE event = 0)").alias("usual_speed"),
