@@ -36,7 +36,8 @@ def weekend_speed_profile(hourly: DataFrame) -> DataFrame:
     """Each link's mean workday and weekend speed for every hour of the day, and their ratio."""
     weekend, speed = is_weekend("ds"), F.col("y")
     return (
-        hourly.groupBy("link_id", F.hour("ds").alias("hour_of_day"))
+        divide(hourly, ["link_id"])
+        .groupBy("link_id", F.hour("ds").alias("hour_of_day"))
         .agg(
             F.count_if(~weekend).alias("n_workday"),
             F.count_if(weekend).alias("n_weekend"),
