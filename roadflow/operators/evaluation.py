@@ -82,10 +82,11 @@ def backtest(
     """Train on the hours before each `origin`, and score the hours from it against predicting the mean."""
     keys = ["link_id", "origin"]
     # With each link in one task before it is copied per origin, the copies need no shuffle to be trained.
-    hourly = gather(materialize(hourly_median(history).drop("n")), "link_id")
+    hourly = gather(materialize(hourly_median(history).drop("n")), "link_id", len(origins))
     series = hourly.withColumn("origin", F.explode(F.array(*map(wall_time, sorted(set(origins))))))
     training = series.where("ds < origin")
-    models = fit_models(with_flags(training, events), ["origin"]).where(F.col("n_hours") >= MIN_HOURS)
+    fitted = fit_models(with_flags(training, events), ["origin"], n_variants=len(origins))
+    models = fitted.where(F.col("n_hours") >= MIN_HOURS)
     plain_means = training.groupBy(*keys).agg(F.avg("y").alias("train_mean"))
 
     testing = series.where(F.col("ds").between(F.col("origin"), F.col("origin") + hours(horizon_hours)))

@@ -42,10 +42,12 @@ def fit_models(
     variant_columns: Sequence[str] = (),
     bend_candidates: int = regression.BEND_CANDIDATES,
     bend_range: float = regression.BEND_RANGE,
+    n_variants: int = 1,
 ) -> DataFrame:
     """One model per link, or per link and value of `variant_columns`, from a flagged hourly series.
 
     A trend may bend at `bend_candidates` evenly spaced times in the first `bend_range` of its link's period.
+    `n_variants` says how many variants a link has, which only decides the size of the tasks.
     """
     keys = ["link_id", *variant_columns]
     schema = StructType([*StructType.fromDDL(TRAINED_MODEL), *(series.schema[name] for name in variant_columns)])
@@ -61,7 +63,7 @@ def fit_models(
         return pa.Table.from_pylist([model], arrow_schema)
 
     columns = series.select(*keys, "ds", "y", "weekend", "event")
-    return gather(columns, "link_id").groupBy(*keys).applyInArrow(fit_one, schema)
+    return gather(columns, "link_id", n_variants).groupBy(*keys).applyInArrow(fit_one, schema)
 
 
 def summarize_models(models: DataFrame) -> DataFrame:
