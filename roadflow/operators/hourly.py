@@ -70,7 +70,7 @@ def event_speed_impact(hourly: DataFrame, events: DataFrame) -> DataFrame:
 
 def link_speed_trend(hourly: DataFrame) -> DataFrame:
     """The least-squares line through each link's series, given by its speeds at the first and last hour."""
-    lines = hourly.withColumn("hour", hour_number("ds")).groupBy("link_id").agg(
+    lines = divide(hourly, ["link_id"]).withColumn("hour", hour_number("ds")).groupBy("link_id").agg(
         F.count("*").alias("n_hours"),
         F.min("hour").alias("first_hour"),
         F.max("hour").alias("last_hour"),
