@@ -196,7 +196,7 @@ def land_catch_up(
     connection: str | None = None,
     cap: int = REPLY_LIMIT,
 ) -> DataFrame:
-    """Land one file per link with its records that are newer than its history, and list those still behind."""
+    """Land each link's records that are newer than its history in one file, and list those still behind."""
     if database := _database_instead(spark, connection, links=links, history=history):
         stored, known = database_store.latest_times(database), exchange.read_links(database)
     else:

@@ -28,9 +28,16 @@ def land_live_snapshot(feed: DataFrame, polled_at: datetime, folder: str, limit:
 
 
 def land_catch_up_files(
-    feed: DataFrame, history: DataFrame, links: DataFrame, folder: str, cap: int = REPLY_LIMIT
+    feed: DataFrame,
+    history: DataFrame,
+    links: DataFrame,
+    folder: str,
+    cap: int = REPLY_LIMIT,
+    most_link_files: int = landing.MOST_LINK_FILES,
 ) -> DataFrame:
-    """Land one file per link that is behind, with its oldest `cap` good records after its mark, as they are.
+    """Land the oldest `cap` good records after the mark of each link that is behind, as they are and in one file.
+
+    That file is the link's own, unless more than `most_link_files` links are behind. Then links share files.
 
     The folder's cursors remember what has landed, valid or not and loaded or not. So each record lands once, and no
     landed file is ever read. The result is the links that are still behind, with the `n_waiting` records that the cap
@@ -44,5 +51,5 @@ def land_catch_up_files(
     capped = cap_per_link(waiting, cap)
     if not waiting.isEmpty():
         taken = capped.where("is_taken")
-        landing.write_link_files(taken, folder, advance_cursors(cursors, taken, marks))
+        landing.write_link_files(taken, folder, advance_cursors(cursors, taken, marks), most_link_files)
     return capped.where("NOT is_taken").groupBy("link_id").agg(F.count("*").alias("n_waiting"))

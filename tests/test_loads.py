@@ -3,6 +3,7 @@ import json
 import os
 from collections import defaultdict
 from datetime import date
+from itertools import groupby
 from pathlib import Path
 from unittest import mock
 
@@ -377,3 +378,17 @@ def test_pages_cover_the_feed_even_where_copies_straddle_them():
     assert rows_of(feed_page(records, 1, 3), "position", "speed") == [(4, "20")]
     pages = [rows_of(feed_page(records, 2, offset), "position", "speed") for offset in (0, 2, 4)]
     assert pages == [[(1, "10"), (2, "10")], [(3, "10"), (4, "20")], []]
+
+
+def test_many_links_share_files_and_each_stays_in_one_piece(spark, tmp_path):
+    ids, minutes = range(1, 3 * spark.sparkContext.defaultParallelism + 1), (1, 2, 3)
+    stored, known = readings(*((link, 9.0, "2022-02-17 08:00") for link in ids)), links(*"A" * len(ids))
+    records = feed(*(record(link, minute, f"2022-02-17 08:0{minute}") for minute in minutes for link in ids))
+    for _ in range(2):
+        assert polling.land_catch_up_files(records, stored, known, str(tmp_path), most_link_files=2).isEmpty()
+
+    files = [[json.loads(line)["id"] for line in file.read_text().splitlines()] for file in landed_files(tmp_path)]
+    assert len(files) <= spark.sparkContext.defaultParallelism
+    runs = [(int(link), len(list(run))) for file in files for link, run in groupby(file)]
+    assert sorted(runs) == [(link, len(minutes)) for link in ids]
+    assert rows_of(landing.read_feed(spark, str(tmp_path))) == rows_of(records, *schemas.RECORD_FIELDS)
