@@ -14,14 +14,14 @@ from roadflow.operators.hourly import hourly_median
 from roadflow.operators.regression import MIN_HOURS
 from roadflow.operators.selection import distinct_days, on_days
 from roadflow.operators.training import fit_models
-from roadflow.scaling.placement import gather
+from roadflow.scaling.placement import divided_join, gather
 from roadflow.sources.scratch import materialize
 
 
 def pair_with_observed(forecasts: DataFrame, history: DataFrame, how: str = "inner") -> DataFrame:
     """Add the observed median `y` to forecasts, reading only the days they cover. "left" keeps empty hours."""
     observed = hourly_median(on_days(history, distinct_days(forecasts, "ds")))
-    return forecasts.join(observed.drop("n"), ["link_id", "ds"], how)
+    return divided_join(forecasts, observed.drop("n"), ["link_id", "ds"], how)
 
 
 def forecast_rmse(pairs: DataFrame) -> DataFrame:
