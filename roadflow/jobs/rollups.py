@@ -12,6 +12,7 @@ from roadflow.operators.hourly import hourly_median
 from roadflow.operators.selection import distinct_days, on_days
 from roadflow.operators.sketches import daily_summaries
 from roadflow.scaling.lookup import salted_join
+from roadflow.scaling.placement import divided_join
 from roadflow.sources.scratch import materialize
 from roadflow.sources.table import Layout, Table
 
@@ -35,10 +36,10 @@ def refresh_hourly_medians(new_readings: DataFrame, history: DataFrame, table: T
     ds = hour_start("measurement_date").alias("ds")
     touched = new_readings.groupBy("link_id", ds).agg(F.count("*").alias("n_new"))
 
-    stored = salted_join(on_days(history, days).select("*", ds), touched, HOURLY_KEY, "semi")
+    stored = salted_join(on_days(history, days).select("*", ds), touched, HOURLY_KEY, "semi", divided_join)
     refreshed = hourly_median(stored.select(*schemas.READING_FIELDS).unionByName(new_readings))
     previous = table.read(days).selectExpr(*HOURLY_KEY, "n AS old_n", "y AS old_y")
-    report = materialize(refreshed.join(touched, HOURLY_KEY).join(previous, HOURLY_KEY, "left"))
+    report = materialize(divided_join(divided_join(refreshed, touched, HOURLY_KEY), previous, HOURLY_KEY, "left"))
     table.upsert(report.where("NOT (n <=> old_n AND y <=> old_y)"), HOURLY_KEY)
     return report.select(*HOURLY_KEY, "n_new", "n", "old_y", "y")
 
