@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.clock import is_weekend
 from roadflow.functions.text import as_iso_time, as_json_object
+from roadflow.scaling.lookup import Lookup
 
 HOME_TEAM = "NYK"
 
@@ -50,7 +51,7 @@ def flag_weekend(series: DataFrame) -> DataFrame:
 
 def flag_events(series: DataFrame, events: DataFrame) -> DataFrame:
     """Add `event`: 1 if `ds` is one of the `event_hours`, else 0."""
-    flagged = series.join(events.selectExpr("ds", "1 AS event"), "ds", "left")
+    flagged = Lookup(events.selectExpr("ds", "1 AS event"), ["ds"]).join(series, "left")
     return flagged.select(*series.columns, F.zeroifnull("event").alias("event"))
 
 
