@@ -13,6 +13,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -78,6 +79,18 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count that grows by one whenever a job reads one of them."""
+    n_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(tally, rows.schema), n_read
+
+
 @contextmanager
 def settings(spark: SparkSession, overrides: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
