refresh_hourly_medians: cut the history to the feed's days once

Symptom: After building the hourly table, a refresh scanned the whole history five more times for the same few days, and worked out the touched hours three times.
Evidence: On 10 million readings it read 76,171,475 rows; each of those scans kept 608,857 rows, and the join to the touched hours ran twice because the medians sample their input.
Fix: Write the feed's days of the history, the touched hours and their stored readings to scratch once and reuse them; the joins keep the task count of the whole history.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1022 -> 740 s, shuffle 2.42 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 2.59 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 403 -> 592 MB; at 6 GB of input CPU 4151 -> 3432 s, shuffle 15.41 -> 14.76 GB, spill 0.00 -> 0.00 GB, read 28.30 -> 15.58 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1055 -> 785 s, shuffle 2.36 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 2.62 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 336 -> 577 MB.

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,20 +27,23 @@ def build_hourly_medians(history: DataFrame, table: Table) -> None:
     table.replace(hourly_median(history))
 
 
-def refresh_hourly_medians(new_readings: DataFrame, history: DataFrame, table: Table) -> DataFrame:
+def refresh_hourly_medians(new_readings: DataFrame, history: DataFrame, table: Table, min_tasks: int = 0) -> DataFrame:
     """Recompute the hours touched by readings that `history` lacks; return them with `n_new` and `old_y`.
 
-    Touched hours are computed afresh from their readings, so a second run stores the same values.
+    Touched hours are computed afresh from their readings, so a second run stores the same values. `history` need
+    only hold the days of the new readings; `min_tasks` then keeps the joins as finely divided as for all of it.
     """
     new_readings = materialize(new_readings.select(*schemas.READING_FIELDS))
-    days = distinct_days(new_readings)
     ds = hour_start("measurement_date").alias("ds")
-    touched = new_readings.groupBy("link_id", ds).agg(F.count("*").alias("n_new"))
+    touched = materialize(new_readings.groupBy("link_id", ds).agg(F.count("*").alias("n_new")))
+    days = distinct_days(touched, "ds")
 
-    stored = salted_join(on_days(history, days).select("*", ds), touched, HOURLY_KEY, "semi", divided_join)
-    refreshed = hourly_median(stored.select(*schemas.READING_FIELDS).unionByName(new_readings))
+    join = partial(divided_join, min_tasks=min_tasks)
+    stored = salted_join(on_days(history, days).select("*", ds), touched, HOURLY_KEY, "semi", join)
+    # The medians look for crowded hours before they rank, which would run the join twice.
+    refreshed = hourly_median(materialize(stored.select(*schemas.READING_FIELDS)).unionByName(new_readings))
     previous = table.read(days).selectExpr(*HOURLY_KEY, "n AS old_n", "y AS old_y")
-    report = materialize(divided_join(divided_join(refreshed, touched, HOURLY_KEY), previous, HOURLY_KEY, "left"))
+    report = materialize(join(join(refreshed, touched, HOURLY_KEY), previous, HOURLY_KEY, "left"))
     table.upsert(report.where("NOT (n <=> old_n AND y <=> old_y)"), HOURLY_KEY)
     return report.select(*HOURLY_KEY, "n_new", "n", "old_y", "y")
 

@@ -9,8 +9,10 @@ from roadflow.jobs import bootstrap, database_store, exchange, history, maintena
 from roadflow.jobs.links import LINKS
 from roadflow.operators import cleaning, feed
 from roadflow.operators.reconciliation import not_yet_stored, of_known_links
+from roadflow.operators.selection import distinct_days, on_days
 from roadflow.plans.defaults import POLL_TIME, REPORT_TIME
-from roadflow.schemas import RECORD_FIELDS
+from roadflow.scaling.placement import task_count
+from roadflow.schemas import READING_FIELDS, RECORD_FIELDS
 from roadflow.sources import landing
 from roadflow.sources.database import Database, in_process_database
 from roadflow.sources.dataset import Dataset
@@ -118,8 +120,11 @@ def refresh_hourly_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours of the stored hourly series that newly published or late readings change."""
     data, table = Dataset(spark, data_dir), Table(spark, new_path(spark, "hourly"), rollups.HOURLY)
     rollups.build_hourly_medians(data.speed_history, table)
-    new = not_yet_stored(of_known_links(clean_feed(spark, data_dir), data.road_links), data.speed_history)
-    return rollups.refresh_hourly_medians(new, data.speed_history, table)
+    published = materialize(of_known_links(clean_feed(spark, data_dir), data.road_links))
+    # Every later step needs only the feed's days. Its joins keep the small tasks that the whole history would get.
+    days, tasks = distinct_days(published), task_count(data.speed_history) or 0
+    stored = materialize(on_days(data.speed_history, days).select(*READING_FIELDS))
+    return rollups.refresh_hourly_medians(not_yet_stored(published, stored, days, tasks), stored, table, tasks)
 
 
 def database_live_exchange(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,9 +55,11 @@ def divide(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(tasks, *keys) if tasks else rows
 
 
-def divided_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def divided_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", min_tasks: int = 0
+) -> DataFrame:
     """Join in tasks that grow with neither side, unless Spark will broadcast the table. No key may be crowded."""
-    tasks = max(task_count(rows) or 0, task_count(table) or 0)
+    tasks = max(task_count(rows) or 0, task_count(table) or 0, min_tasks)
     if tasks and _planned_bytes(table) > rows.sparkSession._jconf.autoBroadcastJoinThreshold():
         rows, table = rows.repartition(tasks, *keys), table.repartition(tasks, *keys)
     return rows.join(table, list(keys), how)

@@ -8,9 +8,22 @@ import pytest
 from roadflow import schemas
 from roadflow.jobs import history as jobs
 from roadflow.operators.reconciliation import history_changes
+from roadflow.plans import loads
 from roadflow.scaling import crowds
 from roadflow.scaling.placement import TASK_BYTES_SETTING, estimated_bytes
-from tests.support import assert_rows, at, column_of, counting_reads, frame, readings, rows_of, settings
+from tests.support import (
+    assert_rows,
+    at,
+    column_of,
+    counting_reads,
+    feed,
+    frame,
+    links,
+    readings,
+    record,
+    rows_of,
+    settings,
+)
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -59,3 +72,35 @@ def test_only_large_days_are_searched_for_crowds_of_copies(spark, tmp_path, n_co
     assert searched == ([(n_copies, 1)] if n_copies else [])
     assert removed == ([(1, 1), (2, n_copies - 1)] if n_copies else [(1, 1)])
     assert column_of(history.read().where("link_id = 1"), "id_measurement") == list(range(1, len(quiet) + 1))
+
+
+def refreshed(spark, history, records):
+    tables = mock.Mock(speed_history=history, feed_records=records, road_links=links("North", "South"))
+    with mock.patch.object(loads, "Dataset", return_value=tables):
+        return rows_of(loads.refresh_hourly_medians(spark, "unused"))
+
+
+@pytest.mark.usefixtures("at_scale")
+def test_a_refresh_reads_the_history_once_after_the_hourly_table_is_built(spark):
+    def build_and_count_anew(*arguments):
+        build(*arguments)
+        n_read.value = 0
+
+    build = loads.rollups.build_hourly_medians
+    history, n_read = counting_reads(readings(*[(1, 10.0, "2022-02-17 08:00")] * 3, (1, 9.0, "2022-02-16 08:00")))
+    with mock.patch.object(loads.rollups, "build_hourly_medians", build_and_count_anew):
+        assert refreshed(spark, history, feed(record(1, 30, "2022-02-17 08:30"))) == [(1, EIGHT, 1, 4, 10.0, 10.0)]
+    assert n_read.value == 4
+
+
+@pytest.mark.usefixtures("either_scale")
+def test_a_refresh_counts_repeats_and_passes_over_null_links_and_stored_readings(spark):
+    history = frame(schemas.NUMBERED_READING, [(1, 1, 10.0, 60, EIGHT)] * 40 + [(2, None, 99.0, None, EIGHT)])
+    known, late = record(1, 77, "2022-02-17 08:00"), record(1, 30, "2022-02-17 08:30")
+    records = feed(known, *[late] * 40, record(2, 5, "2022-02-17 08:00"), (None, *late[1:]))
+    assert refreshed(spark, history, records) == [(1, EIGHT, 40, 80, 10.0, 20.0), (2, EIGHT, 1, 1, None, 5.0)]
+
+
+@pytest.mark.parametrize("records", [[], [record(1, 77, "2022-02-17 08:00")]])
+def test_a_refresh_without_new_readings_reports_nothing(spark, records):
+    assert refreshed(spark, readings((1, 10.0, "2022-02-17 08:00")), feed(*records)) == []
