@@ -104,3 +104,24 @@ def test_a_refresh_counts_repeats_and_passes_over_null_links_and_stored_readings
 @pytest.mark.parametrize("records", [[], [record(1, 77, "2022-02-17 08:00")]])
 def test_a_refresh_without_new_readings_reports_nothing(spark, records):
     assert refreshed(spark, readings((1, 10.0, "2022-02-17 08:00")), feed(*records)) == []
+
+
+def test_compaction_reads_its_input_once_for_the_totals_and_once_to_rewrite_it(spark, tmp_path):
+    rows, n_read = counting_reads(readings((2, 9.0, "2022-02-16 08:00"), *[(1, 10.0, "2022-02-17 08:00")] * 2))
+    report = jobs.compact_history(rows, jobs.open_history(spark, str(tmp_path)))
+    assert rows_of(report, "n_before", "n_after") == [(1, 1), (2, 1)]
+    assert n_read.value == 2 * 3
+
+
+def test_compaction_keeps_null_links_and_null_days_apart_and_counts_the_ids_of_removed_rows(spark, tmp_path):
+    rows = [(1, 1, 10.0, 60, EIGHT)] * 2 + [(9, 1, 10.0, 60, EIGHT), (2, None, None, 60, EIGHT), (3, 2, 10.0, 60, None)]
+    history = jobs.open_history(spark, str(tmp_path))
+    report = jobs.compact_history(frame(schemas.NUMBERED_READING, rows), history)
+    assert rows_of(report) == [(EIGHT.date(), 4, 2, 1, 1, 2)]
+    assert rows_of(jobs.latest_times(spark, history.path)) == [(None, EIGHT), (1, EIGHT), (2, None)]
+    assert (column_of(history.read(), "id_measurement"), history.note("last_id")) == ([1, 2, 3], 9)
+
+
+def test_compacting_no_rows_reports_no_days(spark, tmp_path):
+    history = jobs.open_history(spark, str(tmp_path))
+    assert (rows_of(jobs.compact_history(readings(), history)), history.note("last_id")) == ([], 0)
